@@ -13,26 +13,6 @@ def indices(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
 
 
-def bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once per row for `use`. Written inside a lambda, it would be evaluated per element."""
-    return F.transform(F.array(value), use)[0]
-
-
-def halving_steps(length: Column) -> Column:
-    """The powers of two up to a positive `length`, largest first: the steps of a binary search."""
-    exponents = F.sequence(F.length(F.bin(length)) - 1, F.lit(0))
-    return F.transform(exponents, lambda exponent: F.call_function("shiftleft", F.lit(1), exponent))
-
-
-def count_up_to(ascending: Column, bound: Column, steps: Column) -> Column:
-    """How many values of a sorted array are at most `bound`, found by binary search over `halving_steps`."""
-
-    def advance(count: Column, step: Column) -> Column:
-        return F.when(F.get(ascending, count + step - 1) <= bound, count + step).otherwise(count)
-
-    return F.aggregate(steps, F.lit(0), advance)
-
-
 def array_total(values: Column, term: Callable[[Column], Column]) -> Column:
     """The sum of `term` over the elements of an array."""
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + term(value))

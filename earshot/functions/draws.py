@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 def ticket(seed: int, purpose: str, *keys: Column | str) -> Column:
     """64 random bits per key. `purpose` keeps different draws on the same keys independent."""
-    return F.xxhash64(F.lit(f"{purpose}:{seed}"), *keys)
+    return F.xxhash64(F.xxhash64(F.lit(f"{purpose}:{seed}")), *keys)
 
 
 def row_ticket(seed: int, purpose: str, columns: list[str]) -> Column:

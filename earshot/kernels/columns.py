@@ -7,6 +7,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
+def named(table: pa.Table) -> dict[str, pa.ChunkedArray]:
+    """A table's columns by name."""
+    return dict(zip(table.column_names, table.columns))
+
+
 def flat(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The elements of all lists, end to end."""
     return np.asarray(pc.list_flatten(column))
@@ -17,6 +22,11 @@ def lengths(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.asarray(pc.list_value_length(column).fill_null(0), dtype=np.int64)
 
 
+def starts(sizes: np.ndarray) -> np.ndarray:
+    """Where lists of the given sizes begin when laid end to end."""
+    return np.cumsum(sizes) - sizes
+
+
 def owners(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """For each element of `flat`, the row it comes from."""
     return np.repeat(np.arange(len(column)), lengths(column))
@@ -32,9 +42,9 @@ def matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return rows
 
 
-def cut(values: np.ndarray, starts: np.ndarray) -> pa.ListArray:
-    """Values as lists that begin at `starts`."""
-    return pa.ListArray.from_arrays(np.append(starts, len(values)).astype(np.int32), values)
+def cut(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    """Values as lists that begin at `offsets`."""
+    return pa.ListArray.from_arrays(np.append(offsets, len(values)).astype(np.int32), values)
 
 
 def vectors(rows: np.ndarray) -> pa.ListArray:

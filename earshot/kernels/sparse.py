@@ -56,9 +56,17 @@ def matches(ordered: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return starts, np.searchsorted(ordered, keys, side="right") - starts
 
 
+def sort_order(keys: np.ndarray) -> np.ndarray:
+    """A stable argsort of non-negative integers. Where the index fits beside the key, a plain sort does it faster."""
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits > 63:
+        return np.argsort(keys, kind="stable")
+    return np.sort(keys.astype(np.int64) << bits | np.arange(len(keys))) & (1 << bits) - 1
+
+
 def sum_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys, ascending, and the sum of each one's values."""
-    order = np.argsort(keys)
+    order = sort_order(keys)
     keys = keys[order]
     starts = run_starts(keys)
     return keys[starts], np.add.reduceat(values[order], starts)
@@ -97,6 +105,32 @@ def multiply(left: Cells, right: Cells, height: int, width: int) -> Iterator[tup
         yield band, product
 
 
+def product_at(left: Cells, right: Cells, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Only the given cells of the product of two matrices; `left` is sorted by row.
+
+    A few columns of `right` at a time are laid out densely, so that each term is one array access.
+    """
+    depth = 1 + max(left.columns.max(initial=0), right.rows.max(initial=0))
+    stride = max(1, STEP // depth)
+    sizes = np.bincount(left.rows, minlength=rows.max(initial=0) + 1)
+    starts = np.cumsum(sizes) - sizes
+    right, order = right.take(sort_order(right.columns)), sort_order(columns)
+    edges = np.arange(0, columns.max(initial=0) + stride + 1, stride)
+    laid_out, result = np.zeros(stride * depth), np.zeros(len(rows))
+    for held, asked in zip(*(pairwise(np.searchsorted(each, edges)) for each in (right.columns, columns[order]))):
+        cells, wanted = right.take(slice(*held)), order[slice(*asked)]
+        slots = cells.columns % stride * depth + cells.rows
+        laid_out[slots] = cells.values
+        for part in portions(sizes[rows[wanted]]):
+            at = wanted[part]
+            counts = sizes[rows[at]]
+            picked = spans(starts[rows[at]], counts)
+            terms = left.values[picked] * laid_out[np.repeat(columns[at] % stride * depth, counts) + left.columns[picked]]
+            result[at] = np.bincount(np.repeat(np.arange(len(at)), counts), terms, len(at))
+        laid_out[slots] = 0
+    return result
+
+
 def best_cells(cells: Cells, depth: int) -> tuple[Cells, np.ndarray]:
     """Each row's first `depth` cells by rounded value, then column, both falling; and their ranks from 1.
 
@@ -113,12 +147,17 @@ def best_cells(cells: Cells, depth: int) -> tuple[Cells, np.ndarray]:
     return ordered.take(ranks <= depth), ranks[ranks <= depth]
 
 
-def best_of_band(scores: np.ndarray, depth: int) -> tuple[Cells, np.ndarray]:
-    """`best_cells` of a dense band, in which negative values mark cells to leave out."""
-    width = scores.shape[1]
-    keys = rounded(scores)
-    keys += np.arange(width) / (2 * width)
-    edge = max(width - depth, 0)
-    lowest = np.maximum(np.partition(keys, edge, axis=1)[:, [edge]], 0)
-    rows, columns = np.divmod(np.flatnonzero(keys >= lowest), width)
+def best_of_band(scores: np.ndarray, depth: int, zeros: bool = True) -> tuple[Cells, np.ndarray]:
+    """`best_cells` of a dense band. Negative cells are left out; cells of 0 fill short rows if `zeros` is set."""
+    height, width = scores.shape
+    # The depth-th highest of the maxima of some column groups is a cheap floor for the depth-th best score.
+    groups = min(width, 16 * depth)
+    peaks = scores[:, : width - width % groups].reshape(height, -1, groups).max(axis=1)
+    floors = np.sort(peaks, axis=1)[:, [max(groups - depth, 0)]] - 2 * 10.0**-SCORE_DECIMALS
+    close = scores > np.maximum(floors, 0)
+    if zeros:
+        short = floors[:, 0] <= 0
+        from_end = scores[short, ::-1] == 0
+        close[short, ::-1] |= from_end & (np.cumsum(from_end, axis=1, dtype=np.int32) <= depth)
+    rows, columns = np.divmod(np.flatnonzero(close), width)
     return best_cells(Cells(rows, columns, scores[rows, columns]), depth)

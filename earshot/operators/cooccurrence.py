@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from earshot.kernels import columns, sparse
 from earshot.kernels.sparse import Cells
 from earshot.operators.histories import Histories
-from earshot.operators.skew import replicate
+from earshot.operators.sharding import replicate
 from earshot.session import Limits, pieces, task_count
 
 # Items of a history that one map row pairs with a whole segment, and cells packed into one shuffled row.
@@ -180,7 +180,7 @@ def _pairs(batch: pa.RecordBatch, tiling: Tiling, wanted: Wanted) -> Iterator[Su
     right, right_values = columns.flat(batch["positions"]), columns.flat(batch["values"])
     row_keys, column_keys = tiling.row_key(left), tiling.column_key(right)
     sizes, owners = columns.lengths(batch["positions"]), columns.owners(batch["left_positions"])
-    starts, counts = (np.cumsum(sizes) - sizes)[owners], sizes[owners]
+    starts, counts = columns.starts(sizes)[owners], sizes[owners]
     for part in sparse.portions(counts):
         a = np.repeat(np.arange(part.start, part.stop), counts[part])
         b = sparse.spans(starts[part], counts[part])
@@ -251,7 +251,7 @@ def _add_collectors(cells: Cells, sides: pa.Table, wanted: Wanted) -> Iterator[C
         if wanted.depth is None:
             at = np.nonzero(product > wanted.floor / 2)
         else:
-            at = sparse.best_of_band(np.where(product > 0, product, -1.0), wanted.depth)[0][:2]
+            at = sparse.best_of_band(product, wanted.depth, zeros=False)[0][:2]
         yield wanted.of_cells(Cells(rows[band][at[0]], cols[at[1]], product[at]))
 
 

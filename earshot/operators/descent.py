@@ -18,18 +18,13 @@ from earshot.functions.arrays import array_total, vector_sum
 from earshot.kernels import columns, dense
 from earshot.kernels.optimizers import Optimizer, optimizer_named
 from earshot.operators.interactions import PAIR
-from earshot.operators.network import Network
+from earshot.operators.network import BLOCK, Network
 from earshot.operators.parameters import DENSE, ITEM, KEY, USER, ShardParameters, dense_penalties, to_network, to_parameters
-from earshot.operators.skew import bucket, hot_key_salts, in_tasks, lookup, replicate
-from earshot.session import Limits, concurrently, task_count
+from earshot.operators.sharding import PairLoad, in_tasks, replicate
+from earshot.operators.skew import lookup
+from earshot.session import concurrently
 from earshot.sources.storage import materialize, materialize_measured
 
-# Below this many pairs, another task costs more than it saves.
-_LEAST_PAIRS = 10_000
-
-# Pairs whose activations a task holds at a time.
-_BLOCK = 2_048
-
 
 def labelled_pairs(heard: DataFrame, unheard: DataFrame) -> DataFrame:
     """Distinct `user_id, item_id, label` rows: 1 for the pairs of `heard`, 0 for the other pairs of `unheard`."""
@@ -52,12 +47,8 @@ class FullBatch:
         usable = lookup(labelled, network.user_vectors.select("user_id"), "user_id", "left_semi")
         usable = lookup(usable, network.song_vectors.select("item_id"), "item_id", "left_semi")
         usable, counted = materialize_measured(usable, "labelled", pairs=F.count("*"))
-        self.pairs = counted["pairs"]
-        self.shards = task_count(spark, self.pairs, _LEAST_PAIRS, Limits.of(spark).rows_per_task)
-
-        salts = hot_key_salts(usable, ["user_id"])
-        salt = F.lit(0) if salts is None else F.pmod(F.hash("item_id"), salts)
-        sharded = usable.withColumn("shard", (bucket(self.shards, "user_id") + salt) % self.shards)
+        load = PairLoad.of(usable)
+        self.pairs, self.shards, sharded = counted["pairs"], load.tasks, load.sharded()
         packed = sharded.groupBy("shard", "user_id").agg(F.collect_list(F.struct("item_id", "label")).alias("pairs"))
         needs = sharded.select("shard", F.stack(F.lit(2), F.lit(USER), "user_id", F.lit(ITEM), "item_id").alias(*KEY))
         self.packed, self.needs, self.start = concurrently(
@@ -149,8 +140,8 @@ def _shard_gradients(sizes: Sequence[int], total: int, _: int, packed: pa.Table,
 
     layers = dense.unflatten(values[local.dense_rows].ravel(), sizes)
     gradient, logits = np.zeros_like(values), np.empty(len(labels))
-    for first in range(0, len(labels), _BLOCK):
-        block = slice(first, first + _BLOCK)
+    for first in range(0, len(labels), BLOCK):
+        block = slice(first, first + BLOCK)
         of_layers = np.zeros((len(local.dense_rows), width))
         inputs = values[pairs[block]].reshape(-1, 2 * width)
         logits[block], slopes = dense.backpropagate(

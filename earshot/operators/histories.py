@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from earshot.operators.interactions import item_catalog, weighted_pairs
 from earshot.operators.numbering import number_rows
-from earshot.operators.skew import lookup
+from earshot.operators.skew import lookup, spread
 from earshot.session import Limits, task_count
 from earshot.sources.storage import materialize, materialize_measured
 
@@ -73,33 +73,40 @@ def build_histories(ratings: DataFrame) -> Histories:
     """Pack `user_id, item_id` rows into histories and store them in scratch space."""
     spark = ratings.sparkSession
     limits = Limits.of(spark)
-    pairs, counted = materialize_measured(weighted_pairs(ratings), "pairs", rows=F.count("*"))
+    pairs, counted = materialize_measured(weighted_pairs(spread(ratings, "item_id")), "pairs", rows=F.count("*"))
     catalog, items = number_rows(item_catalog(pairs), ["item_id"], "position")
     catalog = catalog.withColumn("position", F.col("position").cast("int"))
     entries = lookup(pairs, catalog.select("item_id", "position", "norm"), "item_id", rescan=True)
 
-    collector_size = max(limits.paired_items, math.isqrt(counted["rows"]))
-    size, length = F.col("size"), F.size("positions")
     tasks = task_count(spark, counted["rows"], _LEAST_PAIRS, limits.rows_per_task)
+    entry = "struct(position, double(weight) AS weight, weight / norm AS loading)"
+    packed = F.expr(f"sort_array(collect_list({entry})) AS entries")
+    if items <= limits.segment_items:
+        whole = entries.repartition(tasks, "user_id").groupBy("user_id").agg(F.count("*").alias("size"), packed)
+        parts = whole.withColumns({"part": F.lit(0), "before": F.lit(0).cast("bigint")})
+    else:
+        per_part = _with_parts(entries, limits.segment_items).repartition(tasks, "user_id", "part").groupBy("user_id", "part")
+        parts = per_part.agg(F.min("before").alias("before"), F.coalesce(F.max("size"), F.count("*")).alias("size"), packed)
+
+    collector_size = max(limits.paired_items, math.isqrt(counted["rows"]))
+    arrays = (f"entries.{field} AS {field}s" for field in ("position", "weight", "loading"))
     segments, totals = materialize_measured(
-        _pack(_with_parts(entries, items, limits.segment_items), tasks),
+        parts.selectExpr("user_id", "part", "before", "size", *arrays),
         "histories",
-        users=F.count_if(F.col("part") == 0),
-        longest=F.coalesce(F.max(size), F.lit(0)),
-        split=F.count_if(F.col("part") > 0) > 0,
-        item_pairs=F.coalesce(F.sum(F.when(size <= collector_size, size.cast("double") * length)), F.lit(0.0)),
+        users=F.expr("count_if(part = 0)"),
+        longest=F.expr("coalesce(max(size), 0)"),
+        split=F.expr("count_if(part > 0) > 0"),
+        item_pairs=F.expr(f"coalesce(sum(if(size <= {collector_size}, double(size) * size(positions), 0)), 0)"),
     )
     return Histories(catalog, segments, items=items, pairs=counted["rows"], collector_size=collector_size, **totals)
 
 
-def _with_parts(entries: DataFrame, items: int, capacity: int) -> DataFrame:
+def _with_parts(entries: DataFrame, capacity: int) -> DataFrame:
     """Add each entry's `part` and, for a history that has to be cut, its `before` and `size`.
 
     Entries are counted per stretch of `capacity` positions, and consecutive stretches share a part
     until it is full. Only those counts meet in one task, and a part stays below twice the capacity.
     """
-    if items <= capacity:
-        return entries.withColumns({"part": F.lit(0), "before": F.lit(0), "size": F.lit(None).cast("bigint")})
     entries = materialize(entries.withColumn("stretch", F.floor(F.col("position") / capacity)), "entries")
     user = Window.partitionBy("user_id")
     stretches = entries.groupBy("user_id", "stretch").count()
@@ -111,15 +118,3 @@ def _with_parts(entries: DataFrame, items: int, capacity: int) -> DataFrame:
     ).where(F.col("size") > capacity)
     placed = entries.join(materialize(cuts, "cuts"), ["user_id", "stretch"], "left").fillna({"before": 0})
     return placed.withColumn("part", F.floor(F.col("before") / capacity).cast("int"))
-
-
-def _pack(entries: DataFrame, tasks: int) -> DataFrame:
-    weight = F.col("weight").cast("double")
-    entry = F.struct("position", weight.alias("weight"), (weight / F.col("norm")).alias("loading"))
-    packed = entries.repartition(tasks, "user_id", "part").groupBy("user_id", "part").agg(
-        F.min("before").cast("bigint").alias("before"),
-        F.coalesce(F.max("size"), F.count("*")).alias("size"),
-        F.sort_array(F.collect_list(entry)).alias("entries"),
-    )
-    arrays = {f"{field}s": F.col("entries")[field] for field in ("position", "weight", "loading")}
-    return packed.withColumns(arrays).drop("entries")

@@ -8,7 +8,6 @@ collector. Profile times matrix is exactly the sum of cosines, without a collect
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -26,7 +25,8 @@ from earshot.operators.cooccurrence import Wanted, dot_products, unpack
 from earshot.operators.histories import Histories, build_histories
 from earshot.operators.interactions import PAIR
 from earshot.operators.numbering import number_rows
-from earshot.operators.recommender import LEFT_OUT, Band, Grid, Recommender, Sweep
+from earshot.operators.recommender import LEFT_OUT, Band, Grid, Recommender, Sweep, with_score
+from earshot.operators.sharding import PairLoad, bucket
 from earshot.operators.skew import lookup
 from earshot.session import Limits, pieces, task_count
 from earshot.sources.storage import materialize
@@ -34,6 +34,13 @@ from earshot.sources.storage import materialize
 # Below this many scores, another task costs more than it saves.
 _LEAST_SCORES = 500_000
 
+# Every shard gets a copy of the matrix and every panel one of the profiles. A matrix much larger
+# than the profiles is therefore cut into at least this many panels, which takes fewer shards.
+_LEAST_PANELS = 4
+
+# The most panels to which every profile is copied just to score a few pairs per user.
+_MOST_COPIES = 16
+
 
 @dataclass(frozen=True)
 class ItemCF(Recommender):
@@ -58,6 +65,8 @@ class ItemCF(Recommender):
         limits = Limits.of(histories.spark)
         cells = min(histories.item_pairs, histories.items**2) + (histories.pairs if histories.has_collectors else 0)
         panels = max(pieces(cells, limits.cells_per_task), pieces(histories.items, limits.items_per_task))
+        if cells > _LEAST_PANELS * histories.pairs:
+            panels = max(panels, _LEAST_PANELS)
         panels = min(panels, max(histories.items, 1))
         matrix = dot_products(histories, "loadings", Wanted(collectors=False), panels)
         if not histories.has_collectors:
@@ -85,7 +94,23 @@ class ItemCF(Recommender):
 
     def score(self, pairs: DataFrame) -> DataFrame:
         """Add a `score` to distinct `user_id, item_id` rows. A heard item adds nothing to its own score."""
-        pairs = materialize(self.histories.encode(pairs, "item_id", "column", "left"), "pairs")
+        load, limits = PairLoad.of(pairs), Limits.of(pairs.sparkSession)
+        coded = self.histories.encode(load.rows, "item_id", "column", "left")
+        if self.panels > _MOST_COPIES or load.salts is not None:
+            return self._score_by_joins(coded)
+        grid = self._grid(load.tasks, limits)
+        model = grid.for_users(self._profiles(self.histories.segments)).unionByName(
+            grid.for_items(self.matrix, F.col("panel")), allowMissingColumns=True
+        )
+        asked = grid.for_pairs(coded, F.coalesce(F.col("column") % self.panels, bucket(self.panels, "item_id")))
+        return grid.apply(asked, model, partial(_pair_scores, self.histories.items, self.panels), with_score(pairs))
+
+    def _grid(self, tiles: int, limits: Limits) -> Grid:
+        return Grid(max(pieces(tiles, self.panels), pieces(self.histories.pairs, 4 * limits.rows_per_task)), self.panels)
+
+    def _score_by_joins(self, pairs: DataFrame) -> DataFrame:
+        """For a model too large to copy profiles to all its panels: look each term up by an equi-join."""
+        pairs = materialize(pairs, "pairs")
         segments = self.histories.segments
         heard = segments.select("user_id", F.explode("positions").alias("column"), F.lit(True).alias("is_heard"))
         asked = pairs.select(*PAIR, "column").join(heard, ["user_id", "column"], "left")
@@ -102,7 +127,7 @@ class ItemCF(Recommender):
             barred = histories.encode(users.select(*PAIR), "item_id", "row")
             profiles = profiles.union(barred.select("user_id", F.array("row"), F.lit(0.0)))
         tiles = task_count(histories.spark, histories.users * histories.items, _LEAST_SCORES, limits.scores_per_task)
-        grid = Grid(max(math.ceil(tiles / self.panels), pieces(histories.pairs, 4 * limits.rows_per_task)), self.panels)
+        grid = self._grid(tiles, limits)
         return Sweep(
             grid,
             grid.for_users(users.unionByName(profiles, allowMissingColumns=True)),
@@ -136,7 +161,28 @@ def _profile_cells(profiles: pa.Table, user_ids: pa.ChunkedArray) -> Cells:
     owners = columns.owners(profiles["rows"])
     cells = Cells(users[owners], columns.flat(profiles["rows"]), np.asarray(profiles["factor"])[owners])
     cells = cells.take(cells.rows >= 0)
-    return cells.take(np.argsort(cells.rows, kind="stable"))
+    return cells.take(sparse.sort_order(cells.rows))
+
+
+def _pair_scores(items: int, panels: int, _: int, pairs: pa.Table, model: pa.Table) -> Iterator[dict]:
+    """Score one tile's pairs. `model` holds the panel's packets, which have no user, and the profiles."""
+    user_ids = pc.unique(pairs["user_id"])
+    profiles = _profile_cells(model.filter(model["user_id"].is_valid()), user_ids)
+    matrix = _panel_cells(model.filter(model["user_id"].is_null()), panels)
+    known = np.flatnonzero(pairs["column"].is_valid())
+    users = np.asarray(pc.index_in(pairs["user_id"], user_ids), dtype=np.int64)[known]
+    positions = np.asarray(pairs["column"].drop_null())
+    scores = np.zeros(pairs.num_rows)
+    scores[known] = sparse.product_at(profiles, matrix, users, positions // panels)
+
+    overlaps, collected = profiles.take(profiles.columns >= items), matrix.take(matrix.rows >= items)
+    if len(collected.rows):
+        # A heard item is part of its user's overlap with a collector; take its own share out again.
+        own = profiles.take(profiles.columns < items)
+        heard = np.asarray(pc.is_in(users * items + positions, pa.array(own.rows * items + own.columns)))
+        ones, squares = overlaps._replace(values=np.ones(len(overlaps.rows))), collected._replace(values=collected.values**2)
+        scores[known[heard]] -= sparse.product_at(ones, squares, users[heard], positions[heard] // panels)
+    yield {**columns.named(pairs), "score": scores}
 
 
 def _bands(items: int, panels: int, panel: int, rows: pa.Table, packets: pa.Table) -> Iterator[Band]:
@@ -148,7 +194,7 @@ def _bands(items: int, panels: int, panel: int, rows: pa.Table, packets: pa.Tabl
     profiles = _profile_cells(rows, users["user_id"])
     heard = profiles.take((profiles.columns < items) & (profiles.columns % panels == panel))
     matrix = _panel_cells(packets, panels)
-    matrix = matrix.take(np.argsort(matrix.rows, kind="stable"))
+    matrix = matrix.take(sparse.sort_order(matrix.rows))
     for band, scores in sparse.multiply(profiles, matrix, users.num_rows, len(positions)):
         own = heard.take(slice(*np.searchsorted(heard.rows, [band.start, band.stop])))
         scores[own.rows - band.start, own.columns // panels] = LEFT_OUT

@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.operators.skew import lookup
+from earshot.operators.skew import lookup, spread
+
+
+def distinct_plays(plays: DataFrame) -> DataFrame:
+    """The plays without their repeated rows."""
+    return spread(plays, "user_id").distinct()
 
 
 def song_variants(songs: DataFrame) -> DataFrame:
@@ -19,12 +24,12 @@ def merge_metadata(plays: DataFrame, songs: DataFrame) -> DataFrame:
     A null song id matches a null song id, and a play without a match keeps null metadata. Both
     sides lose their repeats before the join, so the wide merged rows are never shuffled again.
     """
-    return lookup(plays.distinct(), song_variants(songs), "song_id", null_safe=True)
+    return lookup(distinct_plays(plays), song_variants(songs), "song_id", null_safe=True)
 
 
 def match_audit(plays: DataFrame, songs: DataFrame) -> DataFrame:
     """The played songs that the merge leaves without metadata or multiplies, and by how much."""
-    played = plays.distinct().select("song_id", F.lit(True).alias("is_play"))
+    played = distinct_plays(plays).select("song_id", F.lit(True).alias("is_play"))
     described = song_variants(songs).select("song_id", F.lit(False).alias("is_play"))
     counts = played.union(described).groupBy("song_id").agg(
         F.count_if("is_play").alias("play_rows"), F.count_if(~F.col("is_play")).alias("variants")

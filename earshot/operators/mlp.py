@@ -20,7 +20,8 @@ from earshot.kernels import columns, dense, sparse
 from earshot.operators.interactions import PAIR
 from earshot.operators.network import Network
 from earshot.operators.recommender import LEFT_OUT, Band, Grid, Recommender, Sweep
-from earshot.operators.skew import bucket, lookup
+from earshot.operators.sharding import bucket
+from earshot.operators.skew import lookup
 from earshot.session import Limits, pieces, task_count
 from earshot.sources.storage import materialize_measured
 

@@ -16,7 +16,7 @@ from earshot.kernels.sparse import Cells
 from earshot.operators.histories import Histories
 from earshot.operators.negatives import last_unheard
 from earshot.operators.numbering import first_within
-from earshot.operators.skew import bucket, deliver, in_tasks, lookup
+from earshot.operators.sharding import bucket, deliver, in_tasks
 from earshot.session import Limits, task_count
 from earshot.sources.storage import materialize, materialize_measured
 
@@ -52,12 +52,12 @@ def _best(scores: DataFrame, top_k: int) -> DataFrame:
 
 def _from_whole_histories(histories: Histories, segments: DataFrame, edges: DataFrame, top_k: int) -> DataFrame:
     """Each shard of users fetches a neighbor list once, however many of them heard its item."""
-    shards = task_count(histories.spark, histories.pairs, _LEAST_PAIRS, Limits.of(histories.spark).rows_per_task // 4)
+    items, limits = histories.items, Limits.of(histories.spark)
+    shards = task_count(histories.spark, histories.pairs, _LEAST_PAIRS, limits.cells_per_task / NEIGHBORS)
     users = segments.select(bucket(shards, "user_id").alias("shard"), "user_id", "positions")
     packed = edges.groupBy("heard").agg(F.collect_list(F.struct("position", "sim")).alias("list"))
     needs = users.select("shard", F.explode("positions").alias("heard"))
-    delivered = deliver(packed.select("heard", "list.position", "list.sim"), histories.items, needs, shards)
-    items = histories.items
+    delivered = deliver(packed.select("heard", "list.position", "list.sim"), needs, shards, fits=items <= limits.items_per_task)
 
     def best_sums(_: int, shard: pa.Table, lists: pa.Table) -> Iterator[dict]:
         lists = lists.sort_by("heard")

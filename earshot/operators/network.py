@@ -6,12 +6,14 @@ The vectors are tables that grow with the data. The dense layers have a fixed si
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +21,9 @@ from earshot.defaults import LAYERS, SEED
 from earshot.functions.arrays import array_total
 from earshot.functions.draws import normal, ticket
 from earshot.kernels import columns, dense
-from earshot.operators.skew import lookup
+from earshot.operators.recommender import with_score
+from earshot.operators.sharding import PairLoad, bucket, deliver, in_tasks
+from earshot.operators.skew import is_small
 from earshot.sources.tables import SCHEMAS
 
 # Standard deviation of a new user or item vector's values.
@@ -28,6 +32,9 @@ VECTOR_SPREAD = 0.01
 # The most dense units that are loaded into memory.
 MAX_UNITS = 8_192
 
+# Pairs whose activations a task holds at a time.
+BLOCK = 2_048
+
 
 @dataclass(frozen=True)
 class Network:
@@ -90,18 +97,19 @@ class Network:
         return self.user_vectors.sparkSession.createDataFrame(pa.Table.from_pylist(units), SCHEMAS["dense_layers"])
 
     def score(self, pairs: DataFrame) -> DataFrame:
-        """Add the network's output as `score` to `user_id, item_id` rows; 0 if either has no vector."""
-        layers, width = self.layers, self.width
-
-        @F.arrow_udf("double")
-        def forward(users: pa.Array, items: pa.Array) -> pa.Array:
-            by_user, by_item = dense.first_sums(columns.matrix(users, width), columns.matrix(items, width), layers)
-            known = np.asarray(users.is_valid()) & np.asarray(items.is_valid())
-            return pa.array(dense.finish(by_user + by_item, layers) * known)
-
-        rows = lookup(pairs, self.user_vectors.select("user_id", F.col("vec").alias("_user")), "user_id")
-        rows = lookup(rows, self.song_vectors.select("item_id", F.col("vec").alias("_item")), "item_id")
-        return rows.withColumn("score", forward("_user", "_item")).drop("_user", "_item")
+        """Add the network's output as `score` to distinct `user_id, item_id` rows; 0 if either has no vector.
+
+        A vector is sent to a shard once, not once for each of the shard's pairs.
+        """
+        load = PairLoad.of(pairs)
+        sharded = load.sharded()
+        items = deliver(self.song_vectors, sharded.select("shard", "item_id"), load.tasks, fits=is_small(self.song_vectors))
+        if load.salts is None:
+            users = self.user_vectors.withColumn("shard", bucket(load.tasks, "user_id"))
+        else:
+            users = deliver(self.user_vectors, sharded.select("shard", "user_id"), load.tasks, fits=False)
+        vectors = users.unionByName(items, allowMissingColumns=True)
+        return in_tasks(sharded, vectors, "shard", load.tasks, partial(_score_shard, self.layers), with_score(pairs))
 
     def summary(self) -> DataFrame:
         """Per layer: `layer_name, inputs, outputs, activation, parameters, sum_squares`."""
@@ -157,6 +165,18 @@ def random_layers(sizes: Sequence[int], seed: int) -> dense.Layers:
     ]
 
 
+def _score_shard(layers: dense.Layers, _: int, pairs: pa.Table, vectors: pa.Table) -> Iterator[dict]:
+    tables = {key: vectors.filter(vectors[key].is_valid()) for key in ("user_id", "item_id")}
+    users, items = (np.asarray(pc.index_in(pairs[key], table[key]).fill_null(-1)) for key, table in tables.items())
+    matrices = (columns.matrix(table["vec"], len(layers[0][0]) // 2) for table in tables.values())
+    by_user, by_item = (sums.T.copy() for sums in dense.first_sums(*matrices, layers))
+    known, scores = np.flatnonzero((users >= 0) & (items >= 0)), np.zeros(pairs.num_rows)
+    for first in range(0, len(known), BLOCK):
+        block = known[first : first + BLOCK]
+        scores[block] = dense.finish((by_user[users[block]] + by_item[items[block]]).T, layers)
+    yield {**columns.named(pairs), "score": scores}
+
+
 def _activation(layer: int, layers: int) -> str:
     return "sigmoid" if layer == layers else "relu"
 

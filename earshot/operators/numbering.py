@@ -8,15 +8,18 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from earshot.operators.skew import lookup
+from earshot.operators.skew import is_small, lookup
 from earshot.sources.storage import materialize_measured
 
 Order = Sequence[Column | str]
 
 
 def _sorted_ranges(rows: DataFrame, order: Order) -> tuple[DataFrame, int, int]:
-    """Store rows in sorted ranges, with the `_range` and the `_row` in it; also return their counts."""
-    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    """Store rows in sorted ranges, with the `_range` and the `_row` in it; also return their counts.
+
+    A small table is one range, which saves the pass that samples range bounds.
+    """
+    ranges = (rows.coalesce(1) if is_small(rows) else rows.repartitionByRange(*order)).sortWithinPartitions(*order)
     # The low 33 bits of the generated id are the row's number within its partition.
     row = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
     stored, last = materialize_measured(

@@ -15,12 +15,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from earshot.defaults import TOP_K
 from earshot.functions.metrics import falling
 from earshot.kernels import sparse
 from earshot.operators.numbering import number_within
-from earshot.operators.skew import Task, bucket, in_tasks, replicate
+from earshot.operators.sharding import Task, bucket, in_tasks, replicate
 from earshot.sources.storage import materialize
 
 # Scores are never negative, which leaves this free to mark the items a user must not be offered.
@@ -57,7 +58,7 @@ class Grid:
     def for_pairs(self, rows: DataFrame, panel: Column) -> DataFrame:
         return self._tile(rows, bucket(self.shards, "user_id"), panel)
 
-    def apply(self, left: DataFrame, right: DataFrame, task: Task, schema: str) -> DataFrame:
+    def apply(self, left: DataFrame, right: DataFrame, task: Task, schema: StructType | str) -> DataFrame:
         """Run `task(panel, left rows, right rows)` on every tile that has left rows."""
         panels = self.panels
         return in_tasks(left, right, "tile", self.shards * panels, lambda tile, *rows: task(tile % panels, *rows), schema)
@@ -116,6 +117,11 @@ class Recommender(ABC):
         return everyone.groupBy("user_id").agg(F.sum("rivals").alias("rivals"), (F.sum("ahead") + 1).alias("rank"))
 
 
+def with_score(pairs: DataFrame) -> StructType:
+    """The schema of `pairs` once they are scored."""
+    return StructType(list(pairs.schema)).add("score", "double")
+
+
 def _best_items(band: Band) -> dict:
     depths = np.asarray(band.users["depth"])
     best, ranks = sparse.best_of_band(band.scores, int(depths.max()))

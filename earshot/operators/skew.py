@@ -1,15 +1,11 @@
-"""Joins and data placement that stay balanced when one key holds much of a table."""
+"""Joins that stay balanced when one key holds much of a table."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from earshot.session import Limits, pieces
 from earshot.sources.storage import materialize
@@ -20,11 +16,6 @@ MAX_HOT_KEYS = 1_000
 # Rows expected in the frequency sample from a key that just fills a task.
 _SAMPLED_ROWS = 200
 
-# Copies of a row that one task makes before the copying itself is spread out.
-_COPIES_PER_TASK = 256
-
-Task = Callable[[int, pa.Table, pa.Table], Iterable[dict]]
-
 
 def is_small(table: DataFrame) -> bool:
     """Whether the table's size is within the session's broadcast threshold."""
@@ -41,12 +32,14 @@ def hot_key_salts(rows: DataFrame, keys: Sequence[str]) -> Column | None:
         return None
     capacity = Limits.of(rows.sparkSession).rows_per_task
     fraction = min(1.0, _SAMPLED_ROWS / capacity)
-    counts = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=0).groupBy("key").count()
+    # Hashed as text, a key has the same fingerprint in tables that store it as different integer types.
+    fingerprint = F.xxhash64(*(F.col(key).cast("string") for key in keys))
+    counts = rows.select(fingerprint.alias("key")).sample(fraction, seed=0).groupBy("key").count()
     hot = counts.where(F.col("count") > capacity * fraction).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
     if not hot:
         return None
     salts = ", ".join(f"{key}L, {pieces(count, capacity * fraction)}" for key, count in hot)
-    return F.coalesce(F.try_element_at(F.expr(f"map({salts})"), F.xxhash64(*keys)), F.lit(1))
+    return F.coalesce(F.try_element_at(F.expr(f"map({salts})"), fingerprint), F.lit(1))
 
 
 def has_hot_key(rows: DataFrame, *keys: str) -> bool:
@@ -87,47 +80,10 @@ def lookup(
     return rows.join(table.withColumnsRenamed(twins), matches, how).drop("_salt", *twins.values())
 
 
-def bucket(count: int, *keys: Column | str) -> Column:
-    """A number from 0 to count - 1 that depends only on the keys."""
-    return F.pmod(F.xxhash64(*keys), F.lit(count)).cast("int")
-
-
-def replicate(rows: DataFrame, copies: int, name: str) -> DataFrame:
-    """Every row `copies` times, numbered from 0 in the column `name`."""
-    if copies <= _COPIES_PER_TASK:
-        return rows.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-    stride = math.isqrt(copies)
-    first = F.col(name)
-    return (
-        rows.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(copies - 1), F.lit(stride))))
-        .repartition(stride, name)
-        .withColumn(name, F.explode(F.sequence(first, F.least(first + stride, F.lit(copies)) - 1)))
-    )
-
-
-def deliver(table: DataFrame, size: int, needs: DataFrame, shards: int) -> DataFrame:
-    """Give each shard the rows that it needs of a per-item table with `size` rows, adding `shard`.
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition a small table by `keys` for all cores, ahead of a grouping that includes them.
 
-    A table that fits a task goes to all shards. A larger one is joined to `needs`, the
-    `(shard, key)` uses, so that a shard receives each row it needs once and no other.
+    One task would otherwise read and group it alone. A larger table is left as it is, so that its
+    groups are combined before the shuffle.
     """
-    if size <= Limits.of(table.sparkSession).items_per_task:
-        return replicate(table, shards, "shard")
-    return table.join(needs.distinct(), [column for column in needs.columns if column != "shard"])
-
-
-def in_tasks(left: DataFrame, right: DataFrame, key: str, count: int, task: Task, schema: str) -> DataFrame:
-    """Cogroup two tables by a key from 0 to count - 1 and give each group a Spark task of its own.
-
-    `task(key, left rows, right rows)` yields dictionaries of result columns. Groups without left
-    rows are skipped.
-    """
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-
-    def run(group: tuple, left_rows: pa.Table, right_rows: pa.Table) -> pa.Table:
-        parts = task(group[0].as_py(), left_rows, right_rows) if left_rows.num_rows else ()
-        tables = [pa.table(part, schema=arrow_schema) for part in parts]
-        return pa.concat_tables([arrow_schema.empty_table(), *tables]).combine_chunks()
-
-    left_groups, right_groups = (rows.repartitionById(count, key).groupBy(key) for rows in (left, right))
-    return left_groups.cogroup(right_groups).applyInArrow(run, schema)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys) if is_small(rows) else rows

@@ -55,7 +55,7 @@ SELECT l.file_name, l.line_no,
          WHEN l.ids[1] <> partner.ids[1] THEN 'other_user'
          WHEN len(l.ids) <> 100 THEN 'not_99' END AS problem
 FROM parsed l LEFT JOIN (SELECT * FROM parsed WHERE good AND file_name <> 'train.rating') partner
-    ON partner.line_no = l.line_no AND partner.file_name <> l.file_name
+    ON partner.line_no = l.line_no AND l.file_name NOT IN (partner.file_name, 'train.rating')
 WHERE problem IS NOT NULL"""
 
 
