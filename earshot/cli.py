@@ -35,7 +35,8 @@ def _song_tables(spark: SparkSession, options: argparse.Namespace) -> tuple[Data
 def _preprocess(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
     """Merge plays.csv with songs.csv into merged.csv and sample.csv."""
     songs = f"song_id string, {options.details}"
-    done = preprocess.preprocess(spark, options.exports, options.data, options.sample, options.seed, songs, options.multiline)
+    folders = (options.exports, options.data)
+    done = preprocess.preprocess(spark, *folders, options.sample, options.seed, songs, options.multiline)
     return [done.sample.limit(defaults.CHART_LENGTH)]
 
 
@@ -89,11 +90,15 @@ def _preview(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame
 
 
 def _recommend(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
-    """Write titled recommendations as CSV, for everyone or for --users."""
+    """Write titled recommendations as CSV: for everyone, for --users, or for --pick random moderate users."""
     ratings = load.load_dataset(spark, options.data).data.train
-    users = spark.createDataFrame([(user,) for user in options.users], "user_id bigint") if options.users else None
-    tables = (ratings, *_song_tables(spark, options))
-    return [recommend.recommend_songs(*tables, options.weights, options.output, choice=options.model, top_k=options.top_k, users=users)]
+    users = None
+    if options.users:
+        users = spark.createDataFrame([(user,) for user in options.users], "user_id bigint")
+    elif options.pick:
+        users = sampling.sample_users(ratings, options.pick, options.seed)
+    inputs = (ratings, *_song_tables(spark, options), options.weights)
+    return [recommend.recommend_songs(*inputs, options.output, choice=options.model, top_k=options.top_k, users=users)]
 
 
 def _parser() -> argparse.ArgumentParser:

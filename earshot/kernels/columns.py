@@ -33,12 +33,12 @@ def owners(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """Lists of one length as the rows of a matrix; zeros for null."""
+    """Lists of one length as the rows of a matrix; zeros for an empty list."""
     present = flat(column).reshape(-1, width)
-    if not column.null_count:
+    if len(present) == len(column):
         return present
     rows = np.zeros((len(column), width), present.dtype)
-    rows[np.asarray(column.is_valid())] = present
+    rows[lengths(column) > 0] = present
     return rows
 
 

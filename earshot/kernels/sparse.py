@@ -64,12 +64,12 @@ def sort_order(keys: np.ndarray) -> np.ndarray:
     return np.sort(keys.astype(np.int64) << bits | np.arange(len(keys))) & (1 << bits) - 1
 
 
-def sum_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys, ascending, and the sum of each one's values."""
+def sum_by_key(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct keys, ascending, followed by their sums in each array of values."""
     order = sort_order(keys)
     keys = keys[order]
     starts = run_starts(keys)
-    return keys[starts], np.add.reduceat(values[order], starts)
+    return keys[starts], *(np.add.reduceat(each[order], starts) for each in values)
 
 
 def multiply(left: Cells, right: Cells, height: int, width: int) -> Iterator[tuple[slice, np.ndarray]]:
@@ -125,7 +125,8 @@ def product_at(left: Cells, right: Cells, rows: np.ndarray, columns: np.ndarray)
             at = wanted[part]
             counts = sizes[rows[at]]
             picked = spans(starts[rows[at]], counts)
-            terms = left.values[picked] * laid_out[np.repeat(columns[at] % stride * depth, counts) + left.columns[picked]]
+            needed = np.repeat(columns[at] % stride * depth, counts) + left.columns[picked]
+            terms = left.values[picked] * laid_out[needed]
             result[at] = np.bincount(np.repeat(np.arange(len(at)), counts), terms, len(at))
         laid_out[slots] = 0
     return result

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from earshot.kernels import columns, sparse
 from earshot.kernels.sparse import Cells
 from earshot.operators.histories import Histories
-from earshot.operators.sharding import replicate
+from earshot.operators.sharding import dealt, replicate
 from earshot.session import Limits, pieces, task_count
 
 # Items of a history that one map row pairs with a whole segment, and cells packed into one shuffled row.
@@ -30,6 +30,9 @@ _PACKET = 1_024
 # Below this many item pairs, another task costs more than it saves.
 _LEAST_PAIRS = 200_000
 
+# Cells of a collector's dense product that cost as much as one shuffled item pair.
+_DENSE_ADVANTAGE = 16
+
 _SUMS = "tile int, cells array<bigint>, values array<double>"
 PACKETS = "panel int, rows array<int>, columns array<int>, values array<double>"
 
@@ -101,9 +104,9 @@ def dot_products(histories: Histories, values: str, wanted: Wanted, panels: int
         panels: how many panels the columns are dealt to; by default as few as a task's size allows.
     """
     spark, limits = histories.spark, Limits.of(histories.spark)
-    panels = panels or default_panels(histories)
-    with_collectors = wanted.collectors and histories.has_collectors
-    work = histories.item_pairs + (histories.longest**2 if with_collectors else 0)
+    collected = histories.collected if wanted.collectors else 0
+    panels = panels or max(pieces(histories.items, limits.cells_per_task / 8), pieces(collected, limits.cells_per_task))
+    work = histories.item_pairs + min(collected * histories.longest, histories.items**2) / _DENSE_ADVANTAGE
     tiles = task_count(spark, work, _LEAST_PAIRS, limits.cells_per_task)
     tiling = Tiling(histories.items, min(pieces(tiles, panels), max(histories.items, 1)), panels)
 
@@ -112,7 +115,8 @@ def dot_products(histories: Histories, values: str, wanted: Wanted, panels: int
         for keys, sums in _combine(pairs, limits.cells_per_task // 2, spill=True):
             starts = np.union1d(sparse.run_starts(keys // tiling.area), np.arange(0, len(keys), _PACKET))
             tile = (keys[starts] // tiling.area).astype(np.int32)
-            yield pa.record_batch({"tile": tile, "cells": columns.cut(keys, starts), "values": columns.cut(sums, starts)})
+            packets = {"cells": columns.cut(keys, starts), "values": columns.cut(sums, starts)}
+            yield pa.record_batch({"tile": tile, **packets})
 
     def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile = key[0].as_py()
@@ -123,14 +127,9 @@ def dot_products(histories: Histories, values: str, wanted: Wanted, panels: int
     is_collector = F.col("size") > histories.collector_size
     mappers = task_count(spark, histories.item_pairs, _LEAST_PAIRS, 8 * limits.cells_per_task)
     sums = _slices(segments.where(~is_collector), histories.split, mappers).mapInArrow(pair_up, _SUMS)
-    if with_collectors:
+    if collected:
         sums = sums.unionByName(_collector_sides(segments.where(is_collector), tiling), allowMissingColumns=True)
-    return sums.repartitionById(tiling.bands * panels, "tile").groupBy("tile").applyInArrow(add_up, PACKETS)
-
-
-def default_panels(histories: Histories) -> int:
-    """The fewest panels that keep one row of a tile, even a hit song's, as short as a segment."""
-    return pieces(histories.items, Limits.of(histories.spark).segment_items)
+    return dealt(sums, "tile", tiling.bands * panels).applyInArrow(add_up, PACKETS)
 
 
 def unpack(packets: DataFrame) -> DataFrame:

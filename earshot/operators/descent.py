@@ -19,11 +19,20 @@ from earshot.kernels import columns, dense
 from earshot.kernels.optimizers import Optimizer, optimizer_named
 from earshot.operators.interactions import PAIR
 from earshot.operators.network import BLOCK, Network
-from earshot.operators.parameters import DENSE, ITEM, KEY, USER, ShardParameters, dense_penalties, to_network, to_parameters
+from earshot.operators.parameters import (
+    DENSE,
+    ITEM,
+    KEY,
+    USER,
+    ShardParameters,
+    dense_penalties,
+    to_network,
+    to_parameters,
+)
 from earshot.operators.sharding import PairLoad, in_tasks, replicate
 from earshot.operators.skew import lookup
 from earshot.session import concurrently
-from earshot.sources.storage import materialize, materialize_measured
+from earshot.sources.storage import materialize, materialize_counted
 
 
 def labelled_pairs(heard: DataFrame, unheard: DataFrame) -> DataFrame:
@@ -46,9 +55,9 @@ class FullBatch:
         self.sizes, self.width = network.sizes, network.width
         usable = lookup(labelled, network.user_vectors.select("user_id"), "user_id", "left_semi")
         usable = lookup(usable, network.song_vectors.select("item_id"), "item_id", "left_semi")
-        usable, counted = materialize_measured(usable, "labelled", pairs=F.count("*"))
+        usable, self.pairs = materialize_counted(usable, "labelled")
         load = PairLoad.of(usable)
-        self.pairs, self.shards, sharded = counted["pairs"], load.tasks, load.sharded()
+        self.shards, sharded = load.tasks, load.sharded()
         packed = sharded.groupBy("shard", "user_id").agg(F.collect_list(F.struct("item_id", "label")).alias("pairs"))
         needs = sharded.select("shard", F.stack(F.lit(2), F.lit(USER), "user_id", F.lit(ITEM), "item_id").alias(*KEY))
         self.packed, self.needs, self.start = concurrently(
@@ -66,8 +75,8 @@ class FullBatch:
         parameters from where they started: `user_shift, song_shift, dense_shift` and, for all, `shift`.
         """
         rule = optimizer_named(optimizer)
-        moments = {name: F.array_repeat(F.lit(value), self.width) for name, value in (("mean", 0.0), ("square", rule.start))}
-        state = self.start.withColumns({"origin": F.col("vec"), **moments})
+        mean, square = (F.array_repeat(F.lit(value), self.width) for value in (0.0, rule.start))
+        state = self.start.withColumns({"origin": F.col("vec"), "mean": mean, "square": square})
         gradients, visited = self.first_gradients, []
         for step in range(steps + 1):
             sloped = materialize(state.join(gradients, KEY, "left").withColumn("step", F.lit(step)), "step")
@@ -81,17 +90,20 @@ class FullBatch:
         """The `gradient` of the loss for every row in use, and the `loss` that each user's pairs contribute."""
         rows = state.select(*KEY, "vec")
         is_dense = F.col("kind") == DENSE
-        routed = rows.where(~is_dense).join(self.needs, KEY).unionByName(replicate(rows.where(is_dense), self.shards, "shard"))
+        vectors = rows.where(~is_dense).join(self.needs, KEY)
+        routed = vectors.unionByName(replicate(rows.where(is_dense), self.shards, "shard"))
         task = partial(_shard_gradients, self.sizes, self.pairs)
         schema = "kind int, id bigint, gradient array<double>, loss double"
         per_shard = in_tasks(self.packed, routed, "shard", self.shards, task, schema)
-        return per_shard.groupBy(*KEY).agg(vector_sum("gradient", self.width).alias("gradient"), F.sum("loss").alias("loss"))
+        gradient = vector_sum("gradient", self.width)
+        return per_shard.groupBy(*KEY).agg(gradient.alias("gradient"), F.sum("loss").alias("loss"))
 
     def _moved(self, sloped: DataFrame, optimizer: Optimizer, step: int, learning_rate: float) -> DataFrame:
         def move(value: Column, index: Column) -> Column:
             slope = F.coalesce(F.get("gradient", index), F.lit(0.0)) + 2 * F.get("l2", index) * value
             direction, mean, square = optimizer.rule(slope, F.get("mean", index), F.get("square", index), step)
-            return F.struct((value - learning_rate * direction).alias("vec"), mean.alias("mean"), square.alias("square"))
+            value = value - learning_rate * direction
+            return F.struct(value.alias("vec"), mean.alias("mean"), square.alias("square"))
 
         moved = sloped.withColumn("moved", F.transform("vec", move))
         return moved.select(*KEY, "l2", "origin", "moved.vec", "moved.mean", "moved.square")

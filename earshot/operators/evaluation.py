@@ -108,7 +108,8 @@ def compare(model_ranks: DataFrame, models: Sequence[str], cutoff: int = TOP_K)
         wins = F.count_if(own < F.col(f"others_{n}")).alias("wins")
         return F.struct(F.lit(name).alias("model"), *_means(own, cutoff), F.avg(hit(own, cutoff)).alias("recall"), wins)
 
-    return per_user.agg(F.array(*(row(n, name) for n, name in enumerate(models))).alias("rows")).select(F.inline("rows"))
+    totals = per_user.agg(F.array(*(row(n, name) for n, name in enumerate(models))).alias("rows"))
+    return totals.select(F.inline("rows"))
 
 
 def by_cutoff(model_ranks: DataFrame, models: Sequence[str], longest: int = 20) -> DataFrame:
@@ -116,7 +117,8 @@ def by_cutoff(model_ranks: DataFrame, models: Sequence[str], longest: int = 20)
     rank, users, k = F.col("rank"), F.col("users"), F.col("k")
     histogram = model_ranks.groupBy("model", "rank").agg(F.count("*").alias("users"))
     # A row of no users per model keeps the model in the result when nobody was tested.
-    nobody = model_ranks.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(models))), F.lit(1), F.lit(0))
+    names = model_ranks.sparkSession.tvf.explode(F.lit(list(models)))
+    nobody = names.withColumns({"rank": F.lit(1), "users": F.lit(0)})
     per_cutoff = histogram.union(nobody).withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(longest))))
     return per_cutoff.groupBy("model", "k").agg(
         F.try_divide(F.sum(users * hit(rank, k)), F.sum(users)).alias("hr"),
@@ -127,6 +129,8 @@ def by_cutoff(model_ranks: DataFrame, models: Sequence[str], longest: int = 20)
 def by_activity(model_ranks: DataFrame, ratings: DataFrame, cutoff: int = TOP_K) -> DataFrame:
     """`model, band, users, hr, ndcg` for users with no, light, moderate and heavy listening history."""
     items, (least, most) = F.col("items"), MODERATE_ACTIVITY
-    band = F.when(items.isNull(), "none").when(items < least, "light").when(items <= most, "moderate").otherwise("heavy")
+    band = (
+        F.when(items.isNull(), "none").when(items < least, "light").when(items <= most, "moderate").otherwise("heavy")
+    )
     banded = model_ranks.join(history_sizes(ratings), "user_id", "left").withColumn("band", band)
     return summarize(banded, cutoff, by=["model", "band"]).drop("recall")

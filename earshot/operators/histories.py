@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from earshot.operators.interactions import item_catalog, weighted_pairs
 from earshot.operators.numbering import number_rows
-from earshot.operators.skew import lookup, spread
+from earshot.operators.skew import has_hot_key, lookup, spread
 from earshot.session import Limits, task_count
-from earshot.sources.storage import materialize, materialize_measured
+from earshot.sources.storage import materialize, materialize_counted, materialize_measured
 
 # Below this many pairs, another task costs more than it saves.
 _LEAST_PAIRS = 10_000
@@ -33,6 +33,7 @@ class Histories:
         split: whether some history has several segments.
         collector_size: users with more items are *collectors*. Their item pairs would outnumber
             the pairs of the whole data set, so similarity never multiplies them out.
+        collected: the number of heard pairs that belong to collectors.
         item_pairs: the number of ordered item pairs within the histories of all other users.
     """
 
@@ -44,16 +45,13 @@ class Histories:
     longest: int
     split: bool
     collector_size: int
+    collected: int
     item_pairs: float
 
     @property
     def spark(self) -> SparkSession:
         return self.segments.sparkSession
 
-    @property
-    def has_collectors(self) -> bool:
-        return self.longest > self.collector_size
-
     def sizes(self) -> DataFrame:
         """`user_id, size`, one row per user."""
         return self.segments.where(F.col("part") == 0).select("user_id", "size")
@@ -73,22 +71,23 @@ def build_histories(ratings: DataFrame) -> Histories:
     """Pack `user_id, item_id` rows into histories and store them in scratch space."""
     spark = ratings.sparkSession
     limits = Limits.of(spark)
-    pairs, counted = materialize_measured(weighted_pairs(spread(ratings, "item_id")), "pairs", rows=F.count("*"))
+    pairs, count = materialize_counted(weighted_pairs(spread(ratings, "item_id")), "pairs")
     catalog, items = number_rows(item_catalog(pairs), ["item_id"], "position")
     catalog = catalog.withColumn("position", F.col("position").cast("int"))
     entries = lookup(pairs, catalog.select("item_id", "position", "norm"), "item_id", rescan=True)
 
-    tasks = task_count(spark, counted["rows"], _LEAST_PAIRS, limits.rows_per_task)
+    tasks = task_count(spark, count, _LEAST_PAIRS, limits.rows_per_task)
     entry = "struct(position, double(weight) AS weight, weight / norm AS loading)"
     packed = F.expr(f"sort_array(collect_list({entry})) AS entries")
-    if items <= limits.segment_items:
+    if items <= limits.segment_items or not has_hot_key(pairs, "user_id", limits.segment_items):
         whole = entries.repartition(tasks, "user_id").groupBy("user_id").agg(F.count("*").alias("size"), packed)
         parts = whole.withColumns({"part": F.lit(0), "before": F.lit(0).cast("bigint")})
     else:
-        per_part = _with_parts(entries, limits.segment_items).repartition(tasks, "user_id", "part").groupBy("user_id", "part")
-        parts = per_part.agg(F.min("before").alias("before"), F.coalesce(F.max("size"), F.count("*")).alias("size"), packed)
+        placed = _with_parts(entries, limits.segment_items).repartition(tasks, "user_id", "part")
+        size = F.coalesce(F.max("size"), F.count("*"))
+        parts = placed.groupBy("user_id", "part").agg(F.min("before").alias("before"), size.alias("size"), packed)
 
-    collector_size = max(limits.paired_items, math.isqrt(counted["rows"]))
+    collector_size = max(limits.paired_items, math.isqrt(count))
     arrays = (f"entries.{field} AS {field}s" for field in ("position", "weight", "loading"))
     segments, totals = materialize_measured(
         parts.selectExpr("user_id", "part", "before", "size", *arrays),
@@ -96,9 +95,10 @@ def build_histories(ratings: DataFrame) -> Histories:
         users=F.expr("count_if(part = 0)"),
         longest=F.expr("coalesce(max(size), 0)"),
         split=F.expr("count_if(part > 0) > 0"),
+        collected=F.expr(f"coalesce(sum(if(size > {collector_size}, size(positions), 0)), 0)"),
         item_pairs=F.expr(f"coalesce(sum(if(size <= {collector_size}, double(size) * size(positions), 0)), 0)"),
     )
-    return Histories(catalog, segments, items=items, pairs=counted["rows"], collector_size=collector_size, **totals)
+    return Histories(catalog, segments, items=items, pairs=count, collector_size=collector_size, **totals)
 
 
 def _with_parts(entries: DataFrame, capacity: int) -> DataFrame:

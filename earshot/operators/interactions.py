@@ -57,8 +57,15 @@ def history_sizes(ratings: DataFrame) -> DataFrame:
 
 
 def users_in_range(ratings: DataFrame, activity: tuple[int, int] = MODERATE_ACTIVITY) -> DataFrame:
-    """The users whose number of distinct `items` lies in a range, both ends included."""
-    return history_sizes(ratings).where(F.col("items").between(*activity))
+    """The users whose number of distinct `items` lies in a range, both ends included.
+
+    A range from 0 also takes in the empty rows of the matrix: unused ids below the largest one.
+    """
+    sizes = history_sizes(ratings)
+    if activity[0] <= 0:
+        everyone = ratings.sparkSession.range(matrix_shape(ratings).first().num_users).toDF("user_id")
+        sizes = everyone.join(sizes, "user_id", "left").fillna({"items": 0})
+    return sizes.where(F.col("items").between(*activity))
 
 
 def heard_items(ratings: DataFrame) -> DataFrame:

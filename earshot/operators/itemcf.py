@@ -15,31 +15,34 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.defaults import ITEMCF
+from earshot.defaults import ITEMCF, TOP_K
+from earshot.functions.metrics import falling
 from earshot.kernels import columns, sparse
 from earshot.kernels.sparse import Cells
 from earshot.operators.cooccurrence import Wanted, dot_products, unpack
 from earshot.operators.histories import Histories, build_histories
 from earshot.operators.interactions import PAIR
-from earshot.operators.numbering import number_rows
-from earshot.operators.recommender import LEFT_OUT, Band, Grid, Recommender, Sweep, with_score
+from earshot.operators.neighbors import contenders
+from earshot.operators.numbering import first_within, number_rows
+from earshot.operators.recommender import LEFT_OUT, Band, Grid, Recommender, Size, Sweep
 from earshot.operators.sharding import PairLoad, bucket
+from earshot.operators.similarity import nearest_items
 from earshot.operators.skew import lookup
-from earshot.session import Limits, pieces, task_count
-from earshot.sources.storage import materialize
-
-# Below this many scores, another task costs more than it saves.
-_LEAST_SCORES = 500_000
+from earshot.session import Limits, concurrently, pieces
+from earshot.sources.storage import materialize, materialize_counted
 
 # Every shard gets a copy of the matrix and every panel one of the profiles. A matrix much larger
 # than the profiles is therefore cut into at least this many panels, which takes fewer shards.
 _LEAST_PANELS = 4
 
-# The most panels to which every profile is copied just to score a few pairs per user.
-_MOST_COPIES = 16
+# The most panels to which every profile is copied just to score some pairs per user.
+_MOST_COPIES = 128
+
+# Swept scores per item pair of the model at which finding contenders first becomes the cheaper way.
+_SWEEP_BUDGET = 250
 
 
 @dataclass(frozen=True)
@@ -47,14 +50,19 @@ class ItemCF(Recommender):
     """A fitted model. Build it with `ItemCF.fit`.
 
     Attributes:
+        histories: what the model was fitted to.
+        segments: the history segments of the users it is applied to.
         matrix: the model's cells, in packets by panel.
         collector_cells: the collectors' rows once more as `row, column, value`; None without collectors.
     """
 
     histories: Histories
+    segments: DataFrame
+    size: Size
     matrix: DataFrame
     panels: int
     collector_cells: DataFrame | None
+    is_stored: bool = False
 
     name = ITEMCF
 
@@ -62,83 +70,114 @@ class ItemCF(Recommender):
     def fit(cls, ratings: DataFrame | Histories) -> ItemCF:
         """Fit to `user_id, item_id` rows; an item's vector counts its rows per user."""
         histories = ratings if isinstance(ratings, Histories) else build_histories(ratings)
-        limits = Limits.of(histories.spark)
-        cells = min(histories.item_pairs, histories.items**2) + (histories.pairs if histories.has_collectors else 0)
-        panels = max(pieces(cells, limits.cells_per_task), pieces(histories.items, limits.items_per_task))
-        if cells > _LEAST_PANELS * histories.pairs:
-            panels = max(panels, _LEAST_PANELS)
-        panels = min(panels, max(histories.items, 1))
+        panels = _panel_count(histories)
         matrix = dot_products(histories, "loadings", Wanted(collectors=False), panels)
-        if not histories.has_collectors:
-            return cls(histories, matrix, panels, None)
-        collector_cells = _collector_cells(histories)
-        packets = collector_cells.groupBy("row", (F.col("column") % panels).alias("panel")).agg(
-            F.collect_list(F.struct("row", "column", "value")).alias("cells")
-        )
-        matrix = matrix.union(packets.select("panel", "cells.row", "cells.column", "cells.value"))
-        return cls(histories, matrix, panels, collector_cells)
+        collector_cells = _collector_cells(histories) if histories.collected else None
+        if collector_cells is not None:
+            by_panel = collector_cells.groupBy("row", (F.col("column") % panels).alias("panel"))
+            packets = by_panel.agg(F.collect_list(F.struct("row", "column", "value")).alias("cells"))
+            matrix = matrix.union(packets.select("panel", "cells.row", "cells.column", "cells.value"))
+        size = Size(histories.users, histories.items, histories.pairs)
+        return cls(histories, histories.segments, size, matrix, panels, collector_cells)
 
     def stored(self) -> ItemCF:
         """The model with its matrix computed once into scratch space, for repeated use."""
-        return replace(self, matrix=materialize(self.matrix, "similarity"))
-
-    def _profiles(self, segments: DataFrame) -> DataFrame:
-        """`user_id, rows, factor`: the matrix rows that make up each user's scores, and their weight."""
-        own = segments.select("user_id", F.col("positions").alias("rows"), F.lit(1.0).alias("factor"))
-        if self.collector_cells is None:
-            return own
-        heard = segments.select("user_id", F.explode("positions").alias("column"))
-        shared = lookup(heard, self.collector_cells, "column", "inner", rescan=True)
-        overlaps = shared.groupBy("user_id", "row").agg(F.sum("value").alias("factor"))
-        return own.union(overlaps.select("user_id", F.array("row"), "factor"))
+        return self if self.is_stored else replace(self, matrix=materialize(self.matrix, "similarity"), is_stored=True)
+
+    def for_users(self, users: DataFrame, count: int) -> ItemCF:
+        segments = self.segments.join(users, "user_id", "left_semi")
+        return replace(self, segments=segments, size=self.size.for_users(count))
+
+    def recommend(self, users: DataFrame, top_k: int | Column = TOP_K) -> DataFrame:
+        """See `Recommender.recommend`. Takes the cheaper of two ways, which give the same rows."""
+        affordable = _SWEEP_BUDGET * (self.histories.item_pairs + self.histories.pairs) / max(self.size.items, 1)
+        if isinstance(top_k, int) and self.size.users > affordable:
+            users, count = materialize_counted(users.select("user_id"), "users")
+            if count > affordable:
+                return self.recommend_by_bounds(users, top_k)
+        return self.recommend_by_sweep(users, top_k)
+
+    def recommend_by_bounds(self, users: DataFrame, top_k: int = TOP_K, length: int | None = None) -> DataFrame:
+        """`recommend`, at a cost that grows with the heard pairs rather than with users times items.
+
+        Neighbor lists of `length` items narrow most users down to a few contenders, which are then
+        scored exactly. The catalog is swept only for the remaining users.
+        """
+        histories, length = self.histories, length or 100 + 5 * top_k
+
+        def narrow() -> DataFrame:
+            found = contenders(histories, nearest_items(histories, length), length, top_k)
+            return materialize(found.join(users, "user_id", "left_semi"), "contenders")
+
+        model, close = concurrently(histories.spark, self.stored, narrow)
+        best = first_within(model.score(close), "user_id", [falling("score"), F.desc("item_id")], top_k)
+        others = users.select("user_id").join(close.select("user_id").distinct(), "user_id", "left_anti")
+        return model.recommend_by_sweep(others, top_k).unionByName(best)
 
     def score(self, pairs: DataFrame) -> DataFrame:
         """Add a `score` to distinct `user_id, item_id` rows. A heard item adds nothing to its own score."""
-        load, limits = PairLoad.of(pairs), Limits.of(pairs.sparkSession)
-        coded = self.histories.encode(load.rows, "item_id", "column", "left")
+        load = PairLoad.of(pairs)
         if self.panels > _MOST_COPIES or load.salts is not None:
-            return self._score_by_joins(coded)
-        grid = self._grid(load.tasks, limits)
-        model = grid.for_users(self._profiles(self.histories.segments)).unionByName(
-            grid.for_items(self.matrix, F.col("panel")), allowMissingColumns=True
-        )
+            return self._score_by_joins(load.rows)
+        grid = self._grid(load.tasks)
+        packets = grid.for_items(self.matrix, F.col("panel"))
+        model = grid.for_users(self._profiles()).unionByName(packets, allowMissingColumns=True)
+        coded = self.histories.encode(load.rows, "item_id", "column", "left")
         asked = grid.for_pairs(coded, F.coalesce(F.col("column") % self.panels, bucket(self.panels, "item_id")))
-        return grid.apply(asked, model, partial(_pair_scores, self.histories.items, self.panels), with_score(pairs))
-
-    def _grid(self, tiles: int, limits: Limits) -> Grid:
-        return Grid(max(pieces(tiles, self.panels), pieces(self.histories.pairs, 4 * limits.rows_per_task)), self.panels)
+        return grid.apply(asked, model, partial(_pair_scores, self.histories.items, self.panels), load.scored_schema())
 
     def _score_by_joins(self, pairs: DataFrame) -> DataFrame:
-        """For a model too large to copy profiles to all its panels: look each term up by an equi-join."""
-        pairs = materialize(pairs, "pairs")
-        segments = self.histories.segments
-        heard = segments.select("user_id", F.explode("positions").alias("column"), F.lit(True).alias("is_heard"))
-        asked = pairs.select(*PAIR, "column").join(heard, ["user_id", "column"], "left")
-        weights = self._profiles(segments).select("user_id", F.explode("rows").alias("row"), "factor")
-        terms = lookup(weights, asked, "user_id", "inner").join(unpack(self.matrix), ["row", "column"])
-        own_share = F.when(F.col("is_heard") & (F.col("row") >= self.histories.items), F.col("value")).otherwise(0.0)
-        sums = terms.groupBy(*PAIR).agg(F.sum((F.col("factor") - own_share) * F.col("value")).alias("score"))
+        """For a hot user, or a model with too many panels to copy profiles to: an equi-join finds each term."""
+        pairs = materialize(self.histories.encode(pairs, "item_id", "column", "left"), "pairs")
+        heard = self.segments.select("user_id", F.explode("positions").alias("column"), F.lit(True).alias("is_heard"))
+        asked = materialize(pairs.select(*PAIR, "column").join(heard, ["user_id", "column"], "left"), "asked")
+        profiles = materialize(self._profiles(), "profiles")
+        wanted = lookup(asked, profiles, "user_id", "inner", rescan=True).withColumn("row", F.explode("rows"))
+        terms = wanted.join(unpack(self.matrix).hint("merge"), ["row", "column"])
+        value = F.col("value")
+        own_share = F.when(F.col("is_heard") & (F.col("row") >= self.histories.items), value).otherwise(0.0)
+        sums = terms.groupBy(*PAIR).agg(F.sum((F.col("factor") - own_share) * value).alias("score"))
         return pairs.drop("column").join(sums, PAIR, "left").fillna({"score": 0.0})
 
+    def _profiles(self) -> DataFrame:
+        """`user_id, rows, factor`: the matrix rows that make up each user's scores, and their weight."""
+        own = self.segments.select("user_id", F.col("positions").alias("rows"), F.lit(1.0).alias("factor"))
+        if self.collector_cells is None:
+            return own
+        heard = self.segments.select("user_id", F.explode("positions").alias("column"))
+        shared = lookup(heard, self.collector_cells, "column", "inner", rescan=True)
+        overlaps = shared.groupBy("user_id", "row").agg(F.sum("value").alias("factor"))
+        return own.union(overlaps.select("user_id", F.array("row"), "factor"))
+
+    def _grid(self, tiles: int) -> Grid:
+        return Grid(max(pieces(tiles, self.panels), self.size.least_shards(self.histories.spark)), self.panels)
+
     def _sweep(self, users: DataFrame) -> Sweep:
-        histories, limits = self.histories, Limits.of(self.histories.spark)
-        profiles = self._profiles(histories.segments)
+        profiles = self._profiles()
         if "item_id" in users.columns:
-            barred = histories.encode(users.select(*PAIR), "item_id", "row")
+            # A row with the factor 0 adds nothing to any score, but counts as heard.
+            barred = self.histories.encode(users.select(*PAIR), "item_id", "row")
             profiles = profiles.union(barred.select("user_id", F.array("row"), F.lit(0.0)))
-        tiles = task_count(histories.spark, histories.users * histories.items, _LEAST_SCORES, limits.scores_per_task)
-        grid = self._grid(tiles, limits)
+        grid = self._grid(self.size.sweep_tasks(users.sparkSession))
         return Sweep(
             grid,
             grid.for_users(users.unionByName(profiles, allowMissingColumns=True)),
             grid.for_items(self.matrix, F.col("panel")),
-            partial(_bands, histories.items, self.panels),
+            partial(_bands, self.histories.items, self.panels),
         )
 
     def _with_item_ids(self, rows: DataFrame) -> DataFrame:
         return self.histories.decode(rows.withColumn("item", F.col("item").cast("int")), item_id="item")
 
 
+def _panel_count(histories: Histories) -> int:
+    limits = Limits.of(histories.spark)
+    cells = min(histories.item_pairs, histories.items**2) + histories.collected
+    least = _LEAST_PANELS if cells > _LEAST_PANELS * histories.pairs else 1
+    panels = max(least, pieces(cells, limits.cells_per_task), pieces(histories.items, limits.items_per_task))
+    return min(panels, max(histories.items, 1))
+
+
 def _collector_cells(histories: Histories) -> DataFrame:
     """The collectors' loadings as matrix rows, numbered on from the last item."""
     segments = histories.segments.where(F.col("size") > histories.collector_size)
@@ -180,17 +219,18 @@ def _pair_scores(items: int, panels: int, _: int, pairs: pa.Table, model: pa.Tab
         # A heard item is part of its user's overlap with a collector; take its own share out again.
         own = profiles.take(profiles.columns < items)
         heard = np.asarray(pc.is_in(users * items + positions, pa.array(own.rows * items + own.columns)))
-        ones, squares = overlaps._replace(values=np.ones(len(overlaps.rows))), collected._replace(values=collected.values**2)
+        ones = overlaps._replace(values=np.ones(len(overlaps.rows)))
+        squares = collected._replace(values=collected.values**2)
         scores[known[heard]] -= sparse.product_at(ones, squares, users[heard], positions[heard] // panels)
     yield {**columns.named(pairs), "score": scores}
 
 
 def _bands(items: int, panels: int, panel: int, rows: pa.Table, packets: pa.Table) -> Iterator[Band]:
-    """Score one tile. `rows` holds the users to score, which have no `rows`, and the profiles."""
+    """Score one tile. `rows` holds the users to score, which have no `factor`, and the profiles."""
     positions = np.arange(panel, items, panels)
     if not len(positions):
         return
-    users = rows.filter(rows["rows"].is_null())
+    users = rows.filter(rows["factor"].is_null())
     profiles = _profile_cells(rows, users["user_id"])
     heard = profiles.take((profiles.columns < items) & (profiles.columns % panels == panel))
     matrix = _panel_cells(packets, panels)

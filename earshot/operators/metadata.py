@@ -27,6 +27,13 @@ def merge_metadata(plays: DataFrame, songs: DataFrame) -> DataFrame:
     return lookup(distinct_plays(plays), song_variants(songs), "song_id", null_safe=True)
 
 
+def merged_song_totals(plays: DataFrame, songs: DataFrame) -> DataFrame:
+    """The merged table summed over users. Summing first leaves one row per song to join, hit or not."""
+    totals = distinct_plays(plays).groupBy("song_id").agg(F.sum("listen_count").alias("listen_count"))
+    variants = song_variants(songs)
+    return totals.join(variants, totals.song_id.eqNullSafe(variants.song_id), "left").drop(variants.song_id)
+
+
 def match_audit(plays: DataFrame, songs: DataFrame) -> DataFrame:
     """The played songs that the merge leaves without metadata or multiplies, and by how much."""
     played = distinct_plays(plays).select("song_id", F.lit(True).alias("is_play"))

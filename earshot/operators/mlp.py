@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -19,17 +18,14 @@ from earshot.functions.draws import ticket
 from earshot.kernels import columns, dense, sparse
 from earshot.operators.interactions import PAIR
 from earshot.operators.network import Network
-from earshot.operators.recommender import LEFT_OUT, Band, Grid, Recommender, Sweep
+from earshot.operators.recommender import LEFT_OUT, Band, Grid, Recommender, Size, Sweep
 from earshot.operators.sharding import bucket
 from earshot.operators.skew import lookup
-from earshot.session import Limits, pieces, task_count
+from earshot.session import Limits, pieces
 from earshot.sources.storage import materialize_measured
 
 log = logging.getLogger(__name__)
 
-# Below this many scores, another task costs more than it saves.
-_LEAST_SCORES = 200_000
-
 # Users whose exact lists make up the first shortlist, and how many times longer than top-k those lists are.
 _PROBES = 256
 _PROBE_DEPTH = 3
@@ -42,15 +38,12 @@ class MlpRecommender(Recommender):
     Attributes:
         heard: the distinct `user_id, item_id` pairs that are never recommended.
         catalog: the distinct `item_id`s on offer.
-        users, items, pairs: rough sizes, by which sweeps are tiled.
     """
 
     network: Network
     heard: DataFrame
     catalog: DataFrame
-    users: int
-    items: int
-    pairs: int
+    size: Size
 
     name = MLP
 
@@ -64,18 +57,19 @@ class MlpRecommender(Recommender):
             items=F.hll_sketch_estimate(F.hll_sketch_agg("item_id")),
             pairs=F.count("*"),
         )
-        return cls(network, heard, heard.select("item_id").distinct(), **sizes)
+        return cls(network, heard, heard.select("item_id").distinct(), Size(**sizes))
 
     def score(self, pairs: DataFrame) -> DataFrame:
         return self.network.score(pairs)
 
+    def for_users(self, users: DataFrame, count: int) -> MlpRecommender:
+        heard = lookup(self.heard, users, "user_id", "left_semi", rescan=True)
+        return replace(self, heard=heard, size=self.size.for_users(count))
+
     def _sweep(self, users: DataFrame) -> Sweep:
         spark = users.sparkSession
-        limits = Limits.of(spark)
-        panels = pieces(self.items, limits.items_per_task)
-        tiles = task_count(spark, self.users * self.items, _LEAST_SCORES, limits.scores_per_task)
-        tiles = max(tiles, pieces(self.pairs, 4 * limits.rows_per_task))
-        grid, panel = Grid(math.ceil(tiles / panels), panels), bucket(panels, "item_id")
+        panels = pieces(self.size.items, Limits.of(spark).items_per_task)
+        grid, panel = Grid(pieces(self.size.sweep_tasks(spark), panels), panels), bucket(panels, "item_id")
 
         barred = self.heard.union(users.select(*PAIR)) if "item_id" in users.columns else self.heard
         items = grid.for_items(self.catalog.join(self.network.song_vectors, "item_id", "left"), panel)
@@ -105,10 +99,9 @@ class MlpRecommender(Recommender):
             "routed",
             others=F.count_if(~F.col("served")),
         )
-        lists = replace(self, heard=heard, catalog=shortlist, items=size).recommend(routed.where("served"), top_k)
-        if not counted["others"]:
-            return lists
-        return lists.union(replace(self, users=counted["others"]).recommend(routed.where("NOT served"), top_k))
+        narrowed = replace(self, heard=heard, catalog=shortlist, size=self.size._replace(items=size))
+        lists = narrowed.recommend(routed.where("served"), top_k)
+        return lists.union(self.recommend(routed.where("NOT served"), top_k)) if counted["others"] else lists
 
     def _shortlist(self, users: DataFrame, top_k: int, recall: float, seed: int) -> tuple[DataFrame, int]:
         """The items on the longer exact lists of sampled users, and their number.
@@ -120,7 +113,7 @@ class MlpRecommender(Recommender):
         probes = _PROBES
         while True:
             sample = with_vector.orderBy(ticket(seed, "probe", "user_id"), "user_id").limit(probes)
-            lists = replace(self, users=min(probes, self.users)).recommend(sample, top_k * _PROBE_DEPTH)
+            lists = self.recommend(sample, top_k * _PROBE_DEPTH)
             votes = lists.groupBy("item_id").agg(
                 F.count("*").alias("lists"), F.count_if(F.col("rank") <= top_k).alias("tops")
             )
@@ -130,8 +123,8 @@ class MlpRecommender(Recommender):
                 items=F.count("*"),
                 missed=F.try_divide(F.count_if((F.col("lists") == 1) & (F.col("tops") == 1)), F.sum("tops")),
             )
-            if (counted["missed"] or 0) <= 1 - recall or probes >= self.users:
-                log.info("shortlisted %d of about %d items from %d users", counted["items"], self.items, probes)
+            if (counted["missed"] or 0) <= 1 - recall or probes >= self.size.users:
+                log.info("shortlisted %d of about %d items from %d users", counted["items"], self.size.items, probes)
                 return shortlist.select("item_id"), counted["items"]
             probes *= 4
 
@@ -143,8 +136,8 @@ def _bands(layers: dense.Layers, width: int, _: int, users: pa.Table, rows: pa.T
         return
     places = {key: pc.index_in(rows[key], table[key]) for key, table in (("user_id", users), ("item_id", items))}
     barred_users, barred_items = map(np.asarray, pa.table(places).drop_null().sort_by("user_id").columns)
-    by_user, by_item = dense.first_sums(columns.matrix(users["vec"], width), columns.matrix(items["vec"], width), layers)
-    known_users, known_items = np.asarray(users["vec"].is_valid()), np.asarray(items["vec"].is_valid())
+    by_user, by_item = dense.first_sums(*(columns.matrix(table["vec"], width) for table in (users, items)), layers)
+    known_users, known_items = columns.lengths(users["vec"]) > 0, columns.lengths(items["vec"]) > 0
     for band in sparse.portions(np.full(users.num_rows, items.num_rows)):
         scores = np.stack([dense.finish(by_item + sums[:, None], layers) for sums in by_user.T[band]])
         scores *= known_users[band, None] & known_items

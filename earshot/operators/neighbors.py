@@ -1,15 +1,20 @@
-"""Recommendations from each item's nearest neighbors, at a cost linear in the number of heard pairs."""
+"""Recommending through each item's nearest neighbors, at a cost linear in the number of heard pairs.
+
+`neighbors` always means `item_id, similar_id, sim` rows, as from `similarity.nearest_items`.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.defaults import TOP_K
+from earshot.defaults import SCORE_DECIMALS, TOP_K
 from earshot.functions.metrics import falling
 from earshot.kernels import columns, sparse
 from earshot.kernels.sparse import Cells
@@ -18,79 +23,134 @@ from earshot.operators.negatives import last_unheard
 from earshot.operators.numbering import first_within
 from earshot.operators.sharding import bucket, deliver, in_tasks
 from earshot.session import Limits, task_count
-from earshot.sources.storage import materialize, materialize_measured
 
 NEIGHBORS = 50
 
-# Below this many heard pairs, another task costs more than it saves.
-_LEAST_PAIRS = 10_000
+# Below this many terms, another task costs more than it saves.
+_LEAST_TERMS = 500_000
+
+
+class _Reach(NamedTuple):
+    """The unheard items that some users reach through the neighbor lists of their items.
+
+    Attributes:
+        sums: a row per user; a cell sums the item's listed cosines. The user's last few unheard
+            items are always among the cells, so that there is enough to fill a list.
+        ceilings: per cell, the most its score can be: each list that lacks the item may have cut
+            off a cosine as high as its weakest.
+        unlisted: per user, the ceiling of any item without a cell.
+    """
+
+    user_ids: pa.ChunkedArray
+    sums: Cells
+    ceilings: np.ndarray
+    unlisted: np.ndarray
 
 
 def recommend_from_neighbors(
-    histories: Histories, neighbors: DataFrame, top_k: int = TOP_K, fill: bool = False
+    histories: Histories, neighbors: DataFrame, length: int = NEIGHBORS, top_k: int = TOP_K, fill: bool = False
 ) -> DataFrame:
     """`user_id, rank, item_id, score`: unheard items by their cosines with the heard items that list them.
 
     Args:
-        neighbors: `item_id, similar_id, sim`, as from `similarity.nearest_items`.
+        length: the most neighbors that an item has.
         fill: complete short lists with the unheard items of highest id, at score 0.
     """
-    edges = histories.encode(histories.encode(neighbors, "item_id", "heard"), "similar_id", "position")
-    edges = edges.select("heard", "position", "sim")
-    whole = F.size("positions") == F.col("size")
-    lists = _from_whole_histories(histories, histories.segments.where(whole), edges, top_k)
+    edges = _edges(histories, neighbors)
+    best = partial(_best_reached, top_k, fill)
+    lists = _over_reach(histories, edges, length, top_k, best, "position int, score double, rank int")
     if histories.split:
-        lists = lists.unionByName(_from_split_histories(histories.segments.where(~whole), edges, top_k))
-    if fill:
-        lists = _filled(histories, lists, top_k)
+        lists = lists.unionByName(_from_split_histories(histories, edges, top_k, fill))
     return histories.decode(lists, item_id="position").select("user_id", "rank", "item_id", "score")
 
 
-def _best(scores: DataFrame, top_k: int) -> DataFrame:
-    return first_within(scores, "user_id", [falling("score"), F.desc("position")], top_k)
+def contenders(histories: Histories, neighbors: DataFrame, length: int, top_k: int) -> DataFrame:
+    """`user_id, item_id`: a few items per user that provably include their exact top k.
 
+    This is the threshold argument of Fagin, Lotem and Naor (2001): listed cosines bound a score from
+    below, so an item whose ceiling is under the k-th best of those bounds is out. A user for whom
+    that does not rule out all unlisted items gets no rows, and neither does a split history.
+    """
+    edges = _edges(histories, neighbors)
+    found = _over_reach(histories, edges, length, top_k, partial(_contenders, top_k), "position int")
+    return histories.decode(found, item_id="position")
 
-def _from_whole_histories(histories: Histories, segments: DataFrame, edges: DataFrame, top_k: int) -> DataFrame:
-    """Each shard of users fetches a neighbor list once, however many of them heard its item."""
-    items, limits = histories.items, Limits.of(histories.spark)
-    shards = task_count(histories.spark, histories.pairs, _LEAST_PAIRS, limits.cells_per_task / NEIGHBORS)
-    users = segments.select(bucket(shards, "user_id").alias("shard"), "user_id", "positions")
+
+def _is_whole() -> Column:
+    return F.size("positions") == F.col("size")
+
+
+def _edges(histories: Histories, neighbors: DataFrame) -> DataFrame:
+    coded = histories.encode(histories.encode(neighbors, "item_id", "heard"), "similar_id", "position")
+    return coded.select("heard", "position", "sim")
+
+
+def _over_reach(
+    histories: Histories, edges: DataFrame, length: int, top_k: int, reducer: Callable[[_Reach], dict], schema: str
+) -> DataFrame:
+    """Reduce the reach of every whole history. A shard fetches a list once, however many users need it."""
+    limits = Limits.of(histories.spark)
+    shards = task_count(histories.spark, histories.pairs * length, _LEAST_TERMS, 2 * limits.cells_per_task)
+    users = histories.segments.where(_is_whole()).select("user_id", "positions")
+    users = users.withColumn("shard", bucket(shards, "user_id"))
     packed = edges.groupBy("heard").agg(F.collect_list(F.struct("position", "sim")).alias("list"))
+    cut_off = F.when(F.size("list") >= length, F.array_min("list.sim") + 10.0**-SCORE_DECIMALS).otherwise(0.0)
+    lists = packed.select("heard", "list.position", "list.sim", cut_off.alias("cut_off"))
     needs = users.select("shard", F.explode("positions").alias("heard"))
-    delivered = deliver(packed.select("heard", "list.position", "list.sim"), needs, shards, fits=items <= limits.items_per_task)
-
-    def best_sums(_: int, shard: pa.Table, lists: pa.Table) -> Iterator[dict]:
-        lists = lists.sort_by("heard")
-        listed_by = np.asarray(lists["heard"])[columns.owners(lists["sim"])]
-        candidates, sims = columns.flat(lists["position"]), columns.flat(lists["sim"])
-        for part in sparse.portions(columns.lengths(shard["positions"]) * NEIGHBORS):
-            owners, heard = columns.owners(shard["positions"][part]), columns.flat(shard["positions"][part])
-            starts, counts = sparse.matches(listed_by, heard)
-            picked = sparse.spans(starts, counts)
-            keys = np.concatenate([np.repeat(owners * items, counts) + candidates[picked], owners * items + heard])
-            keys, sums = sparse.sum_by_key(keys, np.concatenate([sims[picked], np.full(len(heard), -np.inf)]))
-            best, ranks = sparse.best_cells(Cells(*np.divmod(keys, items), sums).take(sums > 0), top_k)
-            user_ids = shard["user_id"][part].take(best.rows)
-            yield {"user_id": user_ids, "position": best.columns, "score": best.values, "rank": ranks}
-
-    user_type = segments.schema["user_id"].dataType.simpleString()
-    schema = f"user_id {user_type}, position int, score double, rank int"
-    return in_tasks(users, delivered, "shard", shards, best_sums, schema)
-
-
-def _from_split_histories(segments: DataFrame, edges: DataFrame, top_k: int) -> DataFrame:
+    delivered = deliver(lists, needs, shards, fits=histories.items <= limits.items_per_task)
+    reaches = partial(_reaches, histories.items, top_k)
+    schema = f"user_id {dict(users.dtypes)['user_id']}, {schema}"
+    return in_tasks(users, delivered, "shard", shards, lambda _, *rows: map(reducer, reaches(*rows)), schema)
+
+
+def _reaches(items: int, top_k: int, users: pa.Table, lists: pa.Table) -> Iterator[_Reach]:
+    lists = lists.sort_by("heard")
+    list_of = columns.owners(lists["sim"])
+    listed_by, cut_offs = np.asarray(lists["heard"])[list_of], np.asarray(lists["cut_off"])[list_of]
+    listed, sims = columns.flat(lists["position"]), columns.flat(lists["sim"])
+    longest = columns.lengths(lists["sim"]).max(initial=1)
+    for part in sparse.portions(columns.lengths(users["positions"]) * longest + top_k):
+        own = users["positions"][part]
+        owners, heard = columns.owners(own), columns.flat(own)
+        starts, counts = sparse.matches(listed_by, heard)
+        picked = sparse.spans(starts, counts)
+        reached = np.repeat(owners * items, counts) + listed[picked]
+        reserve = np.minimum(columns.lengths(own) + top_k, items)
+        spare = sparse.spans(np.arange(1, len(own) + 1) * items - reserve, reserve)
+        # A term of minus infinity takes the heard items out of the sums.
+        extra = np.concatenate([np.zeros(len(spare)), np.full(len(heard), -np.inf)])
+        keys, sums, covered = sparse.sum_by_key(
+            np.concatenate([reached, spare, owners * items + heard]),
+            np.concatenate([sims[picked], extra]),
+            np.concatenate([cut_offs[picked], extra]),
+        )
+        unheard = sums >= 0
+        cells = Cells(*np.divmod(keys[unheard], items), sums[unheard])
+        unlisted = np.bincount(owners[counts > 0], cut_offs[starts[counts > 0]], len(own))
+        yield _Reach(users["user_id"][part], cells, cells.values + unlisted[cells.rows] - covered[unheard], unlisted)
+
+
+def _best_reached(top_k: int, fill: bool, reach: _Reach) -> dict:
+    best, ranks = sparse.best_cells(reach.sums if fill else reach.sums.take(reach.sums.values > 0), top_k)
+    return {"user_id": reach.user_ids.take(best.rows), "position": best.columns, "score": best.values, "rank": ranks}
+
+
+def _contenders(top_k: int, reach: _Reach) -> dict:
+    best, ranks = sparse.best_cells(reach.sums, top_k)
+    bars = np.full(len(reach.unlisted), -3 * 10.0**-SCORE_DECIMALS)
+    bars[best.rows[ranks == top_k]] += best.values[ranks == top_k]
+    proven = (reach.unlisted == 0) | (reach.unlisted < bars)
+    kept = reach.sums.take(proven[reach.sums.rows] & (reach.ceilings >= bars[reach.sums.rows]))
+    return {"user_id": reach.user_ids.take(kept.rows), "position": kept.columns}
+
+
+def _from_split_histories(histories: Histories, edges: DataFrame, top_k: int, fill: bool) -> DataFrame:
     """A history too long for one task is scored by a join and a sum, which spread it by item."""
+    segments, pair = histories.segments.where(~_is_whole()), ["user_id", "position"]
     heard = segments.select("user_id", F.explode("positions").alias("heard"))
-    sums = heard.join(edges, "heard").groupBy("user_id", "position").agg(F.sum("sim").alias("score"))
-    return _best(sums.join(heard.toDF("user_id", "position"), ["user_id", "position"], "left_anti"), top_k)
-
-
-def _filled(histories: Histories, lists: DataFrame, top_k: int) -> DataFrame:
-    lists, counted = materialize_measured(lists, "lists", full=F.count_if(F.col("rank") == top_k))
-    if counted["full"] == histories.users:
-        return lists
-    short = materialize(histories.sizes().join(lists.where(F.col("rank") == top_k), "user_id", "left_anti"), "short")
-    spare = last_unheard(histories, short, top_k).withColumn("score", F.lit(0.0))
-    offered = lists.drop("rank").join(short, "user_id", "left_semi").unionByName(spare)
-    completed = _best(offered.groupBy("user_id", "position").agg(F.max("score").alias("score")), top_k)
-    return lists.join(short, "user_id", "left_anti").unionByName(completed)
+    terms = heard.join(edges.hint("merge"), "heard").select(*pair, "sim")
+    if fill:
+        terms = terms.union(last_unheard(histories, segments, top_k).select(*pair, F.lit(0.0)))
+    sums = terms.groupBy(*pair).agg(F.sum("sim").alias("score"))
+    unheard = sums.join(heard.toDF(*pair), pair, "left_anti")
+    return first_within(unheard, "user_id", [falling("score"), F.desc("position")], top_k)

@@ -21,7 +21,6 @@ from earshot.defaults import LAYERS, SEED
 from earshot.functions.arrays import array_total
 from earshot.functions.draws import normal, ticket
 from earshot.kernels import columns, dense
-from earshot.operators.recommender import with_score
 from earshot.operators.sharding import PairLoad, bucket, deliver, in_tasks
 from earshot.operators.skew import is_small
 from earshot.sources.tables import SCHEMAS
@@ -103,13 +102,14 @@ class Network:
         """
         load = PairLoad.of(pairs)
         sharded = load.sharded()
-        items = deliver(self.song_vectors, sharded.select("shard", "item_id"), load.tasks, fits=is_small(self.song_vectors))
+        needs = sharded.select("shard", "item_id")
+        items = deliver(self.song_vectors, needs, load.tasks, fits=is_small(self.song_vectors))
         if load.salts is None:
             users = self.user_vectors.withColumn("shard", bucket(load.tasks, "user_id"))
         else:
             users = deliver(self.user_vectors, sharded.select("shard", "user_id"), load.tasks, fits=False)
         vectors = users.unionByName(items, allowMissingColumns=True)
-        return in_tasks(sharded, vectors, "shard", load.tasks, partial(_score_shard, self.layers), with_score(pairs))
+        return in_tasks(sharded, vectors, "shard", load.tasks, partial(_score_shard, self.layers), load.scored_schema())
 
     def summary(self) -> DataFrame:
         """Per layer: `layer_name, inputs, outputs, activation, parameters, sum_squares`."""
@@ -134,8 +134,8 @@ class Network:
             F.sum(F.size("weights") + 1),
             F.sum(squares("weights") + F.col("bias") * F.col("bias")),
         )
-        embeddings = embedding("user_embedding", self.user_vectors).union(embedding("song_embedding", self.song_vectors))
-        return embeddings.union(layers)
+        users, songs = embedding("user_embedding", self.user_vectors), embedding("song_embedding", self.song_vectors)
+        return users.union(songs).union(layers)
 
     def stacked(self) -> DataFrame:
         """All weights in one table: `kind, id, width, bias, vec`, a row per user, item and dense unit."""

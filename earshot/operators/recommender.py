@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,11 +22,35 @@ from earshot.functions.metrics import falling
 from earshot.kernels import sparse
 from earshot.operators.numbering import number_within
 from earshot.operators.sharding import Task, bucket, in_tasks, replicate
-from earshot.sources.storage import materialize
+from earshot.operators.skew import is_small
+from earshot.session import Limits, pieces, task_count
+from earshot.sources.storage import materialize, materialize_counted
 
 # Scores are never negative, which leaves this free to mark the items a user must not be offered.
 LEFT_OUT = -1.0
 
+# Below this many scores, another task costs more than it saves.
+_LEAST_SCORES = 250_000
+
+
+class Size(NamedTuple):
+    """Roughly how many users, items and heard pairs a model is applied to. It only steers the tiling."""
+
+    users: int
+    items: int
+    pairs: int
+
+    def for_users(self, users: int) -> Size:
+        return Size(users, self.items, min(self.pairs, users * pieces(self.pairs, max(self.users, 1))))
+
+    def least_shards(self, spark: SparkSession) -> int:
+        """The shards needed for a task to hold its users' histories, which take far less room than rows."""
+        return pieces(self.pairs, 4 * Limits.of(spark).rows_per_task)
+
+    def sweep_tasks(self, spark: SparkSession) -> int:
+        by_scores = task_count(spark, self.users * self.items, _LEAST_SCORES, Limits.of(spark).scores_per_task)
+        return max(by_scores, self.least_shards(spark))
+
 
 class Band(NamedTuple):
     """The scores of some users, one per row, for the ascending `items` of a panel."""
@@ -36,9 +60,6 @@ class Band(NamedTuple):
     scores: np.ndarray
 
 
-Reducer = Callable[[Band], dict]
-
-
 @dataclass(frozen=True)
 class Grid:
     """The tiles of a sweep. Its methods add the `tile` to the rows that each tile needs."""
@@ -60,8 +81,8 @@ class Grid:
 
     def apply(self, left: DataFrame, right: DataFrame, task: Task, schema: StructType | str) -> DataFrame:
         """Run `task(panel, left rows, right rows)` on every tile that has left rows."""
-        panels = self.panels
-        return in_tasks(left, right, "tile", self.shards * panels, lambda tile, *rows: task(tile % panels, *rows), schema)
+        panels, tiles = self.panels, self.shards * self.panels
+        return in_tasks(left, right, "tile", tiles, lambda tile, *rows: task(tile % panels, *rows), schema)
 
 
 class Sweep(NamedTuple):
@@ -72,23 +93,26 @@ class Sweep(NamedTuple):
     items: DataFrame
     bands: Callable[[int, pa.Table, pa.Table], Iterator[Band]]
 
-    def reduce(self, reducer: Reducer, columns: str) -> DataFrame:
+    def reduce(self, reducer: Callable[[Band], dict], columns: str) -> DataFrame:
         """`user_id` and `columns`, as returned by `reducer` for every band."""
-        bands, user_type = self.bands, self.users.schema["user_id"].dataType.simpleString()
-        return self.grid.apply(
-            self.users, self.items, lambda *tile: map(reducer, bands(*tile)), f"user_id {user_type}, {columns}"
-        )
+        bands, schema = self.bands, f"user_id {dict(self.users.dtypes)['user_id']}, {columns}"
+        return self.grid.apply(self.users, self.items, lambda *tile: map(reducer, bands(*tile)), schema)
 
 
 class Recommender(ABC):
     """A fitted model together with the histories whose items it must not recommend again."""
 
     name: str
+    size: Size
 
     @abstractmethod
     def score(self, pairs: DataFrame) -> DataFrame:
         """Add a `score` to distinct `user_id, item_id` rows; 0 where the model knows too little."""
 
+    @abstractmethod
+    def for_users(self, users: DataFrame, count: int) -> Recommender:
+        """The same model with only the histories of `count` distinct users."""
+
     @abstractmethod
     def _sweep(self, users: DataFrame) -> Sweep:
         """Plan the scoring of all unheard items for distinct users, leaving out their `item_id` if they have one."""
@@ -102,7 +126,11 @@ class Recommender(ABC):
 
         Items that score 0 fill short lists, for unknown users too. `top_k` may differ by user.
         """
-        sweep = self._sweep(users.select("user_id", F.lit(top_k).cast("int").alias("depth")))
+        return self.recommend_by_sweep(users, top_k)
+
+    def recommend_by_sweep(self, users: DataFrame, top_k: int | Column = TOP_K) -> DataFrame:
+        """`recommend`, by scoring every item for every one of the users."""
+        sweep = self._sized_sweep(users.select("user_id", F.lit(top_k).cast("int").alias("depth")))
         lists = sweep.reduce(_best_items, "depth int, rank int, item bigint, score double")
         if sweep.grid.panels > 1:
             lists = number_within(lists, "user_id", [falling("score"), F.desc("item")], "rank", hot=False)
@@ -112,19 +140,22 @@ class Recommender(ABC):
     def catalog_ranks(self, test: DataFrame) -> DataFrame:
         """`user_id, rivals, rank`: each user's test item among all other unheard items. It loses ties."""
         targets = materialize(self.score(test.select("user_id", "item_id")), "targets")
-        counts = self._sweep(targets).reduce(_count_rivals, "rivals bigint, ahead bigint")
+        counts = self._sized_sweep(targets).reduce(_count_rivals, "rivals bigint, ahead bigint")
         everyone = counts.union(targets.select("user_id", F.lit(0), F.lit(0)))
         return everyone.groupBy("user_id").agg(F.sum("rivals").alias("rivals"), (F.sum("ahead") + 1).alias("rank"))
 
-
-def with_score(pairs: DataFrame) -> StructType:
-    """The schema of `pairs` once they are scored."""
-    return StructType(list(pairs.schema)).add("score", "double")
+    def _sized_sweep(self, users: DataFrame) -> Sweep:
+        """Unless one wave of tasks could serve everyone, count the users and move only their histories."""
+        spark = users.sparkSession
+        if self.size.sweep_tasks(spark) <= spark.sparkContext.defaultParallelism and is_small(users):
+            return self._sweep(users)
+        users, count = materialize_counted(users, "users")
+        return self.for_users(users.select("user_id"), count)._sweep(users)
 
 
 def _best_items(band: Band) -> dict:
     depths = np.asarray(band.users["depth"])
-    best, ranks = sparse.best_of_band(band.scores, int(depths.max()))
+    best, ranks = sparse.best_of_band(band.scores, max(int(depths.max()), 1))
     within = ranks <= depths[best.rows]
     best = best.take(within)
     return {

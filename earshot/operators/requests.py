@@ -67,7 +67,11 @@ def shown_histories(resolved: DataFrame, ratings: DataFrame, seed: int = SEED) -
 
 
 def _reason() -> Column:
-    return F.when(F.isnull("model"), "bad_model").when(F.col("top_k") < 1, "bad_top_k").when(F.isnull("user_id"), "no_user")
+    return (
+        F.when(F.isnull("model"), "bad_model")
+        .when(F.col("top_k") < 1, "bad_top_k")
+        .when(F.isnull("user_id"), "no_user")
+    )
 
 
 def unanswerable(requests: DataFrame) -> DataFrame:
@@ -101,6 +105,7 @@ def answer(requests: DataFrame, models: Iterable[Recommender]) -> DataFrame:
 
 def answer_lists(requests: DataFrame, models: Iterable[Recommender]) -> DataFrame:
     """`request_id, model, items`: each answer as one list, best first; empty if the user has heard everything."""
-    lists = answer(requests, models).groupBy("request_id", "model").agg(ordered_list("item_id", by="rank").alias("items"))
+    items = ordered_list("item_id", by="rank")
+    lists = answer(requests, models).groupBy("request_id", "model").agg(items.alias("items"))
     everyone = orders(requests).join(lists, ["request_id", "model"], "left")
     return everyone.select("request_id", "model", F.coalesce("items", F.array()).alias("items"))

@@ -18,6 +18,7 @@ from earshot.operators.interactions import (
     users_in_range,
     weighted_pairs,
 )
+from earshot.operators.metadata import distinct_plays
 from earshot.operators.numbering import first_rows, first_within
 from earshot.operators.skew import lookup
 from earshot.sources.storage import materialize
@@ -84,7 +85,7 @@ def leave_one_out(plays: DataFrame, seed: int = SEED) -> tuple[DataFrame, DataFr
 
     A user with a single song keeps it for training and is not tested.
     """
-    usable = materialize(plays.where(has_both_ids()).distinct(), "plays")
+    usable = materialize(distinct_plays(plays.where(has_both_ids())), "plays")
     drawn = draw_test_items(play_ratings(usable), seed).where(F.col("items") > 1)
     test = materialize(drawn.select("user_id", F.col("item_id").alias("song_id")), "test")
     return lookup(usable, test, ["user_id", "song_id"], "left_anti", rescan=True), test

@@ -12,18 +12,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from earshot.operators.skew import hot_key_salts, is_small
+from earshot.operators.skew import fingerprint, hot_key_salts, is_small
 from earshot.session import Limits, task_count
-from earshot.sources.storage import materialize_measured
+from earshot.sources.storage import materialize_counted
 
 # Copies of a row that one task makes before the copying itself is spread out.
 _COPIES_PER_TASK = 256
 
+# The most tasks in a stage. Beyond that, a task works through several groups, one at a time.
+_MOST_TASKS = 100_000
+
 Task = Callable[[int, pa.Table, pa.Table], Iterable[dict]]
 
 
 class PairLoad(NamedTuple):
-    """Distinct `user_id, item_id` rows with what it takes to shard them: the `tasks` they fill and their hot users' `salts`."""
+    """Distinct `user_id, item_id` rows, the number of `tasks` they fill, and their hot users' `salts`."""
 
     rows: DataFrame
     tasks: int
@@ -35,19 +38,23 @@ class PairLoad(NamedTuple):
         spark = pairs.sparkSession
         if is_small(pairs):
             return cls(pairs, spark.sparkContext.defaultParallelism, None)
-        stored, counted = materialize_measured(pairs, "pairs", rows=F.count("*"))
-        tasks = task_count(spark, counted["rows"], 1, Limits.of(spark).rows_per_task)
+        stored, count = materialize_counted(pairs, "pairs")
+        tasks = task_count(spark, count, 1, Limits.of(spark).rows_per_task)
         return cls(stored, tasks, hot_key_salts(stored, ["user_id"]))
 
+    def scored_schema(self) -> StructType:
+        """The schema of the rows once they have a score."""
+        return StructType(list(self.rows.schema)).add("score", "double")
+
     def sharded(self) -> DataFrame:
         """The rows with their `shard`. A user's rows share a shard unless the user is hot."""
         salt = F.lit(0) if self.salts is None else F.pmod(F.hash("item_id"), self.salts)
         return self.rows.withColumn("shard", (bucket(self.tasks, "user_id") + salt) % self.tasks)
 
 
-def bucket(count: int, *keys: Column | str) -> Column:
-    """A number from 0 to count - 1 that depends only on the keys."""
-    return F.pmod(F.xxhash64(*keys), F.lit(count)).cast("int")
+def bucket(count: int, key: str) -> Column:
+    """A number from 0 to count - 1 that depends only on the key."""
+    return F.pmod(fingerprint(key), F.lit(count)).cast("int")
 
 
 def replicate(rows: DataFrame, copies: int, name: str) -> DataFrame:
@@ -71,11 +78,21 @@ def deliver(table: DataFrame, needs: DataFrame, shards: int, *, fits: bool) -> D
     """
     if fits:
         return replicate(table, shards, "shard")
-    return table.join(needs.distinct(), [column for column in needs.columns if column != "shard"])
+    return table.hint("merge").join(needs.distinct(), [column for column in needs.columns if column != "shard"])
+
 
+def dealt(rows: DataFrame, key: str, count: int) -> GroupedData:
+    """Group by a key from 0 to count - 1, dealing the groups to tasks in turn; a hash would pile some up."""
+    # Spark's Arrow writer takes quadratic time on a run of null arrays, so they are sent as empty ones.
+    filled = {name: F.coalesce(name, F.array()) for name, kind in rows.dtypes if kind.startswith("array")}
+    # Fresh column identities let both sides of a cogroup derive from the same table.
+    return rows.withColumns(filled).toDF(*rows.columns).repartitionById(min(count, _MOST_TASKS), key).groupBy(key)
 
-def in_tasks(left: DataFrame, right: DataFrame, key: str, count: int, task: Task, schema: StructType | str) -> DataFrame:
-    """Cogroup two tables by a key from 0 to count - 1 and give each group a Spark task of its own.
+
+def in_tasks(
+    left: DataFrame, right: DataFrame, key: str, count: int, task: Task, schema: StructType | str
+) -> DataFrame:
+    """Cogroup two tables by a key from 0 to count - 1 and run a function on each group.
 
     `task(key, left rows, right rows)` yields dictionaries of result columns. Groups without left
     rows are skipped.
@@ -87,8 +104,4 @@ def in_tasks(left: DataFrame, right: DataFrame, key: str, count: int, task: Task
         tables = [pa.table(part, schema=arrow_schema) for part in parts]
         return pa.concat_tables([arrow_schema.empty_table(), *tables]).combine_chunks()
 
-    def groups(rows: DataFrame) -> GroupedData:
-        # Fresh column identities let both sides derive from the same table.
-        return rows.toDF(*rows.columns).repartitionById(count, key).groupBy(key)
-
-    return groups(left).cogroup(groups(right)).applyInArrow(run, schema)
+    return dealt(left, key, count).cogroup(dealt(right, key, count)).applyInArrow(run, schema)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from earshot.defaults import SCORE_DECIMALS, SEED
 from earshot.functions.draws import ticket, uniform
 from earshot.functions.metrics import falling
-from earshot.operators.cooccurrence import Wanted, default_panels, dot_products, unpack
+from earshot.operators.cooccurrence import Wanted, dot_products, unpack
 from earshot.operators.histories import Histories
 from earshot.operators.numbering import first_within
 
@@ -45,7 +45,7 @@ def nearest_items(histories: Histories, count: int) -> DataFrame:
 
     Tiles keep only their best cells, so the full matrix is never written anywhere.
     """
-    cells = unpack(dot_products(histories, "loadings", Wanted(depth=count), default_panels(histories)))
+    cells = unpack(dot_products(histories, "loadings", Wanted(depth=count)))
     best = first_within(cells, "row", [falling("value"), F.desc("column")], count)
     return histories.decode(best, item_id="row", similar_id="column").select("item_id", "rank", "similar_id", _sim())
 

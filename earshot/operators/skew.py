@@ -23,28 +23,32 @@ def is_small(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
-def hot_key_salts(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def fingerprint(*keys: str) -> Column:
+    """A hash of the keys as text, so that it agrees between tables that store them as different integer types."""
+    return F.xxhash64(*(F.col(key).cast("string") for key in keys))
+
+
+def hot_key_salts(rows: DataFrame, keys: Sequence[str], capacity: int | None = None) -> Column | None:
     """Per row, the number of tasks its key has to be spread over; None if one is enough for every key.
 
+    A task takes `capacity` rows; by default the session's limit, or all of a small table.
     Frequencies are estimated from a sample. They only steer where rows go.
     """
-    if is_small(rows):
+    if capacity is None and is_small(rows):
         return None
-    capacity = Limits.of(rows.sparkSession).rows_per_task
+    capacity = capacity or Limits.of(rows.sparkSession).rows_per_task
     fraction = min(1.0, _SAMPLED_ROWS / capacity)
-    # Hashed as text, a key has the same fingerprint in tables that store it as different integer types.
-    fingerprint = F.xxhash64(*(F.col(key).cast("string") for key in keys))
-    counts = rows.select(fingerprint.alias("key")).sample(fraction, seed=0).groupBy("key").count()
+    counts = rows.select(fingerprint(*keys).alias("key")).sample(fraction, seed=0).groupBy("key").count()
     hot = counts.where(F.col("count") > capacity * fraction).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
     if not hot:
         return None
     salts = ", ".join(f"{key}L, {pieces(count, capacity * fraction)}" for key, count in hot)
-    return F.coalesce(F.try_element_at(F.expr(f"map({salts})"), fingerprint), F.lit(1))
+    return F.coalesce(F.try_element_at(F.expr(f"map({salts})"), fingerprint(*keys)), F.lit(1))
 
 
-def has_hot_key(rows: DataFrame, *keys: str) -> bool:
+def has_hot_key(rows: DataFrame, key: str, capacity: int | None = None) -> bool:
     """Whether some key has more rows than one task should receive."""
-    return hot_key_salts(rows, keys) is not None
+    return hot_key_salts(rows, [key], capacity) is not None
 
 
 def lookup(
@@ -58,7 +62,7 @@ def lookup(
 ) -> DataFrame:
     """Join rows whose key may be hot, such as a hit song, to a table with few rows per key.
 
-    Spark broadcasts a table within its size threshold, and then skew is harmless. Beyond that,
+    A table within the broadcast threshold is broadcast, and then skew is harmless. Beyond it,
     the rows of each hot key are salted over several tasks and its table rows copied to each.
 
     Args:
@@ -67,7 +71,9 @@ def lookup(
         rescan: `rows` is cheap to compute twice. Otherwise it is stored before its keys are counted.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if not is_small(table):
+    if is_small(table):
+        table = F.broadcast(table)
+    else:
         rows = rows if rescan else materialize(rows, "lookup")
         salts = hot_key_salts(rows, keys)
         if salts is not None:

@@ -26,7 +26,9 @@ RECOMMENDATIONS_FOLDER = "recommendations"
 SONGS_FILE = "songs.csv"
 
 
-def prepare_models(ratings: DataFrame, model_folder: str | None, choice: str = "both", reuse: bool = False) -> list[Recommender]:
+def prepare_models(
+    ratings: DataFrame, model_folder: str | None, choice: str = "both", reuse: bool = False
+) -> list[Recommender]:
     """The recommenders behind a choice of 'mlp', 'itemcf' or 'both'.
 
     Args:
@@ -88,9 +90,11 @@ def recommend_songs(
 
 def serve(asked: DataFrame, ratings: DataFrame, model_folder: str, folder: str) -> tuple[DataFrame, DataFrame]:
     """Write `answers.parquet` and `unanswered.parquet` for a batch of requests; return both as read back."""
-    answers, unanswered = concurrently(
-        asked.sparkSession,
-        lambda: write_table(requests.answer(asked, prepare_models(ratings, model_folder)), child(folder, "answers.parquet")),
-        partial(write_table, requests.unanswerable(asked), child(folder, "unanswered.parquet")),
-    )
+
+    def write_answers() -> DataFrame:
+        models = prepare_models(ratings, model_folder)
+        return write_table(requests.answer(asked, models), child(folder, "answers.parquet"))
+
+    set_aside = partial(write_table, requests.unanswerable(asked), child(folder, "unanswered.parquet"))
+    answers, unanswered = concurrently(asked.sparkSession, write_answers, set_aside)
     return answers, unanswered

@@ -103,7 +103,8 @@ def train_held_out(data: Dataset, models_folder: str, settings: Settings = Setti
     if not sound:
         raise RuntimeError("test pairs are left among the positives")
     training = Training(histories, settings)
-    quality, _ = concurrently(spark, partial(_quality, training.run(), candidates), partial(_save, training, models_folder))
+    evaluate = partial(_quality, training.run(), candidates)
+    quality, _ = concurrently(spark, evaluate, partial(_save, training, models_folder))
     return _report(spark, [{"train_pairs": histories.pairs, **quality}], f"train_pairs bigint, {_QUALITY}")
 
 
@@ -146,7 +147,8 @@ def _train_each(data: Dataset, variants: Mapping[str, Settings]) -> dict[str, tu
         training = Training(histories, settings)
         return training, _quality(training.run(), candidates)
 
-    return dict(zip(variants, concurrently(histories.spark, *(partial(run, settings) for settings in variants.values()))))
+    runs = concurrently(histories.spark, *(partial(run, settings) for settings in variants.values()))
+    return dict(zip(variants, runs))
 
 
 def compare_optimizers(
@@ -181,4 +183,5 @@ def search_settings(data: Dataset, variants: Mapping[str, Settings], models_fold
         {"setting": name, "parameters": parameters(training), **quality, "best": name == best}
         for name, (training, quality) in runs.items()
     ]
-    return _report(data.train.sparkSession, rows, f"setting string, parameters bigint, {_QUALITY}, best boolean").drop("users")
+    schema = f"setting string, parameters bigint, {_QUALITY}, best boolean"
+    return _report(data.train.sparkSession, rows, schema).drop("users")

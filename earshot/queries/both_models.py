@@ -60,7 +60,8 @@ def serve_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 SERVE_REQUESTS_SQL = f"""
 WITH {sql.ORDERS}, {sql.both_lists("SELECT user_id FROM wanted")}
-SELECT request_id, model, rank, user_id, item_id, score FROM wanted JOIN ranked USING (user_id, model) WHERE rank <= top_k"""
+SELECT request_id, model, rank, user_id, item_id, score
+FROM wanted JOIN ranked USING (user_id, model) WHERE rank <= top_k"""
 
 
 def rerank_itemcf_with_mlp(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,7 +91,8 @@ def evaluate_custom_scorer(spark: SparkSession, folder: str) -> DataFrame:
 EVALUATE_CUSTOM_SCORER_SQL = f"""
 WITH {sql.CANDIDATES},
 scores AS (
-    SELECT *, (SELECT count(DISTINCT user_id) FROM train_ratings r WHERE r.item_id = c.item_id) AS score FROM candidates c),
+    SELECT *, (SELECT count(DISTINCT user_id) FROM train_ratings r WHERE r.item_id = c.item_id) AS score
+    FROM candidates c),
 {sql.ranked("scores", "pos")}
 SELECT {sql.METRICS}, hr AS recall FROM ranked WHERE is_positive"""
 
@@ -123,7 +125,8 @@ def metrics_by_cutoff(spark: SparkSession, folder: str) -> DataFrame:
 METRICS_BY_CUTOFF_SQL = f"""
 WITH {sql.TEST_RANKS}
 SELECT model, k, avg((rank <= k)::INT) AS hr, avg((rank <= k)::INT / log2(rank + 1)) AS ndcg
-FROM (VALUES ('MLP'), ('ItemCF')) models(model) LEFT JOIN test_ranks USING (model), range(1, 21) cutoffs(k) GROUP BY ALL"""
+FROM (VALUES ('MLP'), ('ItemCF')) models(model) LEFT JOIN test_ranks USING (model), range(1, 21) cutoffs(k)
+GROUP BY ALL"""
 
 
 def metrics_by_activity(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,7 +140,8 @@ SELECT model,
     CASE WHEN items IS NULL THEN 'none' WHEN items < 10 THEN 'light' WHEN items <= 50 THEN 'moderate' ELSE 'heavy' END
         AS band,
     {sql.METRICS}
-FROM test_ranks LEFT JOIN (SELECT user_id, count(DISTINCT item_id) AS items FROM train_ratings GROUP BY ALL) USING (user_id)
+FROM test_ranks
+LEFT JOIN (SELECT user_id, count(DISTINCT item_id) AS items FROM train_ratings GROUP BY ALL) USING (user_id)
 GROUP BY ALL"""
 
 
@@ -179,6 +183,7 @@ def recommendation_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 RECOMMENDATION_COVERAGE_SQL = f"""
 WITH {sql.both_lists()}
-SELECT item_id, listeners, count(*) FILTER (model = 'ItemCF') AS itemcf_lists, count(*) FILTER (model = 'MLP') AS mlp_lists
+SELECT item_id, listeners,
+    count(*) FILTER (model = 'ItemCF') AS itemcf_lists, count(*) FILTER (model = 'MLP') AS mlp_lists
 FROM (SELECT item_id, count(DISTINCT user_id) AS listeners FROM train_ratings GROUP BY ALL)
 LEFT JOIN (SELECT * FROM ranked WHERE rank <= 10) USING (item_id) GROUP BY ALL"""

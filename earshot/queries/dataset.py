@@ -77,6 +77,11 @@ def history_previews(spark: SparkSession, folder: str) -> DataFrame:
 HISTORY_PREVIEWS_SQL = f"SELECT * EXCLUDE (weight) FROM ({LISTENING_HISTORIES_SQL}) WHERE place <= 3"
 
 
+def sample_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten different users of moderate activity, drawn at random to try recommendations on."""
+    return sampling.sample_users(_train(spark, folder))
+
+
 def preview_users(spark: SparkSession, folder: str) -> DataFrame:
     """Ten random users of moderate activity to choose from, each with three of their songs."""
     return _titled(sampling.preview_users(_train(spark, folder)), folder)
@@ -112,7 +117,8 @@ def eval_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 EVAL_CANDIDATES_SQL = f"""
 WITH {sql.CANDIDATES}
-SELECT user_id, item_id, row_number() OVER (PARTITION BY user_id ORDER BY pos) - 1 AS place, is_positive FROM candidates"""
+SELECT user_id, item_id, row_number() OVER (PARTITION BY user_id ORDER BY pos) - 1 AS place, is_positive
+FROM candidates"""
 
 
 def check_test_alignment(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,7 +132,8 @@ CHECK_TEST_ALIGNMENT_SQL = """
 SELECT user_id, 'no_negatives' AS problem, item_id AS test_item, 0 AS negatives
 FROM test_ratings ANTI JOIN test_negatives USING (user_id)
 UNION ALL
-SELECT user_id, 'no_test_item', NULL, count(*) FROM test_negatives ANTI JOIN test_ratings USING (user_id) GROUP BY user_id"""
+SELECT user_id, 'no_test_item', NULL, count(*)
+FROM test_negatives ANTI JOIN test_ratings USING (user_id) GROUP BY user_id"""
 
 
 def check_negative_lists(spark: SparkSession, folder: str) -> DataFrame:

@@ -54,7 +54,10 @@ def missing_value_counts(spark: SparkSession, folder: str) -> DataFrame:
 MISSING_VALUE_COUNTS_SQL = " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS total_rows,
         count(*) - count({column}) AS null_rows FROM {table}"""
-    for table, columns in (("plays", "user_id song_id listen_count"), ("songs", "song_id title artist_name album release_year"))
+    for table, columns in (
+        ("plays", "user_id song_id listen_count"),
+        ("songs", "song_id title artist_name album release_year"),
+    )
     for column in columns.split()
 )
 
@@ -85,7 +88,8 @@ FROM (SELECT DISTINCT song_id FROM plays WHERE song_id IS NOT NULL) LEFT JOIN fi
 
 def top_songs(spark: SparkSession, folder: str) -> DataFrame:
     """The five most listened songs of the merged table."""
-    return profiling.song_chart(merged_plays(spark, folder)).drop("rows")
+    totals = metadata.merged_song_totals(*read_tables(spark, folder, "plays", "songs"))
+    return profiling.song_chart(totals).drop("rows")
 
 
 TOP_SONGS_SQL = f"""
@@ -132,7 +136,8 @@ def preview_id_mappings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 PREVIEW_ID_MAPPINGS_SQL = f"""
-WITH {sql.MAPPINGS} SELECT kind, count(*) OVER (PARTITION BY kind) AS entries, idx, original FROM mappings QUALIFY idx < 10"""
+WITH {sql.MAPPINGS}
+SELECT kind, count(*) OVER (PARTITION BY kind) AS entries, idx, original FROM mappings QUALIFY idx < 10"""
 
 
 def encode_ratings(spark: SparkSession, folder: str) -> DataFrame:

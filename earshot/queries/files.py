@@ -87,7 +87,8 @@ FROM parsed WHERE good AND file_name = 'train.rating' GROUP BY ALL"""
 def read_negative_lists(spark: SparkSession, folder: str) -> DataFrame:
     """The negatives file as one list of items per line."""
     lines = read_table(spark, folder, "file_lines")
-    return load.usable_lines(lines, NEGATIVE_FILE, scratch_path(spark, "report")).select("line_no", "user_id", "negatives")
+    lists = load.usable_lines(lines, NEGATIVE_FILE, scratch_path(spark, "report"))
+    return lists.select("line_no", "user_id", "negatives")
 
 
 READ_NEGATIVE_LISTS_SQL = f"""

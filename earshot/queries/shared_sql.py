@@ -68,7 +68,8 @@ def itemcf_scores(rows: str) -> str:
     """`itemcf_scores`: the rows of a table with their summed cosines. Needs `cosines`."""
     return f"""itemcf_scores AS (
     SELECT r.*, coalesce(s.score, 0) AS score FROM {rows} r LEFT JOIN (
-        SELECT user_id, item_b AS item_id, sum(sim) AS score FROM pairs JOIN cosines ON item_a = pairs.item_id GROUP BY ALL
+        SELECT user_id, item_b AS item_id, sum(sim) AS score
+        FROM pairs JOIN cosines ON item_a = pairs.item_id GROUP BY ALL
     ) s USING (user_id, item_id))"""
 
 
@@ -81,7 +82,7 @@ def mlp_scores(rows: str) -> str:
 
     passed = f"""SELECT r.*, u.vec || v.vec AS x, u.vec IS NOT NULL AND v.vec IS NOT NULL AS known
         FROM {rows} r LEFT JOIN user_vectors u USING (user_id) LEFT JOIN song_vectors v USING (item_id)"""
-    passed = f"SELECT * REPLACE (CASE WHEN known THEN x ELSE list_resize([0.0::DOUBLE], 64, 0.0) END AS x) FROM ({passed})"
+    passed = f"SELECT * REPLACE (if(known, x, list_resize([0.0::DOUBLE], 64, 0.0)) AS x) FROM ({passed})"
     for layer, units in enumerate((32, 16, 8), 1):
         outputs = ", ".join(f"greatest({sums(layer, unit)}, 0)" for unit in range(units))
         passed = f"SELECT * REPLACE ([{outputs}] AS x) FROM ({passed})"
@@ -98,7 +99,8 @@ scores AS (SELECT 'MLP' AS model, * FROM mlp_scores UNION ALL SELECT 'ItemCF', *
 def ranked(scores: str, ties: str, per: str = "user_id") -> str:
     """`ranked`: scored rows with their `rank`, equal scores being ordered by `ties`."""
     return f"""ranked AS (
-    SELECT *, (row_number() OVER (PARTITION BY {per} ORDER BY round(score, 9) DESC, {ties}))::INT AS rank FROM {scores})"""
+    SELECT *, (row_number() OVER (PARTITION BY {per} ORDER BY round(score, 9) DESC, {ties}))::INT AS rank
+    FROM {scores})"""
 
 
 TEST_RANKS = f"""{CANDIDATES}, {both_scores("candidates")}, {ranked("scores", "pos", "user_id, model")},

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions.arrays import ordered_list
 from earshot.session import concurrently
-from earshot.sources.storage import child, exists
+from earshot.sources.storage import child, exists, replacing
 from earshot.sources.tables import read_tables
 
 TRAIN_FILE = "train.rating"
@@ -111,9 +111,12 @@ def negative_lists(rows: DataFrame) -> DataFrame:
 
 def write_files(files: dict[str, DataFrame], folder: str) -> None:
     """Write each one-column table as the text output of that name, in place of any earlier one."""
+
+    def write(name: str, lines: DataFrame) -> None:
+        replacing(lines, child(folder, name)).text(child(folder, name))
+
     spark = next(iter(files.values())).sparkSession
-    writes = (partial(lines.write.mode("overwrite").text, child(folder, name)) for name, lines in files.items())
-    concurrently(spark, *writes)
+    concurrently(spark, *(partial(write, *file) for file in files.items()))
 
 
 def write_rating_files(train: DataFrame, test: DataFrame, lists: DataFrame, folder: str) -> None:

@@ -8,9 +8,12 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Callable
+from pathlib import PurePosixPath
 from typing import Any
+from urllib.parse import urlsplit
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -45,9 +48,23 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 
 def is_unfinished(spark: SparkSession, path: str) -> bool:
-    """Whether `path` is an empty folder or shows a Spark write that began but did not end."""
-    names = entries(spark, path)
-    return not names or "_temporary" in names
+    """Whether `path` is what a Spark write leaves that began but did not end: work files, or an empty folder."""
+    file_system, location = _locate(spark, path)
+    is_empty = file_system.exists(location) and not file_system.listStatusIterator(location).hasNext()
+    return is_empty or exists(spark, child(path, "_temporary"))
+
+
+def reads_from(rows: DataFrame, path: str) -> bool:
+    """Whether computing `rows` reads the table at `path`."""
+    file_system, location = _locate(rows.sparkSession, path)
+    table = PurePosixPath(file_system.makeQualified(location).toUri().getRawPath())
+    return any(PurePosixPath(urlsplit(file).path).is_relative_to(table) for file in rows.inputFiles())
+
+
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that takes the place of an earlier Spark output at `path`, and fails on anything else there."""
+    is_output = is_complete(rows.sparkSession, path) or is_unfinished(rows.sparkSession, path)
+    return rows.write.mode("overwrite" if is_output else "errorifexists")
 
 
 @functools.cache
@@ -64,7 +81,7 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not folder:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not spark.sparkContext.master.startswith("local"):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         folder = _local_scratch()
     return child(folder, f"earshot-{spark.sparkContext.applicationId}", f"{name}-{uuid.uuid4().hex}")
@@ -72,7 +89,7 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table in place of any earlier one and return it as read back."""
-    rows.write.mode("overwrite").parquet(path)
+    replacing(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -93,6 +110,12 @@ def materialize_measured(rows: DataFrame, name: str, /, **measures: Column) -> t
     return write_measured(rows, scratch_path(rows.sparkSession, name), **measures)
 
 
+def materialize_counted(rows: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """Like `materialize`, also returning the number of rows."""
+    stored, measured = materialize_measured(rows, name, rows=F.count("*"))
+    return stored, measured["rows"]
+
+
 def reuse_or_write(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
     """The table at `path` if an earlier run finished it; otherwise build and write it."""
     return spark.read.parquet(path) if is_complete(spark, path) else write_table(build(), path)

@@ -38,3 +38,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     """Scan several tables of one folder."""
     return [read_table(spark, folder, name) for name in names]
+
+
+def schema_mismatches(spark: SparkSession, folder: str, name: str) -> dict[str, str | None]:
+    """The declared columns that a stored table lacks (None) or holds as another type (that type)."""
+    stored = dict(spark.read.parquet(child(folder, f"{name}.parquet")).dtypes)
+    declared = read_table(spark, folder, name).dtypes
+    return {column: stored.get(column) for column, kind in declared if stored.get(column) != kind}

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from earshot.operators.network import Network
 from earshot.session import concurrently
-from earshot.sources.storage import child, exists, is_unfinished, write_table
+from earshot.sources.storage import child, exists, is_unfinished, reads_from, write_table
 from earshot.sources.tables import read_tables
 
 WEIGHT_TABLES = ("user_vectors", "song_vectors", "dense_layers")
@@ -22,9 +22,12 @@ def model_name(layers: Sequence[int]) -> str:
 
 def save_network(network: Network, folder: str) -> None:
     """Write the weight tables into a model folder, in place of any earlier ones."""
+    spark = network.user_vectors.sparkSession
     tables = (network.user_vectors, network.song_vectors, network.dense_layers().coalesce(1))
-    writes = (partial(write_table, table, child(folder, f"{name}.parquet")) for name, table in zip(WEIGHT_TABLES, tables))
-    concurrently(network.user_vectors.sparkSession, *writes)
+    paths = [child(folder, f"{name}.parquet") for name in WEIGHT_TABLES]
+    if any(map(reads_from, tables, paths)):
+        raise ValueError(f"the weights cannot be saved in {folder}, from where they are being read")
+    concurrently(spark, *(partial(write_table, table, path) for table, path in zip(tables, paths)))
 
 
 def load_network(spark: SparkSession, folder: str, layers: Sequence[int] | None = None) -> Network:

@@ -12,7 +12,9 @@ from earshot.session import Limits, pieces
 from earshot.sources.storage import child, entries, is_complete, write_table
 
 
-def read_arrivals(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 1_000) -> DataFrame:
+def read_arrivals(
+    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 1_000
+) -> DataFrame:
     """The Parquet files that land in a folder, as a stream."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 

@@ -81,7 +81,9 @@ class DailyChart(_DailyJob):
         self.days = KeyedTable(self.spark, child(folder, "chart"), chart, ("day", "rank"))
 
     def _running_totals(self, reports: DataFrame) -> DataFrame:
-        return reports.dropna(subset="song_id").groupBy("day", "song_id").agg(F.sum("listen_count").alias("listen_count"))
+        per_song = reports.dropna(subset="song_id").groupBy("day", "song_id")
+        return per_song.agg(F.sum("listen_count").alias("listen_count"))
 
     def _sum_up(self, totals: DataFrame) -> DataFrame:
-        return first_within(song_listens(totals.join(self.titles, "song_id"), by=["day"]), "day", chart_order(), self.length)
+        listens = song_listens(totals.join(self.titles, "song_id"), by=["day"])
+        return first_within(listens, "day", chart_order(), self.length)

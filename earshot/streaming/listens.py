@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from earshot.defaults import MODERATE_ACTIVITY
 from earshot.operators.interactions import has_both_ids
-from earshot.operators.metadata import song_variants
+from earshot.operators.metadata import distinct_plays, song_variants
 from earshot.operators.skew import lookup
 from earshot.session import concurrently
 from earshot.sources.keyed_table import KeyedTable
@@ -46,7 +46,7 @@ class PlayCounts(StreamJob):
         self.table = KeyedTable(self.spark, child(folder, "play_counts"), f"{PLAYS}, reports bigint", _PAIR)
         if not self.table.next_version():
             self._append("quarantine", 0, plays.where(~has_both_ids()))
-            self.table.upsert(0, self._totals(plays.distinct().withColumn("reports", F.lit(0))))
+            self.table.upsert(0, self._totals(distinct_plays(plays).withColumn("reports", F.lit(0))))
 
     @staticmethod
     def _totals(rows: DataFrame) -> DataFrame:
@@ -86,7 +86,7 @@ class UserHistories(StreamJob):
         schema = "user_id string, song_id string, exported boolean, reported boolean"
         self.table = KeyedTable(self.spark, child(folder, "histories"), schema, _PAIR)
         if not self.table.next_version():
-            self.table.upsert(0, self._heard(plays, exported=True).distinct())
+            self.table.upsert(0, distinct_plays(self._heard(plays, exported=True)))
 
     @staticmethod
     def _heard(rows: DataFrame, exported: bool) -> DataFrame:

@@ -29,7 +29,7 @@ def ratings_of(spark, histories: dict[int, list[int]]):
     """`user_id, item_id` rows from each user's list of items."""
     users = [user for user, items in histories.items() for _ in items]
     items = [item for own in histories.values() for item in own]
-    return spark.createDataFrame(pa.table({"user_id": pa.array(users, pa.int64()), "item_id": pa.array(items, pa.int64())}))
+    return spark.createDataFrame(pa.table({"user_id": users, "item_id": items}))
 
 
 def is_uniform(counts) -> bool:

@@ -39,7 +39,8 @@ def test_preprocessing_reports_and_replaces_its_output(spark, odd_warehouse, mer
 
 
 def test_a_sample_of_a_small_table_is_the_table(spark, odd_warehouse, empty_warehouse, merged):
-    assert_same_rows(exports.analyze_datasets(spark, odd_warehouse), [(*profile(merged), len(merged), *profile(merged))])
+    whole = profile(merged)
+    assert_same_rows(exports.analyze_datasets(spark, odd_warehouse), [(*whole, len(merged), *whole)])
     assert rows(exports.analyze_datasets(spark, empty_warehouse)) == [(0, 0, 0, None, None, 0, 0, 0, 0, None, None)]
     chart = exports.top_songs_from_sample(spark, odd_warehouse)
     assert_same_rows(chart.drop("sample_rows"), warehouses.query(odd_warehouse, exports.TOP_SONGS_SQL))
@@ -61,7 +62,11 @@ def test_prepared_files_hold_every_user(any_spark, odd_warehouse, merged):
 
 def test_the_loader_quarantines_bad_lines_and_flags_unequal_files(spark, tmp_path, caplog):
     # The second line of each file but the test file is corrupted on purpose.
-    files = {"train.rating": "0\t5\t1\n-1\t2\t1\n", "test.rating": "0\t5\n1\t5\n", "test.negative": "0\t1\t2\n1\t12.0\n"}
+    files = {
+        "train.rating": "0\t5\t1\n-1\t2\t1\n",
+        "test.rating": "0\t5\n1\t5\n",
+        "test.negative": "0\t1\t2\n1\t12.0\n",
+    }
     for name, content in files.items():
         (tmp_path / name).write_text(content)
     loaded = load.load_dataset(spark, str(tmp_path))
@@ -74,10 +79,11 @@ def test_the_workflow_ranks_like_brute_force_and_reuses_its_stages(spark, odd_wa
     plays, songs = read_tables(spark, odd_warehouse, "plays", "songs")
     compared = rows(Workflow(plays, songs, str(tmp_path)).comparison(Settings(epochs=1)))
 
-    train, test, lists = (pd.read_parquet(tmp_path / f"{name}.parquet") for name in ("train_ratings", "test_ratings", "test_negatives"))
+    stages = ("train_ratings", "test_ratings", "test_negatives")
+    train, test, lists = (pd.read_parquet(tmp_path / f"{name}.parquet") for name in stages)
     counts, cosines = dense_cosines(train.user_id, train.item_id)
     scores, drawn = ((counts > 0) @ cosines).round(9), lists.groupby("user_id").item_id.agg(list)
-    hits = [(scores.loc[user, drawn[user]] >= scores.at[user, item]).sum() < 10 for user, item in test.itertuples(index=False)]
+    hits = [(scores.loc[user, drawn[user]] >= scores.at[user, item]).sum() < 10 for user, item in test.to_numpy()]
     assert [row[:2] for row in compared] == [("ItemCF", len(counts)), ("MLP", len(counts))]
     assert compared[0][2] == pytest.approx(sum(hits) / len(hits))
 

@@ -10,7 +10,9 @@ import earshot.queries
 from tests import warehouses
 from tests.support import assert_same_rows
 
-MODULES = [importlib.import_module(found.name) for found in pkgutil.iter_modules(earshot.queries.__path__, "earshot.queries.")]
+MODULES = [
+    importlib.import_module(found.name) for found in pkgutil.iter_modules(earshot.queries.__path__, "earshot.queries.")
+]
 
 QUERIES = {
     name: (query, getattr(module, f"{name.upper()}_SQL"))
@@ -35,11 +37,12 @@ def outcomes(request):
         query, sql = QUERIES[name]
         return query(session, folder).toArrow(), warehouses.query(folder, sql)
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    cases = [(params["name"], params["setting"]) for params in selected]
     pool = ThreadPoolExecutor(6)
     yield {
-        (case["name"], case["setting"]): pool.submit(run, case["name"], *map(request.getfixturevalue, SETTINGS[case["setting"]]))
-        for case in cases
+        (name, setting): pool.submit(run, name, *map(request.getfixturevalue, SETTINGS[setting]))
+        for name, setting in cases
     }
     pool.shutdown(cancel_futures=True)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from earshot.operators import negatives, requests, sampling
 from earshot.operators.histories import build_histories
+from earshot.operators.interactions import users_in_range
 from earshot.queries import both_models, dataset, exports
 from earshot.sources.rating_files import negative_lists
 from earshot.sources.tables import read_table
@@ -107,6 +108,10 @@ def test_only_moderate_users_are_previewed(spark):
     assert {(user, place, item) for _, place, user, item in preview} == {(u, p, p) for u in (10, 50) for p in (1, 2, 3)}
 
 
+def test_a_range_from_zero_includes_unused_ids(spark):
+    assert rows(users_in_range(ratings_of(spark, {0: [1, 2], 2: [1, 1]}), (0, 1))) == [(1, 0), (2, 1)]
+
+
 def test_previews_and_samples_show_heard_songs(spark, odd_warehouse):
     columns = ["user_id", "item_id", "song_id", "title", "artist"]
     heard = set(rows(warehouses.query(odd_warehouse, dataset.LISTENING_HISTORIES_SQL).select(columns)))
@@ -117,7 +122,7 @@ def test_previews_and_samples_show_heard_songs(spark, odd_warehouse):
 
 
 def test_leave_one_out_withholds_one_song_per_user(any_spark, odd_warehouse):
-    sql = "SELECT user_id, list(DISTINCT song_id) FROM plays WHERE user_id IS NOT NULL AND song_id IS NOT NULL GROUP BY 1"
+    sql = "SELECT user_id, list(DISTINCT song_id) FROM plays WHERE user_id || song_id IS NOT NULL GROUP BY ALL"
     heard = dict(rows(warehouses.query(odd_warehouse, sql)))
     split = rows(exports.leave_one_out_split(any_spark, odd_warehouse))
     assert [row[:3] for row in split] == [(user, len(own), max(len(own) - 1, 1)) for user, own in heard.items()]

@@ -26,11 +26,13 @@ def skewed(uncoalesced):
     return uncoalesced.range(1_500).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id % 50 + 1 END AS key")
 
 
-@pytest.mark.parametrize(("how", "null_safe"), [("left", True), ("inner", False), ("left_semi", False), ("left_anti", False)])
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+@pytest.mark.parametrize("null_safe", [True, False])
 def test_salted_lookup_equals_a_plain_join(uncoalesced, skewed, how, null_safe):
     table = uncoalesced.sql("SELECT * FROM VALUES (0L, 'a'), (0L, 'b'), (7L, 'c'), (NULL, 'd') AS t(key, tag)")
     condition = skewed.key.eqNullSafe(table.key) if null_safe else skewed.key == table.key
-    assert rows(lookup(skewed, table, "key", how, null_safe=null_safe)) == rows(skewed.join(table, condition, how).drop(table.key))
+    expected = skewed.join(table, condition, how).drop(table.key)
+    assert rows(lookup(skewed, table, "key", how, null_safe=null_safe)) == rows(expected)
 
 
 def test_lookup_spreads_a_hot_key_whatever_its_integer_type(uncoalesced, skewed):
@@ -62,4 +64,5 @@ def test_hot_groups_are_numbered_like_a_window(skewed):
 
 @pytest.mark.parametrize("copies", [1, 3, 1_000])
 def test_replicate_numbers_every_copy(spark, copies):
-    assert rows(replicate(spark.range(2), copies, "copy")) == [(row, copy) for row in range(2) for copy in range(copies)]
+    expected = [(row, copy) for row in range(2) for copy in range(copies)]
+    assert rows(replicate(spark.range(2), copies, "copy")) == expected

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from earshot.operators import encoding
@@ -10,7 +11,7 @@ from earshot.operators.network import Network
 from earshot.sources import rating_files, storage
 from earshot.sources.csv_files import read_csv, write_csv
 from earshot.sources.keyed_table import KeyedTable
-from earshot.sources.tables import PLAYS, read_table, read_tables
+from earshot.sources.tables import PLAYS, SCHEMAS, read_table, read_tables, schema_mismatches
 from earshot.sources.weights import WEIGHT_TABLES, load_network, save_network
 from tests.support import ratings_of, rows
 from tests.warehouses import ODD_TEXTS
@@ -30,7 +31,7 @@ def test_csv_with_windows_line_ends_is_read(spark, tmp_path):
 
 
 # Both files are corrupted on purpose: swapped columns, and a count that is no number.
-@pytest.mark.parametrize("content", ["song_id,user_id,listen_count\ns,u,1\n", "user_id,song_id,listen_count\nu,s,many\n"])
+@pytest.mark.parametrize("content", ["song_id,user_id,listen_count\ns,u,1", "user_id,song_id,listen_count\nu,s,many"])
 def test_csv_that_breaks_the_schema_fails(spark, tmp_path, content):
     path = tmp_path / "plays.csv"
     path.write_text(content)
@@ -61,6 +62,22 @@ def test_a_missing_rating_file_is_named(spark, tmp_path):
         rating_files.read_lines(spark, str(tmp_path))
 
 
+def test_a_write_replaces_earlier_output_but_nothing_else(spark, tmp_path):
+    for size in (3, 2):
+        assert storage.write_table(spark.range(size), f"{tmp_path}/table").count() == size
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(AnalysisException, match="already exists"):
+            write_csv(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
+def test_stored_tables_are_compared_with_their_declared_schema(spark, small_warehouse, tmp_path):
+    assert not any(schema_mismatches(spark, small_warehouse, name) for name in SCHEMAS)
+    spark.sql("SELECT 'u' AS user_id, 1.5D AS listen_count").write.parquet(f"{tmp_path}/plays.parquet")
+    assert schema_mismatches(spark, str(tmp_path), "plays") == {"song_id": None, "listen_count": "double"}
+
+
 def test_decoding_undoes_encoding(spark, odd_warehouse):
     plays = read_table(spark, odd_warehouse, "plays")
     mappings = encoding.build_mappings(plays)
@@ -74,6 +91,8 @@ def test_saved_weights_come_back_unchanged(spark, odd_warehouse, tmp_path):
     save_network(load_network(spark, odd_warehouse), str(tmp_path))
     for name in WEIGHT_TABLES:
         assert rows(read_table(spark, str(tmp_path), name)) == rows(read_table(spark, odd_warehouse, name))
+    with pytest.raises(ValueError, match="being read"):
+        save_network(load_network(spark, str(tmp_path)), str(tmp_path))
     with pytest.raises(ValueError, match="have layers"):
         load_network(spark, str(tmp_path), (32, 16, 8))
     (tmp_path / "song_vectors.parquet" / "_temporary").mkdir()

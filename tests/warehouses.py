@@ -73,16 +73,19 @@ def query(folder: str, sql: str) -> pa.Table:
 def _exports(draw: random.Random) -> dict[str, list[tuple]]:
     users = [f"u{n}" for n in range(28)] + ["U1", " u1", "10", "2", "～", "\U0001f3b5"]
     songs = [f"s{n}" for n in range(34)] + ["S1", "s1 ", "007", "NA", "～", "\U0001f3b5"]
-    plays = [(user, song, draw.choice([0, 1, 2, 30, None])) for user in users for song in draw.sample(songs, draw.randint(1, 9))]
+    counts = [0, 1, 2, 30, None]
+    plays = [(user, song, draw.choice(counts)) for user in users for song in draw.sample(songs, draw.randint(1, 9))]
     plays += [(user, "hit", count) for user in users for count in (1, 2, 3)]
     plays += [("collector", song, count) for song in songs for count in (1, 2**40)]
     plays += [("second collector", song, 1) for song in songs[5:30]] + [("keen", song, 1) for song in songs[::3]]
-    plays += [("loner", "unshared", 4), ("songless", None, 1), (None, "hit", 5), (None, "userless", 1), (None, None, None)]
+    plays += [("loner", "unshared", 4), ("songless", None, 1)]
+    plays += [(None, "hit", 5), (None, "userless", 1), (None, None, None)]
     plays += plays[::7]
 
     details = [(song, text, f"artist {n % 3}", text, n) for n, (song, text) in enumerate(zip(songs, ODD_TEXTS))]
     details += [("hit", None, "artist 0", None, None), ("hit", "Hit", "artist 0", "Best of", 0), details[0], details[1]]
-    details += [("s30", "NA", "artist 0", None, 1999), ("s31", "no artist", None, None, 0), ("unplayed", "x", "y", "z", 1)]
+    details += [("s30", "NA", "artist 0", None, 1999), ("s31", "no artist", None, None, 0)]
+    details += [("unplayed", "x", "y", "z", 1)]
     details += [(None, "nameless", "nobody", None, 0), (None, None, None, None, None)]
     draw.shuffle(details)
 
