@@ -120,6 +120,7 @@ def _parser() -> argparse.ArgumentParser:
         "--top-k": {"type": int, "default": defaults.TOP_K},
         "--history-limit": {"type": int, "default": defaults.HISTORY_LIMIT},
         "--users": {"type": int, "nargs": "+"},
+        "--pick": {"type": int, "help": "serve this many random users of moderate activity"},
         "--model": {"type": str.lower, "choices": defaults.MODEL_CHOICES, "default": "both"},
         "--epochs": {"type": int, "default": Settings.epochs},
         "--batch-size": {"type": int, "default": Settings.batch_size},
@@ -150,7 +151,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_evaluate, "data --weights --top-k")
     add(_inspect, "weights")
     add(_preview, "data --users --history-limit --seed --details")
-    add(_recommend, "data output --model --weights --top-k --users --details")
+    add(_recommend, "data output --model --weights --top-k --users --pick --seed --details")
     return parser
 
 

@@ -21,8 +21,3 @@ def array_total(values: Column, term: Callable[[Column], Column]) -> Column:
 def ordered_list(value: str, by: str) -> Column:
     """Aggregate: the group's values as an array, in the order of another column."""
     return F.sort_array(F.collect_list(F.struct(by, value)))[value]
-
-
-def vector_sum(vector: str, width: int) -> Column:
-    """Aggregate: the element-wise sum of arrays, as plain sums that combine before the shuffle."""
-    return F.expr(f"array({', '.join(f'sum({vector}[{index}])' for index in range(width))})")

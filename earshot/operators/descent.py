@@ -1,6 +1,6 @@
 """Exact full-batch gradient steps on labelled pairs, in double precision.
 
-Shards compute the gradient of their pairs, a grouped sum adds these up per parameter row, and the
+Shards compute the gradient of their pairs, a shuffle adds these up per parameter row, and the
 optimizer's rule is applied to every row as a column expression. No result depends on the sharding.
 """
 
@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions.arrays import array_total, vector_sum
+from earshot.functions.arrays import array_total
 from earshot.kernels import columns, dense
 from earshot.kernels.optimizers import Optimizer, optimizer_named
 from earshot.operators.interactions import PAIR
@@ -26,6 +26,7 @@ from earshot.operators.parameters import (
     USER,
     ShardParameters,
     dense_penalties,
+    merge_shards,
     to_network,
     to_parameters,
 )
@@ -79,11 +80,11 @@ class FullBatch:
         state = self.start.withColumns({"origin": F.col("vec"), "mean": mean, "square": square})
         gradients, visited = self.first_gradients, []
         for step in range(steps + 1):
-            sloped = materialize(state.join(gradients, KEY, "left").withColumn("step", F.lit(step)), "step")
-            visited.append(sloped)
-            if step < steps:
-                state = self._moved(sloped, rule, step + 1, learning_rate)
+            if step:
+                state = visited[-1].select(*KEY, "l2", "origin", "next.vec", "next.mean", "next.square")
                 gradients = self._gradients(state)
+            outcome = {"step": F.lit(step), "next": _next_values(rule, step + 1, learning_rate)}
+            visited.append(materialize(state.join(gradients, KEY, "left").withColumns(outcome), "step"))
         return to_network(visited[-1], self.sizes), self._report(reduce(DataFrame.unionByName, visited))
 
     def _gradients(self, state: DataFrame) -> DataFrame:
@@ -95,18 +96,7 @@ class FullBatch:
         task = partial(_shard_gradients, self.sizes, self.pairs)
         schema = "kind int, id bigint, gradient array<double>, loss double"
         per_shard = in_tasks(self.packed, routed, "shard", self.shards, task, schema)
-        gradient = vector_sum("gradient", self.width)
-        return per_shard.groupBy(*KEY).agg(gradient.alias("gradient"), F.sum("loss").alias("loss"))
-
-    def _moved(self, sloped: DataFrame, optimizer: Optimizer, step: int, learning_rate: float) -> DataFrame:
-        def move(value: Column, index: Column) -> Column:
-            slope = F.coalesce(F.get("gradient", index), F.lit(0.0)) + 2 * F.get("l2", index) * value
-            direction, mean, square = optimizer.rule(slope, F.get("mean", index), F.get("square", index), step)
-            value = value - learning_rate * direction
-            return F.struct(value.alias("vec"), mean.alias("mean"), square.alias("square"))
-
-        moved = sloped.withColumn("moved", F.transform("vec", move))
-        return moved.select(*KEY, "l2", "origin", "moved.vec", "moved.mean", "moved.square")
+        return merge_shards(per_shard, self.shards, self.width)
 
     def _report(self, visited: DataFrame) -> DataFrame:
         values = F.arrays_zip("vec", "origin", "l2")
@@ -131,6 +121,17 @@ class FullBatch:
         )
 
 
+def _next_values(optimizer: Optimizer, step: int, learning_rate: float) -> Column:
+    """Each value of a parameter row after the step, with its two moments."""
+
+    def move(value: Column, index: Column) -> Column:
+        slope = F.coalesce(F.get("gradient", index), F.lit(0.0)) + 2 * F.get("l2", index) * value
+        direction, mean, square = optimizer.rule(slope, F.get("mean", index), F.get("square", index), step)
+        return F.struct((value - learning_rate * direction).alias("vec"), mean.alias("mean"), square.alias("square"))
+
+    return F.transform("vec", move)
+
+
 def _with_penalties(network: Network, penalties: Sequence[float]) -> DataFrame:
     """The network's parameter rows with `l2`, the penalty coefficient of each value."""
     per_row = dense_penalties(network.sizes, penalties)

@@ -84,9 +84,12 @@ def deliver(table: DataFrame, needs: DataFrame, shards: int, *, fits: bool) -> D
 def dealt(rows: DataFrame, key: str, count: int) -> GroupedData:
     """Group by a key from 0 to count - 1, dealing the groups to tasks in turn; a hash would pile some up."""
     # Spark's Arrow writer takes quadratic time on a run of null arrays, so they are sent as empty ones.
-    filled = {name: F.coalesce(name, F.array()) for name, kind in rows.dtypes if kind.startswith("array")}
-    # Fresh column identities let both sides of a cogroup derive from the same table.
-    return rows.withColumns(filled).toDF(*rows.columns).repartitionById(min(count, _MOST_TASKS), key).groupBy(key)
+    # The aliases give columns fresh identities, so both sides of a cogroup may derive from one table.
+    sent = (
+        f"coalesce(`{name}`, array()) AS `{name}`" if kind.startswith("array") else f"`{name}` AS `{name}`"
+        for name, kind in rows.dtypes
+    )
+    return rows.selectExpr(*sent).repartitionById(min(count, _MOST_TASKS), key).groupBy(key)
 
 
 def in_tasks(

@@ -111,7 +111,7 @@ def test_the_command_line_runs_from_exports_to_recommendations(spark, odd_wareho
         f"inspect {weights}": "dense_2",
         f"evaluate {data} --weights {weights} --top-k 5": "recall",
         f"preview {data} --users 3 --history-limit 2": "history_size",
-        f"recommend {data} {tmp_path}/lists --model itemcf": "ItemCF",
+        f"recommend {data} {tmp_path}/lists --model itemcf --pick 1": "ItemCF",
         f"recommend {data} {tmp_path}/lists --weights {weights} --users 3 5000 --top-k 2": "MLP",
     }
     for command, expected in printed.items():

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from earshot.operators.numbering import number_rows, number_within
+from earshot.operators.parameters import merge_shards
 from earshot.operators.sharding import PairLoad, replicate
 from earshot.operators.skew import has_hot_key, lookup
 from tests.support import rows
@@ -66,3 +67,11 @@ def test_hot_groups_are_numbered_like_a_window(skewed):
 def test_replicate_numbers_every_copy(spark, copies):
     expected = [(row, copy) for row in range(2) for copy in range(copies)]
     assert rows(replicate(spark.range(2), copies, "copy")) == expected
+
+
+@pytest.mark.parametrize(("weight", "expected"), [(None, [30_000.0, 15_000.0]), ("uses", [1.0, 0.75])])
+def test_a_row_from_very_many_shards_is_merged_as_it_streams_in(tight_spark, weight, expected):
+    parts = replicate(tight_spark.range(2).selectExpr("int(id) AS kind", "7L AS id"), 30_000, "shard")
+    parts = parts.selectExpr("kind", "id", "array(1D, shard % 2) AS vec", "1L + 2 * (shard % 2) AS uses")
+    merged = merge_shards(parts, shards=3, width=2, weight=weight)
+    assert rows(merged) == [(kind, 7, pytest.approx(expected), 60_000) for kind in range(2)]
