@@ -57,7 +57,7 @@ class FullBatch:
         usable = lookup(labelled, network.user_vectors.select("user_id"), "user_id", "left_semi")
         usable = lookup(usable, network.song_vectors.select("item_id"), "item_id", "left_semi")
         usable, self.pairs = materialize_counted(usable, "labelled")
-        load = PairLoad.of(usable)
+        load = PairLoad.of_stored(usable, self.pairs)
         self.shards, sharded = load.tasks, load.sharded()
         packed = sharded.groupBy("shard", "user_id").agg(F.collect_list(F.struct("item_id", "label")).alias("pairs"))
         needs = sharded.select("shard", F.stack(F.lit(2), F.lit(USER), "user_id", F.lit(ITEM), "item_id").alias(*KEY))

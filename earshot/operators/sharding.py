@@ -19,6 +19,9 @@ from earshot.sources.storage import materialize_counted
 # Copies of a row that one task makes before the copying itself is spread out.
 _COPIES_PER_TASK = 256
 
+# Below this many pairs, another task costs more than it saves.
+_LEAST_PAIRS = 40_000
+
 # The most tasks in a stage. Beyond that, a task works through several groups, one at a time.
 _MOST_TASKS = 100_000
 
@@ -38,9 +41,14 @@ class PairLoad(NamedTuple):
         spark = pairs.sparkSession
         if is_small(pairs):
             return cls(pairs, spark.sparkContext.defaultParallelism, None)
-        stored, count = materialize_counted(pairs, "pairs")
-        tasks = task_count(spark, count, 1, Limits.of(spark).rows_per_task)
-        return cls(stored, tasks, hot_key_salts(stored, ["user_id"]))
+        return cls.of_stored(*materialize_counted(pairs, "pairs"))
+
+    @classmethod
+    def of_stored(cls, pairs: DataFrame, count: int) -> PairLoad:
+        """Measure `count` pairs that are already stored."""
+        spark = pairs.sparkSession
+        tasks = task_count(spark, count, _LEAST_PAIRS, Limits.of(spark).rows_per_task)
+        return cls(pairs, tasks, hot_key_salts(pairs, ["user_id"]))
 
     def scored_schema(self) -> StructType:
         """The schema of the rows once they have a score."""

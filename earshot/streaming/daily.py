@@ -7,6 +7,7 @@ a table, from which only the days they belong to are summed up again.
 from __future__ import annotations
 
 from abc import abstractmethod
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +16,14 @@ from earshot.defaults import CHART_LENGTH
 from earshot.operators.metadata import first_song_rows
 from earshot.operators.numbering import first_within
 from earshot.operators.profiling import chart_order, member_counts, profile_members, song_listens
+from earshot.session import concurrently
 from earshot.sources.keyed_table import KeyedTable
 from earshot.sources.storage import child, materialize
 from earshot.streaming.arrivals import StreamJob, first_deliveries
 
+# A batch that touches more days than this has all days summed up again.
+_MOST_DAYS = 1_000
+
 
 class _DailyJob(StreamJob):
     output_mode = "update"
@@ -38,9 +43,11 @@ class _DailyJob(StreamJob):
         return self._running_totals(first_deliveries(dated.dropna(subset="day")))
 
     def _apply(self, batch: DataFrame, version: int) -> None:
-        self.totals.upsert(version, batch)
-        touched = batch.select("day").distinct()
-        totals = self.totals.read(version + 1, lambda rows: rows.join(touched, "day", "left_semi"))
+        find_days = partial(batch.select("day").distinct().take, _MOST_DAYS + 1)
+        days, _ = concurrently(self.spark, find_days, partial(self.totals.upsert, version, batch))
+        # As a literal filter, the days let the scan skip the versions that hold none of them.
+        touched = F.col("day").isin([row.day for row in days]) if len(days) <= _MOST_DAYS else F.lit(True)
+        totals = self.totals.read(version + 1, lambda rows: rows.where(touched))
         self.days.upsert(version, self._sum_up(totals))
 
     def current(self) -> DataFrame:

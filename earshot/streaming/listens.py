@@ -102,8 +102,9 @@ class UserHistories(StreamJob):
 
     def active_users(self) -> DataFrame:
         """Per user with a report: all songs `heard`, the `new_songs`, and whether their activity is `in_range`."""
-        active = self.table.read(narrow=lambda rows: rows.where("reported")).select("user_id")
-        theirs = self.table.read(narrow=lambda rows: rows.join(active, "user_id", "left_semi"))
+        reported = self.table.read(narrow=lambda rows: rows.where("reported"))
+        active = materialize(reported.select("user_id").distinct(), "active")
+        theirs = self.table.read(narrow=lambda rows: lookup(rows, active, "user_id", "left_semi", rescan=True))
         return theirs.groupBy("user_id").agg(
             F.sort_array(F.collect_list("song_id")).alias("heard"),
             F.count_if(~F.col("exported")).alias("new_songs"),
