@@ -30,7 +30,7 @@ def faulty_lines(parsed: DataFrame, expected: int = TEST_NEGATIVES) -> DataFrame
         .when(F.col("length") != expected, f"not_{expected}")
         .alias("problem"),
     )
-    return malformed.union(partners.dropna(subset="problem"))
+    return malformed.union(partners.where(F.isnotnull("problem")))
 
 
 def unaligned_users(test: DataFrame, negatives: DataFrame) -> DataFrame:

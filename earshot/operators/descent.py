@@ -1,7 +1,7 @@
 """Exact full-batch gradient steps on labelled pairs, in double precision.
 
 Shards compute the gradient of their pairs, a shuffle adds these up per parameter row, and the
-optimizer's rule is applied to every row as a column expression. No result depends on the sharding.
+optimizer's rule is applied to every row. No result depends on the sharding.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions.arrays import array_total
 from earshot.kernels import columns, dense
 from earshot.kernels.optimizers import Optimizer, optimizer_named
 from earshot.operators.interactions import PAIR
@@ -35,6 +34,14 @@ from earshot.operators.skew import lookup
 from earshot.session import concurrently
 from earshot.sources.storage import materialize, materialize_counted
 
+# A row's values after a step, the optimizer's two moments, the starting values and their L2 coefficients;
+# then what the row added, before that step, to the loss, the penalty and the squared distance from the start.
+_ARRAYS = ("vec", "mean", "square", "origin", "l2")
+_STATE = (
+    "kind int, id bigint, vec array<double>, mean array<double>, square array<double>, origin array<double>, "
+    "l2 array<double>, loss double, penalty double, moved double"
+)
+
 
 def labelled_pairs(heard: DataFrame, unheard: DataFrame) -> DataFrame:
     """Distinct `user_id, item_id, label` rows: 1 for the pairs of `heard`, 0 for the other pairs of `unheard`."""
@@ -81,11 +88,14 @@ class FullBatch:
         gradients, visited = self.first_gradients, []
         for step in range(steps + 1):
             if step:
-                state = visited[-1].select(*KEY, "l2", "origin", "next.vec", "next.mean", "next.square")
                 gradients = self._gradients(state)
-            outcome = {"step": F.lit(step), "next": _next_values(rule, step + 1, learning_rate)}
-            visited.append(materialize(state.join(gradients, KEY, "left").withColumns(outcome), "step"))
-        return to_network(visited[-1], self.sizes), self._report(reduce(DataFrame.unionByName, visited))
+            # The last pass only measures where the steps have led.
+            move = partial(_move, rule, step + 1, learning_rate if step < steps else 0.0, self.width)
+            sloped = state.select(*KEY, *_ARRAYS).join(gradients, KEY, "left")
+            sloped = sloped.withColumn("gradient", F.coalesce("gradient", F.array()))
+            state = materialize(sloped.mapInArrow(move, _STATE), "step")
+            visited.append(state.withColumn("step", F.lit(step)))
+        return to_network(state, self.sizes), self._report(reduce(DataFrame.union, visited))
 
     def _gradients(self, state: DataFrame) -> DataFrame:
         """The `gradient` of the loss for every row in use, and the `loss` that each user's pairs contribute."""
@@ -99,18 +109,10 @@ class FullBatch:
         return merge_shards(per_shard, self.shards, self.width)
 
     def _report(self, visited: DataFrame) -> DataFrame:
-        values = F.arrays_zip("vec", "origin", "l2")
-        rows = visited.withColumns(
-            {
-                "penalty": array_total(values, lambda value: value["l2"] * value["vec"] ** 2),
-                "moved": array_total(values, lambda value: (value["vec"] - value["origin"]) ** 2),
-            }
-        )
-
         def shift(*kinds: int) -> Column:
             return F.sqrt(F.sum(F.when(F.col("kind").isin(*kinds), F.col("moved")).otherwise(0.0)))
 
-        return rows.groupBy("step").agg(
+        return visited.groupBy("step").agg(
             F.lit(self.pairs).cast("bigint").alias("pairs"),
             F.sum("loss").alias("loss"),
             F.sum("penalty").alias("penalty"),
@@ -121,15 +123,24 @@ class FullBatch:
         )
 
 
-def _next_values(optimizer: Optimizer, step: int, learning_rate: float) -> Column:
-    """Each value of a parameter row after the step, with its two moments."""
-
-    def move(value: Column, index: Column) -> Column:
-        slope = F.coalesce(F.get("gradient", index), F.lit(0.0)) + 2 * F.get("l2", index) * value
-        direction, mean, square = optimizer.rule(slope, F.get("mean", index), F.get("square", index), step)
-        return F.struct((value - learning_rate * direction).alias("vec"), mean.alias("mean"), square.alias("square"))
-
-    return F.transform("vec", move)
+def _move(
+    optimizer: Optimizer, step: int, learning_rate: float, width: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Measure parameter rows where they stand, and apply one step to them."""
+    for batch in batches:
+        vec, mean, square, origin, l2 = (columns.matrix(batch[name], width) for name in _ARRAYS)
+        slope = columns.matrix(batch["gradient"], width) + 2 * l2 * vec
+        direction, mean, square = optimizer.rule(slope, mean, square, step)
+        arrays = (vec - learning_rate * direction, mean, square, origin, l2)
+        yield pa.record_batch(
+            {
+                **{name: batch[name] for name in KEY},
+                **dict(zip(_ARRAYS, map(columns.vectors, arrays))),
+                "loss": batch["loss"],
+                "penalty": (l2 * vec**2).sum(axis=1),
+                "moved": ((vec - origin) ** 2).sum(axis=1),
+            }
+        )
 
 
 def _with_penalties(network: Network, penalties: Sequence[float]) -> DataFrame:

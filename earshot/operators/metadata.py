@@ -55,12 +55,14 @@ def first_song_rows(songs: DataFrame) -> DataFrame:
     """One metadata row per song: the one with the lowest `line_no`, or the least if there is no such column."""
     details = F.struct(*(column for column in songs.columns if column not in ("song_id", "line_no")))
     first = F.min_by(details, "line_no") if "line_no" in songs.columns else F.min(details)
-    return songs.dropna(subset="song_id").groupBy("song_id").agg(first.alias("row")).select("song_id", "row.*")
+    per_song = songs.where(F.isnotnull("song_id")).groupBy("song_id")
+    return per_song.agg(first.alias("row")).select("song_id", "row.*")
 
 
 def played_song_details(plays: DataFrame, songs: DataFrame) -> DataFrame:
     """The first metadata row of every played song; nulls for a song that has none."""
-    return plays.select("song_id").dropna().distinct().join(first_song_rows(songs), "song_id", "left")
+    played = plays.select("song_id").where(F.isnotnull("song_id")).distinct()
+    return played.join(first_song_rows(songs), "song_id", "left")
 
 
 def with_titles(rows: DataFrame, songs: DataFrame, song_column: str = "song_id") -> DataFrame:

@@ -30,7 +30,7 @@ def null_counts(table: DataFrame, name: str) -> DataFrame:
 
 def user_activity(merged: DataFrame) -> DataFrame:
     """Per known user, the `interactions` (rows that name a song) and the distinct `songs`."""
-    per_user = merged.dropna(subset="user_id").groupBy("user_id")
+    per_user = merged.where(F.isnotnull("user_id")).groupBy("user_id")
     return per_user.agg(F.count("song_id").alias("interactions"), F.count_distinct("song_id").alias("songs"))
 
 
@@ -79,7 +79,7 @@ def estimated_profile(plays: DataFrame) -> DataFrame:
 
 def song_listens(merged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The `listens` and `rows` per group, title and artist, where both are known; works on streams too."""
-    per_song = merged.dropna(subset=["title", "artist_name"]).groupBy(*by, "title", "artist_name")
+    per_song = merged.where(F.isnotnull("title") & F.isnotnull("artist_name")).groupBy(*by, "title", "artist_name")
     return per_song.agg(F.sum(F.coalesce("listen_count", F.lit(0))).alias("listens"), F.count("*").alias("rows"))
 
 

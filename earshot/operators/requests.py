@@ -77,7 +77,7 @@ def _reason() -> Column:
 def unanswerable(requests: DataFrame) -> DataFrame:
     """The requests that get no answer, as they were typed, with the `reason`."""
     judged = with_defaults(requests.withColumn("typed", F.struct("*")))
-    return judged.select("typed.*", _reason().alias("reason")).dropna(subset="reason")
+    return judged.select("typed.*", _reason().alias("reason")).where(F.isnotnull("reason"))
 
 
 def orders(requests: DataFrame) -> DataFrame:

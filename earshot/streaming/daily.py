@@ -40,7 +40,7 @@ class _DailyJob(StreamJob):
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         dated = stream.select("report_id", "user_id", "song_id", "listen_count", F.to_date("played_at").alias("day"))
-        return self._running_totals(first_deliveries(dated.dropna(subset="day")))
+        return self._running_totals(first_deliveries(dated.where(F.isnotnull("day"))))
 
     def _apply(self, batch: DataFrame, version: int) -> None:
         find_days = partial(batch.select("day").distinct().take, _MOST_DAYS + 1)
@@ -88,7 +88,7 @@ class DailyChart(_DailyJob):
         self.days = KeyedTable(self.spark, child(folder, "chart"), chart, ("day", "rank"))
 
     def _running_totals(self, reports: DataFrame) -> DataFrame:
-        per_song = reports.dropna(subset="song_id").groupBy("day", "song_id")
+        per_song = reports.where(F.isnotnull("song_id")).groupBy("day", "song_id")
         return per_song.agg(F.sum("listen_count").alias("listen_count"))
 
     def _sum_up(self, totals: DataFrame) -> DataFrame:
