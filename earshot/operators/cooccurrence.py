@@ -36,6 +36,9 @@ _DENSE_ADVANTAGE = 16
 _SUMS = "tile int, cells array<bigint>, values array<double>"
 PACKETS = "panel int, rows array<int>, columns array<int>, values array<double>"
 
+# Cell keys, and a value for each.
+Sums = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Tiling:
@@ -105,7 +108,8 @@ def dot_products(histories: Histories, values: str, wanted: Wanted, panels: int
     """
     spark, limits = histories.spark, Limits.of(histories.spark)
     collected = histories.collected if wanted.collectors else 0
-    panels = panels or max(pieces(histories.items, limits.cells_per_task / 8), pieces(collected, limits.cells_per_task))
+    # A tile needs room for several full rows, as hit songs have, and for the collectors' items in its columns.
+    panels = panels or pieces(max(8 * histories.items, collected), limits.cells_per_task)
     work = histories.item_pairs + min(collected * histories.longest, histories.items**2) / _DENSE_ADVANTAGE
     tiles = task_count(spark, work, _LEAST_PAIRS, limits.cells_per_task)
     tiling = Tiling(histories.items, min(pieces(tiles, panels), max(histories.items, 1)), panels)
@@ -145,8 +149,8 @@ def _slices(segments: DataFrame, split: bool, tasks: int) -> DataFrame:
     if split:
         partners = segments.select("user_id", F.col("part").alias("partner"), "positions", "values")
         sliced = sliced.drop("positions", "values").join(partners, "user_id")
-    spread = sliced.repartition(tasks, "user_id", "part", "start", *(["partner"] if split else []))
-    return spread.select("left_positions", "left_values", "positions", "values")
+    sliced = sliced.repartition(tasks, "user_id", "part", "start", *(["partner"] if split else []))
+    return sliced.select("left_positions", "left_values", "positions", "values")
 
 
 def _collector_sides(segments: DataFrame, tiling: Tiling) -> DataFrame:
@@ -170,9 +174,6 @@ def _collector_sides(segments: DataFrame, tiling: Tiling) -> DataFrame:
     return rows.union(side("panel", tiling.panels, "band", tiling.bands))
 
 
-Sums = tuple[np.ndarray, np.ndarray]
-
-
 def _pairs(batch: pa.RecordBatch, tiling: Tiling, wanted: Wanted) -> Iterator[Sums]:
     """The cell keys and products of a batch of slices, a few at a time."""
     left, left_values = columns.flat(batch["left_positions"]), columns.flat(batch["left_values"])
@@ -248,10 +249,10 @@ def _add_collectors(cells: Cells, sides: pa.Table, wanted: Wanted) -> Iterator[C
         product[own.rows - band.start, own.columns] += own.values
         product *= wanted.covers(rows[band, None], cols)
         if wanted.depth is None:
-            at = np.nonzero(product > wanted.floor / 2)
+            at = np.nonzero((product > 0) & (sparse.rounded(product) >= sparse.rounded(wanted.floor)))
         else:
             at = sparse.best_of_band(product, wanted.depth, zeros=False)[0][:2]
-        yield wanted.of_cells(Cells(rows[band][at[0]], cols[at[1]], product[at]))
+        yield Cells(rows[band][at[0]], cols[at[1]], product[at])
 
 
 def _packets(panel: int, cells: Cells) -> pa.RecordBatch:

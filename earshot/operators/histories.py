@@ -32,7 +32,7 @@ class Histories:
         longest: the size of the longest history.
         split: whether some history has several segments.
         collector_size: users with more items are *collectors*. Their item pairs would outnumber
-            the pairs of the whole data set, so similarity never multiplies them out.
+            the heard pairs of the whole data set, so similarity works from their items instead.
         collected: the number of heard pairs that belong to collectors.
         item_pairs: the number of ordered item pairs within the histories of all other users.
     """

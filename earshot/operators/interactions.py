@@ -81,4 +81,4 @@ def first_heard_items(ratings: DataFrame, count: int) -> DataFrame:
 
 def without_pairs(ratings: DataFrame, pairs: DataFrame) -> DataFrame:
     """The ratings that remain once all rows of the given pairs are removed."""
-    return lookup(ratings, pairs.select(*PAIR), PAIR, "left_anti", rescan=True)
+    return lookup(ratings, pairs.select(*PAIR), PAIR, "left_anti")

@@ -42,7 +42,7 @@ _LEAST_PANELS = 4
 _MOST_COPIES = 128
 
 # Swept scores per item pair of the model at which finding contenders first becomes the cheaper way.
-_SWEEP_BUDGET = 250
+_SWEEP_BUDGET = 350
 
 
 @dataclass(frozen=True)

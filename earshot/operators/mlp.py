@@ -22,12 +22,12 @@ from earshot.operators.recommender import LEFT_OUT, Band, Grid, Recommender, Siz
 from earshot.operators.sharding import bucket
 from earshot.operators.skew import lookup
 from earshot.session import Limits, pieces
-from earshot.sources.storage import materialize_measured
+from earshot.sources.storage import materialize_counted, materialize_measured
 
 log = logging.getLogger(__name__)
 
-# Users whose exact lists make up the first shortlist, and how many times longer than top-k those lists are.
-_PROBES = 256
+# The numbers of users whose exact lists are tried as a shortlist, and how many times top-k those lists hold.
+_PROBES = (256, 1_024, 4_096, 16_384, 65_536)
 _PROBE_DEPTH = 3
 
 
@@ -107,11 +107,11 @@ class MlpRecommender(Recommender):
         """The items on the longer exact lists of sampled users, and their number.
 
         A sampled user's top-k item that is on nobody else's list would have been missed without
-        that user. The sample grows until the share of such items is within 1 - `recall`.
+        that user. The sample grows until the share of such items is within 1 - `recall`; if tastes
+        differ too much for that, the whole catalog stays on offer.
         """
         with_vector = users.join(self.network.user_vectors, "user_id", "left_semi")
-        probes = _PROBES
-        while True:
+        for probes in _PROBES:
             sample = with_vector.orderBy(ticket(seed, "probe", "user_id"), "user_id").limit(probes)
             lists = self.recommend(sample, top_k * _PROBE_DEPTH)
             votes = lists.groupBy("item_id").agg(
@@ -126,7 +126,7 @@ class MlpRecommender(Recommender):
             if (counted["missed"] or 0) <= 1 - recall or probes >= self.size.users:
                 log.info("shortlisted %d of about %d items from %d users", counted["items"], self.size.items, probes)
                 return shortlist.select("item_id"), counted["items"]
-            probes *= 4
+        return materialize_counted(self.catalog, "shortlist")
 
 
 def _bands(layers: dense.Layers, width: int, _: int, users: pa.Table, rows: pa.Table) -> Iterator[Band]:

@@ -60,7 +60,7 @@ def shown_histories(resolved: DataFrame, ratings: DataFrame, seed: int = SEED) -
         "requests",
         most=F.coalesce(F.max("history_limit"), F.lit(0)),
     )
-    theirs = lookup(ratings, asking.select("user_id").distinct(), "user_id", "left_semi", rescan=True)
+    theirs = lookup(ratings, asking.select("user_id").distinct(), "user_id", "left_semi")
     drawn = materialize(sample_histories(theirs, asked["most"], seed), "histories")
     shown = lookup(asking, drawn, "user_id", "inner", rescan=True).where(F.col("turn") <= F.col("history_limit"))
     return shown.select("request_id", "user_id", "history_size", "item_id")

@@ -38,12 +38,15 @@ def hot_key_salts(rows: DataFrame, keys: Sequence[str], capacity: int | None = N
         return None
     capacity = capacity or Limits.of(rows.sparkSession).rows_per_task
     fraction = min(1.0, _SAMPLED_ROWS / capacity)
-    counts = rows.select(fingerprint(*keys).alias("key")).sample(fraction, seed=0).groupBy("key").count()
+    key = fingerprint(*keys)
+    counts = rows.select(key.alias("key")).sample(fraction, seed=0).groupBy("key").count()
     hot = counts.where(F.col("count") > capacity * fraction).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
     if not hot:
         return None
-    salts = ", ".join(f"{key}L, {pieces(count, capacity * fraction)}" for key, count in hot)
-    return F.coalesce(F.try_element_at(F.expr(f"map({salts})"), fingerprint(*keys)), F.lit(1))
+    salts = {value: pieces(count, capacity * fraction) for value, count in hot}
+    by_key = F.expr(f"map({', '.join(f'{value}L, {tasks}' for value, tasks in salts.items())})")
+    # The set test spares ordinary rows the linear search of the map.
+    return F.when(key.isin(*salts), by_key[key]).otherwise(1)
 
 
 def has_hot_key(rows: DataFrame, key: str, capacity: int | None = None) -> bool:
@@ -68,7 +71,8 @@ def lookup(
     Args:
         how: 'left', 'inner', 'left_semi' or 'left_anti'.
         null_safe: let a null key match a null key.
-        rescan: `rows` is cheap to compute twice. Otherwise it is stored before its keys are counted.
+        rescan: `rows` are distinct and cheap to compute twice. Otherwise they are stored before
+            their keys are counted, and a row's place in its file tells exact copies apart.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if is_small(table):
@@ -77,7 +81,8 @@ def lookup(
         rows = rows if rescan else materialize(rows, "lookup")
         salts = hot_key_salts(rows, keys)
         if salts is not None:
-            rows = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+            identity = rows.columns if rescan else ["_metadata.file_name", "_metadata.row_index"]
+            rows = rows.withColumn("_salt", F.pmod(F.hash(*identity), salts))
             table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
             keys.append("_salt")
     twins = {key: f"_table_{key}" for key in keys}

@@ -12,45 +12,42 @@ from tests.support import ratings_of
 
 
 @pytest.fixture
-def plan_of(capsys):
+def plan_of(spark, capsys):
     def explain(rows, mode="formatted") -> str:
         rows.explain(mode)
         return capsys.readouterr().out
 
-    return explain
+    setting = "spark.sql.maxPlanStringLength"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, "1000000")
+    yield explain
+    spark.conf.set(setting, usual)
 
 
-@pytest.fixture(scope="module")
-def verbose_spark(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.maxPlanStringLength", "1000000")
-    return session
-
-
-def test_scans_read_only_the_columns_and_rows_they_need(verbose_spark, small_warehouse, plan_of):
-    plan = plan_of(exports.first_row_per_song(verbose_spark, small_warehouse))
+def test_scans_read_only_the_columns_and_rows_they_need(spark, small_warehouse, plan_of):
+    plan = plan_of(exports.first_row_per_song(spark, small_warehouse))
     assert "ReadSchema: struct<song_id:string>" in plan
     assert "PushedFilters: [IsNotNull(song_id)]" in plan
 
 
-def test_top_lists_are_cut_before_their_shuffle(verbose_spark, small_warehouse, plan_of):
-    plan = plan_of(dataset.history_sample(verbose_spark, small_warehouse), mode="simple")
+def test_top_lists_are_cut_before_their_shuffle(spark, small_warehouse, plan_of):
+    plan = plan_of(dataset.history_sample(spark, small_warehouse), mode="simple")
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .*15, Partial", plan)
 
 
-def test_only_a_table_within_the_threshold_is_broadcast(verbose_spark, plan_of):
-    few = verbose_spark.range(100)
-    assert "BroadcastHashJoin" in plan_of(lookup(few, verbose_spark.range(1_000), "id"))
-    assert "Broadcast" not in plan_of(lookup(few, verbose_spark.range(10**9), "id", rescan=True))
+def test_only_a_table_within_the_threshold_is_broadcast(spark, plan_of):
+    few = spark.range(100)
+    assert "BroadcastHashJoin" in plan_of(lookup(few, spark.range(1_000), "id"))
+    assert "Broadcast" not in plan_of(lookup(few, spark.range(10**9), "id", rescan=True))
 
 
 @pytest.mark.parametrize("query", [filtering.itemcf_recommend, saved_network.mlp_recommend])
-def test_no_user_by_catalog_rows_and_no_row_wise_python(verbose_spark, small_warehouse, plan_of, query):
-    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plan_of(query(verbose_spark, small_warehouse)))
+def test_no_user_by_catalog_rows_and_no_row_wise_python(spark, small_warehouse, plan_of, query):
+    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plan_of(query(spark, small_warehouse)))
 
 
-def test_one_epoch_is_selected_before_anything_is_drawn(verbose_spark, plan_of):
-    histories = build_histories(ratings_of(verbose_spark, {1: [1], 2: [2]}))
+def test_one_epoch_is_selected_before_anything_is_drawn(spark, plan_of):
+    histories = build_histories(ratings_of(spark, {1: [1], 2: [2]}))
     plan = plan_of(draw_epochs(histories, range(1, 21)).where("epoch = 3"))
     details = plan[plan.index("\n(1) ") :]
     assert details.rindex(") Filter") < min(details.index("xxhash64"), details.index(") ArrowEvalPython"))

@@ -44,6 +44,13 @@ def test_lookup_spreads_a_hot_key_whatever_its_integer_type(uncoalesced, skewed)
     assert max(per_task.values()) < 250
 
 
+def test_lookup_spreads_exact_copies_too(uncoalesced, skewed):
+    joined = lookup(skewed.select("key"), uncoalesced.range(60).toDF("key"), "key", "left_semi")
+    per_task = Counter(task for key, task in rows(joined.withColumn("task", F.spark_partition_id())) if key == 0)
+    assert per_task.total() == 500
+    assert max(per_task.values()) < 250
+
+
 def test_a_hot_user_is_dealt_to_several_shards(skewed):
     pairs = skewed.dropna().selectExpr("key AS user_id", "id AS item_id")
     assert has_hot_key(pairs, "user_id")
