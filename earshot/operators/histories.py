@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import cache, partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from earshot.operators.interactions import item_catalog, weighted_pairs
 from earshot.operators.numbering import number_rows
-from earshot.operators.skew import has_hot_key, lookup, spread
+from earshot.operators.skew import HotKeys, has_hot_key, lookup, spread
 from earshot.session import Limits, task_count
 from earshot.sources.storage import materialize, materialize_counted, materialize_measured
 
@@ -56,16 +57,25 @@ class Histories:
         """`user_id, size`, one row per user."""
         return self.segments.where(F.col("part") == 0).select("user_id", "size")
 
-    def encode(self, rows: DataFrame, column: str, name: str, how: str = "inner") -> DataFrame:
-        """Add the position of the item in `column` as `name`."""
-        return lookup(rows, self.catalog.select("item_id", "position").toDF(column, name), column, how)
+    def encode(self, rows: DataFrame, column: str, name: str, how: str = "inner", rescan: bool = False) -> DataFrame:
+        """Add the position of the item in `column` as `name`; `how` and `rescan` are those of `lookup`."""
+        return lookup(rows, self.catalog.select("item_id", "position").toDF(column, name), column, how, rescan=rescan)
 
-    def decode(self, rows: DataFrame, **ids: str) -> DataFrame:
-        """Replace position columns by item ids; each keyword names a new column and its positions."""
+    def decode(self, rows: DataFrame, uses: Column | None = None, /, **ids: str) -> DataFrame:
+        """Replace position columns by item ids; each keyword names a new column and its positions.
+
+        `uses` estimates from the catalog's columns how many rows name an item, which spares storing and counting them.
+        """
+        hot = None if uses is None else cache(partial(HotKeys.counted, self.catalog, ["position"], uses))
         for name, column in ids.items():
-            rows = lookup(rows, self.catalog.select("position", "item_id").toDF(column, name), column).drop(column)
+            named = self.catalog.select("position", "item_id").toDF(column, name)
+            rows = lookup(rows, named, column, hot=hot).drop(column)
         return rows
 
+    def partners(self) -> Column:
+        """About how many other items share a user with an item of the catalog."""
+        return F.least(F.col("listeners") * (self.item_pairs / max(self.pairs, 1)), F.lit(self.items))
+
 
 def build_histories(ratings: DataFrame) -> Histories:
     """Pack `user_id, item_id` rows into histories and store them in scratch space."""

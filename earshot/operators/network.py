@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from earshot.defaults import LAYERS, SEED
 from earshot.functions.arrays import array_total
 from earshot.functions.draws import normal, ticket
-from earshot.kernels import columns, dense
+from earshot.kernels import columns, dense, sparse
 from earshot.operators.sharding import PairLoad, bucket, deliver, in_tasks
 from earshot.operators.skew import is_small
 from earshot.sources.tables import SCHEMAS
@@ -28,9 +28,6 @@ from earshot.sources.tables import SCHEMAS
 # Standard deviation of a new user or item vector's values.
 VECTOR_SPREAD = 0.01
 
-# The most dense units that are loaded into memory.
-MAX_UNITS = 8_192
-
 # Pairs whose activations a task holds at a time.
 BLOCK = 2_048
 
@@ -95,21 +92,30 @@ class Network:
         ]
         return self.user_vectors.sparkSession.createDataFrame(pa.Table.from_pylist(units), SCHEMAS["dense_layers"])
 
-    def score(self, pairs: DataFrame) -> DataFrame:
-        """Add the network's output as `score` to distinct `user_id, item_id` rows; 0 if either has no vector.
+    def score(self, pairs: DataFrame | PairLoad) -> DataFrame:
+        """Add the network's output as `score` to distinct `user_id, item_id` rows; 0 if either has no vector."""
+        load = pairs if isinstance(pairs, PairLoad) else PairLoad.of(pairs)
+        sharded = load.sharded()
+        vectors = self._vectors_for(sharded, load.tasks, scattered=bool(load.hot))
+        return in_tasks(sharded, vectors, "shard", load.tasks, partial(_score_shard, self.layers), load.scored_schema())
+
+    def rank_in_lists(self, lists: DataFrame, tasks: int) -> DataFrame:
+        """`user_id, rank` of the item at index `positive` among each user's `items`; earlier items win ties.
 
-        A vector is sent to a shard once, not once for each of the shard's pairs.
+        Rivals are counted where they are scored, so no score leaves its task.
         """
-        load = PairLoad.of(pairs)
-        sharded = load.sharded()
-        needs = sharded.select("shard", "item_id")
-        items = deliver(self.song_vectors, needs, load.tasks, fits=is_small(self.song_vectors))
-        if load.salts is None:
-            users = self.user_vectors.withColumn("shard", bucket(load.tasks, "user_id"))
+        sharded = lists.withColumn("shard", bucket(tasks, "user_id"))
+        vectors = self._vectors_for(sharded.withColumn("item_id", F.explode("items")), tasks, scattered=False)
+        return in_tasks(sharded, vectors, "shard", tasks, partial(_rank_shard, self.layers), "user_id bigint, rank int")
+
+    def _vectors_for(self, pairs: DataFrame, shards: int, scattered: bool) -> DataFrame:
+        """The vectors of `shard, user_id, item_id` rows: each once per shard, not once for each of its pairs."""
+        items = deliver(self.song_vectors, pairs.select("shard", "item_id"), shards, fits=is_small(self.song_vectors))
+        if scattered:
+            users = deliver(self.user_vectors, pairs.select("shard", "user_id"), shards, fits=False)
         else:
-            users = deliver(self.user_vectors, sharded.select("shard", "user_id"), load.tasks, fits=False)
-        vectors = users.unionByName(items, allowMissingColumns=True)
-        return in_tasks(sharded, vectors, "shard", load.tasks, partial(_score_shard, self.layers), load.scored_schema())
+            users = self.user_vectors.withColumn("shard", bucket(shards, "user_id"))
+        return users.unionByName(items, allowMissingColumns=True)
 
     def summary(self) -> DataFrame:
         """Per layer: `layer_name, inputs, outputs, activation, parameters, sum_squares`."""
@@ -165,7 +171,7 @@ def random_layers(sizes: Sequence[int], seed: int) -> dense.Layers:
     ]
 
 
-def _score_shard(layers: dense.Layers, _: int, pairs: pa.Table, vectors: pa.Table) -> Iterator[dict]:
+def _scores(layers: dense.Layers, pairs: pa.Table, vectors: pa.Table) -> np.ndarray:
     tables = {key: vectors.filter(vectors[key].is_valid()) for key in ("user_id", "item_id")}
     users, items = (np.asarray(pc.index_in(pairs[key], table[key]).fill_null(-1)) for key, table in tables.items())
     matrices = (columns.matrix(table["vec"], len(layers[0][0]) // 2) for table in tables.values())
@@ -174,7 +180,20 @@ def _score_shard(layers: dense.Layers, _: int, pairs: pa.Table, vectors: pa.Tabl
     for first in range(0, len(known), BLOCK):
         block = known[first : first + BLOCK]
         scores[block] = dense.finish((by_user[users[block]] + by_item[items[block]]).T, layers)
-    yield {**columns.named(pairs), "score": scores}
+    return scores
+
+
+def _score_shard(layers: dense.Layers, _: int, pairs: pa.Table, vectors: pa.Table) -> Iterator[dict]:
+    yield {**columns.named(pairs), "score": _scores(layers, pairs, vectors)}
+
+
+def _rank_shard(layers: dense.Layers, _: int, lists: pa.Table, vectors: pa.Table) -> Iterator[dict]:
+    owners = columns.owners(lists["items"])
+    pairs = pa.table({"user_id": lists["user_id"].take(owners), "item_id": columns.flat(lists["items"])})
+    scores = sparse.rounded(_scores(layers, pairs, vectors))
+    positives = (columns.starts(columns.lengths(lists["items"])) + np.asarray(lists["positive"]))[owners]
+    ahead = (scores > scores[positives]) | (scores == scores[positives]) & (np.arange(len(scores)) < positives)
+    yield {"user_id": lists["user_id"], "rank": 1 + np.bincount(owners[ahead], minlength=lists.num_rows)}
 
 
 def _activation(layer: int, layers: int) -> str:
@@ -182,9 +201,10 @@ def _activation(layer: int, layers: int) -> str:
 
 
 def _load_layers(table: DataFrame) -> dense.Layers:
-    units = table.orderBy("layer", "unit").take(MAX_UNITS + 1)
-    if not 0 < len(units) <= MAX_UNITS:
-        raise ValueError(f"a network needs between 1 and {MAX_UNITS} dense units")
+    """Fetch the dense layers, whose size is set by the architecture and not by the data."""
+    units = sorted(table.collect(), key=lambda unit: (unit.layer, unit.unit))
+    if not units:
+        raise ValueError("a network needs at least one dense unit")
     grouped = [list(members) for _, members in groupby(units, key=lambda unit: unit.layer)]
     if len(grouped[-1]) != 1:
         raise ValueError("the last layer must have exactly one unit")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from earshot.operators.skew import fingerprint, hot_key_salts, is_small
+from earshot.operators.skew import HotKeys, fingerprint, is_small
 from earshot.session import Limits, task_count
 from earshot.sources.storage import materialize_counted
 
@@ -28,27 +28,30 @@ _MOST_TASKS = 100_000
 Task = Callable[[int, pa.Table, pa.Table], Iterable[dict]]
 
 
+def pair_tasks(spark: SparkSession, pairs: int) -> int:
+    """The number of tasks that score so many pairs."""
+    return task_count(spark, pairs, _LEAST_PAIRS, Limits.of(spark).rows_per_task)
+
+
 class PairLoad(NamedTuple):
-    """Distinct `user_id, item_id` rows, the number of `tasks` they fill, and their hot users' `salts`."""
+    """Distinct `user_id, item_id` rows, the number of `tasks` they fill, and their `hot` users."""
 
     rows: DataFrame
     tasks: int
-    salts: Column | None
+    hot: HotKeys
 
     @classmethod
     def of(cls, pairs: DataFrame) -> PairLoad:
         """Measure pairs. Unless they are few, that stores them."""
         spark = pairs.sparkSession
         if is_small(pairs):
-            return cls(pairs, spark.sparkContext.defaultParallelism, None)
+            return cls(pairs, spark.sparkContext.defaultParallelism, HotKeys())
         return cls.of_stored(*materialize_counted(pairs, "pairs"))
 
     @classmethod
     def of_stored(cls, pairs: DataFrame, count: int) -> PairLoad:
         """Measure `count` pairs that are already stored."""
-        spark = pairs.sparkSession
-        tasks = task_count(spark, count, _LEAST_PAIRS, Limits.of(spark).rows_per_task)
-        return cls(pairs, tasks, hot_key_salts(pairs, ["user_id"]))
+        return cls(pairs, pair_tasks(pairs.sparkSession, count), HotKeys.of(pairs, "user_id"))
 
     def scored_schema(self) -> StructType:
         """The schema of the rows once they have a score."""
@@ -56,8 +59,11 @@ class PairLoad(NamedTuple):
 
     def sharded(self) -> DataFrame:
         """The rows with their `shard`. A user's rows share a shard unless the user is hot."""
-        salt = F.lit(0) if self.salts is None else F.pmod(F.hash("item_id"), self.salts)
-        return self.rows.withColumn("shard", (bucket(self.tasks, "user_id") + salt) % self.tasks)
+        home = bucket(self.tasks, "user_id")
+        if not self.hot:
+            return self.rows.withColumn("shard", home)
+        salted = self.hot.scatter(self.rows, ["user_id"], F.hash("item_id"))
+        return salted.withColumn("shard", (home + F.col("_salt")) % self.tasks).drop("_salt")
 
 
 def bucket(count: int, key: str) -> Column:

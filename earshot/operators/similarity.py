@@ -28,7 +28,7 @@ def _sim() -> Column:
 def item_similarity(histories: Histories) -> DataFrame:
     """`item_a, item_b, sim` for all different items that share a user, in both directions."""
     upper = unpack(dot_products(histories, "loadings", Wanted(upper=True)))
-    pairs = histories.decode(upper, item_a="row", item_b="column")
+    pairs = histories.decode(upper, histories.partners(), item_a="row", item_b="column")
     both_ways = F.stack(F.lit(2), "item_a", "item_b", "item_b", "item_a").alias("item_a", "item_b")
     return pairs.select(both_ways, _sim())
 
@@ -36,7 +36,7 @@ def item_similarity(histories: Histories) -> DataFrame:
 def item_dots(histories: Histories) -> DataFrame:
     """`item_a, item_b, dot`: the integer dot products of items that share a user, lower id first."""
     upper = unpack(dot_products(histories, "weights", Wanted(upper=True)))
-    pairs = histories.decode(upper, item_a="row", item_b="column")
+    pairs = histories.decode(upper, histories.partners(), item_a="row", item_b="column")
     return pairs.select("item_a", "item_b", F.col("value").cast("bigint").alias("dot"))
 
 
@@ -74,5 +74,5 @@ def strong_pairs(
         .withColumn("loadings", F.transform(drawn, lambda entry: entry["loadings"] / chance(entry)))
     )
     cells = unpack(dot_products(replace(histories, segments=sampled), "loadings", Wanted(upper=True, floor=floor)))
-    pairs = histories.decode(cells, item_a="row", item_b="column")
+    pairs = histories.decode(cells, histories.partners(), item_a="row", item_b="column")
     return pairs.select("item_a", "item_b", F.round(_sim(), SCORE_DECIMALS).alias("sim"))

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.session import Limits, pieces
-from earshot.sources.storage import materialize
-
-# A key outside the thousand most frequent has under a thousandth of the rows.
-MAX_HOT_KEYS = 1_000
+from earshot.sources.storage import materialize, materialize_counted
 
 # Rows expected in the frequency sample from a key that just fills a task.
 _SAMPLED_ROWS = 200
@@ -28,30 +26,54 @@ def fingerprint(*keys: str) -> Column:
     return F.xxhash64(*(F.col(key).cast("string") for key in keys))
 
 
-def hot_key_salts(rows: DataFrame, keys: Sequence[str], capacity: int | None = None) -> Column | None:
-    """Per row, the number of tasks its key has to be spread over; None if one is enough for every key.
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys that overfill a task, each with the number of tasks it has to be spread over; false if there is none.
 
-    A task takes `capacity` rows; by default the session's limit, or all of a small table.
-    Frequencies are estimated from a sample. They only steer where rows go.
+    Frequencies are estimates. They only steer where rows go.
     """
-    if capacity is None and is_small(rows):
-        return None
-    capacity = capacity or Limits.of(rows.sparkSession).rows_per_task
-    fraction = min(1.0, _SAMPLED_ROWS / capacity)
-    key = fingerprint(*keys)
-    counts = rows.select(key.alias("key")).sample(fraction, seed=0).groupBy("key").count()
-    hot = counts.where(F.col("count") > capacity * fraction).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    if not hot:
-        return None
-    salts = {value: pieces(count, capacity * fraction) for value, count in hot}
-    by_key = F.expr(f"map({', '.join(f'{value}L, {tasks}' for value, tasks in salts.items())})")
-    # The set test spares ordinary rows the linear search of the map.
-    return F.when(key.isin(*salts), by_key[key]).otherwise(1)
+
+    salts: DataFrame | None = None
+
+    def __bool__(self) -> bool:
+        return self.salts is not None
+
+    @classmethod
+    def of(cls, rows: DataFrame, *keys: str, capacity: int | None = None) -> HotKeys:
+        """Count a sample of `rows`. A task takes `capacity`; by default the session's limit, or all of a small table."""
+        if capacity is None and is_small(rows):
+            return cls()
+        capacity = capacity or Limits.of(rows.sparkSession).rows_per_task
+        fraction = min(1.0, _SAMPLED_ROWS / capacity)
+        counts = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(F.count("*").alias("_sampled"))
+        return cls.counted(counts, keys, F.col("_sampled") / fraction, capacity)
+
+    @classmethod
+    def counted(cls, table: DataFrame, keys: Sequence[str], uses: Column, capacity: int | None = None) -> HotKeys:
+        """Take the number of rows of each key, its `uses`, from a table with one row per key."""
+        tasks = F.ceil(uses / (capacity or Limits.of(table.sparkSession).rows_per_task)).cast("int")
+        hot = table.where(tasks > 1).select(fingerprint(*keys).alias("_hot_key"), tasks.alias("_salts"))
+        salts, count = materialize_counted(hot, "hot-keys")
+        return cls(salts if count else None)
+
+    def _with_salts(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        # A hot key fills a task, so there are fewer of them than the stage has tasks, at twelve bytes each.
+        joined = rows.join(F.broadcast(self.salts), fingerprint(*keys) == F.col("_hot_key"), "left")
+        return joined.drop("_hot_key").fillna(1, "_salts")
+
+    def scatter(self, rows: DataFrame, keys: Sequence[str], by: Column) -> DataFrame:
+        """Add a `_salt` below the key's number of tasks, chosen by the number `by`."""
+        return self._with_salts(rows, keys).withColumn("_salt", F.pmod(by, F.col("_salts"))).drop("_salts")
+
+    def copy(self, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Repeat each row with every `_salt` of its key."""
+        salts = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+        return self._with_salts(table, keys).withColumn("_salt", salts).drop("_salts")
 
 
 def has_hot_key(rows: DataFrame, key: str, capacity: int | None = None) -> bool:
     """Whether some key has more rows than one task should receive."""
-    return hot_key_salts(rows, [key], capacity) is not None
+    return bool(HotKeys.of(rows, key, capacity=capacity))
 
 
 def lookup(
@@ -62,6 +84,7 @@ def lookup(
     *,
     null_safe: bool = False,
     rescan: bool = False,
+    hot: Callable[[], HotKeys] | None = None,
 ) -> DataFrame:
     """Join rows whose key may be hot, such as a hit song, to a table with few rows per key.
 
@@ -71,19 +94,21 @@ def lookup(
     Args:
         how: 'left', 'inner', 'left_semi' or 'left_anti'.
         null_safe: let a null key match a null key.
-        rescan: `rows` are distinct and cheap to compute twice. Otherwise they are stored before
-            their keys are counted, and a row's place in its file tells exact copies apart.
+        rescan: the keys of `rows` are cheap to compute twice.
+        hot: finds the hot keys without `rows`, at their source or from known counts. With neither
+            this nor `rescan`, the rows are stored before their keys are counted.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if is_small(table):
         table = F.broadcast(table)
     else:
-        rows = rows if rescan else materialize(rows, "lookup")
-        salts = hot_key_salts(rows, keys)
-        if salts is not None:
-            identity = rows.columns if rescan else ["_metadata.file_name", "_metadata.row_index"]
-            rows = rows.withColumn("_salt", F.pmod(F.hash(*identity), salts))
-            table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        # Exact copies of a row are told apart by where they come from.
+        identity = F.hash(*(F.col(f"`{name}`") for name in rows.columns), F.spark_partition_id())
+        if not (rescan or hot):
+            rows, identity = materialize(rows, "lookup"), F.hash("_metadata.file_name", "_metadata.row_index")
+        if found := hot() if hot else HotKeys.of(rows, *keys):
+            rows = found.scatter(rows.withColumn("_salt", identity), keys, F.col("_salt"))
+            table = found.copy(table, keys)
             keys.append("_salt")
     twins = {key: f"_table_{key}" for key in keys}
     equal = F.equal_null if null_safe else (lambda left, right: left == right)

@@ -53,14 +53,20 @@ def any_spark(request):
     return request.getfixturevalue(request.param)
 
 
+def _given_warehouse(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_warehouse():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _given_warehouse("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_warehouse():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _given_warehouse("sf0.01")
 
 
 @pytest.fixture(scope="session")

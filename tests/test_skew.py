@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from earshot.operators.numbering import number_rows, number_within
 from earshot.operators.parameters import merge_shards
 from earshot.operators.sharding import PairLoad, replicate
-from earshot.operators.skew import has_hot_key, lookup
+from earshot.operators.skew import HotKeys, has_hot_key, lookup
 from tests.support import rows
 
 
@@ -51,6 +51,11 @@ def test_lookup_spreads_exact_copies_too(uncoalesced, skewed):
     assert max(per_task.values()) < 250
 
 
+def test_every_hot_key_is_salted_however_many_there_are(uncoalesced):
+    crowded = uncoalesced.range(150_000).selectExpr("id % 1500 AS key")
+    assert HotKeys.of(crowded, "key").copy(uncoalesced.range(1_501).toDF("key"), ["key"]).count() == 2 * 1_500 + 1
+
+
 def test_a_hot_user_is_dealt_to_several_shards(skewed):
     pairs = skewed.dropna().selectExpr("key AS user_id", "id AS item_id")
     assert has_hot_key(pairs, "user_id")
