@@ -34,7 +34,7 @@ _LEAST_PAIRS = 200_000
 _DENSE_ADVANTAGE = 16
 
 _SUMS = "tile int, cells array<bigint>, values array<double>"
-PACKETS = "panel int, rows array<int>, columns array<int>, values array<double>"
+PACKETS = "panel int, row int, columns array<int>, values array<double>"
 
 # Cell keys, and a value for each.
 Sums = tuple[np.ndarray, np.ndarray]
@@ -100,7 +100,7 @@ class Wanted:
 
 
 def dot_products(histories: Histories, values: str, wanted: Wanted, panels: int | None = None) -> DataFrame:
-    """The wanted cells as `PACKETS`: rows of aligned arrays, whose columns all lie in one panel.
+    """The wanted cells as `PACKETS`: aligned arrays of cells that lie in one matrix row and one panel.
 
     Args:
         values: the segment array to multiply: 'weights' gives dot products, 'loadings' cosines.
@@ -138,7 +138,7 @@ def dot_products(histories: Histories, values: str, wanted: Wanted, panels: int
 
 def unpack(packets: DataFrame) -> DataFrame:
     """Packets as one `row, column, value` row per cell."""
-    return packets.select(F.inline(F.arrays_zip("rows", "columns", "values"))).toDF("row", "column", "value")
+    return packets.select("row", F.inline(F.arrays_zip("columns", "values")).alias("column", "value"))
 
 
 def _slices(segments: DataFrame, split: bool, tasks: int) -> DataFrame:
@@ -256,11 +256,11 @@ def _add_collectors(cells: Cells, sides: pa.Table, wanted: Wanted) -> Iterator[C
 
 
 def _packets(panel: int, cells: Cells) -> pa.RecordBatch:
-    starts = np.arange(0, len(cells.rows), _PACKET)
+    starts = np.union1d(sparse.run_starts(cells.rows), np.arange(0, len(cells.rows), _PACKET))
     return pa.record_batch(
         {
             "panel": np.full(len(starts), panel, np.int32),
-            "rows": columns.cut(cells.rows.astype(np.int32), starts),
+            "row": cells.rows[starts].astype(np.int32),
             "columns": columns.cut(cells.columns.astype(np.int32), starts),
             "values": columns.cut(cells.values, starts),
         }

@@ -1,9 +1,10 @@
 """Item-based collaborative filtering: an item scores the sum of its cosines with a user's other items.
 
-The model is a sparse matrix with a column per item. It has a row per item, holding the cosines that
-ordinary users give rise to, and a row per collector, holding that collector's loadings. A user's
-*profile* weighs the rows of their items by 1 and each collector's row by their overlap with the
-collector. Profile times matrix is exactly the sum of cosines, without a collector's item pairs.
+The model is a sparse symmetric matrix over the items and, numbered on from them, the collectors.
+Between two items it holds the cosine that ordinary users give rise to, and between an item and a
+collector that collector's loading. A history times the matrix is thus a part of every score and the
+user's overlap with every collector; those overlaps times the matrix are the rest. No collector's
+item pairs are ever formed, and overlaps exist only inside a task, for a block of users at a time.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.defaults import ITEMCF, TOP_K
+from earshot.functions.arrays import array_total
 from earshot.functions.metrics import falling
 from earshot.kernels import columns, sparse
 from earshot.kernels.sparse import Cells
@@ -28,23 +31,39 @@ from earshot.operators.interactions import PAIR
 from earshot.operators.neighbors import contenders
 from earshot.operators.numbering import first_within, number_rows
 from earshot.operators.recommender import LEFT_OUT, Band, Grid, Recommender, Size, Sweep
-from earshot.operators.sharding import PairLoad, bucket
+from earshot.operators.sharding import PairLoad, bucket, replicate
 from earshot.operators.similarity import nearest_items
-from earshot.operators.skew import lookup
+from earshot.operators.skew import HotKeys, lookup
 from earshot.session import Limits, concurrently, pieces
 from earshot.sources.storage import materialize, materialize_counted
 
-# Every shard gets a copy of the matrix and every panel one of the profiles. A matrix much larger
-# than the profiles is therefore cut into at least this many panels, which takes fewer shards.
+# Every shard gets its rows of the matrix and every panel a copy of the histories. A matrix much larger
+# than the histories is therefore cut into at least this many panels, which takes fewer shards.
 _LEAST_PANELS = 4
 
-# The most panels to which every profile is copied just to score some pairs per user.
+# The most panels to which every history is copied just to score some pairs per user.
 _MOST_COPIES = 128
 
+# Heard pairs per item from which a shard needs nearly every row, so that selecting them does not pay.
+_NEEDS_ALL_ROWS = 4
+
 # Swept scores per item pair of the model at which finding contenders first becomes the cheaper way.
 _SWEEP_BUDGET = 350
 
 
+class Collectors(NamedTuple):
+    """The collectors' loadings twice: as their `rows`, in packets by panel, and as each item's `holders`."""
+
+    rows: DataFrame
+    holders: DataFrame
+
+    @classmethod
+    def of(cls, histories: Histories, panels: int) -> Collectors:
+        cells = _collector_cells(histories)
+        rows = _packed(cells.withColumn("panel", F.col("column") % panels), "panel", "row")
+        return cls(rows, _packed(cells.toDF("column", "row", "value"), "row"))
+
+
 @dataclass(frozen=True)
 class ItemCF(Recommender):
     """A fitted model. Build it with `ItemCF.fit`.
@@ -52,8 +71,8 @@ class ItemCF(Recommender):
     Attributes:
         histories: what the model was fitted to.
         segments: the history segments of the users it is applied to.
-        matrix: the model's cells, in packets by panel.
-        collector_cells: the collectors' rows once more as `row, column, value`; None without collectors.
+        matrix: the cells between items, in packets by row and panel.
+        collectors: the other cells; None without collectors.
     """
 
     histories: Histories
@@ -61,7 +80,7 @@ class ItemCF(Recommender):
     size: Size
     matrix: DataFrame
     panels: int
-    collector_cells: DataFrame | None
+    collectors: Collectors | None
     is_stored: bool = False
 
     name = ITEMCF
@@ -72,13 +91,9 @@ class ItemCF(Recommender):
         histories = ratings if isinstance(ratings, Histories) else build_histories(ratings)
         panels = _panel_count(histories)
         matrix = dot_products(histories, "loadings", Wanted(collectors=False), panels)
-        collector_cells = _collector_cells(histories) if histories.collected else None
-        if collector_cells is not None:
-            by_panel = collector_cells.groupBy("row", (F.col("column") % panels).alias("panel"))
-            packets = by_panel.agg(F.collect_list(F.struct("row", "column", "value")).alias("cells"))
-            matrix = matrix.union(packets.select("panel", "cells.row", "cells.column", "cells.value"))
+        collectors = Collectors.of(histories, panels) if histories.collected else None
         size = Size(histories.users, histories.items, histories.pairs)
-        return cls(histories, histories.segments, size, matrix, panels, collector_cells)
+        return cls(histories, histories.segments, size, matrix, panels, collectors)
 
     def stored(self) -> ItemCF:
         """The model with its matrix computed once into scratch space, for repeated use."""
@@ -117,54 +132,99 @@ class ItemCF(Recommender):
     def score(self, pairs: DataFrame) -> DataFrame:
         """Add a `score` to distinct `user_id, item_id` rows. A heard item adds nothing to its own score."""
         load = PairLoad.of(pairs)
-        if self.panels > _MOST_COPIES or load.salts is not None:
-            return self._score_by_joins(load.rows)
-        grid = self._grid(load.tasks)
-        packets = grid.for_items(self.matrix, F.col("panel"))
-        model = grid.for_users(self._profiles()).unionByName(packets, allowMissingColumns=True)
-        coded = self.histories.encode(load.rows, "item_id", "column", "left")
+        if self.panels > _MOST_COPIES or load.hot or self.histories.split:
+            sums = self._terms(load.rows).groupBy(*PAIR).agg(F.sum("cosine").alias("score"))
+            return load.rows.join(sums, PAIR, "left").fillna({"score": 0.0})
+        grid, profiles = self._grid(load.tasks), self._profiles()
+        model = grid.for_users(profiles).unionByName(self._rows_for(grid, profiles), allowMissingColumns=True)
+        coded = self.histories.encode(load.rows, "item_id", "column", "left", rescan=True)
         asked = grid.for_pairs(coded, F.coalesce(F.col("column") % self.panels, bucket(self.panels, "item_id")))
         return grid.apply(asked, model, partial(_pair_scores, self.histories.items, self.panels), load.scored_schema())
 
-    def _score_by_joins(self, pairs: DataFrame) -> DataFrame:
-        """For a hot user, or a model with too many panels to copy profiles to: an equi-join finds each term."""
-        pairs = materialize(self.histories.encode(pairs, "item_id", "column", "left"), "pairs")
-        heard = self.segments.select("user_id", F.explode("positions").alias("column"), F.lit(True).alias("is_heard"))
-        asked = materialize(pairs.select(*PAIR, "column").join(heard, ["user_id", "column"], "left"), "asked")
-        profiles = materialize(self._profiles(), "profiles")
-        wanted = lookup(asked, profiles, "user_id", "inner", rescan=True).withColumn("row", F.explode("rows"))
-        terms = wanted.join(unpack(self.matrix).hint("merge"), ["row", "column"])
-        value = F.col("value")
-        own_share = F.when(F.col("is_heard") & (F.col("row") >= self.histories.items), value).otherwise(0.0)
-        sums = terms.groupBy(*PAIR).agg(F.sum((F.col("factor") - own_share) * value).alias("score"))
-        return pairs.drop("column").join(sums, PAIR, "left").fillna({"score": 0.0})
+    def reasons(self, pairs: DataFrame, count: int) -> DataFrame:
+        """For stored, distinct `user_id, item_id` rows, the `count` heard items that add most to the score.
+
+        Adds `place`, `heard_item` and its `cosine`, which is above 0. Ties go to the higher id.
+        """
+        terms = self._terms(pairs).where("cosine > 0").withColumn("pair", F.struct(*PAIR))
+        best = first_within(terms, "pair", [falling("cosine"), F.desc("row")], count, "place")
+        return self.histories.decode(best.select(*pairs.columns, "place", "row", "cosine"), heard_item="row")
+
+    def _terms(self, pairs: DataFrame) -> DataFrame:
+        """Each pair with the `row` of every other item of its user and the `cosine` of the two, by salted joins.
+
+        No task holds more than a history segment or one cell's share of the users, however they are skewed.
+        """
+        cell = ["row", "column"]
+        coded = self.histories.encode(pairs, "item_id", "column", rescan=True)
+        joined = lookup(coded, self.segments.select("user_id", "positions"), "user_id", "inner")
+        wanted = joined.withColumn("row", F.explode("positions")).drop("positions").where("row != column")
+        uses = materialize(wanted.groupBy(*cell).count(), "cells")
+        cosines = uses.join(unpack(self.matrix).hint("merge"), cell, "left").select(*cell, F.zeroifnull("value"))
+        cosines = cosines.toDF(*cell, "cosine")
+        if self.collectors:
+            held = self.collectors.holders.select("row", F.arrays_zip("columns", "values"))
+            for side in cell:
+                cosines = lookup(cosines, held.toDF(side, f"{side}_holders"), side, hot=partial(HotKeys.of, uses, side))
+            loadings = (F.map_from_entries(f"{side}_holders") for side in cell)
+            products = F.map_zip_with(*loadings, lambda _, a, b: F.zeroifnull(a * b))
+            shared = array_total(F.map_values(products), lambda product: product)
+            cosines = cosines.select(*cell, (F.col("cosine") + F.zeroifnull(shared)).alias("cosine"))
+        return lookup(wanted, cosines, cell, "inner", hot=partial(HotKeys.counted, uses, cell, F.col("count")))
 
     def _profiles(self) -> DataFrame:
-        """`user_id, rows, factor`: the matrix rows that make up each user's scores, and their weight."""
-        own = self.segments.select("user_id", F.col("positions").alias("rows"), F.lit(1.0).alias("factor"))
-        if self.collector_cells is None:
-            return own
-        heard = self.segments.select("user_id", F.explode("positions").alias("column"))
-        shared = lookup(heard, self.collector_cells, "column", "inner", rescan=True)
-        overlaps = shared.groupBy("user_id", "row").agg(F.sum("value").alias("factor"))
-        return own.union(overlaps.select("user_id", F.array("row"), "factor"))
+        """`user_id, positions` of the histories that are in one segment."""
+        return self.segments.where(F.size("positions") == F.col("size")).select("user_id", "positions")
 
     def _grid(self, tiles: int) -> Grid:
-        return Grid(max(pieces(tiles, self.panels), self.size.least_shards(self.histories.spark)), self.panels)
+        histories, shards = self.histories, self.size.least_shards(self.histories.spark)
+        room = Limits.of(histories.spark).cells_per_task
+        if histories.collected > room:
+            # The holders of a shard's items go to each of its tiles, and must fit there.
+            shards = max(shards, pieces(self.size.pairs * histories.collected / histories.collector_size, room))
+        return Grid(max(pieces(tiles, self.panels), shards), self.panels)
+
+    def _rows_for(self, grid: Grid, profiles: DataFrame) -> DataFrame:
+        """For every tile, its panel of the collectors' rows and of the rows that its profiles name."""
+        panel, packets = F.col("panel"), self.matrix
+        if self.collectors:
+            packets = packets.unionByName(replicate(self.collectors.holders, self.panels, "panel"))
+        if self.size.pairs >= _NEEDS_ALL_ROWS * grid.shards * self.size.items:
+            tiled = grid.for_items(packets, panel)
+        else:
+            tiled = grid.for_needs(packets, profiles.select("user_id", F.explode("positions").alias("row")), panel)
+        return tiled.unionByName(grid.for_items(self.collectors.rows, panel)) if self.collectors else tiled
+
+    def _split_scores(self) -> DataFrame:
+        """`user_id, column, value`: the scores of users with several segments, by joins that spread them by item."""
+        segments = self.segments.where(F.size("positions") < F.col("size"))
+        heard = segments.select("user_id", F.explode("positions").alias("column"), F.lit(1.0).alias("value"))
+
+        def times(factors: DataFrame, packets: DataFrame) -> DataFrame:
+            met = factors.toDF("user_id", "row", "factor").join(packets.hint("merge"), "row")
+            terms = met.select("user_id", "factor", F.inline(F.arrays_zip("columns", "values")).alias("column", "value"))
+            return terms.groupBy("user_id", "column").agg(F.sum(F.col("factor") * F.col("value")).alias("value"))
+
+        scores = times(heard, self.matrix).union(heard.withColumn("value", F.lit(-np.inf)))
+        if self.collectors:
+            scores = scores.union(times(times(heard, self.collectors.holders), self.collectors.rows))
+        return scores
 
     def _sweep(self, users: DataFrame) -> Sweep:
-        profiles = self._profiles()
+        if self.histories.split and not self.is_stored:
+            return self.stored()._sweep(users)
+        grid, profiles = self._grid(self.size.sweep_tasks(users.sparkSession)), self._profiles()
+        # Cells that are added to single users' scores as they are. Minus infinity leaves an item out.
+        given = [self._split_scores()] if self.histories.split else []
         if "item_id" in users.columns:
-            # A row with the factor 0 adds nothing to any score, but counts as heard.
-            barred = self.histories.encode(users.select(*PAIR), "item_id", "row")
-            profiles = profiles.union(barred.select("user_id", F.array("row"), F.lit(0.0)))
-        grid = self._grid(self.size.sweep_tasks(users.sparkSession))
-        return Sweep(
-            grid,
-            grid.for_users(users.unionByName(profiles, allowMissingColumns=True)),
-            grid.for_items(self.matrix, F.col("panel")),
-            partial(_bands, self.histories.items, self.panels),
-        )
+            barred = self.histories.encode(users.select(*PAIR), "item_id", "column")
+            given.append(barred.select("user_id", "column", F.lit(-np.inf).alias("value")))
+        packets = self._rows_for(grid, profiles).withColumn("user_id", F.lit(None).cast(dict(users.dtypes)["user_id"]))
+        for cells in given:
+            own = _packed(cells.withColumn("panel", F.col("column") % self.panels), "user_id", "panel")
+            packets = packets.unionByName(grid.for_pairs(own, F.col("panel")), allowMissingColumns=True)
+        asking = grid.for_users(users.withColumn("asks", F.lit(True)).unionByName(profiles, allowMissingColumns=True))
+        return Sweep(grid, asking, packets, partial(_bands, self.histories.items, self.panels))
 
     def _with_item_ids(self, rows: DataFrame) -> DataFrame:
         return self.histories.decode(rows.withColumn("item", F.col("item").cast("int")), item_id="item")
@@ -188,54 +248,92 @@ def _collector_cells(histories: Histories) -> DataFrame:
     return materialize(cells, "collectors")
 
 
-def _panel_cells(packets: pa.Table, panels: int) -> Cells:
-    """A panel's cells, with columns numbered within the panel."""
-    rows, cols, values = (columns.flat(packets[name]) for name in ("rows", "columns", "values"))
-    return Cells(rows, cols // panels, values)
+def _packed(cells: DataFrame, *keys: str) -> DataFrame:
+    """The `column, value` cells of each group as aligned `columns, values`."""
+    groups = cells.groupBy(*keys).agg(F.collect_list(F.struct("column", "value")).alias("cells"))
+    return groups.select(*keys, F.col("cells.column").alias("columns"), F.col("cells.value").alias("values"))
+
+
+def _by_row(rows: np.ndarray, lists: pa.ChunkedArray, values: pa.ChunkedArray | None = None) -> Cells:
+    """Lists of columns, with their values or ones, as cells sorted by row. Lists with a negative row are dropped."""
+    order, sizes = np.argsort(rows, kind="stable")[np.count_nonzero(rows < 0) :], columns.lengths(lists)
+    picked = sparse.spans(columns.starts(sizes)[order], sizes[order])
+    values = np.ones(len(picked)) if values is None else columns.flat(values)[picked]
+    return Cells(np.repeat(rows[order], sizes[order]), columns.flat(lists)[picked], values)
+
+
+def _places(table: pa.Table, user_ids: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Where each row's user stands among `user_ids`; -1 for another user or none."""
+    return np.asarray(pc.index_in(table["user_id"], user_ids).fill_null(-1), dtype=np.int64)
 
 
-def _profile_cells(profiles: pa.Table, user_ids: pa.ChunkedArray) -> Cells:
-    """The profiles of the given users as a matrix with their rows in that order."""
-    users = np.asarray(pc.index_in(profiles["user_id"], user_ids).fill_null(-1), dtype=np.int64)
-    owners = columns.owners(profiles["rows"])
-    cells = Cells(users[owners], columns.flat(profiles["rows"]), np.asarray(profiles["factor"])[owners])
-    cells = cells.take(cells.rows >= 0)
-    return cells.take(sparse.sort_order(cells.rows))
+def _within(cells: Cells, band: slice) -> Cells:
+    """A band of cells that are sorted by row, with rows numbered from its start."""
+    own = cells.take(slice(*np.searchsorted(cells.rows, [band.start, band.stop])))
+    return own._replace(rows=own.rows - band.start)
+
+
+class _Panel(NamedTuple):
+    """A tile's part of the model: the `matrix` with columns numbered within the panel, and the `holders` from 0."""
+
+    items: int
+    matrix: Cells
+    holders: Cells
+
+    @classmethod
+    def of(cls, packets: pa.Table, items: int, panels: int) -> _Panel:
+        packets = packets.filter(packets["row"].is_valid())
+        rows, lists = np.asarray(packets["row"]), (packets["columns"], packets["values"])
+        holds = np.asarray(pc.list_element(packets["columns"], 0)) >= items
+        matrix, holders = (_by_row(np.where(wanted, rows, -1), *lists) for wanted in (~holds, holds))
+        matrix = matrix._replace(columns=matrix.columns // panels)
+        return cls(items, matrix, holders._replace(columns=holders.columns - items))
+
+    def with_overlaps(self, heard: Cells, users: int) -> Iterator[tuple[slice, Cells]]:
+        """Blocks of users, each with their heard items and their overlaps with the collectors."""
+        if not len(self.holders.rows):
+            yield slice(0, users), heard
+            return
+        for block, overlaps in sparse.multiply(heard, self.holders, users, int(self.holders.columns.max()) + 1):
+            rows, collectors = np.nonzero(overlaps)
+            parts = zip(_within(heard, block), (rows, collectors + self.items, overlaps[rows, collectors]))
+            factors = Cells(*map(np.concatenate, parts))
+            yield block, factors.take(sparse.sort_order(factors.rows))
 
 
 def _pair_scores(items: int, panels: int, _: int, pairs: pa.Table, model: pa.Table) -> Iterator[dict]:
     """Score one tile's pairs. `model` holds the panel's packets, which have no user, and the profiles."""
-    user_ids = pc.unique(pairs["user_id"])
-    profiles = _profile_cells(model.filter(model["user_id"].is_valid()), user_ids)
-    matrix = _panel_cells(model.filter(model["user_id"].is_null()), panels)
-    known = np.flatnonzero(pairs["column"].is_valid())
-    users = np.asarray(pc.index_in(pairs["user_id"], user_ids), dtype=np.int64)[known]
-    positions = np.asarray(pairs["column"].drop_null())
-    scores = np.zeros(pairs.num_rows)
-    scores[known] = sparse.product_at(profiles, matrix, users, positions // panels)
-
-    overlaps, collected = profiles.take(profiles.columns >= items), matrix.take(matrix.rows >= items)
-    if len(collected.rows):
-        # A heard item is part of its user's overlap with a collector; take its own share out again.
-        own = profiles.take(profiles.columns < items)
-        heard = np.asarray(pc.is_in(users * items + positions, pa.array(own.rows * items + own.columns)))
-        ones = overlaps._replace(values=np.ones(len(overlaps.rows)))
-        squares = collected._replace(values=collected.values**2)
-        scores[known[heard]] -= sparse.product_at(ones, squares, users[heard], positions[heard] // panels)
+    user_ids, panel = pc.unique(pairs["user_id"]), _Panel.of(model, items, panels)
+    users, positions = _places(pairs, user_ids), np.asarray(pairs["column"].fill_null(-1))
+    collected = panel.matrix.take(panel.matrix.rows >= items)
+    squares, scores = collected._replace(values=collected.values**2), np.zeros(pairs.num_rows)
+    for block, factors in panel.with_overlaps(_by_row(_places(model, user_ids), model["positions"]), len(user_ids)):
+        asked = np.flatnonzero((positions >= 0) & (users >= block.start) & (users < block.stop))
+        rows, cols = users[asked] - block.start, positions[asked]
+        scores[asked] = sparse.product_at(factors, panel.matrix, rows, cols // panels)
+        if len(collected.rows):
+            # A heard item is part of its user's overlap with a collector; take its own share out again.
+            own, overlaps = factors.take(factors.columns < items), factors.take(factors.columns >= items)
+            heard = np.asarray(pc.is_in(rows * items + cols, pa.array(own.rows * items + own.columns)))
+            ones = overlaps._replace(values=np.ones(len(overlaps.rows)))
+            scores[asked[heard]] -= sparse.product_at(ones, squares, rows[heard], cols[heard] // panels)
     yield {**columns.named(pairs), "score": scores}
 
 
-def _bands(items: int, panels: int, panel: int, rows: pa.Table, packets: pa.Table) -> Iterator[Band]:
-    """Score one tile. `rows` holds the users to score, which have no `factor`, and the profiles."""
-    positions = np.arange(panel, items, panels)
+def _bands(items: int, panels: int, number: int, rows: pa.Table, packets: pa.Table) -> Iterator[Band]:
+    """Score one tile. `rows` holds the users who ask and the profiles; `packets` with a user are given cells."""
+    positions = np.arange(number, items, panels)
     if not len(positions):
         return
-    users = rows.filter(rows["factor"].is_null())
-    profiles = _profile_cells(rows, users["user_id"])
-    heard = profiles.take((profiles.columns < items) & (profiles.columns % panels == panel))
-    matrix = _panel_cells(packets, panels)
-    matrix = matrix.take(sparse.sort_order(matrix.rows))
-    for band, scores in sparse.multiply(profiles, matrix, users.num_rows, len(positions)):
-        own = heard.take(slice(*np.searchsorted(heard.rows, [band.start, band.stop])))
-        scores[own.rows - band.start, own.columns // panels] = LEFT_OUT
-        yield Band(users[band], positions, scores)
+    users, panel = rows.filter(rows["asks"].is_valid()), _Panel.of(packets, items, panels)
+    heard = _by_row(_places(rows, users["user_id"]), rows["positions"])
+    given = _by_row(_places(packets, users["user_id"]), packets["columns"], packets["values"])
+    barred = heard.take(heard.columns % panels == number)
+    for block, factors in panel.with_overlaps(heard, users.num_rows):
+        for part, scores in sparse.multiply(factors, panel.matrix, block.stop - block.start, len(positions)):
+            band = slice(block.start + part.start, block.start + part.stop)
+            added, own = _within(given, band), _within(barred, band)
+            np.add.at(scores, (added.rows, added.columns // panels), added.values)
+            np.maximum.at(scores, (added.rows, added.columns // panels), LEFT_OUT)
+            scores[own.rows, own.columns // panels] = LEFT_OUT
+            yield Band(users[band], positions, scores)

@@ -21,7 +21,7 @@ from earshot.defaults import TOP_K
 from earshot.functions.metrics import falling
 from earshot.kernels import sparse
 from earshot.operators.numbering import number_within
-from earshot.operators.sharding import Task, bucket, in_tasks, replicate
+from earshot.operators.sharding import Task, bucket, deliver, in_tasks, replicate
 from earshot.operators.skew import is_small
 from earshot.session import Limits, pieces, task_count
 from earshot.sources.storage import materialize, materialize_counted
@@ -76,6 +76,11 @@ class Grid:
     def for_items(self, rows: DataFrame, panel: Column) -> DataFrame:
         return self._tile(replicate(rows, self.shards, "shard"), F.col("shard"), panel)
 
+    def for_needs(self, rows: DataFrame, needs: DataFrame, panel: Column) -> DataFrame:
+        """Like `for_items`, but a shard gets only the rows whose key its users have among `user_id, <key>` needs."""
+        by_shard = needs.withColumn("shard", bucket(self.shards, "user_id")).drop("user_id")
+        return self._tile(deliver(rows, by_shard, self.shards, fits=False), F.col("shard"), panel)
+
     def for_pairs(self, rows: DataFrame, panel: Column) -> DataFrame:
         return self._tile(rows, bucket(self.shards, "user_id"), panel)
 
