@@ -51,6 +51,14 @@ def first_sums(users: np.ndarray, items: np.ndarray, layers: Layers) -> tuple[np
     return weights[:width].T @ users.T + biases[:, None], weights[width:].T @ items.T
 
 
+def score_all_pairs(by_user: np.ndarray, by_item: np.ndarray, layers: Layers, block: int) -> np.ndarray:
+    """A row of scores per user from `first_sums`, in products of about `block` pairs, which stay in cache."""
+    units, items = by_item.shape
+    step = max(1, block // items)
+    blocks = (by_user[:, first : first + step, None] + by_item[:, None] for first in range(0, by_user.shape[1], step))
+    return np.concatenate([finish(sums.reshape(units, -1), layers) for sums in blocks]).reshape(-1, items)
+
+
 def backpropagate(
     inputs: np.ndarray, labels: np.ndarray, layers: Layers, scale: float, gradients: Layers
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,15 +49,17 @@ class Candidates:
         rows = entries.groupBy(*PAIR).agg(F.min("pos").alias("pos"), (F.max("pos") == _LAST).alias("is_positive"))
         return cls(rows, hot)
 
-    def stored(self) -> Candidates:
-        """The lists computed once into scratch space, for repeated use."""
-        return replace(self, rows=materialize(self.rows, "candidates"))
-
     def places(self) -> DataFrame:
         """`user_id, item_id, place, is_positive`, with each list numbered from 0 without gaps."""
         numbered = number_within(self.rows, "user_id", ["pos"], "place", hot=self.hot)
         return numbered.select(*PAIR, (F.col("place") - 1).alias("place"), "is_positive")
 
+    def lists(self) -> DataFrame:
+        """`user_id, items, positive`: each list in one row, with the test item's index. Not for `hot` lists."""
+        entries = F.sort_array(F.collect_list(F.struct("pos", "item_id", "is_positive")))
+        positive = F.array_position(entries["is_positive"], True) - 1
+        return self.rows.groupBy("user_id").agg(entries["item_id"].alias("items"), positive.alias("positive"))
+
     def ranked(self, scorer: Scorer, decimals: int | None = SCORE_DECIMALS) -> DataFrame:
         """`user_id, item_id, score, rank, is_positive`; ties at `decimals` go to the earlier candidate."""
         order = [falling("score", decimals), "pos"]
@@ -75,6 +79,27 @@ class Candidates:
         return reduce(DataFrame.union, ranks)
 
 
+def line_ranks(pairs: DataFrame, scorer: Scorer) -> DataFrame:
+    """`position, rank` for stored `position, user_id, item_id, negatives` rows, each judged alone though users repeat."""
+    listed = F.posexplode(F.array_distinct(F.array_append("negatives", F.col("item_id")))).alias("pos", "item_id")
+    entries = pairs.select("position", "user_id", F.col("item_id").alias("tested"), listed)
+    scores = materialize(scorer(entries.select(*PAIR).distinct()), "scores")
+    scored = lookup(entries, scores, PAIR, "inner", rescan=True)
+    ranked = number_within(scored, "position", [falling("score"), "pos"], "rank", hot=False)
+    return ranked.where("item_id = tested").select("position", "rank")
+
+
+def list_metrics(lists: DataFrame, relevant: DataFrame, cutoff: int = TOP_K) -> DataFrame:
+    """`user_id, relevant, hits, recall, ndcg` of `user_id, item_id, rank` lists against distinct relevant pairs."""
+    found = relevant.join(lists, PAIR, "left").withColumn("rank", F.coalesce("rank", F.lit(cutoff + 1)))
+    rank, size = F.col("rank"), F.count("*")
+    hits, gained = F.sum(hit(rank, cutoff)), F.sum(gain(rank, cutoff))
+    ideal = F.lit(list(accumulate(1 / math.log2(place + 2) for place in range(cutoff))))[F.least(size, F.lit(cutoff)) - 1]
+    return found.groupBy("user_id").agg(
+        size.alias("relevant"), hits.cast("int").alias("hits"), (hits / size).alias("recall"), (gained / ideal).alias("ndcg")
+    )
+
+
 def popularity_scorer(ratings: DataFrame) -> Scorer:
     """The baseline that a personal model has to beat: an item scores its number of listeners."""
     listeners = ratings.groupBy("item_id").agg(F.count_distinct("user_id").alias("score"))

@@ -1,9 +1,8 @@
-"""Recommendations from the neural scorer: over the whole catalog, or over a calibrated shortlist."""
+"""Recommendations from the neural scorer: over the whole catalog, or over shortlists per cluster of users."""
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -14,21 +13,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.defaults import MLP, SEED, TOP_K
-from earshot.functions.draws import ticket
-from earshot.kernels import columns, dense, sparse
+from earshot.kernels import clusters, columns, dense, sparse
+from earshot.operators.evaluation import Candidates
 from earshot.operators.interactions import PAIR
-from earshot.operators.network import Network
+from earshot.operators.network import BLOCK, Network
 from earshot.operators.recommender import LEFT_OUT, Band, Grid, Recommender, Size, Sweep
-from earshot.operators.sharding import bucket
+from earshot.operators.sampling import sample_rows
+from earshot.operators.sharding import PairLoad, bucket, pair_tasks
 from earshot.operators.skew import lookup
-from earshot.session import Limits, pieces
-from earshot.sources.storage import materialize_counted, materialize_measured
+from earshot.session import Limits, concurrently, pieces
+from earshot.sources.storage import materialize, materialize_counted, materialize_measured
 
-log = logging.getLogger(__name__)
-
-# The numbers of users whose exact lists are tried as a shortlist, and how many times top-k those lists hold.
-_PROBES = (256, 1_024, 4_096, 16_384, 65_536)
-_PROBE_DEPTH = 3
+# User vectors that are sampled for each cluster to place its center.
+_SAMPLE_PER_CLUSTER = 100
 
 
 @dataclass(frozen=True)
@@ -50,14 +47,13 @@ class MlpRecommender(Recommender):
     @classmethod
     def of(cls, network: Network, ratings: DataFrame) -> MlpRecommender:
         """Offer each user the items of `ratings` that they lack there."""
-        heard, sizes = materialize_measured(
-            ratings.select(*PAIR).distinct(),
-            "heard",
-            users=F.hll_sketch_estimate(F.hll_sketch_agg("user_id")),
-            items=F.hll_sketch_estimate(F.hll_sketch_agg("item_id")),
-            pairs=F.count("*"),
+        sizes = {"users": F.hll_sketch_estimate(F.hll_sketch_agg("user_id")), "pairs": F.count("*")}
+        (heard, sizes), (catalog, items) = concurrently(
+            ratings.sparkSession,
+            partial(materialize_measured, ratings.select(*PAIR).distinct(), "heard", **sizes),
+            partial(materialize_counted, ratings.select("item_id").distinct(), "catalog"),
         )
-        return cls(network, heard, heard.select("item_id").distinct(), Size(**sizes))
+        return cls(network, heard, catalog, Size(items=items, **sizes))
 
     def score(self, pairs: DataFrame) -> DataFrame:
         return self.network.score(pairs)
@@ -83,50 +79,64 @@ class MlpRecommender(Recommender):
     def _with_item_ids(self, rows: DataFrame) -> DataFrame:
         return rows.withColumnRenamed("item", "item_id")
 
-    def recommend_from_shortlist(
-        self, users: DataFrame, top_k: int = TOP_K, recall: float = 0.97, seed: int = SEED
+    def recommend_from_shortlists(
+        self, users: DataFrame, top_k: int = TOP_K, groups: int = 64, length: int | None = None, seed: int = SEED
     ) -> DataFrame:
-        """Like `recommend`, but scoring only the items that reach the top for a random sample of users.
+        """Like `recommend`, but scoring for each user only the best items of their cluster's center.
+
+        That takes `groups` times the catalog plus `length` times the users in scores, and all
+        returned scores are exact. A user who has heard too much of the shortlist to fill a list gets
+        the exact list instead.
 
-        About `recall` of the exact top-k rows are found, and all scores are exact. A user who has
-        heard too much of the shortlist to fill a list is scored against the whole catalog.
+        Args:
+            groups: the number of k-means clusters of the user vectors, fitted to 100 sampled users each.
+            length: the items on a shortlist; by default 150 and five for each place on a list.
         """
-        shortlist, size = self._shortlist(users, top_k, recall, seed)
-        heard = lookup(self.heard, shortlist, "item_id", "left_semi", rescan=True)
-        spare = size - F.coalesce("count", F.lit(0))
-        routed, counted = materialize_measured(
-            users.join(heard.groupBy("user_id").count(), "user_id", "left").withColumn("served", spare >= top_k),
-            "routed",
-            others=F.count_if(~F.col("served")),
-        )
-        narrowed = replace(self, heard=heard, catalog=shortlist, size=self.size._replace(items=size))
-        lists = narrowed.recommend(routed.where("served"), top_k)
-        return lists.union(self.recommend(routed.where("NOT served"), top_k)) if counted["others"] else lists
+        spark, network, length = users.sparkSession, self.network, length or 150 + 5 * top_k
+        sample = sample_rows(network.user_vectors, groups * _SAMPLE_PER_CLUSTER, seed).toArrow()["vec"]
+        centers = clusters.k_means(columns.matrix(sample, network.width), groups)
+        stand_ins = spark.createDataFrame(pa.table({"user_id": range(len(centers)), "vec": columns.vectors(centers)}))
+        size = Size(len(centers), self.size.items, 0)
+        at_centers = MlpRecommender(replace(network, user_vectors=stand_ins), self.heard.limit(0), self.catalog, size)
+        best = at_centers.recommend(stand_ins, length).groupBy("item_id")
+        shortlists = materialize(best.agg(F.collect_list("user_id").alias("groups")), "shortlists")
+
+        size = self.size._replace(items=min(length, self.size.items))
+        narrowed = _Shortlisted(network, self.heard, shortlists, size, centers)
+        lists = materialize(narrowed.recommend(users, top_k), "lists")
+        filled = lists.where(F.col("rank") == top_k).select("user_id")
+        others, count = materialize_counted(users.join(filled, "user_id", "left_anti"), "unfilled")
+        return lists.join(filled, "user_id").union(self.recommend(others, top_k)) if count else lists
 
-    def _shortlist(self, users: DataFrame, top_k: int, recall: float, seed: int) -> tuple[DataFrame, int]:
-        """The items on the longer exact lists of sampled users, and their number.
 
-        A sampled user's top-k item that is on nobody else's list would have been missed without
-        that user. The sample grows until the share of such items is within 1 - `recall`; if tastes
-        differ too much for that, the whole catalog stays on offer.
-        """
-        with_vector = users.join(self.network.user_vectors, "user_id", "left_semi")
-        for probes in _PROBES:
-            sample = with_vector.orderBy(ticket(seed, "probe", "user_id"), "user_id").limit(probes)
-            lists = self.recommend(sample, top_k * _PROBE_DEPTH)
-            votes = lists.groupBy("item_id").agg(
-                F.count("*").alias("lists"), F.count_if(F.col("rank") <= top_k).alias("tops")
-            )
-            shortlist, counted = materialize_measured(
-                votes,
-                "shortlist",
-                items=F.count("*"),
-                missed=F.try_divide(F.count_if((F.col("lists") == 1) & (F.col("tops") == 1)), F.sum("tops")),
-            )
-            if (counted["missed"] or 0) <= 1 - recall or probes >= self.size.users:
-                log.info("shortlisted %d of about %d items from %d users", counted["items"], self.size.items, probes)
-                return shortlist.select("item_id"), counted["items"]
-        return materialize_counted(self.catalog, "shortlist")
+@dataclass(frozen=True)
+class _Shortlisted(MlpRecommender):
+    """Offers a user only those items of the catalog whose `groups` name the user's nearest center."""
+
+    centers: np.ndarray
+
+    def _sweep(self, users: DataFrame) -> Sweep:
+        sweep = super()._sweep(users)
+        return sweep._replace(bands=partial(_bands_by_group, sweep.bands, self.centers))
+
+
+def network_ranker(candidates: Candidates) -> Callable[[Network], DataFrame]:
+    """Store and measure candidates once; the result gives any network's `user_id, rank` of the test items."""
+    if candidates.hot:
+        load = PairLoad.of_stored(*materialize_counted(candidates.rows, "candidates"))
+        return lambda network: candidates.test_ranks(lambda _: network.score(load))
+    lists, size = materialize_measured(candidates.lists(), "candidates", pairs=F.zeroifnull(F.sum(F.size("items"))))
+    return lambda network: network.rank_in_lists(lists, pair_tasks(lists.sparkSession, size["pairs"]))
+
+
+def _bands_by_group(bands: Callable, centers: np.ndarray, panel: int, users: pa.Table, rows: pa.Table) -> Iterator[Band]:
+    nearest = clusters.nearest(columns.matrix(users["vec"], centers.shape[1]), centers)
+    barred = rows.filter(rows["user_id"].is_valid())
+    items, groups = columns.owners(rows["groups"]), columns.flat(rows["groups"])
+    for group in np.unique(nearest):
+        members = users.filter(nearest == group)
+        theirs = barred.filter(pc.is_in(barred["user_id"], members["user_id"]))
+        yield from bands(panel, members, pa.concat_tables([rows.take(items[groups == group]), theirs]))
 
 
 def _bands(layers: dense.Layers, width: int, _: int, users: pa.Table, rows: pa.Table) -> Iterator[Band]:
@@ -139,7 +149,7 @@ def _bands(layers: dense.Layers, width: int, _: int, users: pa.Table, rows: pa.T
     by_user, by_item = dense.first_sums(*(columns.matrix(table["vec"], width) for table in (users, items)), layers)
     known_users, known_items = columns.lengths(users["vec"]) > 0, columns.lengths(items["vec"]) > 0
     for band in sparse.portions(np.full(users.num_rows, items.num_rows)):
-        scores = np.stack([dense.finish(by_item + sums[:, None], layers) for sums in by_user.T[band]])
+        scores = dense.score_all_pairs(by_user[:, band], by_item, layers, 2 * BLOCK)
         scores *= known_users[band, None] & known_items
         own = slice(*np.searchsorted(barred_users, [band.start, band.stop]))
         scores[barred_users[own] - band.start, barred_items[own]] = LEFT_OUT

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from functools import partial, reduce
@@ -20,7 +20,7 @@ from earshot.kernels.optimizers import OPTIMIZERS
 from earshot.operators.evaluation import Candidates, summarize
 from earshot.operators.histories import Histories, build_histories
 from earshot.operators.interactions import PAIR, without_pairs
-from earshot.operators.mlp import MlpRecommender
+from earshot.operators.mlp import MlpRecommender, network_ranker
 from earshot.operators.network import Network
 from earshot.operators.training import Settings, Training
 from earshot.plans.evaluate import hold_out
@@ -33,30 +33,29 @@ log = logging.getLogger(__name__)
 
 _QUALITY = "users bigint, hr double, ndcg double"
 
+# Gives a network's figures in `_QUALITY`.
+Judge = Callable[[Network], dict]
 
-def _prepare(data: Dataset) -> tuple[Histories, Candidates]:
-    histories, candidates = concurrently(
+
+def _prepare(data: Dataset) -> tuple[Histories, Judge]:
+    histories, ranks_of = concurrently(
         data.train.sparkSession,
         partial(build_histories, data.train),
-        lambda: Candidates.of(data.test, data.negatives).stored(),
+        lambda: network_ranker(Candidates.of(data.test, data.negatives)),
     )
-    return histories, candidates
-
-
-def _quality(network: Network, candidates: Candidates) -> dict:
-    return summarize(candidates.test_ranks(network.score)).drop("recall").first().asDict()
+    return histories, lambda network: summarize(ranks_of(network)).drop("recall").first().asDict()
 
 
 def _report(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(rows) if rows else [], schema)
 
 
-def _monitor(training: Training, epochs: Iterable[int], candidates: Candidates) -> DataFrame:
+def _monitor(training: Training, epochs: Iterable[int], judge: Judge) -> DataFrame:
     """`epoch, users, hr, ndcg`. Each epoch is evaluated while the next one trains."""
 
     @inheritable_thread_target(training.spark)
     def evaluate(epoch: int) -> dict:
-        quality = _quality(training.network(epoch), candidates)
+        quality = judge(training.network(epoch))
         log.info("epoch %d: hit ratio %s, NDCG %s", epoch, quality["hr"], quality["ndcg"])
         return {"epoch": epoch, **quality}
 
@@ -86,9 +85,9 @@ def train(
     """
     if evaluate_every < 1:
         raise ValueError("the evaluation interval must be positive")
-    histories, candidates = _prepare(data)
+    histories, judge = _prepare(data)
     training = Training(histories, settings, run_folder)
-    quality = _monitor(training, (epoch for epoch in training.epochs() if epoch % evaluate_every == 0), candidates)
+    quality = _monitor(training, (epoch for epoch in training.epochs() if epoch % evaluate_every == 0), judge)
     if models_folder is not None:
         _save(training, models_folder)
     return training.losses().join(quality.drop("users"), "epoch", "left")
@@ -99,11 +98,11 @@ def train_held_out(data: Dataset, models_folder: str, settings: Settings = Setti
     spark = data.train.sparkSession
     data, _ = hold_out(data)
     leaks = data.test.select(*PAIR).intersect(data.train.select(*PAIR))
-    (histories, candidates), sound = concurrently(spark, partial(_prepare, data), leaks.isEmpty)
+    (histories, judge), sound = concurrently(spark, partial(_prepare, data), leaks.isEmpty)
     if not sound:
         raise RuntimeError("test pairs are left among the positives")
     training = Training(histories, settings)
-    evaluate = partial(_quality, training.run(), candidates)
+    evaluate = partial(judge, training.run())
     quality, _ = concurrently(spark, evaluate, partial(_save, training, models_folder))
     return _report(spark, [{"train_pairs": histories.pairs, **quality}], f"train_pairs bigint, {_QUALITY}")
 
@@ -125,12 +124,12 @@ def fine_tune(data: Dataset, start: Network, models_folder: str, settings: Setti
 
     Returns `epoch, users, items, hr, ndcg` from epoch 0, where `users` and `items` count vectors.
     """
-    histories, candidates = _prepare(data)
+    histories, judge = _prepare(data)
     training = Training(histories, settings, start=start)
     extended = training.network(0)
     quality, users, items = concurrently(
         training.spark,
-        partial(_monitor, training, chain([0], training.epochs()), candidates),
+        partial(_monitor, training, chain([0], training.epochs()), judge),
         extended.user_vectors.count,
         extended.song_vectors.count,
     )
@@ -141,11 +140,11 @@ def fine_tune(data: Dataset, start: Network, models_folder: str, settings: Setti
 
 def _train_each(data: Dataset, variants: Mapping[str, Settings]) -> dict[str, tuple[Training, dict]]:
     """Train and evaluate several settings side by side on the same histories and candidates."""
-    histories, candidates = _prepare(data)
+    histories, judge = _prepare(data)
 
     def run(settings: Settings) -> tuple[Training, dict]:
         training = Training(histories, settings)
-        return training, _quality(training.run(), candidates)
+        return training, judge(training.run())
 
     runs = concurrently(histories.spark, *(partial(run, settings) for settings in variants.values()))
     return dict(zip(variants, runs))

@@ -64,7 +64,7 @@ SELECT user_id, rank, item_id, score FROM ranked WHERE rank <= 10"""
 
 
 def approx_mlp_recommend(spark: SparkSession, folder: str) -> DataFrame:
-    """Nearly the network's best ten items for every user, scoring only a shortlist."""
+    """Nearly the network's best ten items for every user, scoring only the shortlist of their cluster."""
     train = read_table(spark, folder, "train_ratings")
     model = MlpRecommender.of(load_network(spark, folder), train)
-    return model.recommend_from_shortlist(train.select("user_id").distinct())
+    return model.recommend_from_shortlists(train.select("user_id").distinct())
