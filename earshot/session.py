@@ -20,10 +20,6 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Training repeats the same plans every epoch; their compiled code should stay cached.
     "spark.sql.codegen.cache.maxEntries": "5000",
-    # The streams remember every report id, which has to live on disk rather than on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 

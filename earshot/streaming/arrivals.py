@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +14,10 @@ from pyspark.sql.types import StructType
 from earshot.session import Limits, pieces
 from earshot.sources.storage import child, entries, is_complete, write_table
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STARTING = Lock()
+
 
 def read_arrivals(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 1_000
@@ -32,6 +39,19 @@ def first_deliveries(reports: DataFrame) -> DataFrame:
     return reports.dropDuplicates(["report_id"])
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Have the streams that start meanwhile keep their state in RocksDB, unless the session names another store."""
+    with _STARTING:
+        chosen = spark.conf.get(_STATE_STORE, None)
+        spark.conf.set(_STATE_STORE, chosen or _ROCKSDB)
+        try:
+            yield
+        finally:
+            if not chosen:
+                spark.conf.unset(_STATE_STORE)
+
+
 class StreamJob(ABC):
     """A stream whose micro-batches update tables in a folder.
 
@@ -60,14 +80,15 @@ class StreamJob(ABC):
             write_table(batch, path)
             self._apply(self.spark.read.schema(batch.schema).parquet(path), batch_id + 1)
 
-        return (
+        writer = (
             self._prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", child(self.folder, "checkpoint"))
             .trigger(**(trigger or {"availableNow": True}))
             .foreachBatch(handle)
-            .start()
         )
+        with _state_on_disk(stream.sparkSession):
+            return writer.start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived, and stop."""
