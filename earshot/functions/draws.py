@@ -7,9 +7,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from earshot.functions.arrays import indices
+
 
 def ticket(seed: int, purpose: str, *keys: Column | str) -> Column:
     """64 random bits per key. `purpose` keeps different draws on the same keys independent."""
@@ -35,3 +37,18 @@ def normal(bits: Column) -> Column:
     """A standard normal value, by the Box-Muller transform."""
     radius = F.sqrt(-2.0 * F.log(uniform(bits)))
     return radius * F.cos(2.0 * math.pi * uniform(F.xxhash64(bits)))
+
+
+def with_subset(rows: DataFrame, name: str, bits: Column, bound: Column, count: Column) -> DataFrame:
+    """Add an array of `count` different integers below `bound` (all, if fewer), drawn uniformly.
+
+    The first `count` different values of a run of independent draws are a uniform subset. Where a
+    run falls short, which needs a bound near the count, all the integers are shuffled.
+    """
+    count, run = F.least(count, bound).cast("int"), F.col(name)
+    # A run repeats itself about count^2 / (2 * bound) times; it is made longer by several times that.
+    spare = F.least(F.ceil(F.try_divide(4.0 * count * count, bound)), 2 * count) + 16
+    draws = F.transform(F.sequence(F.lit(1), spare + count), lambda attempt: below(F.xxhash64(bits, attempt), bound))
+    everything = F.transform(indices(bound), lambda value: F.struct(F.xxhash64(value, bits), value.alias("value")))
+    order = F.when(F.size(run) >= count, run).otherwise(F.sort_array(everything)["value"])
+    return rows.withColumn(name, F.array_distinct(draws)).withColumn(name, F.slice(order, 1, count))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.operators.skew import lookup, spread
+from earshot.operators.skew import HotKeys, lookup, spread
 
 
 def distinct_plays(plays: DataFrame) -> DataFrame:
@@ -24,7 +26,8 @@ def merge_metadata(plays: DataFrame, songs: DataFrame) -> DataFrame:
     A null song id matches a null song id, and a play without a match keeps null metadata. Both
     sides lose their repeats before the join, so the wide merged rows are never shuffled again.
     """
-    return lookup(distinct_plays(plays), song_variants(songs), "song_id", null_safe=True)
+    hot = partial(HotKeys.of, plays, "song_id")
+    return lookup(distinct_plays(plays), song_variants(songs), "song_id", null_safe=True, hot=hot)
 
 
 def merged_song_totals(plays: DataFrame, songs: DataFrame) -> DataFrame:
@@ -52,9 +55,9 @@ def match_audit(plays: DataFrame, songs: DataFrame) -> DataFrame:
 
 
 def first_song_rows(songs: DataFrame) -> DataFrame:
-    """One metadata row per song: the one with the lowest `line_no`, or the least if there is no such column."""
+    """One metadata row per song: the one with the lowest `line_no`."""
     details = F.struct(*(column for column in songs.columns if column not in ("song_id", "line_no")))
-    first = F.min_by(details, "line_no") if "line_no" in songs.columns else F.min(details)
+    first = F.min_by(details, "line_no")
     per_song = songs.where(F.isnotnull("song_id")).groupBy("song_id")
     return per_song.agg(first.alias("row")).select("song_id", "row.*")
 

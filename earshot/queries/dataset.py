@@ -12,7 +12,7 @@ from earshot.operators.metadata import with_songs
 from earshot.plans.evaluate import report_alignment
 from earshot.plans.recommend import report_unindexed
 from earshot.queries import shared_sql as sql
-from earshot.sources.rating_files import negative_lists, read_dataset
+from earshot.sources.rating_files import read_dataset
 from earshot.sources.tables import read_table, read_tables
 
 
@@ -100,8 +100,7 @@ def draw_test_items(spark: SparkSession, folder: str) -> DataFrame:
 
 def draw_test_negatives(spark: SparkSession, folder: str) -> DataFrame:
     """Up to 99 different unheard items per user, for the test item to be ranked against."""
-    histories = build_histories(_train(spark, folder))
-    return negatives.negative_summary(histories, negative_lists(negatives.draw_test_negatives(histories)))
+    return negatives.draw_negative_lists(build_histories(_train(spark, folder)))
 
 
 def training_instances(spark: SparkSession, folder: str) -> DataFrame:

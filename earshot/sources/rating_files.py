@@ -43,18 +43,27 @@ def read_dataset(spark: SparkSession, folder: str) -> Dataset:
     return Dataset(*read_tables(spark, folder, "train_ratings", "test_ratings", "test_negatives"))
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The `file_name` and `line` of every line of the three files; each may be a folder of parts."""
+def read_lines(spark: SparkSession, folder: str, numbered: bool = False) -> DataFrame:
+    """The `file_name` and `line` of every line of the three files; each may be a folder of parts.
+
+    With `numbered`, also the line's position in its file as `line_no`, from 1.
+    """
     for name in RATING_FILES:
         if not exists(spark, child(folder, name)):
             raise FileNotFoundError(f"{name} is missing from {folder}")
-    files = (
-        spark.read.text(child(folder, name), lineSep="\n").select(
-            F.lit(name).alias("file_name"), F.col("value").alias("line")
-        )
-        for name in RATING_FILES
-    )
-    return reduce(DataFrame.union, files)
+
+    def read(name: str) -> DataFrame:
+        path, file_name = child(folder, name), F.lit(name).alias("file_name")
+        if numbered:
+            return numbered_lines(spark, path).select(file_name, "line_no", "line")
+        return spark.read.text(path, lineSep="\n").select(file_name, F.col("value").alias("line"))
+
+    return reduce(DataFrame.union, concurrently(spark, *(partial(read, name) for name in RATING_FILES)))
+
+
+def stripped_line() -> Column:
+    """The `line` without the white space around it."""
+    return F.btrim("line", F.lit(" \t\r"))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -62,7 +71,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     A rating line is good if its first two fields are ids; a negatives line if all its fields are.
     """
-    text = F.btrim("line", F.lit(" \t\r"))
+    text = stripped_line()
     is_list = F.col("file_name") == NEGATIVE_FILE
     fields, good = F.col("_fields"), F.col("good")
     checked = lines.withColumns(
@@ -136,6 +145,8 @@ def write_rating_files(train: DataFrame, test: DataFrame, lists: DataFrame, fold
     write_files(files, folder)
 
 
-def restore_rating_files(lines: DataFrame, folder: str) -> None:
-    """Write archived `file_name, line` rows back out as the three files, in no particular line order."""
-    write_files({name: lines.where(F.col("file_name") == name).select("line") for name in RATING_FILES}, folder)
+def restore_rating_files(lines: DataFrame, folder: str, in_order: bool = False) -> None:
+    """Write archived `file_name, line_no, line` rows back out as the three files, if asked `in_order`."""
+    files = {name: lines.where(F.col("file_name") == name) for name in RATING_FILES}
+    ordered = {name: own.orderBy("line_no") if in_order else own for name, own in files.items()}
+    write_files({name: own.select("line") for name, own in ordered.items()}, folder)

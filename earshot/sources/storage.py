@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSe
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 
 
 def child(folder: str, *names: str) -> str:
@@ -42,6 +43,13 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def has_file_to_split(spark: SparkSession, path: str) -> bool:
+    """Whether the file at `path`, or one in the folder there, is larger than the session lets one task read."""
+    file_system, location = _locate(spark, path)
+    most = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(_SPLIT_SETTING))
+    return file_system.exists(location) and any(status.getLen() > most for status in file_system.listStatus(location))
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to `path` ran to its end."""
     return exists(spark, child(path, "_SUCCESS"))

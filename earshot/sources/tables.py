@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from earshot.sources.storage import child
 
@@ -30,8 +31,17 @@ SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Scan `<folder>/<name>.parquet` with the table's declared schema."""
+def read_table(spark: SparkSession, folder: str, name: str, exact_types: bool = False) -> DataFrame:
+    """Scan `<folder>/<name>.parquet` with the table's declared schema.
+
+    A missing column, which Spark would read as nulls, raises ValueError. With `exact_types` so does a
+    column of another type; otherwise Spark widens it or fails when it is read.
+    """
+    for column, stored in schema_mismatches(spark, folder, name).items():
+        if stored is None:
+            raise ValueError(f"{name} in {folder} lacks the column {column}")
+        if exact_types:
+            raise ValueError(f"{name} in {folder} holds the column {column} as {stored}")
     return spark.read.schema(SCHEMAS[name]).parquet(child(folder, f"{name}.parquet"))
 
 
@@ -43,5 +53,5 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 def schema_mismatches(spark: SparkSession, folder: str, name: str) -> dict[str, str | None]:
     """The declared columns that a stored table lacks (None) or holds as another type (that type)."""
     stored = dict(spark.read.parquet(child(folder, f"{name}.parquet")).dtypes)
-    declared = read_table(spark, folder, name).dtypes
+    declared = ((field.name, field.dataType.simpleString()) for field in StructType.fromDDL(SCHEMAS[name]))
     return {column: stored.get(column) for column, kind in declared if stored.get(column) != kind}

@@ -1,14 +1,22 @@
 """The physical plans keep the properties that the jobs rely on at scale."""
 
 import re
+from collections import Counter
+from pathlib import Path
 
 import pytest
 
 from earshot.operators.histories import build_histories
+from earshot.operators.itemcf import ItemCF
 from earshot.operators.negatives import draw_epochs
 from earshot.operators.skew import lookup
+from earshot.operators.training import Settings
+from earshot.plans import train
 from earshot.queries import dataset, exports, filtering, saved_network
-from tests.support import ratings_of
+from earshot.sources.keyed_table import KeyedTable
+from earshot.sources.rating_files import read_dataset
+from earshot.sources.storage import scratch_path
+from tests.support import ratings_of, rows
 
 
 @pytest.fixture
@@ -51,3 +59,42 @@ def test_one_epoch_is_selected_before_anything_is_drawn(spark, plan_of):
     plan = plan_of(draw_epochs(histories, range(1, 21)).where("epoch = 3"))
     details = plan[plan.index("\n(1) ") :]
     assert details.rindex(") Filter") < min(details.index("xxhash64"), details.index(") ArrowEvalPython"))
+
+
+def test_a_few_keys_are_looked_up_in_their_own_buckets(spark, tmp_path, plan_of):
+    table = KeyedTable(spark, str(tmp_path), "id bigint", ("id",))
+    table.upsert(0, spark.range(1_000))
+    found = table.matching(spark.range(7, 8))
+    assert re.search(r"PartitionFilters: \[.*bucket#\d+ = \d", plan_of(found))
+    assert rows(found) == [(7,)]
+
+
+def test_tile_inputs_grow_with_heard_pairs_and_not_with_users_times_collectors(spark):
+    session = spark.newSession()
+    session.conf.set("spark.earshot.paired_items", "4")
+
+    def measure(collectors):
+        heard = {user: [0, 1 + user % 150] for user in range(2_000)} | {-n - 1: list(range(150)) for n in range(collectors)}
+        model = ItemCF.fit(ratings_of(session, heard))
+        sweep = model._sweep(model.histories.sizes())
+        assert model.histories.collected == 150 * collectors
+        return (sweep.users.count() + sweep.items.count()) / model.histories.pairs
+
+    assert measure(100) <= measure(1)
+
+
+def test_large_intermediate_tables_are_not_copied_for_lookups(spark, small_warehouse):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    scratch = Path(scratch_path(session, "any")).parent
+
+    def written_by(job):
+        before = set(scratch.glob("*"))
+        job()
+        return Counter(path.name.rpartition("-")[0] for path in set(scratch.glob("*")) - before)
+
+    similarity = written_by(lambda: filtering.item_similarity(session, small_warehouse))
+    assert (similarity["similarity"], similarity["lookup"]) == (1, 0)
+    training = written_by(lambda: train.train(read_dataset(session, small_warehouse), None, Settings(epochs=2)))
+    assert (training["candidates"], training["pairs"], training["lookup"]) == (1, 1, 0)
+    assert written_by(lambda: exports.prepare_model_files(session, small_warehouse))["lookup"] == 0

@@ -39,7 +39,9 @@ def test_long_histories_are_split_into_bounded_segments(tight_spark):
 
 
 def test_test_negatives_are_different_unheard_items(histories):
-    lists = negatives.negative_summary(histories, negative_lists(negatives.draw_test_negatives(histories))).collect()
+    lists = negatives.draw_negative_lists(histories).collect()
+    regrouped = rows(negative_lists(negatives.draw_test_negatives(histories)))
+    assert sorted((row.user_id, row.negatives) for row in lists if row.negatives) == regrouped
     assert {row.user_id for row in lists} == set(HEARD)
     for row in lists:
         unheard = set(CATALOG) - set(HEARD[row.user_id])

@@ -1,5 +1,6 @@
 """What is written is read back unchanged, and what is broken is refused."""
 
+import csv
 from pathlib import Path
 
 import pytest
@@ -12,6 +13,7 @@ from earshot.sources import rating_files, storage
 from earshot.sources.csv_files import read_csv, write_csv
 from earshot.sources.keyed_table import KeyedTable
 from earshot.sources.tables import PLAYS, SCHEMAS, read_table, read_tables, schema_mismatches
+from earshot.sources.text_lines import numbered_lines
 from earshot.sources.weights import WEIGHT_TABLES, load_network, save_network
 from tests.support import ratings_of, rows
 from tests.warehouses import ODD_TEXTS
@@ -26,8 +28,34 @@ def test_any_text_survives_csv_in_any_column(spark, tmp_path):
 def test_csv_with_windows_line_ends_is_read(spark, tmp_path):
     path = tmp_path / "plays.csv"
     path.write_bytes(b"user_id,song_id,listen_count\r\nu,s,1\r\n,NA,\r\n")
-    for multiline in (True, False):
-        assert rows(read_csv(spark, str(path), PLAYS, multiline)) == [(None, "NA", None), ("u", "s", 1)]
+    assert rows(read_csv(spark, str(path), PLAYS)) == [(None, "NA", None), ("u", "s", 1)]
+
+
+@pytest.fixture(scope="module")
+def splitting(spark):
+    """A session that cuts files into splits of a few lines."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    return session
+
+
+@pytest.mark.parametrize("titles", [["plain", 'a "b", c'], [*ODD_TEXTS, "\n", 'x\r\n\n"y"\n', "line\n" * 900]])
+def test_one_large_csv_is_read_by_several_tasks(splitting, tmp_path, titles):
+    records = [(f"song {n}", title, n) for n, title in enumerate(titles + ["filler"] * 300 + titles)]
+    with open(tmp_path / "songs.csv", "w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows([("song_id", "title", "year"), *records])
+    read = read_csv(splitting, str(tmp_path / "songs.csv"), "song_id string, title string, year int", ordered=True)
+    assert [tuple(row)[:3] for row in read.orderBy("line_no").collect()] == records
+    assert read.select(F.spark_partition_id()).distinct().count() > 1
+    with pytest.raises(Exception, match="songs.csv"):
+        read_csv(splitting, str(tmp_path / "songs.csv"), "title string, song_id string, year int").collect()
+
+
+def test_lines_are_numbered_through_splits_and_parts(splitting, tmp_path):
+    lines = ["" if n % 7 == 0 else f"line {n}" for n in range(1, 1_501)]
+    for name, part in {"part-99999": lines[:900], "part-100000": [], "part-100001": lines[900:]}.items():
+        (tmp_path / name).write_text("".join(f"{line}\n" for line in part))
+    assert rows(numbered_lines(splitting, str(tmp_path)).select("line_no", "line")) == list(enumerate(lines, 1))
 
 
 # Both files are corrupted on purpose: swapped columns, and a count that is no number.
@@ -76,6 +104,12 @@ def test_stored_tables_are_compared_with_their_declared_schema(spark, small_ware
     assert not any(schema_mismatches(spark, small_warehouse, name) for name in SCHEMAS)
     spark.sql("SELECT 'u' AS user_id, 1.5D AS listen_count").write.parquet(f"{tmp_path}/plays.parquet")
     assert schema_mismatches(spark, str(tmp_path), "plays") == {"song_id": None, "listen_count": "double"}
+    with pytest.raises(ValueError, match="lacks the column song_id"):
+        read_table(spark, str(tmp_path), "plays")
+    spark.sql("SELECT 'f' AS file_name, 1 AS line_no, '' AS line").write.parquet(f"{tmp_path}/file_lines.parquet")
+    assert rows(read_table(spark, str(tmp_path), "file_lines")) == [("f", 1, "")]
+    with pytest.raises(ValueError, match="line_no as int"):
+        read_table(spark, str(tmp_path), "file_lines", exact_types=True)
 
 
 def test_decoding_undoes_encoding(spark, odd_warehouse):
