@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from earshot import defaults
 from earshot.kernels.optimizers import OPTIMIZERS
@@ -16,8 +17,8 @@ from earshot.operators.metadata import with_songs
 from earshot.operators.training import Settings
 from earshot.plans import evaluate, load, prepare, preprocess, recommend, train
 from earshot.session import build_session
-from earshot.sources.csv_files import read_csv
-from earshot.sources.storage import child
+from earshot.sources.rating_files import read_lines
+from earshot.sources.storage import materialize, scratch_path
 from earshot.sources.tables import PLAYS, SONG_DETAILS
 from earshot.sources.weights import load_network
 
@@ -27,16 +28,19 @@ SHOWN_ROWS = 50
 Job = Callable[[SparkSession, argparse.Namespace], Sequence[DataFrame]]
 
 
+def _one_row(spark: SparkSession, figures: dict) -> DataFrame:
+    return spark.range(1).select(*(F.lit(value).alias(name) for name, value in figures.items()))
+
+
 def _song_tables(spark: SparkSession, options: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
-    merged = read_csv(spark, child(options.data, preprocess.MERGED_FILE), f"{PLAYS}, {options.details}")
-    return prepare.read_mappings(spark, options.data).song_index(), merged.select("song_id", "title", "artist_name")
+    return prepare.read_mappings(spark, options.data).song_index(), preprocess.read_titles(spark, options.data)
 
 
 def _preprocess(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
-    """Merge plays.csv with songs.csv into merged.csv and sample.csv."""
+    """Merge plays.csv with songs.csv into merged.csv, sample.csv and a table of titles."""
     songs = f"song_id string, {options.details}"
     folders = (options.exports, options.data)
-    done = preprocess.preprocess(spark, *folders, options.sample, options.seed, songs, options.multiline)
+    done = preprocess.preprocess(spark, *folders, options.sample, options.seed, songs)
     return [done.sample.limit(defaults.CHART_LENGTH)]
 
 
@@ -53,9 +57,12 @@ def _prepare(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame
 
 
 def _check(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
-    """Show the shape of the rating files, their bad lines, unmatched users and unsound lists."""
-    data, quarantine, shape = load.load_dataset(spark, options.data)
-    return [shape, quarantine, checks.unaligned_users(data.test, data.negatives), checks.unsound_lists(data)]
+    """Show the shape of the rating files, their column types, faulty lines, unmatched users and unsound lists."""
+    data, quarantine, shape, repeated = load.load_dataset(spark, options.data)
+    lines = read_lines(spark, options.data, numbered=True)
+    faults, line_counts = load.verify(lines, options.negatives)
+    by_line = [_one_row(spark, line_counts), checks.column_types(lines), quarantine, faults]
+    return [shape, *by_line, repeated, checks.unaligned_users(data.test, data.negatives), checks.unsound_lists(data)]
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
@@ -66,11 +73,10 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
 
 
 def _evaluate(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
-    """Evaluate the network given by --weights, or else collaborative filtering."""
-    data = load.load_dataset(spark, options.data).data
-    if options.weights is None:
-        return [evaluate.evaluate_itemcf(data, options.top_k)]
-    return [evaluate.evaluate_network(load_network(spark, options.weights), data.test, data.negatives, options.top_k)]
+    """Evaluate the network given by --weights, or else collaborative filtering, line by line."""
+    model = {"fit": lambda _: load_network(spark, options.weights).score} if options.weights else {}
+    report_folder = options.report or scratch_path(spark, "report")
+    return [_one_row(spark, evaluate.evaluate_files(spark, options.data, report_folder, options.top_k, **model).metrics)]
 
 
 def _inspect(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
@@ -90,15 +96,19 @@ def _preview(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame
 
 
 def _recommend(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
-    """Write titled recommendations as CSV: for everyone, for --users, or for --pick random moderate users."""
+    """Write titled recommendations as CSV: for everyone, or for --users or --pick random ones, beside their histories."""
     ratings = load.load_dataset(spark, options.data).data.train
     users = None
     if options.users:
         users = spark.createDataFrame([(user,) for user in options.users], "user_id bigint")
     elif options.pick:
-        users = sampling.sample_users(ratings, options.pick, options.seed)
-    inputs = (ratings, *_song_tables(spark, options), options.weights)
-    return [recommend.recommend_songs(*inputs, options.output, choice=options.model, top_k=options.top_k, users=users)]
+        users = materialize(sampling.sample_users(ratings, options.pick, options.seed), "picked")
+    tables, choices = _song_tables(spark, options), {"choice": options.model, "top_k": options.top_k, "users": users}
+    written = recommend.recommend_songs(ratings, *tables, options.weights, options.output, **choices)
+    if users is None:
+        return [written]
+    shown = sampling.sample_histories(ratings.join(users, "user_id", "left_semi"), options.history_limit, options.seed)
+    return [with_songs(shown.drop("turn"), *tables).orderBy("user_id", "place"), written]
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -110,10 +120,10 @@ def _parser() -> argparse.ArgumentParser:
         "weights": {"help": "model folder"},
         "output": {"help": "output folder; a bare name goes under ./recommendations"},
         "--weights": {"help": "model folder"},
+        "--report": {"help": "folder for the rank of every test line and the lines set aside"},
         "--models": {"help": "folder in which the model is saved"},
         "--run-folder": {"help": "folder that keeps every epoch, to resume from"},
         "--details": {"default": SONG_DETAILS, "help": "columns of songs.csv after song_id"},
-        "--multiline": {"action": "store_true", "help": "ids in plays.csv may hold line breaks"},
         "--holdout": {"action": "store_true", "help": "remove the test pairs from train"},
         "--sample": {"type": int, "default": defaults.SAMPLE_ROWS},
         "--seed": {"type": int, "default": defaults.SEED},
@@ -128,6 +138,8 @@ def _parser() -> argparse.ArgumentParser:
         "--penalties": {"type": float, "nargs": "+", "default": Settings.penalties},
         "--learning-rate": {"type": float, "default": Settings.learning_rate},
         "--optimizer": {"type": str.lower, "choices": OPTIMIZERS, "default": Settings.optimizer},
+        "--shard-instances": {"type": int, "default": Settings.shard_instances},
+        "--averaging-rounds": {"type": int, "default": Settings.averaging_rounds},
         "--evaluate-every": {"type": int, "default": 1},
         "--negatives": {"type": int},
     }
@@ -138,20 +150,20 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(name, **arguments[name])
         command.set_defaults(job=job, **preset)
 
-    add(_preprocess, "exports data --sample --seed --details --multiline")
+    add(_preprocess, "exports data --sample --seed --details")
     add(_analyze, "data --details")
     add(_prepare, "data --negatives --seed --holdout --details", negatives=defaults.TEST_NEGATIVES)
-    add(_check, "data")
+    add(_check, "data --negatives", negatives=defaults.TEST_NEGATIVES)
     add(
         _train,
         "data --models --epochs --batch-size --layers --penalties --negatives --learning-rate --optimizer --seed "
-        "--evaluate-every --run-folder",
+        "--shard-instances --averaging-rounds --evaluate-every --run-folder",
         negatives=defaults.TRAIN_NEGATIVES,
     )
-    add(_evaluate, "data --weights --top-k")
+    add(_evaluate, "data --weights --top-k --report")
     add(_inspect, "weights")
-    add(_preview, "data --users --history-limit --seed --details")
-    add(_recommend, "data output --model --weights --top-k --users --pick --seed --details")
+    add(_preview, "data --users --history-limit --seed")
+    add(_recommend, "data output --model --weights --top-k --users --pick --history-limit --seed")
     return parser
 
 

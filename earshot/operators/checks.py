@@ -10,7 +10,16 @@ from pyspark.sql import functions as F
 from earshot.defaults import TEST_NEGATIVES
 from earshot.operators.interactions import PAIR, weighted_pairs
 from earshot.operators.skew import lookup
-from earshot.sources.rating_files import NEGATIVE_FILE, TEST_FILE, Dataset, good_lines
+from earshot.sources.rating_files import NEGATIVE_FILE, TEST_FILE, TRAIN_FILE, Dataset, good_lines, stripped_line
+
+# The declared columns of the rating files. The timestamp is optional, and `negatives` takes all further fields.
+FILE_COLUMNS = {
+    TRAIN_FILE: ("user_id", "song_id", "rating", "timestamp"),
+    TEST_FILE: ("user_id", "song_id"),
+    NEGATIVE_FILE: ("user_id", "negatives"),
+}
+
+_INTEGER = "-?[0-9]{1,18}"
 
 
 def faulty_lines(parsed: DataFrame, expected: int = TEST_NEGATIVES) -> DataFrame:
@@ -33,6 +42,37 @@ def faulty_lines(parsed: DataFrame, expected: int = TEST_NEGATIVES) -> DataFrame
     return malformed.union(partners.where(F.isnotnull("problem")))
 
 
+def column_types(lines: DataFrame) -> DataFrame:
+    """For each of the `FILE_COLUMNS` among `file_name, line` rows, what its fields hold and whether that fits.
+
+    Columns: `file_name, column_name`, the counts `missing, integers, decimals, texts`, the widest
+    `found_type`, and `fits`, which is true if all required fields are there and are integers.
+    """
+    file_name, field = F.col("file_name"), F.col("field")
+    layouts = F.create_map(*(F.lit(part) for name, names in FILE_COLUMNS.items() for part in (name, list(names))))
+    names, is_list = layouts[file_name], file_name == NEGATIVE_FILE
+    padded = F.split(F.concat(stripped_line(), F.repeat(F.lit("\t"), F.size(names))), "\t")
+    own = F.when(is_list, F.split(stripped_line(), "\t")).otherwise(F.slice(padded, 1, F.size(names)))
+    filled = lines.where(file_name.isin(*FILE_COLUMNS) & (stripped_line() != ""))
+    kind = (
+        F.when(field == "", "missing")
+        .when(field.rlike(rf"\A{_INTEGER}\z"), "integers")
+        .when(field.rlike(rf"\A{_INTEGER}\.[0-9]+\z"), "decimals")
+        .otherwise("texts")
+    )
+    column_name = names[F.least("place", F.size(names) - 1)].alias("column_name")
+    fields = filled.select(file_name, F.posexplode(own).alias("place", "field"))
+    declared = lines.sparkSession.tvf.explode(layouts).select("key", F.explode("value"), F.lit(None))
+    kinds = fields.select(file_name, column_name, kind.alias("kind")).union(declared).groupBy("file_name", "column_name")
+    counts = kinds.agg(*(F.count_if(F.col("kind") == k).alias(k) for k in ("missing", "integers", "decimals", "texts")))
+    return counts.selectExpr(
+        "*",
+        "CASE WHEN texts > 0 THEN 'string' WHEN decimals > 0 THEN 'double' WHEN integers > 0 THEN 'bigint' "
+        "ELSE 'empty' END AS found_type",
+        "decimals = 0 AND texts = 0 AND (missing = 0 OR column_name = 'timestamp') AS fits",
+    )
+
+
 def unaligned_users(test: DataFrame, negatives: DataFrame) -> DataFrame:
     """`user_id, problem, test_item, negatives` for users with a test item but no list, or the reverse."""
     lists = negatives.groupBy("user_id").count()

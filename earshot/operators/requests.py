@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.defaults import HISTORY_LIMIT, MODEL_CHOICES, SEED, TOP_K
-from earshot.functions.arrays import ordered_list
-from earshot.functions.draws import below, ticket
-from earshot.operators.interactions import users_in_range
+from earshot.functions.arrays import indices, ordered_list
+from earshot.functions.draws import below, ticket, with_subset
+from earshot.operators.interactions import heard_items, users_in_range
 from earshot.operators.numbering import number_rows
 from earshot.operators.recommender import Recommender
-from earshot.operators.sampling import sample_histories
 from earshot.operators.skew import lookup
-from earshot.sources.storage import materialize, materialize_measured
+from earshot.sources.storage import materialize
 
 
 def with_defaults(requests: DataFrame) -> DataFrame:
@@ -52,18 +51,28 @@ def resolve(requests: DataFrame, ratings: DataFrame, seed: int = SEED) -> DataFr
     return lookup(checked, numbered, "choice", rescan=True).drop("choice")
 
 
-def shown_histories(resolved: DataFrame, ratings: DataFrame, seed: int = SEED) -> DataFrame:
-    """`request_id, user_id, history_size, item_id`: up to `history_limit` random heard items per valid request."""
+def accepted(resolved: DataFrame) -> DataFrame:
+    """The valid requests with their named or `picked` user as `user_id`."""
     valid = resolved.where(F.col("status").isin("named", "picked"))
-    asking, asked = materialize_measured(
-        valid.select("request_id", F.coalesce("user_id", "picked_user").alias("user_id"), "history_limit"),
-        "requests",
-        most=F.coalesce(F.max("history_limit"), F.lit(0)),
-    )
-    theirs = lookup(ratings, asking.select("user_id").distinct(), "user_id", "left_semi")
-    drawn = materialize(sample_histories(theirs, asked["most"], seed), "histories")
-    shown = lookup(asking, drawn, "user_id", "inner", rescan=True).where(F.col("turn") <= F.col("history_limit"))
-    return shown.select("request_id", "user_id", "history_size", "item_id")
+    user, picked = F.coalesce("user_id", "picked_user").alias("user_id"), (F.col("status") == "picked").alias("picked")
+    return valid.select("request_id", picked, user, "model", "top_k", "history_limit")
+
+
+def shown_histories(asking: DataFrame, ratings: DataFrame, seed: int = SEED) -> DataFrame:
+    """`request_id, user_id, history_size, item_id`: up to `history_limit` heard items per stored, accepted request.
+
+    Each request draws its own places in the user's history and fetches only those, so neither a long
+    history nor another request's high limit adds to its cost.
+    """
+    theirs = lookup(ratings, asking.select("user_id").distinct(), "user_id", "left_semi", rescan=True)
+    heard = materialize(heard_items(theirs).select("user_id", "place", "item_id"), "histories")
+    sizes = materialize(heard.groupBy("user_id").agg(F.count("*").alias("history_size")), "sizes")
+    sized = lookup(asking, sizes, "user_id", "inner", rescan=True)
+    bits = ticket(seed, "history", "request_id")
+    drawn = with_subset(sized, "places", bits, F.col("history_size"), F.col("history_limit"))
+    places = drawn.select("request_id", "user_id", "history_size", F.explode_outer("places").alias("place")).dropna()
+    shown = lookup(places.withColumn("place", F.col("place") + 1), heard, ["user_id", "place"], "inner", rescan=True)
+    return shown.drop("place")
 
 
 def _reason() -> Column:
@@ -87,10 +96,11 @@ def orders(requests: DataFrame) -> DataFrame:
     return valid.select("request_id", "user_id", "top_k", F.explode(choices[F.col("model")]).alias("model"))
 
 
-def answer(requests: DataFrame, models: Iterable[Recommender]) -> DataFrame:
+def answer(requests: DataFrame, models: Sequence[Recommender]) -> DataFrame:
     """`request_id, model, rank, user_id, item_id, score` for every answerable request.
 
     However often a user asks, each model ranks for them once, as deep as their longest request.
+    A request then fetches just its own ranks.
     """
     wanted = orders(requests)
 
@@ -99,11 +109,13 @@ def answer(requests: DataFrame, models: Iterable[Recommender]) -> DataFrame:
         return model.recommend(users, F.col("top_k")).withColumn("model", F.lit(model.name))
 
     ranked = materialize(reduce(DataFrame.union, map(lists, models)), "lists")
-    answers = lookup(wanted, ranked, ["user_id", "model"], "inner", rescan=True).where(F.col("rank") <= F.col("top_k"))
+    depth = F.least("top_k", F.lit(max(model.size.items for model in models)))
+    places = wanted.withColumn("rank", F.explode(indices(depth))).withColumn("rank", F.col("rank") + 1)
+    answers = lookup(places, ranked, ["user_id", "model", "rank"], "inner", rescan=True)
     return answers.select("request_id", "model", "rank", "user_id", "item_id", "score")
 
 
-def answer_lists(requests: DataFrame, models: Iterable[Recommender]) -> DataFrame:
+def answer_lists(requests: DataFrame, models: Sequence[Recommender]) -> DataFrame:
     """`request_id, model, items`: each answer as one list, best first; empty if the user has heard everything."""
     items = ordered_list("item_id", by="rank")
     lists = answer(requests, models).groupBy("request_id", "model").agg(items.alias("items"))

@@ -12,21 +12,37 @@ from pyspark.sql import functions as F
 from earshot.defaults import TEST_NEGATIVES
 from earshot.operators.checks import faulty_lines
 from earshot.operators.interactions import PAIR
+from earshot.operators.skew import lookup
 from earshot.plans.prepare import count_lines
 from earshot.session import concurrently
 from earshot.sources import rating_files
 from earshot.sources.rating_files import NEGATIVE_FILE, RATING_FILES, TEST_FILE, TRAIN_FILE, Dataset
-from earshot.sources.storage import child, materialize, scratch_path, write_measured
+from earshot.sources.storage import child, materialize, materialize_counted, scratch_path, write_measured
 
 log = logging.getLogger(__name__)
 
 
 class Loaded(NamedTuple):
-    """A loaded data folder: its typed tables, the lines that were set aside, and one row about its shape."""
+    """A loaded data folder.
+
+    Attributes:
+        quarantine: the lines that could not be parsed.
+        shape: one row about all parsed lines.
+        repeated: the users with several test lines or several lists. `data` has one of each per user,
+            so it leaves theirs out; `plans.evaluate.evaluate_files` judges them line by line.
+    """
 
     data: Dataset
     quarantine: DataFrame
     shape: DataFrame
+    repeated: DataFrame
+
+
+class Verified(NamedTuple):
+    """The faulty lines of the rating files, and the number of lines in each file."""
+
+    faults: DataFrame
+    line_counts: dict[str, int]
 
 
 def quarantine_bad_lines(parsed: DataFrame, folder: str) -> DataFrame:
@@ -45,16 +61,24 @@ def load_dataset(spark: SparkSession, folder: str, report_folder: str | None = N
     """
     parsed = rating_files.parse_lines(rating_files.read_lines(spark, folder))
     parsed = materialize(parsed.withColumn("line", F.when(~F.col("good"), F.col("line"))), "lines")
-    quarantine, shape = concurrently(
+    is_tested = F.col("good") & (F.col("file_name") != TRAIN_FILE)
+    several = parsed.where(is_tested).groupBy("file_name", "user_id").count().where("count > 1")
+    quarantine, shape, (repeated, repeats) = concurrently(
         spark,
         partial(quarantine_bad_lines, parsed, report_folder or scratch_path(spark, "report")),
         partial(materialize, _shape(parsed), "shape"),
+        partial(materialize_counted, several.select("user_id").distinct(), "repeated"),
     )
     figures = shape.first()
     log.info("loaded %s: %s", folder, figures.asDict())
     if not figures.aligned:
         log.warning("%d test lines but %d lines of negatives", figures.test_lines, figures.negative_lines)
-    return Loaded(rating_files.to_dataset(parsed), quarantine, shape)
+    data = rating_files.to_dataset(parsed)
+    if repeats:
+        log.warning("%d users have several test lines or lists and are not tested", repeats)
+        single = lookup(parsed.where(is_tested), repeated, "user_id", "left_anti", rescan=True)
+        data = rating_files.to_dataset(single)._replace(train=data.train)
+    return Loaded(data, quarantine, shape, repeated)
 
 
 def _shape(parsed: DataFrame) -> DataFrame:
@@ -86,8 +110,7 @@ def usable_lines(lines: DataFrame, file_name: str, report_folder: str) -> DataFr
     return rating_files.good_lines(parsed, file_name)
 
 
-def verify(lines: DataFrame, negatives: int = TEST_NEGATIVES) -> DataFrame:
-    """Log the lengths of the rating files among `file_name, line_no, line` rows, and return their faulty lines."""
+def verify(lines: DataFrame, negatives: int = TEST_NEGATIVES) -> Verified:
+    """Check the rating files among `file_name, line_no, line` rows, archived or read with their numbers."""
     lines = lines.where(F.col("file_name").isin(*RATING_FILES))
-    count_lines(lines)
-    return faulty_lines(rating_files.parse_lines(lines), negatives)
+    return Verified(faulty_lines(rating_files.parse_lines(lines), negatives), count_lines(lines))

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import logging
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.defaults import ITEMCF, MLP, MODEL_CHOICES, TOP_K
+from earshot.defaults import ITEMCF, MLP, MODEL_CHOICES, SEED, TOP_K
 from earshot.operators import requests
 from earshot.operators.comparison import recommend_with_each
 from earshot.operators.itemcf import ItemCF
@@ -98,3 +99,88 @@ def serve(asked: DataFrame, ratings: DataFrame, model_folder: str, folder: str)
     set_aside = partial(write_table, requests.unanswerable(asked), child(folder, "unanswered.parquet"))
     answers, unanswered = concurrently(asked.sparkSession, write_answers, set_aside)
     return answers, unanswered
+
+
+class Sessions(NamedTuple):
+    """The outputs of `run_sessions`, as read back.
+
+    Attributes:
+        accepted: the answered requests, with their options and their named or `picked` user.
+        histories: the titled songs shown to each request, with the `history_size`.
+        songs: the titled recommendations of each request.
+        unanswered: the other requests as they were typed, with the `reason`.
+    """
+
+    accepted: DataFrame
+    histories: DataFrame
+    songs: DataFrame
+    unanswered: DataFrame
+
+    def summary(self) -> DataFrame:
+        """`request_id, picked, user_id, history, mlp_items, itemcf_items`; a model not asked for has no list."""
+        shown = self.histories.selectExpr("request_id", "'history' AS part", "item_id AS rank", "item_id")
+        entries = shown.union(self.songs.select("request_id", "model", "rank", "item_id")).groupBy("request_id")
+        parts = {"history": "history", MLP: "mlp_items", ITEMCF: "itemcf_items"}
+        own = {name: F.when(F.col("part") == part, F.struct("rank", "item_id")) for part, name in parts.items()}
+        lists = entries.agg(*(F.sort_array(F.collect_list(entry))["item_id"].alias(name) for name, entry in own.items()))
+        choices = {part: [c for c, models in MODEL_CHOICES.items() if part in ("history", *models)] for part in parts}
+        wanted = (
+            F.when(F.col("model").isin(choices[part]), F.coalesce(name, F.array())).alias(name)
+            for part, name in parts.items()
+        )
+        return self.accepted.join(lists, "request_id", "left").select("request_id", "picked", "user_id", *wanted)
+
+
+def run_sessions(
+    asked: DataFrame,
+    ratings: DataFrame,
+    song_index: DataFrame,
+    songs: DataFrame,
+    model_folder: str,
+    folder: str,
+    seed: int = SEED,
+) -> Sessions:
+    """For every request, take or pick the user, show their history and recommend with the chosen models.
+
+    Writes `histories.parquet`, `songs.csv` and `unanswered.parquet` to `folder`, in place of earlier ones.
+    """
+    spark = asked.sparkSession
+    resolved, models = concurrently(
+        spark,
+        lambda: materialize(requests.resolve(asked, ratings, seed), "requests"),
+        partial(prepare_models, ratings, model_folder),
+    )
+    accepted = requests.accepted(resolved)
+
+    def show() -> DataFrame:
+        shown = with_songs(requests.shown_histories(accepted, ratings, seed), song_index, songs)
+        return write_table(shown, child(folder, "histories.parquet"))
+
+    def answer() -> DataFrame:
+        lists = requests.answer(accepted, models).select("request_id", "user_id", "model", "rank", "item_id")
+        return write_csv(with_songs(lists, song_index, songs), child(folder, SONGS_FILE))
+
+    refused = resolved.join(accepted, "request_id", "left_anti").selectExpr("request_id", "status AS reason")
+    set_aside = partial(write_table, asked.join(refused, "request_id"), child(folder, "unanswered.parquet"))
+    return Sessions(accepted, *concurrently(spark, show, answer, set_aside))
+
+
+def explain(ratings: DataFrame, song_index: DataFrame, songs: DataFrame, top_k: int = TOP_K, reasons: int = 3) -> DataFrame:
+    """The heard songs that add most to each collaborative-filtering recommendation that scores above 0.
+
+    Columns: `user_id, rank, item_id`, the reason's `place` and `heard_item`, its `share` of the
+    score, and its `heard_title` and `heard_artist`.
+    """
+    model = ItemCF.fit(ratings).stored()
+    lists = materialize(model.recommend(model.histories.sizes(), top_k).where("score > 0"), "lists")
+    found = model.reasons(lists, reasons).withColumnsRenamed({"item_id": "offered", "heard_item": "item_id"})
+    return with_songs(found, song_index, songs).selectExpr(
+        "user_id",
+        "rank",
+        "offered AS item_id",
+        "place",
+        "item_id AS heard_item",
+        "cosine / score AS share",
+        "title AS heard_title",
+        "artist AS heard_artist",
+    )

@@ -12,7 +12,7 @@ from earshot.plans import recommend
 from earshot.plans.evaluate import evaluate_scorer
 from earshot.queries import shared_sql as sql
 from earshot.sources.rating_files import read_dataset
-from earshot.sources.storage import scratch_path
+from earshot.sources.storage import materialize, scratch_path
 from earshot.sources.tables import read_table, read_tables
 
 _MODELS = MODEL_CHOICES["both"]
@@ -47,10 +47,17 @@ def resolve_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def request_histories(spark: SparkSession, folder: str) -> DataFrame:
     """The titled songs from its user's history that each valid request shows, up to its own limit."""
-    shown = requests.shown_histories(resolve_requests(spark, folder), read_table(spark, folder, "train_ratings"))
+    asking = materialize(requests.accepted(resolve_requests(spark, folder)), "requests")
+    shown = requests.shown_histories(asking, read_table(spark, folder, "train_ratings"))
     return with_songs(shown, *read_tables(spark, folder, "song_index", "songs"))
 
 
+def recommendation_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per valid request, its named or picked user, a draw from their history, and the lists of the chosen models."""
+    tables = read_tables(spark, folder, "rec_requests", "train_ratings", "song_index", "songs")
+    return recommend.run_sessions(*tables, folder, scratch_path(spark, "sessions")).summary()
+
+
 def serve_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The written answers to a batch of requests, each with its own user, models and list length."""
     asked, train = read_tables(spark, folder, "rec_requests", "train_ratings")

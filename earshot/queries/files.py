@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.operators.checks import column_types
 from earshot.operators.interactions import weighted_pairs
 from earshot.operators.numbering import first_within
-from earshot.plans import load
+from earshot.plans import evaluate, load
 from earshot.queries import shared_sql as sql
 from earshot.sources import rating_files
 from earshot.sources.rating_files import NEGATIVE_FILE, RATING_FILES, TRAIN_FILE, read_dataset
@@ -42,7 +43,7 @@ FROM kinds"""
 
 def verify_rating_files(spark: SparkSession, folder: str) -> DataFrame:
     """The lines that would break or distort an evaluation, each with its problem."""
-    return load.verify(read_table(spark, folder, "file_lines"))
+    return load.verify(read_table(spark, folder, "file_lines")).faults
 
 
 VERIFY_RATING_FILES_SQL = f"""
@@ -108,3 +109,50 @@ SELECT 'train.rating' AS file_name, concat_ws(chr(9), user_id, item_id, rating)
 UNION ALL SELECT 'test.rating', concat_ws(chr(9), user_id, item_id) FROM test_ratings
 UNION ALL SELECT 'test.negative', user_id || chr(9) || string_agg(item_id, chr(9) ORDER BY pos)
 FROM test_negatives GROUP BY user_id"""
+
+
+def check_column_types(spark: SparkSession, folder: str) -> DataFrame:
+    """How full each declared column of the rating files is, which type its values have, and whether that fits."""
+    return column_types(read_table(spark, folder, "file_lines", exact_types=True))
+
+
+CHECK_COLUMN_TYPES_SQL = """
+WITH declared(file_name, column_name, place) AS (VALUES
+    ('train.rating', 'user_id', 1), ('train.rating', 'song_id', 2), ('train.rating', 'rating', 3),
+    ('train.rating', 'timestamp', 4), ('test.rating', 'user_id', 1), ('test.rating', 'song_id', 2),
+    ('test.negative', 'user_id', 1), ('test.negative', 'negatives', 2)),
+lines AS (SELECT file_name, string_split(trim(line, ' ' || chr(9) || chr(13)), chr(9)) AS parts FROM file_lines),
+fields AS (
+    SELECT file_name, column_name,
+        unnest(if(column_name = 'negatives', parts[2:], [coalesce(parts[place], '')])) AS field
+    FROM lines JOIN declared USING (file_name) WHERE parts <> [''])
+SELECT file_name, column_name, count(*) FILTER (field = '') AS missing,
+    count(*) FILTER (regexp_full_match(field, '-?[0-9]{1,18}')) AS integers,
+    count(*) FILTER (regexp_full_match(field, '-?[0-9]{1,18}[.][0-9]+')) AS decimals,
+    count(field) - missing - integers - decimals AS texts,
+    CASE WHEN texts > 0 THEN 'string' WHEN decimals > 0 THEN 'double' WHEN integers > 0 THEN 'bigint'
+         ELSE 'empty' END AS found_type,
+    texts + decimals + if(column_name = 'timestamp', 0, missing) = 0 AS fits
+FROM declared LEFT JOIN fields USING (file_name, column_name) GROUP BY file_name, column_name"""
+
+
+def evaluate_rating_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The collaborative-filtering rank of every test line, with lines paired by their position in the files."""
+    files = scratch_path(spark, "files")
+    rating_files.restore_rating_files(read_table(spark, folder, "file_lines"), files, in_order=True)
+    return evaluate.evaluate_files(spark, files, scratch_path(spark, "report")).ranks
+
+
+EVALUATE_RATING_FILES_SQL = f"""
+WITH {sql.PARSED_LINES},
+placed AS (SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY line_no) AS position FROM parsed QUALIFY good),
+paired AS (
+    SELECT position, t.ids[1] AS user_id, t.ids[2] AS tested, t.ids[1] = n.ids[1] AS same_user,
+        n.ids[2:] || [t.ids[2]] AS items
+    FROM placed t JOIN placed n USING (position) WHERE t.file_name = 'test.rating' AND n.file_name = 'test.negative'),
+entries AS (
+    SELECT position, user_id, tested, same_user, item_id, min(pos) AS pos
+    FROM (SELECT *, unnest(items) AS item_id, generate_subscripts(items, 1) AS pos FROM paired) GROUP BY ALL),
+{sql.cosines("(SELECT ids[1] AS user_id, ids[2] AS item_id FROM placed WHERE file_name = 'train.rating')")},
+{sql.itemcf_scores("entries")}, {sql.ranked("itemcf_scores", "pos", "position")}
+SELECT position, user_id, item_id, same_user, rank FROM ranked WHERE item_id = tested"""

@@ -7,10 +7,12 @@ import pandas as pd
 import pytest
 
 from earshot import cli
+from earshot.defaults import SEED
 from earshot.operators.training import Settings
-from earshot.plans import load, preprocess, recommend
+from earshot.plans import evaluate, load, preprocess, recommend
 from earshot.plans.workflow import Workflow
-from earshot.queries import exports, filtering
+from earshot.queries import exports, filtering, shared_sql
+from earshot.sources.rating_files import read_lines
 from earshot.sources.tables import read_tables
 from tests import warehouses
 from tests.support import assert_same_rows, dense_cosines, rows
@@ -34,6 +36,8 @@ def test_preprocessing_reports_and_replaces_its_output(spark, odd_warehouse, mer
         done = preprocess.preprocess(spark, exported, output, sample_size=100)
     assert "plays.user_id: " in caplog.text
     assert "top song 5 of the sample" in caplog.text
+    first_rows = f"WITH {shared_sql.FIRST_ROWS} SELECT * EXCLUDE (line_no) FROM first_rows WHERE song_id IS NOT NULL"
+    assert_same_rows(preprocess.read_titles(spark, output).drop("line_no"), warehouses.query(odd_warehouse, first_rows))
     assert len(set(rows(done.sample)) & set(rows(done.merged))) == 100
     assert_same_rows(preprocess.analyze(spark, output), [(*profile(merged), 100, *profile(done.sample.toPandas()))])
 
@@ -88,11 +92,60 @@ def test_the_workflow_ranks_like_brute_force_and_reuses_its_stages(spark, odd_wa
     assert compared[0][2] == pytest.approx(sum(hits) / len(hits))
 
     files = sorted(tmp_path.rglob("part-*"))
-    restarted = Workflow(plays.limit(0), songs, str(tmp_path))
+    restarted = Workflow(plays.repartition(3), songs, str(tmp_path))
     assert_same_rows(restarted.comparison(Settings(epochs=1)), compared)
     assert sorted(tmp_path.rglob("part-*")) == files
     assert_same_rows(restarted.recommendations(), warehouses.query(odd_warehouse, filtering.RAW_TO_RECOMMENDATIONS_SQL))
 
+    with pytest.raises(ValueError, match="use a new folder"):
+        restarted.mlp_metrics(Settings(epochs=2, optimizer="sgd"))
+    for other_plays, seed in ((plays.limit(0), SEED), (plays, SEED + 1)):
+        with pytest.raises(ValueError, match="use a new folder"):
+            Workflow(other_plays, songs, str(tmp_path), seed)
+
+
+def test_test_lines_are_paired_by_position_and_judged_alone(spark, tmp_path):
+    # Made-up files: user 0 is tested twice, line 3 is corrupted on purpose, and line 4 names two users.
+    files = {
+        "train.rating": "0\t1\t1\n9\t1\t1\n9\t2\t1\n8\t1\t1\n8\t3\t1\n",
+        "test.rating": "0\t2\n0\t3\n\n8\t4\n",
+        "test.negative": "0\t7\n0\t7\n5\t7\n9\t2\t7\n",
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_text(content)
+    found = evaluate.evaluate_files(spark, str(tmp_path), f"{tmp_path}/report", cutoff=1)
+    assert rows(found.ranks) == [(1, 0, 2, True, 1), (2, 0, 3, True, 1), (4, 8, 4, False, 3)]
+    assert rows(found.quarantine) == [("test.negative", 3, "5\t7", "unpaired"), ("test.rating", 3, "", "malformed")]
+    assert found.metrics == pytest.approx({"pairs": 3, "other_user": 1, "hr": 2 / 3, "ndcg": 2 / 3, "recall": 2 / 3})
+
+    loaded = load.load_dataset(spark, str(tmp_path))
+    assert (rows(loaded.repeated), rows(loaded.data.test)) == ([(0,)], [(8, 4)])
+
+    (tmp_path / "train.rating").write_text("")
+    faults, line_counts = load.verify(read_lines(spark, str(tmp_path), numbered=True), negatives=1)
+    assert rows(faults) == [("test.negative", 3, "unpaired"), ("test.negative", 4, "other_user")]
+    assert line_counts == {"train.rating": 0, "test.rating": 4, "test.negative": 4}
+
+
+def test_sessions_recommend_for_the_user_whose_history_they_show(any_spark, odd_warehouse, tmp_path):
+    asked, train, *_ = tables = read_tables(any_spark, odd_warehouse, "rec_requests", "train_ratings", "song_index", "songs")
+    sessions = recommend.run_sessions(*tables, odd_warehouse, str(tmp_path))
+    heard = train.toPandas().groupby("user_id").item_id.agg(set)
+    users = f"{shared_sql.TRAIN_USERS} UNION SELECT user_id FROM rec_requests WHERE user_id IS NOT NULL"
+    ranked = warehouses.query(odd_warehouse, f"WITH {shared_sql.both_lists(users)} FROM ranked ORDER BY rank")
+    best = ranked.to_pandas().groupby(["user_id", "model"]).item_id.agg(list)
+    typed, summary = {row.request_id: row for row in asked.collect()}, sessions.summary().collect()
+    assert sorted(row.request_id for row in [*summary, *sessions.unanswered.collect()]) == sorted(typed)
+    assert any(row.picked for row in summary)
+    for row in summary:
+        request, own = typed[row.request_id], heard.get(row.user_id, set())
+        assert 10 <= len(own) <= 50 and request.user_id is None if row.picked else request.user_id == row.user_id
+        assert row.history == sorted(own & set(row.history))
+        assert len(row.history) == min(len(own), 15 if request.history_limit is None else request.history_limit)
+        for model, items in (("MLP", row.mlp_items), ("ItemCF", row.itemcf_items)):
+            chosen = (request.model or "").strip().lower() in ("", "both", model.lower())
+            assert items == (best.get((row.user_id, model), [])[: request.top_k or 10] if chosen else None)
+
 
 def test_a_bare_output_name_goes_under_recommendations():
     assert recommend.output_folder("mine", "s3a://bucket/base") == "s3a://bucket/base/recommendations/mine"
@@ -111,7 +164,7 @@ def test_the_command_line_runs_from_exports_to_recommendations(spark, odd_wareho
         f"inspect {weights}": "dense_2",
         f"evaluate {data} --weights {weights} --top-k 5": "recall",
         f"preview {data} --users 3 --history-limit 2": "history_size",
-        f"recommend {data} {tmp_path}/lists --model itemcf --pick 1": "ItemCF",
+        f"recommend {data} {tmp_path}/lists --model itemcf --pick 1": "history_size",
         f"recommend {data} {tmp_path}/lists --weights {weights} --users 3 5000 --top-k 2": "MLP",
     }
     for command, expected in printed.items():
