@@ -1,4 +1,4 @@
-"""SimHash fingerprints (Charikar, 2002) and their Hamming search (Manku et al., 2007), with DataFrame functions only."""
+"""SimHash fingerprints (Charikar, 2002) and Hamming search (Manku et al., 2007), with DataFrame functions only."""
 
 from __future__ import annotations
 

@@ -38,7 +38,8 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 def _load(definition: str) -> Tokenizer:
     tokenizer = Tokenizer.from_str(definition)
     splitter, model = tokenizer.pre_tokenizer, tokenizer.model
-    plain_bytes = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
+    by_bytes = isinstance(splitter, pre_tokenizers.ByteLevel)
+    plain_bytes = by_bytes and splitter.use_regex and not splitter.add_prefix_space
     plain_merges = isinstance(model, models.BPE) and not model.dropout
     conditional = any(t.lstrip or t.rstrip or t.single_word for t in tokenizer.get_added_tokens_decoder().values())
     if not plain_bytes or not plain_merges or conditional or tokenizer.normalizer is not None:

@@ -98,7 +98,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     timeline = listed.unionByName(openings, allowMissingColumns=True)
     as_of = extreme_before(timeline, _LISTING, ["at", "capture"], F.max, "interval", "latest")
     active = as_of.where("capture IS NOT NULL AND latest IS NOT NULL AND coalesce(at < latest.valid_to, true)")
-    ruling = F.struct("host_depth", "path_depth", (F.col("latest.action") == "block").alias("blocks"), *_LISTING, "latest")
+    blocks = (F.col("latest.action") == "block").alias("blocks")
+    ruling = F.struct("host_depth", "path_depth", blocks, *_LISTING, "latest")
     verdicts = active.groupBy("capture").agg(F.max(ruling).alias("ruling"), F.count("*").alias("n_active"))
     return captures.withColumn("capture", capture).join(verdicts, "capture", "left").select(
         "page_id",

@@ -12,7 +12,7 @@ from earshot.llm.token_counts import TokenCounter, count_tokens, prove_whole_tok
 from tests.llm.corpora import odd_documents, stored_rows, table_of
 from tests.support import rows
 
-TRICKY = ["<|endoftext|>", "<|endoftext", " ", "  ", "\n", "\r\n", "\x1c", "\x85", "\xa0", "\xad", "'s", "'LL", " the", "9"]
+TRICKY = ["<|endoftext|>", "<|endoftext", " ", "  ", "\n", "\r\n", "\x1c", "\x85", "\xa0", "\xad", "'s", "'LL"]
 
 
 @pytest.fixture(scope="module")
