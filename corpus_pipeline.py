@@ -8,7 +8,7 @@ source. An empty table gives an empty table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from earshot.llm.languages import LanguageModel
@@ -28,11 +28,15 @@ def _identified(docs: DataFrame) -> DataFrame:
     return docs.withColumn("doc_id", F.coalesce("doc_id", F.xxhash64("text", "source")))
 
 
+def _content_hash() -> Column:
+    return F.xxhash64("text", "lang", "source").alias("hash")
+
+
 def _one_per_id(docs: DataFrame) -> DataFrame:
     """`doc_id, row`: of rows that share an id, the one with the least hash, wrapped so that no column can clash."""
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text", "row.lang", "row.source")))
-    wrapped = docs.select("doc_id", F.struct("*").alias("row"))
-    return wrapped.withColumn("place", place).where("place = 1").drop("place")
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("hash"))
+    wrapped = docs.select("doc_id", _content_hash(), F.struct("*").alias("row"))
+    return wrapped.withColumn("place", place).where("place = 1").select("doc_id", "row")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,11 +70,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     three times, under its own id. Texts without words go, and input rows that share an id count as one.
     """
     docs = _identified(docs)
-    sizes = docs.select("doc_id", F.xxhash64("text", "lang", "source").alias("hash"), "source", word_count().alias("size"))
+    sizes = docs.select("doc_id", _content_hash(), "source", word_count().alias("size"))
     firsts = sizes.groupBy("doc_id").agg(F.min(F.struct("hash", "source", "size")).alias("first"))
     mix = mix_sources(firsts.select("doc_id", "first.*"), cyclic_weights(docs, SOURCE_WEIGHTS))
-    uses = mix.usage().where("taken > 0").select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("uses"))
-    chosen = _one_per_id(docs).join(stage(uses, "uses"), "doc_id")
+    uses = F.round(F.col("taken") / F.col("size")).cast("int").alias("uses")
+    chosen = _one_per_id(docs).join(stage(mix.usage().where("taken > 0").select("doc_id", uses), "uses"), "doc_id")
     return chosen.select(F.inline(F.array_repeat("row", "uses")))
 
 
