@@ -76,7 +76,8 @@ def _evaluate(spark: SparkSession, options: argparse.Namespace) -> list[DataFram
     """Evaluate the network given by --weights, or else collaborative filtering, line by line."""
     model = {"fit": lambda _: load_network(spark, options.weights).score} if options.weights else {}
     report_folder = options.report or scratch_path(spark, "report")
-    return [_one_row(spark, evaluate.evaluate_files(spark, options.data, report_folder, options.top_k, **model).metrics)]
+    found = evaluate.evaluate_files(spark, options.data, report_folder, options.top_k, **model)
+    return [_one_row(spark, found.metrics)]
 
 
 def _inspect(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
@@ -96,7 +97,7 @@ def _preview(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame
 
 
 def _recommend(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
-    """Write titled recommendations as CSV: for everyone, or for --users or --pick random ones, beside their histories."""
+    """Write titled recommendations as CSV: for all, or with histories for --users or --pick random ones."""
     ratings = load.load_dataset(spark, options.data).data.train
     users = None
     if options.users:

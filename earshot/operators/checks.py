@@ -63,8 +63,9 @@ def column_types(lines: DataFrame) -> DataFrame:
     column_name = names[F.least("place", F.size(names) - 1)].alias("column_name")
     fields = filled.select(file_name, F.posexplode(own).alias("place", "field"))
     declared = lines.sparkSession.tvf.explode(layouts).select("key", F.explode("value"), F.lit(None))
-    kinds = fields.select(file_name, column_name, kind.alias("kind")).union(declared).groupBy("file_name", "column_name")
-    counts = kinds.agg(*(F.count_if(F.col("kind") == k).alias(k) for k in ("missing", "integers", "decimals", "texts")))
+    kinds = fields.select(file_name, column_name, kind.alias("kind")).union(declared)
+    tallies = (F.count_if(F.col("kind") == name).alias(name) for name in ("missing", "integers", "decimals", "texts"))
+    counts = kinds.groupBy("file_name", "column_name").agg(*tallies)
     return counts.selectExpr(
         "*",
         "CASE WHEN texts > 0 THEN 'string' WHEN decimals > 0 THEN 'double' WHEN integers > 0 THEN 'bigint' "

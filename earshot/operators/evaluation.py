@@ -80,7 +80,7 @@ class Candidates:
 
 
 def line_ranks(pairs: DataFrame, scorer: Scorer) -> DataFrame:
-    """`position, rank` for stored `position, user_id, item_id, negatives` rows, each judged alone though users repeat."""
+    """`position, rank` for stored `position, user_id, item_id, negatives` rows, each judged alone."""
     listed = F.posexplode(F.array_distinct(F.array_append("negatives", F.col("item_id")))).alias("pos", "item_id")
     entries = pairs.select("position", "user_id", F.col("item_id").alias("tested"), listed)
     scores = materialize(scorer(entries.select(*PAIR).distinct()), "scores")
@@ -92,12 +92,10 @@ def line_ranks(pairs: DataFrame, scorer: Scorer) -> DataFrame:
 def list_metrics(lists: DataFrame, relevant: DataFrame, cutoff: int = TOP_K) -> DataFrame:
     """`user_id, relevant, hits, recall, ndcg` of `user_id, item_id, rank` lists against distinct relevant pairs."""
     found = relevant.join(lists, PAIR, "left").withColumn("rank", F.coalesce("rank", F.lit(cutoff + 1)))
-    rank, size = F.col("rank"), F.count("*")
-    hits, gained = F.sum(hit(rank, cutoff)), F.sum(gain(rank, cutoff))
-    ideal = F.lit(list(accumulate(1 / math.log2(place + 2) for place in range(cutoff))))[F.least(size, F.lit(cutoff)) - 1]
-    return found.groupBy("user_id").agg(
-        size.alias("relevant"), hits.cast("int").alias("hits"), (hits / size).alias("recall"), (gained / ideal).alias("ndcg")
-    )
+    size, hits = F.count("*").alias("relevant"), F.sum(hit(F.col("rank"), cutoff)).cast("int").alias("hits")
+    ideals = F.lit(list(accumulate(1 / math.log2(place + 2) for place in range(cutoff))))
+    ndcg = F.sum(gain(F.col("rank"), cutoff)) / ideals[F.least(size, F.lit(cutoff)) - 1]
+    return found.groupBy("user_id").agg(size, hits, (hits / size).alias("recall"), ndcg.alias("ndcg"))
 
 
 def popularity_scorer(ratings: DataFrame) -> Scorer:

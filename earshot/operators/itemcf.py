@@ -202,7 +202,7 @@ class ItemCF(Recommender):
 
         def times(factors: DataFrame, packets: DataFrame) -> DataFrame:
             met = factors.toDF("user_id", "row", "factor").join(packets.hint("merge"), "row")
-            terms = met.select("user_id", "factor", F.inline(F.arrays_zip("columns", "values")).alias("column", "value"))
+            terms = met.selectExpr("user_id", "factor", "inline(arrays_zip(columns, values)) AS (column, value)")
             return terms.groupBy("user_id", "column").agg(F.sum(F.col("factor") * F.col("value")).alias("value"))
 
         scores = times(heard, self.matrix).union(heard.withColumn("value", F.lit(-np.inf)))

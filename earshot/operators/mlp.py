@@ -129,7 +129,9 @@ def network_ranker(candidates: Candidates) -> Callable[[Network], DataFrame]:
     return lambda network: network.rank_in_lists(lists, pair_tasks(lists.sparkSession, size["pairs"]))
 
 
-def _bands_by_group(bands: Callable, centers: np.ndarray, panel: int, users: pa.Table, rows: pa.Table) -> Iterator[Band]:
+def _bands_by_group(
+    bands: Callable, centers: np.ndarray, panel: int, users: pa.Table, rows: pa.Table
+) -> Iterator[Band]:
     nearest = clusters.nearest(columns.matrix(users["vec"], centers.shape[1]), centers)
     barred = rows.filter(rows["user_id"].is_valid())
     items, groups = columns.owners(rows["groups"]), columns.flat(rows["groups"])

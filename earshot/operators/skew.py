@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.session import Limits, pieces
+from earshot.session import Limits
 from earshot.sources.storage import materialize, materialize_counted
 
 # Rows expected in the frequency sample from a key that just fills a task.
@@ -40,7 +40,7 @@ class HotKeys:
 
     @classmethod
     def of(cls, rows: DataFrame, *keys: str, capacity: int | None = None) -> HotKeys:
-        """Count a sample of `rows`. A task takes `capacity`; by default the session's limit, or all of a small table."""
+        """Count a sample of `rows`. A task takes `capacity`; by default the session's limit, or any small table."""
         if capacity is None and is_small(rows):
             return cls()
         capacity = capacity or Limits.of(rows.sparkSession).rows_per_task

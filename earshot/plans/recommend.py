@@ -122,7 +122,7 @@ class Sessions(NamedTuple):
         entries = shown.union(self.songs.select("request_id", "model", "rank", "item_id")).groupBy("request_id")
         parts = {"history": "history", MLP: "mlp_items", ITEMCF: "itemcf_items"}
         own = {name: F.when(F.col("part") == part, F.struct("rank", "item_id")) for part, name in parts.items()}
-        lists = entries.agg(*(F.sort_array(F.collect_list(entry))["item_id"].alias(name) for name, entry in own.items()))
+        lists = entries.agg(*(F.sort_array(F.collect_list(own[name]))["item_id"].alias(name) for name in own))
         choices = {part: [c for c, models in MODEL_CHOICES.items() if part in ("history", *models)] for part in parts}
         wanted = (
             F.when(F.col("model").isin(choices[part]), F.coalesce(name, F.array())).alias(name)
@@ -165,7 +165,9 @@ def run_sessions(
     return Sessions(accepted, *concurrently(spark, show, answer, set_aside))
 
 
-def explain(ratings: DataFrame, song_index: DataFrame, songs: DataFrame, top_k: int = TOP_K, reasons: int = 3) -> DataFrame:
+def explain(
+    ratings: DataFrame, song_index: DataFrame, songs: DataFrame, top_k: int = TOP_K, reasons: int = 3
+) -> DataFrame:
     """The heard songs that add most to each collaborative-filtering recommendation that scores above 0.
 
     Columns: `user_id, rank, item_id`, the reason's `place` and `heard_item`, its `share` of the

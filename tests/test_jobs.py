@@ -128,8 +128,8 @@ def test_test_lines_are_paired_by_position_and_judged_alone(spark, tmp_path):
 
 
 def test_sessions_recommend_for_the_user_whose_history_they_show(any_spark, odd_warehouse, tmp_path):
-    asked, train, *_ = tables = read_tables(any_spark, odd_warehouse, "rec_requests", "train_ratings", "song_index", "songs")
-    sessions = recommend.run_sessions(*tables, odd_warehouse, str(tmp_path))
+    asked, train, *songs = read_tables(any_spark, odd_warehouse, "rec_requests", "train_ratings", "song_index", "songs")
+    sessions = recommend.run_sessions(asked, train, *songs, odd_warehouse, str(tmp_path))
     heard = train.toPandas().groupby("user_id").item_id.agg(set)
     users = f"{shared_sql.TRAIN_USERS} UNION SELECT user_id FROM rec_requests WHERE user_id IS NOT NULL"
     ranked = warehouses.query(odd_warehouse, f"WITH {shared_sql.both_lists(users)} FROM ranked ORDER BY rank")

@@ -74,7 +74,8 @@ def test_tile_inputs_grow_with_heard_pairs_and_not_with_users_times_collectors(s
     session.conf.set("spark.earshot.paired_items", "4")
 
     def measure(collectors):
-        heard = {user: [0, 1 + user % 150] for user in range(2_000)} | {-n - 1: list(range(150)) for n in range(collectors)}
+        heard = {user: [0, 1 + user % 150] for user in range(2_000)}
+        heard |= {-n - 1: list(range(150)) for n in range(collectors)}
         model = ItemCF.fit(ratings_of(session, heard))
         sweep = model._sweep(model.histories.sizes())
         assert model.histories.collected == 150 * collectors
