@@ -123,7 +123,11 @@ def test_test_lines_are_paired_by_position_and_judged_alone(spark, tmp_path):
 
     (tmp_path / "train.rating").write_text("")
     faults, line_counts = load.verify(read_lines(spark, str(tmp_path), numbered=True), negatives=1)
-    assert rows(faults) == [("test.negative", 3, "unpaired"), ("test.negative", 4, "other_user")]
+    assert rows(faults) == [
+        ("test.negative", 3, "unpaired"),
+        ("test.negative", 4, "other_user"),
+        ("test.rating", 3, "malformed"),
+    ]
     assert line_counts == {"train.rating": 0, "test.rating": 4, "test.negative": 4}
 
 
