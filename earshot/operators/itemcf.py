@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.defaults import ITEMCF, TOP_K
-from earshot.functions.arrays import array_total
 from earshot.functions.metrics import falling
 from earshot.kernels import columns, sparse
 from earshot.kernels.sparse import Cells
@@ -32,7 +31,7 @@ from earshot.operators.neighbors import contenders
 from earshot.operators.numbering import first_within, number_rows
 from earshot.operators.recommender import LEFT_OUT, Band, Grid, Recommender, Size, Sweep
 from earshot.operators.sharding import PairLoad, bucket, replicate
-from earshot.operators.similarity import nearest_items
+from earshot.operators.similarity import nearest_items, with_collector_dots
 from earshot.operators.skew import HotKeys, lookup
 from earshot.session import Limits, concurrently, pieces
 from earshot.sources.storage import materialize, materialize_counted
@@ -50,6 +49,9 @@ _NEEDS_ALL_ROWS = 4
 # Swept scores per item pair of the model at which finding contenders first becomes the cheaper way.
 _SWEEP_BUDGET = 350
 
+# How much longer the neighbor lists get for users whom shorter ones did not settle.
+_LIST_GROWTH = 4
+
 
 class Collectors(NamedTuple):
     """The collectors' loadings twice: as their `rows`, in packets by panel, and as each item's `holders`."""
@@ -105,29 +107,34 @@ class ItemCF(Recommender):
 
     def recommend(self, users: DataFrame, top_k: int | Column = TOP_K) -> DataFrame:
         """See `Recommender.recommend`. Takes the cheaper of two ways, which give the same rows."""
-        affordable = _SWEEP_BUDGET * (self.histories.item_pairs + self.histories.pairs) / max(self.size.items, 1)
-        if isinstance(top_k, int) and self.size.users > affordable:
+        if isinstance(top_k, int) and not self._can_sweep(self.size.users):
             users, count = materialize_counted(users.select("user_id"), "users")
-            if count > affordable:
+            if not self._can_sweep(count):
                 return self.recommend_by_bounds(users, top_k)
         return self.recommend_by_sweep(users, top_k)
 
+    def _can_sweep(self, users: int) -> bool:
+        return users * self.size.items <= _SWEEP_BUDGET * (self.histories.item_pairs + self.histories.pairs)
+
     def recommend_by_bounds(self, users: DataFrame, top_k: int = TOP_K, length: int | None = None) -> DataFrame:
         """`recommend`, at a cost that grows with the heard pairs rather than with users times items.
 
         Neighbor lists of `length` items narrow most users down to a few contenders, which are then
-        scored exactly. The catalog is swept only for the remaining users.
+        scored exactly. The others get longer lists, until sweeping the catalog for them is cheaper.
         """
         histories, length = self.histories, length or 100 + 5 * top_k
+        theirs = replace(histories, segments=histories.segments.join(users, "user_id", "left_semi"))
 
         def narrow() -> DataFrame:
-            found = contenders(histories, nearest_items(histories, length), length, top_k)
-            return materialize(found.join(users, "user_id", "left_semi"), "contenders")
+            return materialize(contenders(theirs, nearest_items(histories, length), length, top_k), "contenders")
 
         model, close = concurrently(histories.spark, self.stored, narrow)
         best = first_within(model.score(close), "user_id", [falling("score"), F.desc("item_id")], top_k)
-        others = users.select("user_id").join(close.select("user_id").distinct(), "user_id", "left_anti")
-        return model.recommend_by_sweep(others, top_k).unionByName(best)
+        unsettled = users.select("user_id").join(close.select("user_id").distinct(), "user_id", "left_anti")
+        (others, count), longer = materialize_counted(unsettled, "unsettled"), _LIST_GROWTH * length
+        if self._can_sweep(count) or longer * histories.pairs >= histories.items * histories.users:
+            return model.recommend_by_sweep(others, top_k).unionByName(best)
+        return model.recommend_by_bounds(others, top_k, longer).unionByName(best)
 
     def score(self, pairs: DataFrame) -> DataFrame:
         """Add a `score` to distinct `user_id, item_id` rows. A heard item adds nothing to its own score."""
@@ -160,16 +167,13 @@ class ItemCF(Recommender):
         joined = lookup(coded, self.segments.select("user_id", "positions"), "user_id", "inner")
         wanted = joined.withColumn("row", F.explode("positions")).drop("positions").where("row != column")
         uses = materialize(wanted.groupBy(*cell).count(), "cells")
-        cosines = uses.join(unpack(self.matrix).hint("merge"), cell, "left").select(*cell, F.zeroifnull("value"))
-        cosines = cosines.toDF(*cell, "cosine")
         if self.collectors:
             held = self.collectors.holders.select("row", F.arrays_zip("columns", "values"))
-            for side in cell:
-                cosines = lookup(cosines, held.toDF(side, f"{side}_holders"), side, hot=partial(HotKeys.of, uses, side))
-            loadings = (F.map_from_entries(f"{side}_holders") for side in cell)
-            products = F.map_zip_with(*loadings, lambda _, a, b: F.zeroifnull(a * b))
-            shared = array_total(F.map_values(products), lambda product: product)
-            cosines = cosines.select(*cell, (F.col("cosine") + F.zeroifnull(shared)).alias("cosine"))
+            cells = with_collector_dots(uses, cell, held)
+        else:
+            cells = uses.withColumn("collected", F.lit(0.0))
+        cosine = (F.col("collected") + F.zeroifnull("value")).alias("cosine")
+        cosines = cells.join(unpack(self.matrix).hint("merge"), cell, "left").select(*cell, cosine)
         return lookup(wanted, cosines, cell, "inner", hot=partial(HotKeys.counted, uses, cell, F.col("count")))
 
     def _profiles(self) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from earshot.defaults import TOP_K
 from earshot.functions.metrics import falling
 from earshot.kernels import sparse
-from earshot.operators.numbering import number_within
+from earshot.operators.numbering import first_within
 from earshot.operators.sharding import Task, bucket, deliver, in_tasks, replicate
 from earshot.operators.skew import is_small
 from earshot.session import Limits, pieces, task_count
@@ -135,11 +135,13 @@ class Recommender(ABC):
 
     def recommend_by_sweep(self, users: DataFrame, top_k: int | Column = TOP_K) -> DataFrame:
         """`recommend`, by scoring every item for every one of the users."""
-        sweep = self._sized_sweep(users.select("user_id", F.lit(top_k).cast("int").alias("depth")))
+        users = users.select("user_id", F.lit(top_k).cast("int").alias("depth"))
+        sweep = self._sized_sweep(users)
         lists = sweep.reduce(_best_items, "depth int, rank int, item bigint, score double")
         if sweep.grid.panels > 1:
-            lists = number_within(lists, "user_id", [falling("score"), F.desc("item")], "rank", hot=False)
-            lists = lists.where(F.col("rank") <= (top_k if isinstance(top_k, int) else F.col("depth")))
+            # Only a constant limit lets Spark cut the groups before their shuffle.
+            deepest = top_k if isinstance(top_k, int) else users.agg(F.zeroifnull(F.max("depth"))).first()[0]
+            lists = first_within(lists, "user_id", [falling("score"), F.desc("item")], deepest).where("rank <= depth")
         return self._with_item_ids(lists).select("user_id", "rank", "item_id", "score")
 
     def catalog_ranks(self, test: DataFrame) -> DataFrame:

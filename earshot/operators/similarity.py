@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.defaults import SCORE_DECIMALS, SEED
+from earshot.functions.arrays import array_total
 from earshot.functions.draws import ticket, uniform
 from earshot.functions.metrics import falling
 from earshot.operators.cooccurrence import Wanted, dot_products, unpack
 from earshot.operators.histories import Histories
 from earshot.operators.numbering import first_within
+from earshot.operators.skew import HotKeys, lookup
 
 STRONG_SIMILARITY = 0.2
 
@@ -33,13 +37,26 @@ def item_similarity(histories: Histories) -> DataFrame:
     return pairs.select(both_ways, _sim())
 
 
-def item_dots(histories: Histories) -> DataFrame:
+def item_dots(histories: Histories, collectors: bool = True) -> DataFrame:
     """`item_a, item_b, dot`: the integer dot products of items that share a user, lower id first."""
-    upper = unpack(dot_products(histories, "weights", Wanted(upper=True)))
+    upper = unpack(dot_products(histories, "weights", Wanted(upper=True, collectors=collectors)))
     pairs = histories.decode(upper, histories.partners(), item_a="row", item_b="column")
     return pairs.select("item_a", "item_b", F.col("value").cast("bigint").alias("dot"))
 
 
+def with_collector_dots(pairs: DataFrame, sides: Sequence[str], holders: DataFrame) -> DataFrame:
+    """Add to stored item pairs the part of their dot product that is `collected`, that is, due to collectors.
+
+    `holders` has an item and its array of (collector, value) entries.
+    """
+    joined = pairs
+    for side in sides:
+        joined = lookup(joined, holders.toDF(side, f"{side}_holders"), side, hot=partial(HotKeys.of, pairs, side))
+    values = (F.map_from_entries(f"{side}_holders") for side in sides)
+    products = F.map_values(F.map_zip_with(*values, lambda _, one, other: one * other))
+    return joined.select(*pairs.columns, F.zeroifnull(array_total(products, F.zeroifnull)).alias("collected"))
+
+
 def nearest_items(histories: Histories, count: int) -> DataFrame:
     """`item_id, rank, similar_id, sim`: each item's `count` most similar items; ties go to the higher id.
 

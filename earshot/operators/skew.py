@@ -103,7 +103,8 @@ def lookup(
         table = F.broadcast(table)
     else:
         # Exact copies of a row are told apart by where they come from.
-        identity = F.hash(*(F.col(f"`{name}`") for name in rows.columns), F.spark_partition_id())
+        hashable = (F.col(f"`{name}`") for name, kind in rows.dtypes if "map<" not in kind)
+        identity = F.hash(*hashable, F.spark_partition_id())
         if not (rescan or hot):
             rows, identity = materialize(rows, "lookup"), F.hash("_metadata.file_name", "_metadata.row_index")
         if found := hot() if hot else HotKeys.of(rows, *keys):
