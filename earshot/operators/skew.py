@@ -53,7 +53,7 @@ class HotKeys:
         """Take the number of rows of each key, its `uses`, from a table with one row per key."""
         tasks = F.ceil(uses / (capacity or Limits.of(table.sparkSession).rows_per_task)).cast("int")
         hot = table.where(tasks > 1).select(fingerprint(*keys).alias("_hot_key"), tasks.alias("_salts"))
-        salts, count = materialize_counted(hot, "hot-keys")
+        salts, count = materialize_counted(hot.coalesce(table.sparkSession.sparkContext.defaultParallelism), "hot-keys")
         return cls(salts if count else None)
 
     def _with_salts(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
