@@ -6,43 +6,49 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.llm.staging import stage, stage_measured
+from earshot.llm.staging import in_few_tasks, stage, stage_measured
 from earshot.operators.skew import lookup
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """`node, component_id` for every linked node but the least of its component, whose id the component takes.
 
-    `links` has two id columns. Large-star and small-star steps (Kiveris et al., 2014) hang each node
+    `links` are stored id pairs. Large-star and small-star steps (Kiveris et al., 2014) hang each node
     from ever smaller neighbors until every component is a star. A step is a pre-aggregated minimum
     and a salted join, so a hub with a third of all links needs no large task.
     """
     ends = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("parent"))
-    edges = stage(ends.where("node != parent").distinct(), "edges")
+    count = links.count()
+    edges = stage(in_few_tasks(ends.where("node != parent").distinct(), count), "edges")
     while True:
-        parents = edges.groupBy("node").agg(F.min("parent").alias("least"), F.count("*").alias("parents"))
-        least, forks = stage_measured(parents, "least", nodes=F.count_if(F.col("parents") > 1))
-        if forks["nodes"]:
-            edges = _small_star(edges, least)
-            least = stage(edges.groupBy("node").agg(F.min("parent").alias("least")), "least")
-        edges, moved = _large_star(edges, least)
-        if not forks["nodes"] and not moved:
+        least, forks = _least_parents(edges, count)
+        if forks:
+            edges = stage(in_few_tasks(_small_star(edges, least), count), "edges")
+            least, _ = _least_parents(edges, count)
+        lifted = in_few_tasks(_large_star(edges, least), count)
+        edges, measured = stage_measured(lifted, "edges", moved=F.count_if(F.col("moves") > 0))
+        if not forks and not measured["moved"]:
             return edges.select("node", F.col("parent").alias("component_id"))
 
 
+def _least_parents(edges: DataFrame, count: int) -> tuple[DataFrame, int]:
+    """Each node's `least` parent, and how many nodes have more than one."""
+    parents = edges.groupBy("node").agg(F.min("parent").alias("least"), F.count("*").alias("parents"))
+    least, measured = stage_measured(in_few_tasks(parents, count), "least", forks=F.count_if(F.col("parents") > 1))
+    return least.drop("parents"), measured["forks"]
+
+
 def _small_star(edges: DataFrame, least: DataFrame) -> DataFrame:
     """Hang each node and all of its parents from the least of them."""
-    joined = lookup(edges, least.select("node", "least"), "node", "inner", rescan=True)
     child = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-    return stage(joined.select(child.alias("node"), F.col("least").alias("parent")).distinct(), "edges")
+    joined = lookup(edges, least, "node", "inner", rescan=True)
+    return joined.select(child.alias("node"), F.col("least").alias("parent")).distinct()
 
 
-def _large_star(edges: DataFrame, least: DataFrame) -> tuple[DataFrame, int]:
-    """Move each node from its parent to that parent's least parent, if there is one; also count the moves."""
-    joined = lookup(edges, least.select(F.col("node").alias("parent"), "least"), "parent", rescan=True)
-    lifted = joined.groupBy("node", F.coalesce("least", "parent").alias("parent")).agg(F.count("least").alias("moves"))
-    stored, measured = stage_measured(lifted, "edges", moved=F.count_if(F.col("moves") > 0))
-    return stored.drop("moves"), measured["moved"]
+def _large_star(edges: DataFrame, least: DataFrame) -> DataFrame:
+    """Move each node from its parent to that parent's least parent, if there is one, and count the `moves`."""
+    joined = lookup(edges, least.withColumnRenamed("node", "parent"), "parent", rescan=True)
+    return joined.groupBy("node", F.coalesce("least", "parent").alias("parent")).agg(F.count("least").alias("moves"))
 
 
 def with_component(rows: DataFrame, components: DataFrame, node: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from earshot.kernels.columns import cut, matrix, starts
 from earshot.llm.components import connected_components, with_component
 from earshot.llm.odd_sketches import Sketching
-from earshot.llm.staging import stage, stage_measured
+from earshot.llm.staging import in_few_tasks, stage, stage_measured
 from earshot.llm.tiles import TILE, Sides, by_tile, chunk_of, meet_all_chunks
 from earshot.llm.words import text_chunks, text_or_empty
 from earshot.operators.skew import lookup
@@ -107,14 +107,14 @@ def _links(members: DataFrame, classes: DataFrame, texts: DataFrame, sketching:
     return stored, measured["count"]
 
 
-def _shared_buckets(classes: DataFrame, chunk_size: int) -> DataFrame:
-    """`doc_id, band, bucket, leader, chunks` for the members of buckets that have more than one."""
+def _shared_buckets(classes: DataFrame, keys: int, chunk_size: int) -> DataFrame:
+    """`doc_id, band, bucket, leader, chunks` for those of the classes' band `keys` that occur more than once."""
     entries = classes.select("doc_id", "n_shingles", F.posexplode("bands").alias("band", "bucket"))
     load = F.sum(F.ceil(F.col("n_shingles") / _SHINGLES_PER_MEMBER))
     sizes = entries.groupBy("bucket").agg(
         F.count("*").alias("members"), F.min("doc_id").alias("leader"), F.ceil(load / chunk_size).alias("chunks")
     )
-    buckets = stage(sizes.where("members > 1").drop("members"), "buckets")
+    buckets = stage(in_few_tasks(sizes.where("members > 1").drop("members"), keys), "buckets")
     return stage(lookup(entries.drop("n_shingles"), buckets, "bucket", "inner", rescan=True), "members")
 
 
@@ -127,11 +127,11 @@ def _leader_tiles(members: DataFrame) -> DataFrame:
     return followers.union(leaders).withColumns({"band": F.lit(0), "component_id": F.col("doc_id")})
 
 
-def _remaining_tiles(members: DataFrame, components: DataFrame) -> DataFrame:
+def _remaining_tiles(members: DataFrame, components: DataFrame, keys: int) -> DataFrame:
     """Tiles of the buckets whose members, leaders aside, are not all connected yet."""
     followers = stage(with_component(members.where("doc_id != leader"), components, "doc_id"), "followers")
     spans = followers.groupBy("bucket").agg((F.min("component_id") < F.max("component_id")).alias("divided"))
-    divided = stage(spans.where("divided").select("bucket"), "divided")
+    divided = stage(in_few_tasks(spans.where("divided").select("bucket"), keys), "divided")
     return meet_all_chunks(lookup(followers, divided, "bucket", "left_semi", rescan=True), "doc_id")
 
 
@@ -149,16 +149,17 @@ def group_near_duplicates(docs: DataFrame, sketching: Sketching = Sketching(), c
         `doc_id`, `n_shingles`, `component_id` (the least id of the group) and `kept` (it is the row's own).
     """
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    sketches = stage(_sketch(texts, sketching), "sketches")
+    sketches, measured = stage_measured(_sketch(texts, sketching), "sketches", count=F.count("*"))
+    count, keys = measured["count"], measured["count"] * sketching.bands
     equal_sets = sketches.where("digest IS NOT NULL").groupBy("digest")
     shared = (F.first(name).alias(name) for name in ("n_shingles", "bands", "sketch"))
-    classes = stage(equal_sets.agg(F.min("doc_id").alias("doc_id"), *shared), "classes")
-    members = _shared_buckets(classes, chunk_size)
-    suspects = stage(members.select("doc_id").distinct(), "suspects")
+    classes = stage(in_few_tasks(equal_sets.agg(F.min("doc_id").alias("doc_id"), *shared), count), "classes")
+    members = _shared_buckets(classes, keys, chunk_size)
+    suspects = stage(in_few_tasks(members.select("doc_id").distinct(), count), "suspects")
     texts = stage(lookup(texts, suspects, "doc_id", "left_semi", rescan=True).distinct(), "texts")
 
     components = connected_components(_links(_leader_tiles(members), classes, texts, sketching)[0])
-    further, found = _links(_remaining_tiles(members, components), classes, texts, sketching)
+    further, found = _links(_remaining_tiles(members, components, keys), classes, texts, sketching)
     if found:
         components = connected_components(components.union(further))
 

@@ -8,10 +8,14 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from earshot.session import Limits, task_count
 from earshot.sources.storage import materialize, materialize_measured
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Below this many rows, another task costs more than it saves.
+_LEAST_ROWS = 2_000
+
 
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
@@ -24,6 +28,15 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
+def in_few_tasks(groups: DataFrame, rows: int) -> DataFrame:
+    """Finish a pre-aggregated grouping of about `rows` rows in no more tasks, and so files, than they fill.
+
+    The session's shuffle partitions are sized for the texts, which outweigh ids and keys many times over.
+    """
+    spark = groups.sparkSession
+    return groups.coalesce(task_count(spark, rows, _LEAST_ROWS, Limits.of(spark).rows_per_task // 4))
+
+
 def stage(rows: DataFrame, name: str) -> DataFrame:
     """Write rows to the shared checkpoint folder and free the shuffles that made them."""
     with releasing_shuffles(rows.sparkSession):
