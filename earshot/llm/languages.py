@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from earshot.llm.words import Words, text_chunks, text_or_empty
 
@@ -156,17 +157,19 @@ class LanguageModel:
         evidence = np.ascontiguousarray(np.pad(np.log(ratios), (0, 1)), np.float32)
         return cls(tuple(names[index] for index in learned), evidence)
 
-    def identify(self, docs: DataFrame, penalty: float = 12.0) -> DataFrame:
-        """Infer the languages of every `doc_id, text` row from its whole text, repeated rows and null ids included.
+    def identify(self, docs: DataFrame, penalty: float = 12.0, carry: str = "doc_id") -> DataFrame:
+        """Infer the languages of every row from its whole `text`, repeated rows and null ids included.
 
         A text that is null or has no letter is `und` with score 0, as is every text if nothing was learned.
         Of languages that fit equally well, the first by name is taken.
 
         Args:
             penalty: the nats that one more language must gain, on top of half the logarithm of the word count.
+            carry: the column that is returned with each prediction. A struct of the whole row lets the
+                caller filter documents where they lie, without a join.
 
         Returns:
-            `doc_id`; `lang_pred`, the language with the largest share; `score`, that share times the
+            `carry`; `lang_pred`, the language with the largest share; `score`, that share times the
             probability that those words are not of another language; `n_words` that have a letter; and
             the selected `languages` with their `shares`, largest first, which leave the background's share to 1.
         """
@@ -176,10 +179,10 @@ class LanguageModel:
             model = LanguageModel(*shared.value)
             for chunk in text_chunks(batches, 4 * _CHUNK_BYTES // max(4, len(model.languages))):
                 found = pa.Table.from_pylist(list(model._predictions(chunk["text"], penalty)), _PREDICTION)
-                yield from found.add_column(0, "doc_id", chunk["doc_id"].combine_chunks()).to_batches()
+                yield from found.add_column(0, carry, pa.concat_arrays(chunk["carried"].chunks)).to_batches()
 
-        texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(text_or_empty()).alias("text"))
-        return texts.mapInArrow(predict, from_arrow_schema(_PREDICTION.insert(0, pa.field("doc_id", pa.int64()))))
+        texts = docs.select(F.col(carry).alias("carried"), F.make_valid_utf8(text_or_empty()).alias("text"))
+        return texts.mapInArrow(predict, StructType([docs.schema[carry], *from_arrow_schema(_PREDICTION)]))
 
     def _predictions(self, texts: pa.ChunkedArray, penalty: float) -> Iterator[dict]:
         words = Words.of(texts)
