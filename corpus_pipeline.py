@@ -18,7 +18,6 @@ from earshot.llm.packing import pack_documents
 from earshot.llm.queries import SOURCE_WEIGHTS, read_corpus_table
 from earshot.llm.staging import stage
 from earshot.llm.words import word_count
-from earshot.operators.skew import lookup
 
 # Low enough to keep a text in two or three languages.
 MIN_LANGUAGE_SCORE = 0.3
@@ -42,15 +41,14 @@ def _one_per_id(docs: DataFrame) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are not clearly in the languages that the `lang` labels teach.
 
-    A null label is no reason to go, and without any label only the texts without a letter do. Rows
-    that share an id go together if one of them is rejected.
+    A null label is no reason to go, and without any label only the texts without a letter do. Every
+    row is judged by its own text, whatever its id, and in the task that reads it, so no text is shuffled.
     """
     docs = _identified(docs)
     model = LanguageModel.fit(docs)
-    unclear = F.col("score") < MIN_LANGUAGE_SCORE if model.languages else F.col("n_words") == 0
-    rejected = stage(model.identify(docs).where(unclear).select("doc_id").distinct(), "rejected")
-    wrapped = docs.select("doc_id", F.struct("*").alias("row"))
-    return lookup(wrapped, rejected, "doc_id", "left_anti", rescan=True).select("row.*")
+    is_clear = F.col("score") >= MIN_LANGUAGE_SCORE if model.languages else F.col("n_words") > 0
+    wrapped = docs.select("text", F.struct("*").alias("row"))
+    return model.identify(wrapped, carry="row").where(is_clear).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
