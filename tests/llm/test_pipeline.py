@@ -1,9 +1,11 @@
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from earshot.llm.staging import stage
-from tests.llm.corpora import edited, odd_documents, stored_rows, table_of, words_of
+from tests.llm.corpora import edited, odd_documents, prose, stored_rows, table_of, words_of
 from tests.llm.test_minhash import brute_force
 from tests.llm.test_mixing import capped_targets
 from tests.llm.test_packing import assert_sound
@@ -46,6 +48,16 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark):
     )
 
 
+def test_the_language_stage_judges_each_row_where_it_lies(tight_spark):
+    clean = prose(random.Random(20), 60)
+    docs = table_of(tight_spark, [*odd_documents()[:36], (500, clean, "aa", "s0"), (500, "12 34", "aa", "s0")])
+    extra = {"tags": F.create_map(F.lit("of"), F.array("source")), "seen": F.timestamp_seconds("doc_id")}
+    docs = docs.withColumns(extra | {"carried": F.lit(1.5).cast("decimal(4, 2)"), "n.words": F.lit(0)})
+    known = corpus_pipeline.keep_known_languages(tight_spark, docs, "unused")
+    assert known.collect() == [row for row in docs.collect() if row.text != "12 34"]
+    assert known.rdd.toDebugString().count(b"Shuffled") == 0
+
+
 def test_an_empty_table_passes_through(spark):
     assert outputs_of(spark, table_of(spark, [])) == [[]] * 4
 
