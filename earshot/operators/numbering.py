@@ -14,16 +14,12 @@ from earshot.sources.storage import materialize_measured
 Order = Sequence[Column | str]
 
 
-def _sorted_ranges(rows: DataFrame, order: Order) -> tuple[DataFrame, int, int]:
-    """Store rows in sorted ranges, with the `_range` and the `_row` in it; also return their counts.
-
-    A small table is one range, which saves the pass that samples range bounds.
-    """
-    ranges = (rows.coalesce(1) if is_small(rows) else rows.repartitionByRange(*order)).sortWithinPartitions(*order)
+def _sorted_ranges(ranges: DataFrame, order: Order) -> tuple[DataFrame, int, int]:
+    """Sort and store partitions that are ranges of `order`, adding `_range` and `_row`; also return their counts."""
     # The low 33 bits of the generated id are the row's number within its partition.
     row = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
     stored, last = materialize_measured(
-        ranges.withColumns({"_range": F.spark_partition_id(), "_row": row}),
+        ranges.sortWithinPartitions(*order).withColumns({"_range": F.spark_partition_id(), "_row": row}),
         "ranges",
         range=F.coalesce(F.max("_range"), F.lit(0)),
         row=F.coalesce(F.max("_row"), F.lit(-1)),
@@ -35,8 +31,10 @@ def number_rows(rows: DataFrame, order: Order, name: str, start: int = 0) -> tup
     """Number all rows without gaps in a total `order`; return them and their count.
 
     Ranges of the order are numbered in parallel and shifted by the sizes of the ranges before them.
+    A small table is one range, which saves the pass that samples range bounds.
     """
-    stored, ranges, longest = _sorted_ranges(rows, order)
+    cut = rows.coalesce(1) if is_small(rows) else rows.repartitionByRange(*order)
+    stored, ranges, longest = _sorted_ranges(cut, order)
     sizes = dict(stored.groupBy("_range").count().collect()) if ranges > 1 else {0: longest}
     offsets = accumulate((sizes.get(index, 0) for index in range(ranges)), initial=start)
     offset = F.expr(f"array({', '.join(f'{value}L' for value in offsets)})")[F.col("_range")]
@@ -46,11 +44,12 @@ def number_rows(rows: DataFrame, order: Order, name: str, start: int = 0) -> tup
 def number_within(rows: DataFrame, key: str, order: Order, name: str, *, hot: bool) -> DataFrame:
     """Number each key's rows from 1 in a total `order`.
 
-    With `hot`, a key may be too large for one window, and is numbered range by range instead.
+    With `hot`, a key may be too large for one window, and is numbered range by range instead. That
+    holds even for a table of few bytes, because the rows of one key can compress to almost nothing.
     """
     if not hot:
         return rows.withColumn(name, F.row_number().over(Window.partitionBy(key).orderBy(*order)))
-    stored, _, _ = _sorted_ranges(rows, [key, *order])
+    stored, _, _ = _sorted_ranges(rows.repartitionByRange(key, *order), [key, *order])
     runs = stored.groupBy(key, "_range").agg(F.count("*").alias("rows"), F.max("_row").alias("last"))
     so_far = F.sum("rows").over(Window.partitionBy(key).orderBy("_range"))
     shifts = runs.select(key, "_range", (so_far - F.col("last")).alias("_shift"))
