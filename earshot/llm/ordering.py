@@ -12,6 +12,7 @@ from earshot.functions.draws import uniform
 from earshot.llm.staging import stage, stage_measured
 from earshot.operators.numbering import Order, number_within
 from earshot.operators.skew import has_hot_key
+from earshot.session import Limits
 
 
 def _earlier(keys: Sequence[str], order: Order) -> WindowSpec:
@@ -19,10 +20,12 @@ def _earlier(keys: Sequence[str], order: Order) -> WindowSpec:
 
 
 def number_copies(rows: DataFrame, key: str) -> tuple[DataFrame, int]:
-    """Store narrow rows and add `copy`, from 1, which tells rows with the same key apart; also count them."""
+    """Store rows and add `copy`, from 1, which tells rows with the same key apart; also count them."""
     arrived = rows.withColumn("_arrival", F.monotonically_increasing_id())
     stored, measured = stage_measured(arrived, "rows", rows=F.count("*"))
-    numbered = number_within(stored, key, stored.columns, "copy", hot=has_hot_key(stored, key))
+    capacity = Limits.of(rows.sparkSession).rows_per_task
+    hot = measured["rows"] > capacity and has_hot_key(stored, key, capacity)
+    numbered = number_within(stored, key, stored.columns, "copy", hot=hot)
     return numbered.drop("_arrival"), measured["rows"]
 
 

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from earshot.llm.ordering import extreme_before, total_before
+from earshot.llm.ordering import extreme_before, number_copies, total_before
 from tests.support import rows
 
 
@@ -29,3 +29,12 @@ def test_extremes_run_across_ranges(spark):
     expected = [most for key in range(3) for most in [None, *accumulate(values[keys == key][:-1], max)]]
     assert len(found.inputFiles()) > 3
     assert [row[-1] for row in rows(found.select("key", "at", "before"))] == expected
+
+
+def test_copies_of_a_hot_key_are_numbered_in_ranges_however_well_they_compress(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.earshot.rows_per_task", "100")
+    numbered, count = number_copies(session.range(900).select(F.lit(7).alias("key")), "key")
+    assert len(numbered.inputFiles()) > 3
+    assert (count, rows(numbered)) == (900, [(7, copy) for copy in range(1, 901)])
