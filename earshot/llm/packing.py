@@ -92,3 +92,27 @@ def pack_documents(docs: DataFrame, costs: Mapping[int, float] | None = None, po
     pool = F.pmod(F.xxhash64("doc_id", "copy", "start"), F.lit(pieces(measured["count"], pool_size)))
     pools = parts.where("length > 0").withColumn("pool", pool).groupBy("pool")
     return pools.applyInArrow(pack, empty.schema.toNullable()).unionByName(empty)
+
+
+def fill_sequences(docs: DataFrame, placements: DataFrame) -> DataFrame:
+    """Build the sequences that `pack_documents` planned, from the same documents as `doc_id, tokens` rows.
+
+    `tokens` is an array, of ids or of words, whose length was the row's `size`. A null or empty one
+    is in no sequence. Rows that share an id, null included, each take one of its placements. Documents
+    are cut before they are shuffled to their sequences, and a group never exceeds a sequence's capacity.
+
+    Returns:
+        `sequence_id`, `capacity`, the unpadded `tokens`, and the `doc_ids` and `offsets` of the pieces,
+        which an attention mask needs.
+    """
+    # Copies are numbered by size, as they were for packing; those of one size are interchangeable.
+    size = F.zeroifnull(F.array_size("tokens")).alias("size")
+    documents, _ = number_copies(docs.select("doc_id", size, "tokens"), "doc_id")
+    placed = placements.where("length > 0").withColumnsRenamed({"doc_id": "placed_id", "copy": "placed_copy"})
+    met = documents.join(placed, F.equal_null("doc_id", "placed_id") & (F.col("copy") == F.col("placed_copy")))
+    cut = F.slice("tokens", (F.col("start") + 1).cast("int"), F.col("length").cast("int")).alias("tokens")
+    held = F.sort_array(F.collect_list(F.struct("offset", "doc_id", cut))).alias("held")
+    sequences = met.groupBy("sequence_id", "capacity").agg(held)
+    return sequences.selectExpr(
+        "sequence_id", "capacity", "flatten(held.tokens) AS tokens", "held.doc_id AS doc_ids", "held.offset AS offsets"
+    )

@@ -4,13 +4,15 @@ from collections import Counter
 import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from earshot.llm import queries
-from earshot.llm.packing import best_fit, pack_documents, training_costs
+from earshot.llm.packing import best_fit, fill_sequences, pack_documents, training_costs
 from tests.llm.corpora import stored_rows, table_of, words_of
 from tests.support import rows
 
 SIZES = pa.schema({"doc_id": pa.int64(), "size": pa.int64()})
+TOKENS = pa.schema({"doc_id": pa.int64(), "tokens": pa.list_(pa.int64())})
 
 
 def assert_sound(packed):
@@ -71,3 +73,20 @@ def test_the_query_wastes_little_and_costs_less_than_one_length(spark, medium_wa
     capacities = packed.groupby("sequence_id").capacity.max()
     assert 0.99 * capacities.sum() < packed.length.sum() == words
     assert capacities.map(costs).sum() < words / 8_192 * costs[8_192]
+
+
+def test_filled_sequences_hold_every_piece_once(spark):
+    shapes = [(1, 40), (2, 3), (2, 9), (2, 3), (None, 5), (None, 7), (3, 0), (4, 16), (5, 2_000)]
+    docs = [(doc_id, list(range(10_000 * n, 10_000 * n + size))) for n, (doc_id, size) in enumerate(shapes)]
+    docs.append(docs[0])
+    table = table_of(spark, [*docs, (6, None)], TOKENS)
+    placements = pack_documents(table.withColumn("size", F.array_size("tokens")), training_costs((8, 16)))
+    sequences = fill_sequences(table, placements).collect()
+    found = Counter(
+        (doc_id, *row.tokens[first:end])
+        for row in sequences
+        for doc_id, first, end in zip(row.doc_ids, row.offsets, [*row.offsets[1:], None])
+    )
+    assert found == Counter((doc_id, *own[at : at + 16]) for doc_id, own in docs for at in range(0, len(own), 16))
+    assert all(len(row.tokens) <= row.capacity for row in sequences)
+    assert fill_sequences(table.limit(0), placements.limit(0)).count() == 0
