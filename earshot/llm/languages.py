@@ -2,8 +2,9 @@
 
 Each word comes from one language, with the likelihood of its character n-grams. Expectation-
 maximization finds the share of each language, and a language joins a document's set only if it
-raises the likelihood by more than a penalty (after Lui, Lau and Baldwin, 2014). A background that
-finds all n-grams equally likely competes too, and takes the words of scripts that were never learned.
+raises the likelihood by more than a penalty (after Lui, Lau and Baldwin, 2014). A background competes
+too. It knows the learned letters but finds all longer n-grams equally likely, so it takes unknown
+scripts as well as gibberish and unknown languages in a familiar alphabet.
 """
 
 from __future__ import annotations
@@ -48,6 +49,7 @@ _PREDICTION = pa.schema(
         "lang_pred": pa.string(),
         "score": pa.float64(),
         "n_words": pa.int64(),
+        "known_share": pa.float64(),
         "languages": pa.list_(pa.string()),
         "shares": pa.list_(pa.float64()),
     }
@@ -124,8 +126,8 @@ class LanguageModel:
     """Hashed character n-gram likelihoods.
 
     Attributes:
-        evidence: per feature, the log-likelihood in each language over that in the background. The
-            last column is the background itself and the last row stands for no n-gram; both are zero.
+        evidence: per feature, the log-likelihood in each language over that of a uniform draw. The
+            last column is for the background and the last row stands for no n-gram; both are zero.
     """
 
     languages: tuple[str, ...]
@@ -170,8 +172,9 @@ class LanguageModel:
 
         Returns:
             `carry`; `lang_pred`, the language with the largest share; `score`, that share times the
-            probability that those words are not of another language; `n_words` that have a letter; and
-            the selected `languages` with their `shares`, largest first, which leave the background's share to 1.
+            probability that those words are not of another language; `n_words` that have a letter;
+            `known_share`, the part of them that the background does not take; and the selected
+            `languages` with their `shares`, largest first, which add up to it.
         """
         shared = docs.sparkSession.sparkContext.broadcast((self.languages, self.evidence))
 
@@ -187,9 +190,13 @@ class LanguageModel:
     def _predictions(self, texts: pa.ChunkedArray, penalty: float) -> Iterator[dict]:
         words = Words.of(texts)
         spelling = _Spelling.of(words.vocabulary)
-        by_position = sum(self.evidence.take(features, axis=0) for features in spelling.features)
+        letters, longer = (
+            np.add.reduceat(sum(self.evidence.take(features, axis=0) for features in lengths), spelling.starts)
+            for lengths in (spelling.features[:1], spelling.features[1:])
+        )
+        letters[:, -1] = letters.max(axis=1)
         # N-grams of all lengths overlap, so their evidence is averaged rather than added.
-        logs = np.add.reduceat(by_position, spelling.starts).astype(float) / _LONGEST_NGRAM
+        logs = (letters + longer).astype(float) / _LONGEST_NGRAM
         likelihoods = np.exp(np.maximum(logs - logs.max(axis=1, keepdims=True), -_WORD_EVIDENCE))
         for ids in np.split(words.ids, np.cumsum(words.counts)[:-1]):
             distinct, uses = np.unique(ids[spelling.has_letter[ids]], return_counts=True)
@@ -198,7 +205,8 @@ class LanguageModel:
     def _prediction(self, likelihoods: np.ndarray, uses: np.ndarray, penalty: float) -> dict:
         n_words = int(uses.sum())
         if not n_words or not self.languages:
-            return {"lang_pred": UNDETERMINED, "score": 0.0, "n_words": n_words, "languages": [], "shares": []}
+            nothing = {"score": 0.0, "known_share": 0.0, "languages": [], "shares": []}
+            return {"lang_pred": UNDETERMINED, "n_words": n_words, **nothing}
         shares, logs = select_shares(likelihoods, uses, penalty + math.log(n_words) / 2), np.log(likelihoods)
         selected = [index for index in np.argsort(-shares[:-1], kind="stable") if shares[index]]
         best = selected[0] if selected else uses.dot(logs)[:-1].argmax()
@@ -208,6 +216,7 @@ class LanguageModel:
             "lang_pred": self.languages[best],
             "score": min(1.0, shares[best] * odds[best] / odds.sum()),
             "n_words": n_words,
+            "known_share": 1 - shares[-1],
             "languages": [self.languages[index] for index in selected],
             "shares": shares[selected].tolist(),
         }
