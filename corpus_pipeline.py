@@ -19,8 +19,8 @@ from earshot.llm.queries import SOURCE_WEIGHTS, read_corpus_table
 from earshot.llm.staging import stage
 from earshot.llm.words import word_count
 
-# Low enough to keep a text in two or three languages.
-MIN_LANGUAGE_SCORE = 0.3
+# The part of a text's words that must be in learned languages, however many of those it mixes.
+MIN_KNOWN_SHARE = 0.5
 
 
 def _identified(docs: DataFrame) -> DataFrame:
@@ -39,16 +39,16 @@ def _one_per_id(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are not clearly in the languages that the `lang` labels teach.
+    """Drop texts that are null, have no letter, or are mostly outside the languages that the `lang` labels teach.
 
     A null label is no reason to go, and without any label only the texts without a letter do. Every
     row is judged by its own text, whatever its id, and in the task that reads it, so no text is shuffled.
     """
     docs = _identified(docs)
     model = LanguageModel.fit(docs)
-    is_clear = F.col("score") >= MIN_LANGUAGE_SCORE if model.languages else F.col("n_words") > 0
+    is_known = F.col("known_share") >= MIN_KNOWN_SHARE if model.languages else F.col("n_words") > 0
     wrapped = docs.select("text", F.struct("*").alias("row"))
-    return model.identify(wrapped, carry="row").where(is_clear).select("row.*")
+    return model.identify(wrapped, carry="row").where(is_known).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
