@@ -1,11 +1,12 @@
 import random
+import string
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from earshot.llm.staging import stage
-from tests.llm.corpora import edited, odd_documents, prose, stored_rows, table_of, words_of
+from tests.llm.corpora import SYLLABLES, edited, odd_documents, prose, stored_rows, table_of, words_of
 from tests.llm.test_minhash import brute_force
 from tests.llm.test_mixing import capped_targets
 from tests.llm.test_packing import assert_sound
@@ -58,6 +59,19 @@ def test_the_language_stage_judges_each_row_where_it_lies(tight_spark):
     assert known.rdd.toDebugString().count(b"Shuffled") == 0
 
 
+def test_familiar_letters_do_not_make_a_known_language(spark):
+    rng = random.Random(21)
+    letters = "".join(syllable for own in SYLLABLES.values() for syllable in own)
+    # Gibberish made up for the test, from the whole alphabet and from the learned languages' own letters.
+    noise = [" ".join("".join(rng.choices(own, k=7)) for _ in range(150)) for own in (string.ascii_letters, letters)]
+    foreign = "tämä teksti on kirjoitettu kielellä jota malli ei ole koskaan nähnyt " * 10
+    mixed = " ".join(prose(rng, 50, lang) for lang in SYLLABLES) + " чужие слова" * 20
+    taught = [(n, prose(rng, 300, lang), lang, "s0") for n, lang in enumerate([*SYLLABLES] * 5)]
+    asked = [(100 + n, text, None, "s0") for n, text in enumerate([mixed, foreign, *noise])]
+    known = corpus_pipeline.keep_known_languages(spark, table_of(spark, taught + asked), "unused")
+    assert sorted(row.doc_id for row in known.collect()) == [*range(len(taught)), 100]
+
+
 def test_an_empty_table_passes_through(spark):
     assert outputs_of(spark, table_of(spark, [])) == [[]] * 4
 
