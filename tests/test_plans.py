@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from earshot.operators.encoding import Mappings, decode_ratings
 from earshot.operators.histories import build_histories
 from earshot.operators.itemcf import ItemCF
 from earshot.operators.negatives import draw_epochs
@@ -99,3 +100,10 @@ def test_large_intermediate_tables_are_not_copied_for_lookups(spark, small_wareh
     training = written_by(lambda: train.train(read_dataset(session, small_warehouse), None, Settings(epochs=2)))
     assert (training["candidates"], training["pairs"], training["lookup"]) == (1, 1, 0)
     assert written_by(lambda: exports.prepare_model_files(session, small_warehouse))["lookup"] == 0
+
+    mapping = session.range(3).selectExpr("id AS idx", "string(id) AS original")
+    mappings = Mappings(mapping, mapping.selectExpr("*", "concat('title ', idx) AS title"))
+    decoded = []
+    decoding = written_by(lambda: decoded.append(decode_ratings(ratings_of(session, {0: [1, 2]}), mappings)))
+    assert (decoding["codes"], decoding["lookup"]) == (1, 0)
+    assert rows(decoded[0].select("user_id", "song_id", "title")) == [("0", "1", "title 1"), ("0", "2", "title 2")]
