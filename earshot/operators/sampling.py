@@ -76,7 +76,7 @@ def draw_test_items(ratings: DataFrame, seed: int = SEED) -> DataFrame:
     return weighted_pairs(ratings).groupBy("user_id").agg(
         F.sum("weight").alias("train_rows"),
         F.count("*").alias("items"),
-        F.min(F.struct(wait, "item_id"))["item_id"].alias("item_id"),
+        F.min_by("item_id", wait).alias("item_id"),
     )
 
 

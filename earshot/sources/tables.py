@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from earshot.session import concurrently
 from earshot.sources.storage import child
 
 PLAYS = "user_id string, song_id string, listen_count bigint"
@@ -46,8 +49,8 @@ def read_table(spark: SparkSession, folder: str, name: str, exact_types: bool =
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    """Scan several tables of one folder."""
-    return [read_table(spark, folder, name) for name in names]
+    """Scan several tables of one folder, which are listed and checked side by side."""
+    return concurrently(spark, *(partial(read_table, spark, folder, name) for name in names))
 
 
 def schema_mismatches(spark: SparkSession, folder: str, name: str) -> dict[str, str | None]:
