@@ -2,8 +2,9 @@
 
 Texts with equal shingle sets are searched for once. Each bucket's members are first compared with
 its least member alone, which joins a group of near copies with linear work. The buckets that still
-hold several groups are then compared in full, tile by tile, so no link is lost and none is listed
-that would only connect what is already connected.
+hold several groups are then compared tile by tile, all but their largest group with itself. So no
+link is lost, none is listed that would only connect what is already connected, and a few strangers
+in the bucket of a huge group cost one more pass over it.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from earshot.kernels.columns import cut, matrix, starts
 from earshot.llm.components import connected_components, with_component
 from earshot.llm.odd_sketches import Sketching
 from earshot.llm.staging import in_few_tasks, stage, stage_measured
-from earshot.llm.tiles import TILE, Sides, by_tile, chunk_of, meet_all_chunks
+from earshot.llm.tiles import TILE, Sides, by_tile, chunk_of, meet_open_chunks
 from earshot.llm.words import text_chunks, text_or_empty
 from earshot.operators.skew import lookup
 
@@ -108,14 +109,13 @@ def _links(members: DataFrame, classes: DataFrame, texts: DataFrame, sketching:
 
 
 def _shared_buckets(classes: DataFrame, keys: int, chunk_size: int) -> DataFrame:
-    """`doc_id, band, bucket, leader, chunks` for those of the classes' band `keys` that occur more than once."""
-    entries = classes.select("doc_id", "n_shingles", F.posexplode("bands").alias("band", "bucket"))
-    load = F.sum(F.ceil(F.col("n_shingles") / _SHINGLES_PER_MEMBER))
-    sizes = entries.groupBy("bucket").agg(
-        F.count("*").alias("members"), F.min("doc_id").alias("leader"), F.ceil(load / chunk_size).alias("chunks")
-    )
+    """`doc_id, load, band, bucket, leader, chunks` for those of the classes' band `keys` that occur more than once."""
+    load = F.ceil(F.col("n_shingles") / _SHINGLES_PER_MEMBER).alias("load")
+    entries = classes.select("doc_id", load, F.posexplode("bands").alias("band", "bucket"))
+    chunks = F.ceil(F.sum("load") / chunk_size).alias("chunks")
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("members"), F.min("doc_id").alias("leader"), chunks)
     buckets = stage(in_few_tasks(sizes.where("members > 1").drop("members"), keys), "buckets")
-    return stage(lookup(entries.drop("n_shingles"), buckets, "bucket", "inner", rescan=True), "members")
+    return stage(lookup(entries, buckets, "bucket", "inner", rescan=True), "members")
 
 
 def _leader_tiles(members: DataFrame) -> DataFrame:
@@ -127,12 +127,27 @@ def _leader_tiles(members: DataFrame) -> DataFrame:
     return followers.union(leaders).withColumns({"band": F.lit(0), "component_id": F.col("doc_id")})
 
 
-def _remaining_tiles(members: DataFrame, components: DataFrame, keys: int) -> DataFrame:
-    """Tiles of the buckets whose members, leaders aside, are not all connected yet."""
+def _remaining_tiles(members: DataFrame, components: DataFrame, keys: int, chunk_size: int) -> DataFrame:
+    """Tiles of the buckets whose members, leaders aside, are not all connected yet.
+
+    A bucket's largest group is settled, and not compared with itself, if it overfills a chunk.
+    """
     followers = stage(with_component(members.where("doc_id != leader"), components, "doc_id"), "followers")
-    spans = followers.groupBy("bucket").agg((F.min("component_id") < F.max("component_id")).alias("divided"))
-    divided = stage(in_few_tasks(spans.where("divided").select("bucket"), keys), "divided")
-    return meet_all_chunks(lookup(followers, divided, "bucket", "left_semi", rescan=True), "doc_id")
+    groups = in_few_tasks(followers.groupBy("bucket", "component_id").agg(F.sum("load").alias("load")), keys)
+    largest = F.max(F.struct("load", "component_id")).alias("largest")
+    divided = groups.groupBy("bucket").agg(F.sum("load").alias("load"), largest).where("largest.load < load")
+    settled = F.when(F.col("largest.load") > chunk_size, F.col("largest"))
+    settled_load = F.zeroifnull(settled["load"])
+    cuts = divided.select(
+        "bucket",
+        settled["component_id"].alias("settled_id"),
+        F.ceil(settled_load / chunk_size).alias("settled_chunks"),
+        F.ceil((F.col("load") - settled_load) / chunk_size).alias("chunks"),
+    )
+    cuts = stage(in_few_tasks(cuts, keys), "divided")
+    remaining = lookup(followers.drop("load", "chunks"), cuts, "bucket", "inner", rescan=True)
+    tiles = meet_open_chunks(remaining, "doc_id", is_settled=F.equal_null("component_id", "settled_id"))
+    return tiles.select("bucket", "doc_id", "chunk", "other", "band", "component_id")
 
 
 def group_near_duplicates(docs: DataFrame, sketching: Sketching = Sketching(), chunk_size: int = 1_024) -> DataFrame:
@@ -159,7 +174,7 @@ def group_near_duplicates(docs: DataFrame, sketching: Sketching = Sketching(), c
     texts = stage(lookup(texts, suspects, "doc_id", "left_semi", rescan=True).distinct(), "texts")
 
     components = connected_components(_links(_leader_tiles(members), classes, texts, sketching)[0])
-    further, found = _links(_remaining_tiles(members, components, keys), classes, texts, sketching)
+    further, found = _links(_remaining_tiles(members, components, keys, chunk_size), classes, texts, sketching)
     if found:
         components = connected_components(components.union(further))
 

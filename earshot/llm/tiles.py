@@ -27,6 +27,17 @@ def meet_all_chunks(members: DataFrame, member: str) -> DataFrame:
     return members.withColumn("chunk", chunk_of(member)).withColumn("other", F.explode(indices(F.col("chunks"))))
 
 
+def meet_open_chunks(members: DataFrame, member: str, is_settled: Column) -> DataFrame:
+    """Like `meet_all_chunks` where the settled members of a bucket need not meet each other.
+
+    They are hashed into `settled_chunks` of their own, which meet only the `chunks` of the other members.
+    """
+    chunks, settled_chunks = F.col("chunks"), F.col("settled_chunks")
+    chunk = F.when(is_settled, chunks + F.pmod(F.xxhash64(member), settled_chunks)).otherwise(chunk_of(member))
+    met = F.when(is_settled, chunks).otherwise(chunks + settled_chunks)
+    return members.withColumn("chunk", chunk).withColumn("other", F.explode(indices(met)))
+
+
 def by_tile(members: DataFrame) -> GroupedData:
     """Group members that have a `bucket`, a `chunk` and an `other` chunk into tiles."""
     return members.withColumns({"low": F.least("chunk", "other"), "high": F.greatest("chunk", "other")}).groupBy(*TILE)

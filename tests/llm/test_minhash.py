@@ -5,10 +5,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from earshot.llm import queries
+from earshot.llm import minhash, queries
 from earshot.llm.components import connected_components
 from earshot.llm.minhash import group_near_duplicates
 from earshot.llm.odd_sketches import Sketching
+from earshot.llm.tiles import by_tile
 from tests.llm.corpora import edited, odd_documents, prose, stored_rows, table_of, words_of
 from tests.support import rows
 
@@ -60,6 +61,22 @@ def test_groups_equal_brute_force(any_spark):
     assert rows(found) == brute_force(docs, 4)
 
 
+def test_a_few_strangers_cost_a_crowd_of_near_copies_one_more_pass(spark, monkeypatch):
+    rng = random.Random(13)
+    base = prose(rng, 300)
+    # Made-up texts: a cousin is similar to a single copy in the crowd, and a stranger to none.
+    crowd = [edited(rng, base, 1) for _ in range(400)]
+    cousins, strangers = [edited(rng, copy, 6) for copy in crowd[-4:]], [edited(rng, base, 9) for _ in range(4)]
+    docs, tiled = list(enumerate(crowd + cousins + strangers)), []
+    monkeypatch.setattr(minhash, "by_tile", lambda members: tiled.append(members) or by_tile(members))
+
+    found = rows(group_near_duplicates(table_of(spark, docs), chunk_size=16))
+    assert found == brute_force(docs, 5)
+    assert [doc_id for doc_id, _, _, kept in found if kept] == [0, 404, 405, 406, 407]
+    visits = tiled[-1].where("doc_id < 400").groupBy("bucket", "doc_id").count().toArrow()["count"].to_numpy()
+    assert len(visits) > len(crowd) and visits.mean() < 1.1
+
+
 def test_rows_that_share_an_id_share_their_group(spark):
     rng = random.Random(11)
     one, other = prose(rng, 200), prose(rng, 300)
