@@ -49,3 +49,12 @@ def test_a_text_user_id_is_stored_once_and_not_with_every_pair(wide, heard):
     assert dict(pairs.dtypes)["user_id"] == "bigint"
     assert sorted(name for _, name in rows(names)) == sorted(heard)
     assert dict(rows(wide.sizes())) == {user: len(set(own)) for user, own in heard.items()}
+
+
+def test_neighbor_lists_by_position_look_no_id_up(wide, monkeypatch):
+    expected = rows(recommend_from_neighbors(wide, similarity.nearest_items(wide, 5), 5, fill=True))
+    with monkeypatch.context() as patched:
+        patched.setattr(packing, "lookup", lambda *_, **__: pytest.fail("ids were looked up"))
+        coded = wide.by_position()
+        lists = recommend_from_neighbors(coded, similarity.nearest_items(coded, 5), 5, fill=True)
+    assert_same_rows(wide.decode(lists, song_id="item_id").select("user_id", "rank", "song_id", "score"), expected)
