@@ -58,3 +58,14 @@ def test_neighbor_lists_by_position_look_no_id_up(wide, monkeypatch):
         coded = wide.by_position()
         lists = recommend_from_neighbors(coded, similarity.nearest_items(coded, 5), 5, fill=True)
     assert_same_rows(wide.decode(lists, song_id="item_id").select("user_id", "rank", "song_id", "score"), expected)
+
+
+def test_pairs_are_scored_without_a_row_per_term(wide, heard, truth, monkeypatch):
+    monkeypatch.setattr(itemcf, "_MOST_COPIES", 4)
+    monkeypatch.setattr(ItemCF, "_terms", lambda *_: pytest.fail("terms were listed"))
+    counts, cosines = truth
+    scores = ((counts > 0) @ cosines).stack().astype(float)
+    asked = {user: [*counts.columns[n % 9 :: 9], "unknown"] for n, user in enumerate([*heard, "stranger"])}
+    scored = rows(ItemCF.fit(wide).score(ratings_of(wide.spark, asked)))
+    assert [row[:2] for row in scored] == sorted((user, item) for user, own in asked.items() for item in own)
+    assert [row[2] for row in scored] == pytest.approx([scores.get(row[:2], 0) for row in scored], abs=1e-12)
