@@ -69,3 +69,12 @@ def test_pairs_are_scored_without_a_row_per_term(wide, heard, truth, monkeypatch
     scored = rows(ItemCF.fit(wide).score(ratings_of(wide.spark, asked)))
     assert [row[:2] for row in scored] == sorted((user, item) for user, own in asked.items() for item in own)
     assert [row[2] for row in scored] == pytest.approx([scores.get(row[:2], 0) for row in scored], abs=1e-12)
+
+
+def test_exact_lists_come_without_storing_the_matrix(wide, truth, monkeypatch):
+    monkeypatch.setattr(ItemCF, "stored", lambda _: pytest.fail("the matrix was stored"))
+    counts, cosines = truth
+    scores = ((counts > 0) @ cosines).astype(float).where(counts == 0, -1).loc[:"8"]
+    best = {user: sorted(zip(row.round(9), row.index), reverse=True)[:2] for user, row in scores.iterrows()}
+    expected = [(u, rank, item, scores.at[u, item]) for u in best for rank, (_, item) in enumerate(best[u], 1)]
+    assert_same_rows(ItemCF.fit(wide).recommend_by_bounds(wide.sizes().where("user_id < '8'"), 2, 100), expected)
