@@ -78,3 +78,10 @@ def test_exact_lists_come_without_storing_the_matrix(wide, truth, monkeypatch):
     best = {user: sorted(zip(row.round(9), row.index), reverse=True)[:2] for user, row in scores.iterrows()}
     expected = [(u, rank, item, scores.at[u, item]) for u in best for rank, (_, item) in enumerate(best[u], 1)]
     assert_same_rows(ItemCF.fit(wide).recommend_by_bounds(wide.sizes().where("user_id < '8'"), 2, 100), expected)
+
+
+def test_bounds_keep_an_item_that_single_precision_puts_just_behind():
+    sums = np.array([0.9, 0.9 * (1 - 2.0**-23), 0.5])
+    cells = neighbors.Cells(np.zeros(3, np.int64), np.arange(3), sums)
+    kept = neighbors._contenders(1, neighbors._Reach(np.array([7]), cells, sums, np.zeros(1)))
+    assert kept["position"].tolist() == [0, 1]
