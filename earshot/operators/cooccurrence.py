@@ -130,7 +130,7 @@ def dot_products(
 
     def pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = (part for batch in batches for part in _pairs(batch, tiling, wanted))
-        for keys, sums in _combine(pairs, limits.cells_per_task // 2, spill=True):
+        for keys, sums in _dense_sums(pairs, tiling.bands * tiling.panels * tiling.area):
             starts = np.union1d(sparse.run_starts(keys // tiling.area), np.arange(0, len(keys), _PACKET))
             tile = (keys[starts] // tiling.area).astype(np.int32)
             packets = {"cells": columns.cut(keys, starts), "values": columns.cut(sums, starts)}
@@ -281,22 +281,32 @@ def _pairs(batch: pa.RecordBatch, tiling: Tiling, wanted: Wanted) -> Iterator[Su
         yield row_keys[a] + column_keys[b], left_values[a] * right_values[b]
 
 
-def _combine(parts: Iterable[Sums], capacity: int, spill: bool) -> Iterator[Sums]:
-    """Add up equal keys whenever `capacity` values have arrived.
+def _dense_sums(parts: Iterable[Sums], cells: int) -> Iterator[Sums]:
+    """Add up the values of a narrow matrix in place, however many arrive, and hand on its cells a few at a time."""
+    sums = np.zeros(cells)
+    for keys, values in parts:
+        np.add.at(sums, keys, values)
+    for first in range(0, cells, sparse.STEP):
+        keys = first + np.flatnonzero(sums[first : first + sparse.STEP])
+        yield keys, sums[keys]
+
+
+def _combine(parts: Iterable[Sums], capacity: int) -> Sums:
+    """Add up equal keys. The values that wait for it are at most `capacity`, and fewer while the sums are few."""
+    held, arrived = [(np.empty(0, np.int64), np.empty(0))], 0
+
+    def added() -> Sums:
+        keys, values = map(np.concatenate, zip(*held))
+        held.clear()
+        return sparse.sum_by_key(keys, values)
 
-    With `spill`, sums that fill the capacity are handed on; otherwise there is one result.
-    """
-    nothing = (np.empty(0, np.int64), np.empty(0))
-    held, arrived = [nothing], 0
     for part in parts:
         held.append(part)
         arrived += len(part[0])
-        if arrived >= capacity:
-            held, arrived = [sparse.sum_by_key(*map(np.concatenate, zip(*held)))], 0
-            if spill and 2 * len(held[0][0]) >= capacity:
-                yield held.pop()
-                held.append(nothing)
-    yield sparse.sum_by_key(*map(np.concatenate, zip(*held)))
+        if arrived >= min(capacity, 2 * sparse.STEP + 3 * len(held[0][0])):
+            held.append(added())
+            arrived = 0
+    return added()
 
 
 def _tile_cells(
@@ -316,7 +326,7 @@ def _tile_cells(
             else:
                 yield columns.flat(batch["cells"]), columns.flat(batch["values"])
 
-    keys, sums = next(_combine(arriving_sums(), capacity // 2, spill=False))
+    keys, sums = _combine(arriving_sums(), capacity // 2)
     if any(side.num_rows for side in sides):
         yield from _add_collectors(tiling.cells(tile, keys, sums), pa.Table.from_batches(sides), wanted)
         return
@@ -336,7 +346,7 @@ def _tile_answers(tile: int, batches: Iterator[pa.RecordBatch], tiling: Tiling,
             for factors in _opened(tile, batch.filter(pc.invert(batch["asks"])), tiling):
                 yield from _pairs(factors, tiling, Wanted())
 
-    keys, cosines = next(_combine(products(), capacity, spill=False))
+    keys, cosines = _combine(products(), capacity)
     if not len(keys):
         return
     for questions in (each for batch in asked for each in _opened(tile, batch, tiling)):

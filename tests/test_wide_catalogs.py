@@ -85,3 +85,14 @@ def test_bounds_keep_an_item_that_single_precision_puts_just_behind():
     cells = neighbors.Cells(np.zeros(3, np.int64), np.arange(3), sums)
     kept = neighbors._contenders(1, neighbors._Reach(np.array([7]), cells, sums, np.zeros(1)))
     assert kept["position"].tolist() == [0, 1]
+
+
+def test_adding_up_few_cells_takes_little_memory_however_many_values_arrive():
+    parts = ((np.arange(100_000) % 1_000, np.ones(100_000)) for _ in range(100))
+    tracemalloc.start()
+    keys, sums = cooccurrence._combine(parts, 8_000_000)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert keys.tolist() == list(range(1_000))
+    assert (sums == 10_000).all()
+    assert peak < 50_000_000
