@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from earshot.defaults import MODERATE_ACTIVITY
 from earshot.operators.interactions import has_both_ids
 from earshot.operators.metadata import distinct_plays, song_variants
-from earshot.operators.skew import lookup
+from earshot.operators.skew import lookup, sifted
 from earshot.session import concurrently
 from earshot.sources.keyed_table import KeyedTable
 from earshot.sources.storage import child, materialize
@@ -86,7 +86,7 @@ class UserHistories(StreamJob):
         schema = "user_id string, song_id string, exported boolean, reported boolean"
         self.table = KeyedTable(self.spark, child(folder, "histories"), schema, _PAIR)
         if not self.table.next_version():
-            self.table.upsert(0, distinct_plays(self._heard(plays, exported=True)))
+            self.table.upsert(0, distinct_plays(self._heard(plays, exported=True)), plays.where(has_both_ids()))
 
     @staticmethod
     def _heard(rows: DataFrame, exported: bool) -> DataFrame:
@@ -104,8 +104,11 @@ class UserHistories(StreamJob):
         """Per user with a report: all songs `heard`, the `new_songs`, and whether their activity is `in_range`."""
         reported = self.table.read(narrow=lambda rows: rows.where("reported"))
         active = materialize(reported.select("user_id").distinct(), "active")
-        theirs = self.table.read(narrow=lambda rows: lookup(rows, active, "user_id", "left_semi", rescan=True))
-        return theirs.groupBy("user_id").agg(
+
+        def theirs(rows: DataFrame) -> DataFrame:
+            return lookup(sifted(rows, active, ["user_id"])[0], active, "user_id", "left_semi", rescan=True)
+
+        return self.table.read(narrow=theirs).groupBy("user_id").agg(
             F.sort_array(F.collect_list("song_id")).alias("heard"),
             F.count_if(~F.col("exported")).alias("new_songs"),
             F.count("*").between(*MODERATE_ACTIVITY).alias("in_range"),
