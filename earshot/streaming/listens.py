@@ -46,7 +46,8 @@ class PlayCounts(StreamJob):
         self.table = KeyedTable(self.spark, child(folder, "play_counts"), f"{PLAYS}, reports bigint", _PAIR)
         if not self.table.next_version():
             self._append("quarantine", 0, plays.where(~has_both_ids()))
-            self.table.upsert(0, self._totals(distinct_plays(plays).withColumn("reports", F.lit(0))))
+            usable = plays.where(has_both_ids())
+            self.table.upsert(0, self._totals(distinct_plays(usable).withColumn("reports", F.lit(0))), usable)
 
     @staticmethod
     def _totals(rows: DataFrame) -> DataFrame:

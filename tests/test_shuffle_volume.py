@@ -25,3 +25,17 @@ def test_a_stored_history_lies_in_one_bucket_and_is_found_there(plays, tmp_path)
     snapshot = plays.sparkSession.read.parquet(str(next((tmp_path / "histories").iterdir())))
     assert snapshot.select("user_id", "bucket").distinct().count() == 20
     assert rows(table.matching(plays.where("user_id = 'u3' AND song_id = 's4'"))) == [("u3", "s4", True, False)]
+
+
+def test_untouched_play_counts_pass_by_the_merge_of_versions(plays, tmp_path, monkeypatch):
+    job, merged, group_by = PlayCounts(plays, str(tmp_path)), [], type(plays).groupBy
+    job.table.upsert(1, plays.where("user_id = 'u3' AND song_id = 's4'").withColumn("reports", F.lit(5)))
+
+    def noted(table, *keys):
+        if "reports" in table.columns and all(isinstance(key, str) for key in keys):
+            merged.append(table.count())
+        return group_by(table, *keys)
+
+    monkeypatch.setattr(type(plays), "groupBy", noted)
+    assert rows(job.counts()) == [(*row, 5 * (row[:2] == ("u3", "s4"))) for row in rows(plays)]
+    assert merged == [2]
