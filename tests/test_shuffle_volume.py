@@ -39,3 +39,13 @@ def test_untouched_play_counts_pass_by_the_merge_of_versions(plays, tmp_path, mo
     monkeypatch.setattr(type(plays), "groupBy", noted)
     assert rows(job.counts()) == [(*row, 5 * (row[:2] == ("u3", "s4"))) for row in rows(plays)]
     assert merged == [2]
+
+
+def test_stored_dot_products_hold_no_text_and_take_in_a_song_that_sorts_first(plays, tmp_path):
+    spark = plays.sparkSession
+    stored = StoredSimilarity(spark, str(tmp_path))
+    stored.start(plays.where("song_id < 's2'"))
+    feed = spark.sql("SELECT * FROM VALUES (1L, 'u0', 'a'), (2L, 'u0', 's0') AS t(report_id, user_id, song_id)")
+    expected = [("a", "s0", 0, 2, 2 / 23**0.5), ("a", "s1", 0, 1, 1 / 20**0.5), ("s0", "s1", 20, 21, 21 / 460**0.5)]
+    assert_same_rows(stored.fold_in(feed), expected)
+    assert "string" not in dict(spark.read.parquet(str(tmp_path / "export_dots")).dtypes).values()
