@@ -49,3 +49,16 @@ def test_stored_dot_products_hold_no_text_and_take_in_a_song_that_sorts_first(pl
     expected = [("a", "s0", 0, 2, 2 / 23**0.5), ("a", "s1", 0, 1, 1 / 20**0.5), ("s0", "s1", 20, 21, 21 / 460**0.5)]
     assert_same_rows(stored.fold_in(feed), expected)
     assert "string" not in dict(spark.read.parquet(str(tmp_path / "export_dots")).dtypes).values()
+
+
+def test_plays_with_a_source_are_computed_once_for_encoding(plays):
+    computed = plays.sparkSession.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    coded = encoding.encode_ratings(plays.mapInArrow(counted, plays.schema), encoding.build_mappings(plays), plays)
+    assert rows(coded) == [(user, song, 1) for user in range(20) for song in range(10)]
+    assert computed.value == 200
