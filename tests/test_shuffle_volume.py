@@ -62,3 +62,12 @@ def test_plays_with_a_source_are_computed_once_for_encoding(plays):
     coded = encoding.encode_ratings(plays.mapInArrow(counted, plays.schema), encoding.build_mappings(plays), plays)
     assert rows(coded) == [(user, song, 1) for user in range(20) for song in range(10)]
     assert computed.value == 200
+
+
+def test_a_split_stores_no_copy_of_the_plays(plays, monkeypatch):
+    stored = []
+    monkeypatch.setattr(sampling, "materialize", lambda table, name: stored.append(name) or materialize(table, name))
+    train, test = map(rows, sampling.leave_one_out(plays))
+    assert stored == ["test"]
+    assert len(dict(test)) == 20
+    assert sorted([*train, *((*pair, 1) for pair in test)]) == rows(plays)
