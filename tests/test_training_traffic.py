@@ -1,6 +1,7 @@
 """Training moves few rows per epoch, and gives the same weights however its shards are dealt to tasks."""
 
 from dataclasses import replace
+from itertools import islice
 
 import pytest
 
@@ -48,3 +49,19 @@ def test_an_item_returns_once_per_task_and_not_once_per_shard(spark, shard_by_sh
     assert together.shards == 8
     resting = 60 if rounds > 1 else 0
     assert returned == [60 * spark.sparkContext.defaultParallelism + resting] * rounds
+
+
+def test_users_of_a_small_catalog_are_not_shuffled_and_resume_exactly(spark, shard_by_shard, monkeypatch, tmp_path):
+    apart, merge = Training(shard_by_shard, SHARDED), averaging.merge_shards
+    expected = weights(apart)
+
+    def without_users(trained, *options, **named):
+        assert trained.where(f"kind = {averaging.USER}").isEmpty()
+        return merge(trained, *options, **named)
+
+    monkeypatch.setattr(averaging, "merge_shards", without_users)
+    monkeypatch.setattr(Training, "_routed", lambda *_: pytest.fail("rows were routed to the shards"))
+    assert list(islice(Training(histories_with(spark), SHARDED, str(tmp_path)).epochs(), 1)) == [1]
+    resumed = Training(shard_by_shard, SHARDED, str(tmp_path))
+    assert weights(resumed) == expected
+    assert_same_rows(resumed.losses(), apart.losses())
