@@ -125,7 +125,17 @@ def network_ranker(candidates: Candidates) -> Callable[[Network], DataFrame]:
     if candidates.hot:
         load = PairLoad.of_stored(*materialize_counted(candidates.rows, "candidates"))
         return lambda network: candidates.test_ranks(lambda _: network.score(load))
-    lists, size = materialize_measured(candidates.lists(), "candidates", pairs=F.zeroifnull(F.sum(F.size("items"))))
+    lists, size = materialize_measured(
+        candidates.lists(),
+        "candidates",
+        pairs=F.zeroifnull(F.sum(F.size("items"))),
+        lowest=F.zeroifnull(F.min(F.array_min("items"))),
+        highest=F.zeroifnull(F.max(F.array_max("items"))),
+    )
+    # The lists are shuffled for every network, so their ids travel in the narrowest type that holds them.
+    bits = max(size["highest"], ~size["lowest"]).bit_length()
+    kind = "smallint" if bits < 16 else "int" if bits < 32 else "bigint"
+    lists = lists.withColumn("items", F.col("items").cast(f"array<{kind}>"))
     return lambda network: network.rank_in_lists(lists, pair_tasks(lists.sparkSession, size["pairs"]))
 
 

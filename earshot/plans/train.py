@@ -55,7 +55,7 @@ def _monitor(training: Training, epochs: Iterable[int], judge: Judge) -> DataFra
 
     @inheritable_thread_target(training.spark)
     def evaluate(epoch: int) -> dict:
-        quality = judge(training.network(epoch))
+        quality = judge(training.network(epoch, "float"))
         log.info("epoch %d: hit ratio %s, NDCG %s", epoch, quality["hr"], quality["ndcg"])
         return {"epoch": epoch, **quality}
 

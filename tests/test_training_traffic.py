@@ -3,10 +3,14 @@
 from dataclasses import replace
 from itertools import islice
 
+import numpy as np
 import pytest
 
 from earshot.operators import training as averaging
+from earshot.operators.evaluation import Candidates
 from earshot.operators.histories import build_histories
+from earshot.operators.mlp import network_ranker
+from earshot.operators.network import Network
 from earshot.operators.training import Training
 from tests.support import assert_same_rows, rows
 from tests.test_training import QUICK, planted
@@ -65,3 +69,20 @@ def test_users_of_a_small_catalog_are_not_shuffled_and_resume_exactly(spark, sha
     resumed = Training(shard_by_shard, SHARDED, str(tmp_path))
     assert weights(resumed) == expected
     assert_same_rows(resumed.losses(), apart.losses())
+
+
+@pytest.mark.parametrize("rival, kind", [(2**15 - 1, "smallint"), (-(2**15) - 1, "int"), (2**31, "bigint")])
+def test_candidates_travel_in_the_narrowest_type_that_holds_their_ids(spark, monkeypatch, rival, kind):
+    listed = spark.sql(f"VALUES (1L, {rival}L, 0, false), (1L, 7L, 1, true) AS t(user_id, item_id, pos, is_positive)")
+    users = spark.sql("SELECT 1L AS user_id, array(0F) AS vec")
+    items = listed.selectExpr("item_id", "array(float(1 - pos)) AS vec")
+    sent, rank_in_lists = [], Network.rank_in_lists
+
+    def noted(network, lists, tasks):
+        sent.append(dict(lists.dtypes)["items"])
+        return rank_in_lists(network, lists, tasks)
+
+    monkeypatch.setattr(Network, "rank_in_lists", noted)
+    ranks = network_ranker(Candidates(listed, hot=False))(Network(users, items, [(np.ones((2, 1)), np.zeros(1))]))
+    assert rows(ranks) == [(1, 2)]
+    assert sent == [f"array<{kind}>"]
