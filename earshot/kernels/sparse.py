@@ -85,8 +85,9 @@ def multiply(left: Cells, right: Cells, height: int, width: int) -> Iterator[tup
     slots = np.full(len(keys), -1)
     slots[busy] = np.arange(len(busy))
     laid_out = np.zeros((len(busy), width))
-    picked = spans(starts[busy], lengths[busy])
-    laid_out[np.repeat(slots[busy], lengths[busy]), right.columns[picked]] = right.values[picked]
+    for some in (busy[part] for part in portions(lengths[busy])):
+        picked = spans(starts[some], lengths[some])
+        laid_out[np.repeat(slots[some], lengths[some]), right.columns[picked]] = right.values[picked]
 
     band_height = max(1, STEP // max(width, len(busy)))
     for first in range(0, height, band_height):
