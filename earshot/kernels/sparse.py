@@ -114,16 +114,13 @@ def product_at(left: Cells, right: Cells, rows: np.ndarray, columns: np.ndarray)
     filled = np.zeros(1 + max(left.columns.max(initial=0), right.rows.max(initial=0)), bool)
     filled[right.rows] = True
     inner, left, depth = np.cumsum(filled) - 1, left.take(filled[left.columns]), max(1, int(filled.sum()))
-    left, right = left._replace(columns=inner[left.columns]), right._replace(rows=inner[right.rows])
-    stride = max(1, STEP // depth)
+    left, stride = left._replace(columns=inner[left.columns]), max(1, STEP // depth)
     sizes = np.bincount(left.rows, minlength=rows.max(initial=0) + 1)
-    starts = np.cumsum(sizes) - sizes
-    right, order = right.take(sort_order(right.columns)), sort_order(columns)
+    starts, order = np.cumsum(sizes) - sizes, sort_order(columns)
     edges = np.arange(0, columns.max(initial=0) + stride + 1, stride)
     laid_out, result = np.zeros(stride * depth), np.zeros(len(rows))
-    for held, asked in zip(*(pairwise(np.searchsorted(each, edges)) for each in (right.columns, columns[order]))):
-        cells, wanted = right.take(slice(*held)), order[slice(*asked)]
-        slots = cells.columns % stride * depth + cells.rows
+    for cells, asked in zip(_column_strips(right, edges), pairwise(np.searchsorted(columns[order], edges))):
+        slots, wanted = cells.columns % stride * depth + inner[cells.rows], order[slice(*asked)]
         laid_out[slots] = cells.values
         for part in portions(sizes[rows[wanted]]):
             at = wanted[part]
@@ -136,6 +133,17 @@ def product_at(left: Cells, right: Cells, rows: np.ndarray, columns: np.ndarray)
     return result
 
 
+def _column_strips(cells: Cells, edges: np.ndarray) -> Iterator[Cells]:
+    """The cells between each two column edges. Only a few strips at a time are copied and sorted."""
+    strips = max(1, 2 * STEP * len(edges) // max(len(cells.rows), 1))
+    for first in range(0, len(edges) - 1, strips):
+        bounds = edges[first : first + strips + 1].tolist()
+        picked = np.flatnonzero((cells.columns >= bounds[0]) & (cells.columns < bounds[-1]))
+        ordered = cells.take(picked[sort_order(cells.columns[picked])])
+        for held in pairwise(np.searchsorted(ordered.columns, bounds)):
+            yield ordered.take(slice(*held))
+
+
 def best_cells(cells: Cells, depth: int) -> tuple[Cells, np.ndarray]:
     """Each row's first `depth` cells by rounded value, then column, both falling; and their ranks from 1.
 

@@ -66,3 +66,11 @@ def test_a_sweep_lays_out_its_panel_without_further_copies():
     scores, peak = traced(band.scores[:, -1] for band in itemcf._bands(2_000, 1, 0, rows, full_packets(2_000)))
     assert scores == [1_999 * 0.25]
     assert peak < 30 * 2_000**2
+
+
+def test_scoring_pairs_sorts_no_copy_of_the_whole_panel():
+    pairs = pa.table({"user_id": np.ones(2_000, np.int64), "column": np.arange(2_000)})
+    model = stacked(pa.table({"user_id": [1], "positions": [[3, 5]]}), full_packets(2_000))
+    scores, peak = traced(part["score"] for part in itemcf._pair_scores(2_000, 1, 0, pairs, model))
+    assert scores == [0.5] * 2_000
+    assert peak < 30 * 2_000**2
