@@ -36,13 +36,29 @@ class _Share(NamedTuple):
         arrays = (*(each.astype("<i4") for each in numbers), self.distinct[used].astype("<f8"))
         return [plane for array in arrays for plane in _compressed(array)]
 
+    def above(self, runs: np.ndarray, bounds: np.ndarray) -> _Share:
+        """Only the given runs, each cut down to the indices above its bound."""
+        picked = sparse.spans(self.starts[runs], self.sizes[runs])
+        kept = self.indices[picked] > np.repeat(bounds, self.sizes[runs])
+        sizes, picked = np.add.reduceat(kept, columns.starts(self.sizes[runs]), dtype=np.int64), picked[kept]
+        entries = self.indices[picked], self.codes[picked]
+        return _Share(self.owners[runs], columns.starts(sizes), sizes, *entries, self.distinct)
+
+
+def pack(factors: pa.Table, bands: int, panels: int, upper: bool = False) -> Iterator[tuple[int, list[bytes]]]:
+    """Each tile that the factors touch, with its parcel. Positions are dealt to bands and panels in turn.
 
-def pack(factors: pa.Table, bands: int, panels: int) -> Iterator[tuple[int, list[bytes]]]:
-    """Each tile that the factors touch, with its parcel. Positions are dealt to bands and panels in turn."""
+    With `upper`, columns that would give a tile no cell above the diagonal are left out.
+    """
     lefts, rights = (list(_shares(factors, *side, count)) for side, count in zip(_SIDES, (bands, panels)))
+    first_rows = [np.minimum.reduceat(left.indices, left.starts) * bands + band for band, left in enumerate(lefts)]
     for tile, (left, right) in enumerate(product(lefts, rights)):
         both, in_left, in_right = np.intersect1d(left.owners, right.owners, assume_unique=True, return_indices=True)
-        if len(both):
+        if upper and len(both):
+            band, panel = divmod(tile, panels)
+            right = right.above(in_right, (first_rows[band][in_left] - panel) // panels)
+            in_left, in_right = in_left[right.sizes > 0], np.flatnonzero(right.sizes)
+        if len(in_left):
             yield tile, left.packed(in_left) + right.packed(in_right)
 
 

@@ -147,7 +147,7 @@ def dot_products(
     mappers = task_count(spark, histories.item_pairs, _LEAST_PAIRS, 8 * limits.cells_per_task)
     if is_wide(histories) or needed is not None:
         factors = _factors(segments.where(~is_collector), histories.split, needed)
-        sums = _shipped(factors.repartition(mappers, "user_id", "part"), tiling)
+        sums = _shipped(factors.repartition(mappers, "user_id", "part"), tiling, wanted.upper)
     else:
         sums = _slices(segments.where(~is_collector), histories.split, mappers).mapInArrow(pair_up, _SUMS)
     if collected:
@@ -229,15 +229,15 @@ def _factors(segments: DataFrame, split: bool, needed: DataFrame | None = None)
     return lefts.select("user_id", "left_positions", "left_values").join(segments, "user_id")
 
 
-def _shipped(factors: DataFrame, tiling: Tiling) -> DataFrame:
+def _shipped(factors: DataFrame, tiling: Tiling, upper: bool = False) -> DataFrame:
     """Factors as `_PARCELS`."""
-    pack = partial(_parcels, tiling, Limits.of(factors.sparkSession).cells_per_task // 2)
+    pack = partial(_parcels, tiling, upper, Limits.of(factors.sparkSession).cells_per_task // 2)
     return factors.select("left_positions", "left_values", "positions", "values").mapInArrow(pack, _PARCELS)
 
 
-def _parcels(tiling: Tiling, capacity: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _parcels(tiling: Tiling, upper: bool, capacity: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def packed(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tile, parcel in parcels.pack(pa.Table.from_batches(held), tiling.bands, tiling.panels):
+        for tile, parcel in parcels.pack(pa.Table.from_batches(held), tiling.bands, tiling.panels, upper):
             yield pa.record_batch({"tile": pa.array([tile], pa.int32()), "parcel": [parcel]})
 
     held, entries = [], 0

@@ -4,8 +4,10 @@ import hashlib
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from earshot.kernels import parcels
 from earshot.operators import cooccurrence, itemcf, neighbors, similarity
 from earshot.operators import histories as packing
 from earshot.operators.histories import build_histories
@@ -96,3 +98,21 @@ def test_adding_up_few_cells_takes_little_memory_however_many_values_arrive():
     assert keys.tolist() == list(range(1_000))
     assert (sums == 10_000).all()
     assert peak < 50_000_000
+
+
+@pytest.mark.parametrize("panels", [1, 3])
+def test_parcels_for_the_upper_triangle_hold_its_cells_and_no_idle_column(panels):
+    generator = np.random.default_rng(5)
+    lists = [sorted(generator.choice(300, size, replace=False).tolist()) for size in range(1, 25)]
+    sides = {"positions": lists, "values": [[float(user)] * len(own) for user, own in enumerate(lists)]}
+    factors, cells = pa.table(sides | {f"left_{name}": side for name, side in sides.items()}), []
+    for tile, parcel in parcels.pack(factors, 200, panels, upper=True):
+        for row in parcels.unpack(parcel, tile, 200, panels).to_pylist():
+            assert min(row["positions"]) > min(row["left_positions"])
+            cells += [(row["values"][0], a, b) for a in row["left_positions"] for b in row["positions"] if a < b]
+    assert sorted(cells) == [(user, a, b) for user, own in enumerate(lists) for a in own for b in own if a < b]
+
+
+def test_strong_pairs_of_a_wide_catalog_are_exact_while_nobody_is_sampled(wide, truth):
+    expected = {(a, b): sim for (a, b), sim in truth[1].stack().items() if a < b and round(sim, 9) >= 0.2}
+    assert {(a, b): sim for a, b, sim in rows(similarity.strong_pairs(wide))} == pytest.approx(expected, abs=1e-9)
