@@ -21,3 +21,10 @@ def test_model_files_are_prepared_from_a_compressed_merged_table(spark, odd_ware
     usable = [row["user_id"] for row in records(tmp_path / "prepared/merged.csv") if row["user_id"] and row["song_id"]]
     assert usable
     assert users == [(user, usable.count(user)) for user in sorted(set(usable))]
+
+
+def test_preprocessing_compresses_the_plays_and_the_merged_table(spark, odd_warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(exports, "scratch_path", lambda _, name: str(tmp_path / name))
+    titles = sorted(title or "" for title, in rows(exports.preprocess_plays(spark, odd_warehouse).select("title")))
+    assert sorted(row["title"] for row in records(tmp_path / "preprocessed/merged.csv")) == titles
+    assert len(records(tmp_path / "exports/plays.csv")) == spark.read.parquet(f"{odd_warehouse}/plays.parquet").count()
