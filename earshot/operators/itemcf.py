@@ -338,8 +338,7 @@ class _Panel(NamedTuple):
     @classmethod
     def of(cls, packets: pa.Table, items: int, panels: int) -> _Panel:
         rows, lists = np.asarray(packets["row"].fill_null(-1)), (packets["columns"], packets["values"])
-        holds = rows >= 0
-        holds[rows >= 0] = columns.flat(pc.list_slice(packets["columns"], 0, 1)) >= items
+        holds = columns.matrix(pc.list_slice(packets["columns"], 0, 1), 1)[:, 0] >= items
         matrix, holders = (_by_row(np.where(wanted, rows, -1), *lists) for wanted in (~holds, holds))
         np.floor_divide(matrix.columns, panels, out=matrix.columns)
         return cls(items, matrix, holders._replace(columns=holders.columns - items))
