@@ -404,7 +404,7 @@ def _bands(items: int, panels: int, number: int, rows: pa.Table, packets: pa.Tab
         barred = factors.take((factors.columns < items) & (factors.columns % panels == number))
         for part, scores in sparse.multiply(factors, panel.matrix, block.stop - block.start, len(positions)):
             band = slice(block.start + part.start, block.start + part.stop)
-            added, own = _within(given, band), _within(barred, band)
+            added, own = _within(given, band), _within(barred, part)
             np.add.at(scores, (added.rows, added.columns // panels), added.values)
             np.maximum.at(scores, (added.rows, added.columns // panels), LEFT_OUT)
             scores[own.rows, own.columns // panels] = LEFT_OUT

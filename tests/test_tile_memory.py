@@ -74,3 +74,9 @@ def test_scoring_pairs_sorts_no_copy_of_the_whole_panel():
     scores, peak = traced(part["score"] for part in itemcf._pair_scores(2_000, 1, 0, pairs, model))
     assert scores == [0.5] * 2_000
     assert peak < 30 * 2_000**2
+
+
+def test_heard_items_are_left_out_in_every_block_of_users():
+    rows = stacked(pa.table({"user_id": np.arange(USERS), "asks": np.ones(USERS, bool)}), profiles())
+    firsts = np.concatenate([band.scores[:, 0] for band in itemcf._bands(ITEMS, 1, 0, rows, packets())])
+    assert firsts.tolist() == [itemcf.LEFT_OUT, 0.0] * (USERS // 2)
