@@ -63,9 +63,12 @@ class MlpRecommender(Recommender):
         return replace(self, heard=heard, size=self.size.for_users(count))
 
     def _sweep(self, users: DataFrame) -> Sweep:
-        spark = users.sparkSession
-        panels = pieces(self.size.items, Limits.of(spark).items_per_task)
-        grid, panel = Grid(pieces(self.size.sweep_tasks(spark), panels), panels), bucket(panels, "item_id")
+        spark, limits = users.sparkSession, Limits.of(users.sparkSession)
+        panels = pieces(self.size.items, limits.items_per_task)
+        # A tile holds a vector for each of its users and a whole row for each pair that it leaves out.
+        tiles = max(self.size.sweep_tasks(spark), pieces(self.size.pairs, limits.rows_per_task))
+        shards = max(pieces(tiles, panels), pieces(self.size.users, limits.users_per_task))
+        grid, panel = Grid(shards, panels), bucket(panels, "item_id")
 
         barred = self.heard.union(users.select(*PAIR)) if "item_id" in users.columns else self.heard
         items = grid.for_items(self.catalog.join(self.network.song_vectors, "item_id", "left"), panel)

@@ -23,6 +23,7 @@ from earshot.functions.draws import normal, ticket
 from earshot.kernels import columns, dense, sparse
 from earshot.operators.sharding import PairLoad, bucket, deliver, in_tasks
 from earshot.operators.skew import is_small
+from earshot.session import Limits, pieces
 from earshot.sources.tables import SCHEMAS
 
 # Standard deviation of a new user or item vector's values.
@@ -95,6 +96,10 @@ class Network:
     def score(self, pairs: DataFrame | PairLoad) -> DataFrame:
         """Add the network's output as `score` to distinct `user_id, item_id` rows; 0 if either has no vector."""
         load = pairs if isinstance(pairs, PairLoad) else PairLoad.of(pairs)
+        if not is_small(self.user_vectors):
+            # With few pairs per user, it is the vectors that fill a task.
+            least = pieces(self.user_vectors.count(), Limits.of(load.rows.sparkSession).users_per_task)
+            load = load._replace(tasks=max(load.tasks, least))
         sharded = load.sharded()
         vectors = self._vectors_for(sharded, load.tasks, scattered=bool(load.hot))
         return in_tasks(sharded, vectors, "shard", load.tasks, partial(_score_shard, self.layers), load.scored_schema())

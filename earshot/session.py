@@ -42,6 +42,7 @@ class Limits:
         cells_per_task: similarity values that one task may hold in memory.
         items_per_task: item vectors or neighbor lists that may be copied to every task.
         scores_per_task: user-item scores that one task computes when it sweeps the catalog.
+        users_per_task: user vectors that one task may receive for scoring.
     """
 
     rows_per_task: int = 1_000_000
@@ -50,6 +51,7 @@ class Limits:
     cells_per_task: int = 8_000_000
     items_per_task: int = 32_768
     scores_per_task: int = 500_000_000
+    users_per_task: int = 8_192
 
     @classmethod
     def of(cls, spark: SparkSession) -> Limits:
