@@ -48,8 +48,10 @@ class Size(NamedTuple):
         return pieces(self.pairs, 4 * Limits.of(spark).rows_per_task)
 
     def sweep_tasks(self, spark: SparkSession) -> int:
-        by_scores = task_count(spark, self.users * self.items, _LEAST_SCORES, Limits.of(spark).scores_per_task)
-        return max(by_scores, self.least_shards(spark))
+        """The tasks needed for each to compute its scores, and to hold its users' histories and finished lists."""
+        limits = Limits.of(spark)
+        by_scores = task_count(spark, self.users * self.items, _LEAST_SCORES, limits.scores_per_task)
+        return max(by_scores, self.least_shards(spark), pieces(self.users, 4 * limits.users_per_task))
 
 
 class Band(NamedTuple):

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from earshot.operators import network, recommender
+from earshot.operators.itemcf import ItemCF
 from earshot.operators.mlp import MlpRecommender
 from earshot.operators.sharding import in_tasks
 from tests.support import rows
@@ -43,3 +44,10 @@ def test_catalog_ranks_bring_few_user_vectors_to_a_task(ratings, fullest):
     assert rows(ranks) == [(user, 1, 2 if user % 3 == 0 else 1) for user in range(USERS)]
     assert len(fullest) == 2
     assert max(fullest) < 2 * PER_TASK
+
+
+def test_a_sweep_holds_the_lists_of_few_users_in_a_task(ratings, fullest):
+    model = ItemCF.fit(ratings)
+    lists = model.recommend_by_sweep(model.histories.sizes())
+    assert rows(lists.drop("score")) == [(user, 1, (user + 2) % 3) for user in range(USERS)]
+    assert max(fullest) < 5 * PER_TASK
