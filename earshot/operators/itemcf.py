@@ -97,7 +97,10 @@ class ItemCF(Recommender):
     def fit(cls, ratings: DataFrame | Histories) -> ItemCF:
         """Fit to `user_id, item_id` rows; an item's vector counts its rows per user."""
         histories = ratings if isinstance(ratings, Histories) else build_histories(ratings)
-        panels = _panel_count(histories)
+        return cls._in_panels(histories, _panel_count(histories))
+
+    @classmethod
+    def _in_panels(cls, histories: Histories, panels: int) -> ItemCF:
         matrix = dot_products(histories, "loadings", Wanted(collectors=False), panels)
         collectors = Collectors.of(histories, panels) if histories.collected else None
         size = Size(histories.users, histories.items, histories.pairs)
@@ -154,7 +157,19 @@ class ItemCF(Recommender):
         if self.panels > _MOST_COPIES or load.hot or self.histories.split:
             sums = self._terms(load.rows).groupBy(*PAIR).agg(F.sum("cosine").alias("score"))
             return load.rows.join(sums, PAIR, "left").fillna({"score": 0.0})
-        grid, profiles = self._grid(load.tasks), self._profiles()
+        # More shards would each need the matrix again. Narrower panels divide both a tile's pairs and its cells.
+        return self._narrowed(load.parts)._score_in_tiles(load, self._grid(load.tasks).shards)
+
+    def _narrowed(self, parts: int) -> ItemCF:
+        """The model with each panel cut into `parts`. A stored matrix keeps the panels it was written in."""
+        panels = min(parts * self.panels, self.histories.items, _MOST_COPIES)
+        if self.is_stored or panels <= self.panels:
+            return self
+        return replace(self._in_panels(self.histories, panels), segments=self.segments, size=self.size)
+
+    def _score_in_tiles(self, load: PairLoad, shards: int) -> DataFrame:
+        """`score` in tiles that each get one panel of the matrix and one shard of the histories."""
+        grid, profiles = Grid(shards, self.panels), self._profiles()
         model = grid.for_users(profiles).unionByName(self._rows_for(grid, profiles), allowMissingColumns=True)
         coded = self.histories.encode(load.rows, "item_id", "column", "left", rescan=True)
         asked = grid.for_pairs(coded, F.coalesce(F.col("column") % self.panels, bucket(self.panels, "item_id")))

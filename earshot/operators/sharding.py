@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from earshot.operators.skew import HotKeys, fingerprint, is_small
-from earshot.session import Limits, task_count
+from earshot.session import Limits, pieces, task_count
 from earshot.sources.storage import materialize_counted
 
 # Copies of a row that one task makes before the copying itself is spread out.
@@ -22,6 +22,9 @@ _COPIES_PER_TASK = 256
 # Below this many pairs, another task costs more than it saves.
 _LEAST_PAIRS = 40_000
 
+# How many times over scoring holds a pair: as it arrives, as indices, with its score, and on its way back.
+_PAIR_COPIES = 4
+
 # The most tasks in a stage. Beyond that, a task works through several groups, one at a time.
 _MOST_TASKS = 100_000
 
@@ -34,11 +37,15 @@ def pair_tasks(spark: SparkSession, pairs: int) -> int:
 
 
 class PairLoad(NamedTuple):
-    """Distinct `user_id, item_id` rows, the number of `tasks` they fill, and their `hot` users."""
+    """Distinct `user_id, item_id` rows, the number of `tasks` they fill, and their `hot` users.
+
+    A task's pairs have to be cut into `parts` for the copies made in scoring to fit a task as well.
+    """
 
     rows: DataFrame
     tasks: int
     hot: HotKeys
+    parts: int = 1
 
     @classmethod
     def of(cls, pairs: DataFrame) -> PairLoad:
@@ -51,7 +58,8 @@ class PairLoad(NamedTuple):
     @classmethod
     def of_stored(cls, pairs: DataFrame, count: int) -> PairLoad:
         """Measure `count` pairs that are already stored."""
-        return cls(pairs, pair_tasks(pairs.sparkSession, count), HotKeys.of(pairs, "user_id"))
+        tasks, room = pair_tasks(pairs.sparkSession, count), Limits.of(pairs.sparkSession).rows_per_task
+        return cls(pairs, tasks, HotKeys.of(pairs, "user_id"), pieces(_PAIR_COPIES * count, tasks * room))
 
     def scored_schema(self) -> StructType:
         """The schema of the rows once they have a score."""
