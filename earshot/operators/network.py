@@ -96,6 +96,9 @@ class Network:
     def score(self, pairs: DataFrame | PairLoad) -> DataFrame:
         """Add the network's output as `score` to distinct `user_id, item_id` rows; 0 if either has no vector."""
         load = pairs if isinstance(pairs, PairLoad) else PairLoad.of(pairs)
+        if is_small(self.song_vectors):
+            # Item vectors that are cheap to copy allow for smaller shards.
+            load = load._replace(tasks=load.tasks * load.parts, parts=1)
         if not is_small(self.user_vectors):
             # With few pairs per user, it is the vectors that fill a task.
             least = pieces(self.user_vectors.count(), Limits.of(load.rows.sparkSession).users_per_task)
@@ -176,15 +179,26 @@ def random_layers(sizes: Sequence[int], seed: int) -> dense.Layers:
     ]
 
 
+def _first_sums(layers: dense.Layers, vectors: pa.Table) -> np.ndarray:
+    """What each row's user or item vector adds to the first layer's sums. Vectors are copied a block at a time."""
+    inputs, units = layers[0][0].shape
+    precision = np.result_type(*layers[0], vectors["vec"].type.value_type.to_pandas_dtype())
+    sums = np.empty((vectors.num_rows, units), precision)
+    for first in range(0, vectors.num_rows, BLOCK):
+        block = vectors.slice(first, BLOCK)
+        values, is_user = columns.matrix(block["vec"], inputs // 2), np.asarray(block["user_id"].is_valid())
+        sums[first : first + BLOCK] = np.where(is_user, *dense.first_sums(values, values, layers)).T
+    return sums
+
+
 def _scores(layers: dense.Layers, pairs: pa.Table, vectors: pa.Table) -> np.ndarray:
-    tables = {key: vectors.filter(vectors[key].is_valid()) for key in ("user_id", "item_id")}
-    users, items = (np.asarray(pc.index_in(pairs[key], table[key]).fill_null(-1)) for key, table in tables.items())
-    matrices = (columns.matrix(table["vec"], len(layers[0][0]) // 2) for table in tables.values())
-    by_user, by_item = (sums.T.copy() for sums in dense.first_sums(*matrices, layers))
+    places = (pc.index_in(pairs[key], vectors[key], skip_nulls=True) for key in ("user_id", "item_id"))
+    users, items = (np.asarray(each.fill_null(-1)) for each in places)
+    sums = _first_sums(layers, vectors)
     known, scores = np.flatnonzero((users >= 0) & (items >= 0)), np.zeros(pairs.num_rows)
     for first in range(0, len(known), BLOCK):
         block = known[first : first + BLOCK]
-        scores[block] = dense.finish((by_user[users[block]] + by_item[items[block]]).T, layers)
+        scores[block] = dense.finish((sums[users[block]] + sums[items[block]]).T, layers)
     return scores
 
 

@@ -1,13 +1,17 @@
 """Scoring many pairs gives a task only a part of them and of the model, and the same scores."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from earshot.operators import recommender
+from earshot.kernels import columns
+from earshot.operators import network, recommender
 from earshot.operators.itemcf import ItemCF
 from earshot.operators.sharding import in_tasks
-from tests.support import dense_cosines, ratings_of, rows
+from tests.support import dense_cosines, forward, ratings_of, rows
 
 ITEMS, ROWS_PER_TASK = 40, 4_000
 
@@ -30,7 +34,8 @@ def received(monkeypatch):
         steps.append((left.groupBy(key), right.groupBy(key)))
         return in_tasks(left, right, key, *options)
 
-    monkeypatch.setattr(recommender, "in_tasks", noted)
+    for module in (network, recommender):
+        monkeypatch.setattr(module, "in_tasks", noted)
     return steps
 
 
@@ -61,3 +66,36 @@ def test_a_filtering_tile_gets_a_part_of_the_pairs_and_of_the_matrix(session, re
     assert max(per_task(pairs, F.count("*"))) < ROWS_PER_TASK / 3
     assert max(cells) < np.count_nonzero(cosines) / 3
     assert sum(cells) <= np.count_nonzero(cosines) * users * ITEMS / ROWS_PER_TASK
+
+
+def vector_table(key: str, values: np.ndarray) -> pa.Table:
+    return pa.table({key: np.arange(len(values)), "vec": columns.vectors(values)})
+
+
+def test_a_network_shard_gets_a_part_of_the_pairs(session, received):
+    generator, layers = np.random.default_rng(0), network.random_layers((4, 8), 0)
+    users, items = generator.normal(size=(600, 2)), generator.normal(size=(ITEMS, 2))
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+    tables = map(session.createDataFrame, (vector_table("user_id", users), vector_table("item_id", items)))
+    scored = network.Network(*tables, layers).score(all_pairs(session, len(users)))
+    inputs = np.hstack([np.repeat(users, ITEMS, axis=0), np.tile(items, (len(users), 1))])
+    assert scores_of(scored).ravel() == pytest.approx(forward(inputs, layers), abs=1e-12)
+
+    [(pairs, _)] = received
+    assert max(per_task(pairs, F.count("*"))) < ROWS_PER_TASK / 2
+
+
+def test_a_network_shard_does_not_copy_all_vectors_of_a_large_catalog():
+    generator, layers = np.random.default_rng(0), network.random_layers((64, 32), 0)
+    users, items = generator.normal(size=(3, 32)), generator.normal(size=(100_000, 32))
+    tables = vector_table("user_id", users), vector_table("item_id", items)
+    vectors, ids = pa.concat_tables(tables, promote_options="default"), np.arange(len(items))
+    unknown = pa.table({"user_id": [None, 0, len(users), 0], "item_id": [0, None, 0, len(items)]})
+    pairs = pa.concat_tables([pa.table({"user_id": ids % len(users), "item_id": ids}), unknown])
+    tracemalloc.start()
+    [scored] = network._score_shard(layers, 0, pairs, vectors)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    expected = forward(np.hstack([users[ids % len(users)], items]), layers)
+    np.testing.assert_allclose(scored["score"], np.append(expected, np.zeros(unknown.num_rows)), rtol=1e-12)
+    assert peak < 1.5 * items.nbytes
